@@ -1,36 +1,36 @@
 """Quick answers with a stated error, from mergeable sketches and samples of dated orders."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import calendar_year, seconds_between
 from orderloom.operators.ordering import top_per_group
 from orderloom.reports.views import OLAP_DIMENSIONS, olap_volume
 
-# Task sketches are merged in this many groups first, so that no task merges them all.
+# Task sketches are merged in this many groups, so that no task merges them all.
 _MERGE_GROUPS = 256
 
 
 def frequent_customers(orders: DataFrame, min_share: float = 0.005, max_error: float = 0.0005) -> DataFrame:
     """Every customer id with `min_share` of the orders, and none that misses it by over twice `max_error`.
 
-    A frequent-items sketch replaces the shuffle of all customers. One that tracks m ids
-    miscounts by at most 3.5 / m of all orders, which `max_error` bounds.
+    Frequent-items sketches replace the shuffle of all customers. Those that track m ids
+    miscount by under 4 / m of all orders together, which `max_error` bounds.
     """
-    tracked = int(3.5 / max_error) + 1
-    reportable = int(1 / (min_share - 2 * max_error)) + 1
-    partial = (
+    tracked = math.ceil(4 / max_error)
+    sketches = (
         orders.where(F.col("customer_id").isNotNull())
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(customer_id, {tracked})").alias("sketch"), F.count("*").alias("orders"))
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("orders").alias("total_orders")
+        .agg(F.expr(f"approx_top_k(customer_id, {tracked}, {tracked})").alias("leaders"), F.count("*").alias("orders"))
     )
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reportable})")), "total_orders")
-        .toDF("customer_id", "volume_estimate", "total_orders")
+        sketches.withColumn("total_orders", F.sum("orders").over(Window.partitionBy()))
+        .select(F.inline("leaders"), "total_orders")
+        .groupBy(F.col("item").alias("customer_id"))
+        .agg(F.sum("count").alias("volume_estimate"), F.max("total_orders").alias("total_orders"))
         .where(F.col("volume_estimate") >= F.col("total_orders") * (min_share - max_error))
     )
 

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, lies at `path`."""
+    system, location = locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted names of the folder's entries that match a glob; none if it is absent."""
     system, location = locate(spark, folder)

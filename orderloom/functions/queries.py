@@ -86,7 +86,8 @@ def safe_percent(spark: SparkSession, folder: str) -> DataFrame:
 
 SAFE_PERCENT_SQL = """
 SELECT customer_id,
-    coalesce(100 * count(order_date) FILTER (shipped_date IS NOT NULL) / nullif(count(order_date), 0), 0) AS delivered_pct
+    coalesce(100 * count(order_date) FILTER (shipped_date IS NOT NULL) / nullif(count(order_date), 0), 0)
+        AS delivered_pct
 FROM stage_orders GROUP BY customer_id"""
 
 

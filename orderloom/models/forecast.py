@@ -60,7 +60,8 @@ def _company_forecast(past: DataFrame) -> DataFrame:
         F.when(F.count("*") > 1, mean(time * time) - mean(time) * mean(time)).alias("variance"),
     )
     all_months = Window.partitionBy()
-    trend = F.try_divide(F.sum("covariance").over(all_months), F.sum(F.col("variance") * F.col("level")).over(all_months))
+    spread = F.sum(F.col("variance") * F.col("level")).over(all_months)
+    trend = F.try_divide(F.sum("covariance").over(all_months), spread)
     growth = 1 - F.coalesce(trend, F.lit(0.0)) * F.col("centre")
     return months.select("month", (F.col("level") * growth).alias("company_volume"))
 

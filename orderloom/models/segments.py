@@ -19,10 +19,8 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
 
     Customers with equal profiles are clustered as one weighted point, so they share a segment.
     """
-    totals = (
-        orders.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("volume"), F.max("order_date").alias("latest"), F.count("shipped_date").alias("shipped"))
+    totals = orders.dropna(subset="customer_id").groupBy("customer_id").agg(
+        F.count("*").alias("volume"), F.max("order_date").alias("latest"), F.count("shipped_date").alias("shipped")
     )
     customers = materialize(
         totals.select(
@@ -32,22 +30,25 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
             (F.col("shipped") / F.col("volume")).alias("delivered_share"),
         )
     )
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(1))
-
     points = materialize(_standardised_profiles(customers))
-    model = KMeans(k=segments, weightCol="customers", predictionCol="cluster", maxIter=15, tol=0.02, seed=0).fit(points)
-    centres = model.clusterCenters()
-    by_volume = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][0])
-    clustered = model.transform(points)
-    used = {row.cluster for row in clustered.select("cluster").distinct().collect()}
-    numbers = F.lit([cluster for cluster in by_volume if cluster in used])
-    labelled = clustered.select(*_PROFILE, F.array_position(numbers, F.col("cluster")).cast("int").alias("segment"))
-    if len(used) < segments:
-        labelled = _fill_unused(labelled, len(used), segments)
+    if points.count() > segments:
+        labelled = _cluster(points, segments)
+    else:
+        ranked = top_rows(points.select(*_PROFILE), [F.desc("volume"), *_PROFILE], segments)
+        labelled = ranked.withColumnRenamed("position", "segment")
     return lookup(customers, labelled, _PROFILE)
 
 
+def _cluster(points: DataFrame, segments: int) -> DataFrame:
+    k_means = KMeans(k=segments, weightCol="customers", predictionCol="cluster", maxIter=15, tol=0.02, seed=0)
+    model = k_means.fit(points)
+    clustered, centres = model.transform(points), model.clusterCenters()
+    used = [cluster for cluster, size in enumerate(model.summary.clusterSizes) if size]
+    by_volume = F.lit(sorted(used, key=lambda cluster: -centres[cluster][0]))
+    labelled = clustered.select(*_PROFILE, F.array_position(by_volume, F.col("cluster")).cast("int").alias("segment"))
+    return labelled if len(used) == segments else _fill_unused(labelled, len(used), segments)
+
+
 def _standardised_profiles(customers: DataFrame) -> DataFrame:
     """Distinct profiles with their number of `customers`, and `features` of mean 0 and variance 1."""
     features = [F.log1p("volume"), F.log1p("days_idle"), F.col("delivered_share")]

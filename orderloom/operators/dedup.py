@@ -27,9 +27,22 @@ def dedup_by_priority(rows: DataFrame, keys: Sequence[str], order_by: Sequence[C
     return top_per_group(rows, keys, order_by, 1, position="_rank").drop("_rank")
 
 
-def database_ids(history: DataFrame) -> DataFrame:
-    """The database's order ids as the text that worksheets hold."""
-    return history.select(F.col("order_id").cast("string"))
+def order_number() -> Column:
+    """The database key of which `order_id` is exactly the decimal text, or null; '007' is not 7."""
+    order_id = F.col("order_id")
+    return F.when(order_id.rlike(r"\A(?:0|-?[1-9][0-9]*)\z"), order_id.try_cast("long"))
+
+
+def join_history(orders: DataFrame, history: DataFrame, how: str) -> DataFrame:
+    """Join deduplicated worksheet `orders` to their database rows, whose columns start with `stored_`.
+
+    The join runs on numbers, which are cheaper to shuffle and sort than text. An id that
+    is no number can match nothing, and is sent to a task by its hash so that none gets them all.
+    """
+    stored = history.toDF(*(f"stored_{name}" for name in history.columns))
+    number = F.col("_number")
+    same_order = (F.coalesce(number, F.xxhash64("order_id")) == F.col("stored_order_id")) & number.isNotNull()
+    return orders.withColumn("_number", order_number()).join(stored, same_order, how).drop("_number")
 
 
 def sheet_winners(sheet: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -37,7 +50,7 @@ def sheet_winners(sheet: DataFrame, history: DataFrame | None = None) -> DataFra
     # Sheets that come without row numbers still give one answer: their cells break the tie.
     cells = [name for name in sheet.columns if name not in ("order_id", *SHEET_PRIORITY)]
     first = dedup_by_priority(sheet, ["order_id"], [*SHEET_PRIORITY, *cells])
-    return first if history is None else first.join(database_ids(history), "order_id", "left_anti")
+    return first if history is None else join_history(first, history, "left_anti")
 
 
 def consolidate_traced(

@@ -33,7 +33,9 @@ def subtree_totals(nodes: DataFrame, key: str, parent: str, measures: Sequence[s
 
 def _jump(state: DataFrame, key: str, measures: Sequence[str], totals: Sequence[str]) -> DataFrame:
     """One doubling. `lowest`, the smallest key on the way to `ancestor`, ends up naming each loop."""
-    handed_up = state.groupBy(F.col("ancestor").alias(key)).agg(F.struct(*(F.sum(t).alias(t) for t in totals)).alias("up"))
+    handed_up = state.groupBy(F.col("ancestor").alias(key)).agg(
+        F.struct(*(F.sum(t).alias(t) for t in totals)).alias("up")
+    )
     beyond = state.select(F.col(key).alias("ancestor"), F.col("ancestor").alias("next"), F.col("lowest").alias("loop"))
     reached = F.col("up").isNotNull()
     lowest = F.least("lowest", "loop")

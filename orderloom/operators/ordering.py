@@ -23,7 +23,7 @@ def in_date_ranges(orders: DataFrame) -> DataFrame:
 
     The last key lets a partition end amid many copies of one order.
     """
-    scattered = orders.withColumn("_scatter", scatter_key(orders.select("order_id", "order_date")))
+    scattered = orders.withColumn("_scatter", scatter_key(orders.columns))
     return scattered.repartitionByRange(*newest_first_order(), "_scatter").drop("_scatter")
 
 

@@ -17,7 +17,8 @@ def clean_sheet_cells(spark: SparkSession, folder: str) -> DataFrame:
     return _clean_sheet(spark, folder).select(*_PLACE, *cleaning.ID_COLUMNS, "ship_name")
 
 
-CLEAN_SHEET_CELLS_SQL = f"WITH {SHEET} SELECT file_name, row_no, order_id, customer_id, employee_id, ship_name FROM sheet"
+CLEAN_SHEET_CELLS_SQL = f"""
+WITH {SHEET} SELECT file_name, row_no, order_id, customer_id, employee_id, ship_name FROM sheet"""
 
 
 def parse_sheet_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +86,8 @@ def refresh_stale_names(spark: SparkSession, folder: str) -> DataFrame:
 
 REFRESH_STALE_NAMES_SQL = f"""
 WITH {LISTS}
-SELECT o.* REPLACE (coalesce(c.name, o.company_name) AS company_name, coalesce(e.name, o.employee_name) AS employee_name),
+SELECT o.* REPLACE (coalesce(c.name, o.company_name) AS company_name,
+        coalesce(e.name, o.employee_name) AS employee_name),
     coalesce(c.name, o.company_name) IS DISTINCT FROM o.company_name
         OR coalesce(e.name, o.employee_name) IS DISTINCT FROM o.employee_name AS renamed
 FROM stage_orders o

@@ -42,7 +42,9 @@ def close_pairs(texts: DataFrame, names: DataFrame, max_distance: int, bucket_na
         candidates.append(lookup(probes.select("bucket", F.col("value").alias("text")), settled, ["bucket"], "inner"))
         if crowded.isEmpty():
             break
-        index, probes = (workspace.materialize(lookup(side, crowded, ["bucket"], "left_semi")) for side in (index, probes))
+        index, probes = (
+            workspace.materialize(lookup(side, crowded, ["bucket"], "left_semi")) for side in (index, probes)
+        )
 
     distance = F.levenshtein("text", "name", max_distance)
     return union_sources(candidates).where(distance >= 0).select("text", "name", distance.alias("distance")).distinct()

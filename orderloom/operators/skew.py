@@ -26,9 +26,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_in_memory(rows: DataFrame, tasks: int = 1) -> bool:
+    """Whether `rows`, shared among `tasks`, stay within `spark.sql.autoBroadcastJoinThreshold` in each."""
+    return estimated_bytes(rows) <= tasks * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -51,12 +51,12 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin([row.digest for row in hottest]) if hottest else None
 
 
-def scatter_key(rows: DataFrame) -> Column:
-    """A number that varies from row to row, even among copies in different input splits.
+def scatter_key(columns: Sequence[str]) -> Column:
+    """A number that varies with `columns`, and among copies of a row in different input splits.
 
     Unlike a random number it is the same when a lost task is computed again.
     """
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
+    return F.xxhash64(*columns, F.spark_partition_id())
 
 
 def join_on(
@@ -77,17 +77,19 @@ def lookup(
     A table of checked size is broadcast. Otherwise the rows of hot keys are salted over
     all shuffle partitions, and only those keys' table rows are copied to each salt.
     """
-    if fits_broadcast(table):
+    if fits_in_memory(table):
         return join_on(rows, F.broadcast(table), keys, how, match_nulls)
-    hot = hot_key_test(rows, keys)
-    if hot is None:
-        return join_on(rows, table, keys, how, match_nulls)
-    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-    salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = rows.withColumn(_SALT, F.when(hot, F.pmod(scatter_key(rows), F.lit(salts)).cast("int")).otherwise(0))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return join_on(salted, copied, [*keys, _SALT], how, match_nulls).drop(_SALT)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Hashing each task's share of the table spares the much larger `rows` a sort.
+    hashable = fits_in_memory(table, partitions)
+    if (hot := hot_key_test(rows, keys)) is not None:
+        if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+            raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+        salts = F.when(hot, max(_MIN_SALTS, partitions)).otherwise(1).cast("long")
+        rows = rows.withColumn(_SALT, F.pmod(scatter_key(rows.columns), salts))
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, _SALT]
+    return join_on(rows, table.hint("shuffle_hash") if hashable else table, keys, how, match_nulls).drop(_SALT)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,9 @@ import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderloom import filesystem, schema
 from orderloom.errors import SourceUnavailable
@@ -23,6 +25,7 @@ from orderloom.sources.stages import is_complete
 STAGE_OUTPUTS = {"extract": "raw", "transform": "staging", "load": "mart"}
 STAGES = tuple(STAGE_OUTPUTS)
 _PREVIOUS_STAGE = dict(zip(STAGES[1:], STAGES))
+_LEDGER = schema.layout(stage=schema.TEXT, finished_in_run=schema.INT, rows_in=schema.LONG, rows_out=schema.LONG)
 
 
 @dataclass(frozen=True)
@@ -79,8 +82,8 @@ class MartBuild:
 
     def ledger(self) -> DataFrame:
         """For each finished stage, the run that finished it and the rows in and out."""
-        columns = schema.layout(stage=schema.TEXT, finished_in_run=schema.INT, rows_in=schema.LONG, rows_out=schema.LONG)
-        return self.spark.createDataFrame([asdict(receipt) for receipt in self.finished()], columns)
+        rows = pa.Table.from_pylist([asdict(receipt) for receipt in self.finished()], to_arrow_schema(_LEDGER))
+        return self.spark.createDataFrame(rows, _LEDGER)
 
     def mart(self) -> DataFrame:
         """The published orders."""

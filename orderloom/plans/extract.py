@@ -70,6 +70,12 @@ def open_lists(spark: SparkSession, sources: OrderSources) -> tuple[DataFrame, D
     )
 
 
+def open_history(spark: SparkSession, sources: OrderSources) -> DataFrame:
+    """The database orders, for jobs that cannot go on without them."""
+    opened, _ = load_sources(spark, {"orders": sources.history})
+    return conform(require_columns(opened["orders"], schema.HISTORY.names), schema.HISTORY)
+
+
 def open_orders(spark: SparkSession, sources: OrderSources) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """The usable order sources by their label, and the reason for each one skipped.
 
@@ -122,8 +128,7 @@ def pull_lookup_lists(spark: SparkSession, sources: OrderSources) -> DataFrame:
 def pull_history(spark: SparkSession, sources: OrderSources) -> DataFrame:
     """Every database order with its names, keeping those whose keys match nothing."""
     customers, employees = open_lists(spark, sources)
-    opened, _ = load_sources(spark, {"orders": sources.history})
-    history = conform(require_columns(opened["orders"], schema.HISTORY.names), schema.HISTORY)
+    history = open_history(spark, sources)
     log.info("read %d orders from the database", history.count())
     named = tag_source(enrich_history(history, customers, employees), schema.DATABASE_SOURCE)
     return named.select(*schema.RAW_STAGE.names)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schema
-from orderloom.operators.cleaning import clean_orders, clean_sheet, drop_undated, with_delivery_status
-from orderloom.operators.dedup import SHEET_PRIORITY, consolidate, sheet_winners
+from orderloom.operators.cleaning import clean_sheet, drop_undated, with_delivery_status
+from orderloom.operators.dedup import SHEET_PRIORITY, sheet_winners
 from orderloom.plans.backfill import backfill_year
 from orderloom.plans.build import MartBuild
 from orderloom.plans.compare import compare_volumes, effect_of_changes

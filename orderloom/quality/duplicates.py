@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom import schema
 from orderloom.functions import calendar_day, normalize_id, null_tokens, seconds_between
 from orderloom.operators.cleaning import clean_sheet
-from orderloom.operators.dedup import SHEET_PRIORITY, database_ids, dedup_by_priority
+from orderloom.operators.dedup import SHEET_PRIORITY, dedup_by_priority, join_history
 from orderloom.operators.ordered_groups import OrderedGroups
 from orderloom.operators.skew import lookup
 
@@ -49,15 +49,15 @@ def discarded_duplicates(history: DataFrame, sheet: DataFrame) -> DataFrame:
 def reconcile_sources(history: DataFrame, sheet: DataFrame) -> DataFrame:
     """For each order in both sources, the fields in which its first worksheet row disagrees."""
     first = dedup_by_priority(clean_sheet(sheet), ["order_id"], SHEET_PRIORITY)
-    pairs = history.alias("db").join(first.alias("sheet"), F.col("db.order_id").cast("string") == F.col("sheet.order_id"))
     compared = {
-        "customer_differs": (normalize_id("db.customer_id"), F.col("sheet.customer_id")),
-        "employee_differs": (F.col("db.employee_id").cast("string"), F.col("sheet.employee_id")),
-        "order_day_differs": (calendar_day("db.order_date"), calendar_day("sheet.order_date")),
-        "shipped_day_differs": (calendar_day("db.shipped_date"), calendar_day("sheet.shipped_date")),
+        "customer_differs": (normalize_id("stored_customer_id"), F.col("customer_id")),
+        "employee_differs": (F.col("stored_employee_id").cast("string"), F.col("employee_id")),
+        "order_day_differs": (calendar_day("stored_order_date"), calendar_day("order_date")),
+        "shipped_day_differs": (calendar_day("stored_shipped_date"), calendar_day("shipped_date")),
     }
     flags = ((~stored.eqNullSafe(typed)).alias(name) for name, (stored, typed) in compared.items())
-    return pairs.select("db.order_id", *SHEET_PRIORITY, *flags)
+    pairs = join_history(first, history, "inner")
+    return pairs.select(F.col("stored_order_id").alias("order_id"), *SHEET_PRIORITY, *flags)
 
 
 def orders_lost_to_undated_winner(history: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -74,13 +74,9 @@ def orders_lost_to_undated_winner(history: DataFrame, sheet: DataFrame) -> DataF
         )
         .where(F.col("dated_rows") > 0)
     )
-    stored = history.select(F.col("order_id").cast("string"), F.col("order_date").isNull().alias("stored_undated"))
-    source = F.when(F.col("stored_undated").isNull(), schema.SHEET_SOURCE).otherwise(schema.DATABASE_SOURCE)
-    return (
-        orders.join(stored, "order_id", "left")
-        .where(F.coalesce("stored_undated", F.col("first.order_date").isNull()))
-        .select("order_id", source.alias("winner_source"), "dated_rows", "first_dated.*")
-    )
+    winning_date = F.when(_sheet_wins(), F.col("first.order_date")).otherwise(F.col("stored_order_date"))
+    lost = _with_winner_source(orders, history).where(winning_date.isNull())
+    return lost.select("order_id", "winner_source", "dated_rows", "first_dated.*")
 
 
 def id_cleaning_collisions(history: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -112,10 +108,10 @@ def suspected_double_entries(history: DataFrame, max_gap_seconds: int = 600) ->
 
 
 def _with_winner_source(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the source that wins each cleaned `order_id`."""
-    stored = database_ids(history).withColumn("winner_source", F.lit(schema.DATABASE_SOURCE))
-    return orders.join(stored, "order_id", "left").fillna({"winner_source": schema.SHEET_SOURCE})
+    """Add the database row of each cleaned `order_id`, if any, and the source that wins it."""
+    winner = F.when(_sheet_wins(), schema.SHEET_SOURCE).otherwise(schema.DATABASE_SOURCE)
+    return join_history(orders, history, "left").withColumn("winner_source", winner)
 
 
 def _sheet_wins() -> Column:
-    return F.col("winner_source") == schema.SHEET_SOURCE
+    return F.col("stored_order_id").isNull()

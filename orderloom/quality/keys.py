@@ -37,7 +37,9 @@ def resolve_names_in_id_cells(sheet: DataFrame, customers: DataFrame, employees:
     )
 
 
-def sheet_quality_by_file(history: DataFrame, sheet: DataFrame, customers: DataFrame, employees: DataFrame) -> DataFrame:
+def sheet_quality_by_file(
+    history: DataFrame, sheet: DataFrame, customers: DataFrame, employees: DataFrame
+) -> DataFrame:
     """Per workbook: its rows, those with each kind of gap, and those that reach the mart."""
     rows = clean_sheet(sheet)
     gaps = {

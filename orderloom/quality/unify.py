@@ -85,7 +85,9 @@ def _spellings(customers: DataFrame, sheet: DataFrame, stage: DataFrame) -> Data
 
 def _place_by_id(spellings: DataFrame, customers: DataFrame) -> DataFrame:
     """Where several customers' ids look alike, the name decides, then the exact id."""
-    keyed = customers.select("customer_id", _id_key("customer_id").alias("id_key"), _name_key("company_name").alias("name_key"))
+    keyed = customers.select(
+        "customer_id", _id_key("customer_id").alias("id_key"), _name_key("company_name").alias("name_key")
+    )
     tries = {"by_both": ["id_key", "name_key"], "by_exact_id": ["customer_id"], "by_loose_id": ["id_key"]}
     matched = spellings
     for name, keys in tries.items():

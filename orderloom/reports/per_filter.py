@@ -34,7 +34,10 @@ def top_customers_per_filter(orders: DataFrame, filters: DataFrame, k: int = TOP
     totals = (
         _match_filters(daily, filters)
         .groupBy("filter_id", "company_name")
-        .agg(F.sum("volume").alias("volume"), F.sum(F.when(is_delivered(), F.col("volume")).otherwise(0)).alias("delivered"))
+        .agg(
+            F.sum("volume").alias("volume"),
+            F.sum(F.when(is_delivered(), F.col("volume")).otherwise(0)).alias("delivered"),
+        )
     )
     ranked = top_per_group(totals, ["filter_id"], customer_ranking(), k)
     return ranked.select("filter_id", "position", "company_name", "volume", "delivered")

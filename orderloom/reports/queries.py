@@ -147,7 +147,8 @@ def status_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STATUS_SHARE_SQL = f"""
-WITH {DATED} SELECT status, count(*) AS volume, count(*) / (SELECT count(*) FROM dated) AS share FROM dated GROUP BY 1"""
+WITH {DATED}
+SELECT status, count(*) AS volume, count(*) / (SELECT count(*) FROM dated) AS share FROM dated GROUP BY 1"""
 
 
 def monthly_volume(spark: SparkSession, folder: str) -> DataFrame:

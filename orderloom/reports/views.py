@@ -178,9 +178,10 @@ def order_details(orders: DataFrame, limit: int | None = None, offset: int = 0)
         head = top_rows(rows, [F.desc("order_date"), *tie_breakers], offset + limit)
         return head.withColumn("position", F.col("position").cast("long")).where(F.col("position") > offset)
     age = F.lit("1970-01-01").cast(schema.TIME) - F.col("order_date")
-    sortable = rows.withColumns({"_age": age, "_scatter": scatter_key(rows)})
-    listed = OrderedGroups.of(sortable, [], ["_age", *tie_breakers, "_scatter"]).with_running_total("position", F.lit(1))
-    page = listed.rows().select("position", *rows.columns).where(F.col("position") > offset)
+    sortable = rows.withColumns({"_age": age, "_scatter": scatter_key(rows.columns)})
+    listed = OrderedGroups.of(sortable, [], ["_age", *tie_breakers, "_scatter"])
+    numbered = listed.with_running_total("position", F.lit(1)).rows()
+    page = numbered.select("position", *rows.columns).where(F.col("position") > offset)
     return page if limit is None else page.where(F.col("position") <= offset + limit)
 
 

@@ -9,7 +9,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression doubles planning time.
+    # Iterative and streaming jobs run the same plans over and over, more than the default holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -15,11 +15,10 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITING = {"emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_WRITING = {"lineSep": "\n", "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _READING = {
     "multiLine": True,
     "enforceSchema": False,
@@ -33,10 +32,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     replacing_writer(rows.withColumnsRenamed(CSV_HEADERS), path).format("csv").options(**_DIALECT, **_WRITING).save()
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """What `write_csv` stored; a foreign header or a malformed record fails the read."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = "\n") -> DataFrame:
+    """What `write_csv` stored; a foreign header or a malformed record fails the read.
+
+    For files from other tools, a `line_end` of None has it detected in each file.
+    """
     headed = StructType([StructField(CSV_HEADERS.get(field.name, field.name), field.dataType) for field in schema])
-    return spark.read.schema(headed).options(**_DIALECT, **_READING).csv(path).toDF(*schema.names)
+    return spark.read.schema(headed).options(**_DIALECT, **_READING).csv(path, lineSep=line_end).toDF(*schema.names)
 
 
 def export_csv(orders: DataFrame, path: str, single_file: bool = False) -> None:

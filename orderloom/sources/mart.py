@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from orderloom import filesystem, schema
 from orderloom.functions import calendar_year
-from orderloom.operators.cleaning import drop_undated
+from orderloom.operators.cleaning import drop_undated, parse_dates
 from orderloom.operators.ordering import in_date_ranges, newest_first_order
 from orderloom.operators.skew import lookup
-from orderloom.sources.stages import read_stage, replacing_writer, require_complete
+from orderloom.sources.csv_tables import read_csv
+from orderloom.sources.stages import is_complete, read_stage, replacing_writer, require_complete
 from orderloom.workspace import Workspace, materialize
 
 YEAR = "order_year"
@@ -43,8 +44,19 @@ def replace_year(orders: DataFrame, path: str, year: int) -> None:
 
 
 def open_mart(spark: SparkSession, path: str, cache: bool = False) -> DataFrame:
-    """The mart with its `order_year`; `cache` keeps it in memory for interactive use."""
-    mart = drop_undated(read_stage(spark, path, STORED_MART, "load"))
+    """The dated orders of a published mart, with `order_year`, or of a mart in CSV form.
+
+    That is a single file or a folder written by `export_csv`. `cache` keeps the rows in
+    memory for interactive use.
+    """
+    as_text = schema.layout(**dict.fromkeys(schema.MART.names, schema.TEXT))
+    if is_complete(spark, path) and filesystem.names_matching(spark, path, "*.csv"):
+        stored = read_csv(spark, path, as_text)
+    elif filesystem.is_file(spark, path):
+        stored = read_csv(spark, path, as_text, line_end=None)
+    else:
+        stored = read_stage(spark, path, STORED_MART, "load")
+    mart = drop_undated(parse_dates(stored))
     return mart.cache() if cache else mart
 
 

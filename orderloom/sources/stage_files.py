@@ -1,6 +1,6 @@
 """Raw-stage CSV files handed in by others, which may be foreign or malformed.
 
-Spark's CSV source can neither number records nor judge each file's header, and it treats
+Spark's CSV source can neither number records nor check each file's header, and it treats
 short and overlong records alike. The text is therefore split with Spark's regular
 expression functions, which keeps the work in the JVM and needs no shuffle.
 """

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom import filesystem
+from orderloom.operators.columns import conform
 
 
 class TableStore:
@@ -66,4 +67,4 @@ class TableStore:
 
     def _empty(self, schema: StructType) -> DataFrame:
         # The limit lets the optimizer see that there are no rows, and drop the joins with them.
-        return self.spark.createDataFrame([], schema).limit(0)
+        return conform(self.spark.range(0).drop("id"), schema).limit(0)

@@ -18,6 +18,7 @@ from orderloom import schema
 from orderloom.operators.columns import conform
 from orderloom.operators.skew import spread
 from orderloom.sources import xlsx
+from orderloom.sources.availability import Source
 from orderloom.sources.stages import set_aside
 from orderloom.workspace import materialize
 
@@ -132,6 +133,11 @@ def read_workbooks(spark: SparkSession, path: str, rejects_path: str) -> DataFra
     return load_workbooks(read_workbook_files(spark, path), rejects_path)
 
 
+def workbook_source(path: str, rejects_path: str) -> Source:
+    """`read_workbooks` as the worksheet input of a job."""
+    return lambda spark: read_workbooks(spark, path, rejects_path)
+
+
 def _verdict() -> Column:
     def lacks(name: str) -> Column:
         return F.size(F.array_intersect("header_row", F.lit(list(schema.SHEET_HEADERS[name])))) == 0

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from orderloom.sources.tables import TABLE_SCHEMAS, table_path
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
-    """The result of `sql` over the tables in `folder`."""
+def run_sql(sql: str, folder: str, **given: pa.Table) -> pa.Table:
+    """The result of `sql` over the `given` tables and the other ones in `folder`."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
+        for name, table in given.items():
+            database.register(name, table)
+        for name in TABLE_SCHEMAS.keys() - given.keys():
             path = Path(table_path(folder, name))
             database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(database.sql(sql))
@@ -34,7 +36,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     """Compare as multisets; floats agree to ten significant digits."""
 
     def bag(rows: Iterable[tuple]) -> Counter:
-        return Counter(tuple(f"{value + 0.0:.9e}" if isinstance(value, float) else value for value in row) for row in rows)
+        return Counter(
+            tuple(f"{value + 0.0:.9e}" if isinstance(value, float) else value for value in row) for row in rows
+        )
 
     got = bag(tuples(actual))
     wanted = bag(tuples(expected) if isinstance(expected, DataFrame | pa.Table) else expected)
@@ -42,9 +46,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         raise AssertionError(f"unexpected {list(got - wanted)[:5]}, missing {list(wanted - got)[:5]}")
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Compare `result` with what `sql` gives over the tables in `folder`."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+def assert_matches_sql(result: DataFrame, sql: str, folder: str, **given: pa.Table) -> None:
+    """Compare `result` with what `run_sql` gives."""
+    actual, expected = result.toArrow(), run_sql(sql, folder, **given)
     assert _types(actual) == _types(expected)
     assert_same_rows(actual, expected.select(actual.column_names))
 
