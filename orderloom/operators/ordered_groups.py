@@ -57,16 +57,24 @@ class OrderedGroups:
 
     def with_running_total(self, name: str, value: Column) -> Self:
         """Add the sum of the non-null `value` up to and including each row."""
+        return self._with_running(name, value, F.sum, lambda here, before: here + F.coalesce(before, F.lit(0)))
 
+    def with_running_max(self, name: str, value: Column) -> Self:
+        """Add the greatest `value` up to and including each row, null while there is none."""
+        return self._with_running(name, value, F.max, F.greatest)
+
+    def _with_running(
+        self, name: str, value: Column, total: Callable[[Column], Column], combine: Callable[[Column, Column], Column]
+    ) -> Self:
         def up_to(amount: Column, window: WindowSpec, last: int = Window.currentRow) -> Column:
-            return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, last))
+            return total(amount).over(window.rowsBetween(Window.unboundedPreceding, last))
 
         return self._with_column(
             name,
             plain=up_to(value, self._group_window()),
-            summary=F.sum(value),
+            summary=total(value),
             carried=up_to(F.col(_CARRIED), self._summary_window(), -1),
-            stitched=up_to(value, self._block_window()) + F.coalesce(_CARRIED, F.lit(0)),
+            stitched=combine(up_to(value, self._block_window()), F.col(_CARRIED)),
         )
 
     def _with_neighbour(

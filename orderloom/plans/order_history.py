@@ -41,11 +41,12 @@ class OrderHistory:
 
     def __init__(self, store: TableStore):
         self.store = store
-        self._versions = KeyedTable(store, "orders", _VERSIONS, "order_id", [F.desc_nulls_last("last_change_id")])
+        latest_first = [F.col("last_change_id").isNull(), -F.col("last_change_id")]
+        self._versions = KeyedTable(store, "orders", _VERSIONS, "order_id", latest_first)
 
     def is_started(self) -> bool:
         """Whether a starting table has been stored."""
-        return bool(self.store.segments(self._versions.name))
+        return self._versions.is_started()
 
     def start(self, orders: DataFrame) -> None:
         """Store the starting table and count its volumes."""
@@ -55,7 +56,7 @@ class OrderHistory:
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch, moving each order it changes from its old month and status to the new."""
         versions = changes.withColumns({"last_change_id": F.col("change_id"), "deleted": is_delete()})
-        merged = self._versions.merge(versions)
+        merged = self._versions.merge(versions, remember=["order_date", "shipped_date", "deleted"])
         moves = [_counted_as(merged, 1), _counted_as(merged.select("replaced.*"), -1)]
         volumes = union_sources([self.volumes(), *moves]).groupBy("month_end", "status")
         self.store.replace("volumes", volumes.agg(F.sum("volume").alias("volume")).where(F.col("volume") != 0))

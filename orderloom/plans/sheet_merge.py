@@ -32,7 +32,7 @@ class MergedStage:
     def merge(self, sheet: DataFrame, customers: DataFrame, employees: DataFrame, batch_no: int) -> None:
         """Add the batch's new orders, and let its rows displace those from later workbooks."""
         table = self._table()
-        if not table.store.segments(table.name):
+        if not table.is_started():
             raise SourceUnavailable(f"there is no stage at {self.path} to merge into; start it first")
         table.merge(_numbered(consolidate_traced(None, sheet, customers, employees), batch_no))
         table.store.commit()
@@ -42,7 +42,7 @@ class MergedStage:
         return self._table().read().select(*schema.RAW_STAGE.names, "batch_no")
 
     def _table(self) -> KeyedTable:
-        priority = [F.col("source") != schema.DATABASE_SOURCE, *map(F.col, SHEET_PRIORITY)]
+        priority = [F.col("source") != schema.DATABASE_SOURCE, *SHEET_PRIORITY]
         return KeyedTable(TableStore(self.spark, self.path), "orders", _STORED, "order_id", priority)
 
 

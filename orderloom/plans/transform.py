@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schema
 from orderloom.operators.cleaning import clean_orders, parse_dates
-from orderloom.sources.stage_files import load_stage_files, read_text_files
+from orderloom.sources.stage_files import load_records, read_records
 from orderloom.sources.stages import read_stage, write_stage
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def transform(raw: DataFrame, staging_path: str) -> TransformReport:
 
 def transform_files(spark: SparkSession, csv_path: str, staging_path: str, rejects_path: str) -> TransformReport:
     """`transform` for a raw stage handed in as CSV files; what does not fit goes to `rejects_path`."""
-    return transform(load_stage_files(read_text_files(spark, csv_path), rejects_path), staging_path)
+    return transform(load_records(read_records(spark, csv_path), rejects_path), staging_path)
 
 
 def read_staging(spark: SparkSession, staging_path: str) -> DataFrame:

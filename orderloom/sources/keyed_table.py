@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom import filesystem
 from orderloom.operators.dedup import dedup_by_priority
 from orderloom.operators.skew import join_on
 from orderloom.sources.store import TableStore
@@ -16,7 +15,7 @@ from orderloom.workspace import Workspace
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per `key`: of all rows ever merged, the first by `priority`.
+    """A table with one row per `key`: of all rows ever merged, the one with the lowest `priority`.
 
     The result therefore depends neither on how rows are batched nor on repeats. Each
     merge adds a segment with only the rows that won, and reads lay the later segments
@@ -27,8 +26,11 @@ class KeyedTable:
     name: str
     schema: StructType
     key: str
-    priority: Sequence[Column]
-    max_segments: int = 16
+    priority: Sequence[Column | str]
+
+    def is_started(self) -> bool:
+        """Whether anything, even an empty table, has been stored."""
+        return bool(self.store.segments(self.name))
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -38,38 +40,29 @@ class KeyedTable:
         """Start over from `rows`, whose keys must be distinct, and return them as stored."""
         return self.store.replace(self.name, rows.select(*self.schema.names))
 
-    def merge(self, batch: DataFrame) -> DataFrame:
+    def merge(self, batch: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
         """Store the rows of `batch` that beat the stored ones, and return those rows.
 
-        Each comes with the row it `replaced` as a struct, null if its key is new.
+        Each has a struct `replaced` with the columns to `remember` of the row it displaced,
+        null if its key is new. Only those, the key and the priority are read from the table.
         """
-        columns = self.schema.names
+        rank = F.struct(*self.priority)
         with Workspace(self.store.spark) as workspace:
-            # With the batch's size known, Spark filters the table by its keys without a shuffle.
-            incoming = workspace.materialize(dedup_by_priority(batch.select(*columns), [self.key], self.priority))
-            rivals = self._by_keys(self.store.read(self.name, self.schema), incoming, "left_semi")
-            contest = rivals.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
-            ranking = Window.partitionBy(self.key).orderBy(*self.priority, "_new")
-            ranked = contest.withColumns(
-                {"_rank": F.row_number().over(ranking), "replaced": F.lead(F.struct(*columns)).over(ranking)}
-            )
-            winners = ranked.where((F.col("_rank") == 1) & F.col("_new")).select(*columns, "replaced")
-            stored = self.store.append(self.name, winners)
-        if len(self.store.segments(self.name)) > self.max_segments:
-            self._compact()
-        return stored
+            # With the batch's size known, Spark filters the table by a small one's keys without a shuffle.
+            incoming = workspace.materialize(self._first_per_key(batch.select(*self.schema.names)))
+            stored = self._by_keys(self.store.read(self.name, self.schema), incoming, "left_semi")
+            rivals = stored.groupBy(self.key).agg(F.min(F.struct(rank.alias("rank"), *remember)).alias("replaced"))
+            contest = join_on(incoming, rivals, [self.key], "left", match_nulls=True)
+            winners = contest.where(F.col("replaced").isNull() | (rank < F.col("replaced.rank")))
+            return self.store.append(self.name, winners, fold=self._read_from)
 
     def _read_from(self, first: int) -> DataFrame:
         base = self.store.read(self.name, self.schema, slice(first, first + 1))
         later = self.store.read(self.name, self.schema, slice(first + 1, None))
-        return self._by_keys(base, later, "left_anti").unionByName(dedup_by_priority(later, [self.key], self.priority))
+        return self._by_keys(base, later, "left_anti").unionByName(self._first_per_key(later))
+
+    def _first_per_key(self, rows: DataFrame) -> DataFrame:
+        return dedup_by_priority(rows, [self.key], self.priority)
 
     def _by_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         return join_on(rows, others.select(self.key), [self.key], how, match_nulls=True)
-
-    def _compact(self) -> None:
-        """Fold the newest segments into one; a large one joins only once they have outgrown it."""
-        sizes = [filesystem.size_in_bytes(self.store.spark, path) for path in self.store.segments(self.name)]
-        outgrown = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
-        first = next(outgrown, len(sizes) - 2)
-        self.store.replace(self.name, self._read_from(first), keep=first)

@@ -34,7 +34,8 @@ def conform_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_stage_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of raw-stage CSV files; foreign files and overlong records are set aside."""
-    return stage_files.load_stage_files(read_table(spark, folder, "stage_files"), scratch_path(spark, "rejected"))
+    records = stage_files.split_records(read_table(spark, folder, "stage_files"))
+    return stage_files.load_records(records, scratch_path(spark, "rejected"))
 
 
 READ_STAGE_FILES_SQL = f"WITH {CSV_RECORDS} SELECT * EXCLUDE (overlong) FROM csv_records WHERE NOT overlong"

@@ -1,8 +1,11 @@
 """Raw-stage CSV files handed in by others, which may be foreign or malformed.
 
-Spark's CSV source can neither number records nor check each file's header, and it treats
-short and overlong records alike. The text is therefore split with Spark's regular
-expression functions, which keeps the work in the JVM and needs no shuffle.
+Spark's CSV source can neither number records nor check each file's header, treats short
+and overlong records alike, and cannot split a file whose fields hold line breaks. The text
+is therefore taken apart with Spark's regular expression functions.
+
+Records have the columns `file_name`, `header_ok`, `record_no` (0 for the header), `record`
+as written, and its `fields`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,43 +14,55 @@ from pyspark.sql import functions as F
 from orderloom import filesystem, schema
 from orderloom.errors import SourceUnavailable
 from orderloom.functions import null_tokens, parse_timestamp
-from orderloom.operators.skew import spread
+from orderloom.operators.ordered_groups import OrderedGroups
+from orderloom.operators.skew import lookup, spread
 from orderloom.sources.stages import set_aside
+from orderloom.workspace import materialize
 
 HEADER = [schema.CSV_HEADERS[name] for name in schema.RAW_STAGE.names]
 
+# Up to this size a file is read whole by one task, which needs no shuffle.
+WHOLE_FILE_BYTES = 32 * 2**20
+
+_CSV_GLOB = "*.[cC][sS][vV]"
+
 # A field is an optional quoted part, then anything up to a comma or a line end. Quantifiers
 # are possessive, so matching takes linear time and no stack, however long a field is.
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_LEAD_IN = r"(?:\A\x{FEFF})?+(?:\r?\n)*+"
-_RECORD = rf"\G{_LEAD_IN}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
-_HEADER_RECORD = rf"\A{_LEAD_IN}" + ",".join(f'(?:{name}|"{name}")' for name in HEADER) + r"(?:\r?\n|\z)"
+_QUOTED = r'(?:"[^"]*+")*+'
+_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = _QUOTED + _UNQUOTED
+_EMPTY_LINES = r"(?:\r?\n)*+"
+_RECORD = rf"\G{_EMPTY_LINES}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_HEADER_FIRST = rf"\A{_EMPTY_LINES}" + ",".join(f'(?:{name}|"{name}")' for name in HEADER) + r"(?:\r?\n|\z)"
+_ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!"){_UNQUOTED},)*+{_QUOTED}"'
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV file, or each in a folder, as `file_name` and `content`."""
+def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The records of one UTF-8 CSV file, or of each in a folder, whatever their sizes."""
     if not filesystem.exists(spark, path):
         raise SourceUnavailable(f"there is no raw stage at {path}; run the extract job first")
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.[cC][sS][vV]{,.gz,.bz2}")
     # Spark reports the name in URL form, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("value").alias("content"))
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    files = spark.read.text(path, wholetext=True, pathGlobFilter=_CSV_GLOB)
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=_CSV_GLOB)
 
+    content = F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", "").alias("content")
+    records = split_records(files.where(is_small).select(name, content))
+    # Within one split of a file the generated ids rise in reading order.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    large = lines.where(~is_small).select(name, place, F.col("value").alias("line"))
+    return records if large.isEmpty() else records.unionByName(_join_lines(large))
 
-def split_records(files: DataFrame) -> DataFrame:
-    """Each file's records as `record` and `fields`, with `header_ok` for the file.
 
-    `record_no` 0 is the header; a file without any text gives one such row, too.
-    """
-    judged = spread(files, "file_name").withColumn("header_ok", F.col("content").rlike(_HEADER_RECORD))
-    records = judged.select(
+def split_records(files: DataFrame) -> DataFrame:
+    """The records in each file's `content`; a file without any gives a header row all the same."""
+    records = spread(files, "file_name").withColumn("header_ok", F.col("content").rlike(_HEADER_FIRST)).select(
         "file_name",
         "header_ok",
         F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD))).alias("record_no", "record"),
     )
-    # Coming from a generator, the fields are split once instead of again in each later filter.
-    fields = F.explode(F.array(_fields(F.col("record"))))
-    return records.withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long")).withColumn("fields", fields)
+    return _with_fields(records.withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long")))
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
@@ -65,9 +80,8 @@ def rejected_records(records: DataFrame) -> DataFrame:
     )
 
 
-def load_stage_files(files: DataFrame, rejects_path: str) -> DataFrame:
-    """The records of raw-stage CSV `files`; those that do not fit go to `rejects_path`."""
-    records = split_records(files)
+def load_records(records: DataFrame, rejects_path: str) -> DataFrame:
+    """`accepted_records`, after storing the rejected ones at `rejects_path`."""
     set_aside(rejected_records(records), rejects_path, "foreign files and overlong records")
     return accepted_records(records)
 
@@ -92,10 +106,43 @@ def _is_overlong() -> Column:
     return F.size("fields") > len(HEADER)
 
 
-def _fields(record: Column) -> Column:
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Records from lines read by many tasks; a line that follows an open quote continues a record.
+
+    Read from either side of a quote, a line leaves that state alone, flips it or settles it.
+    The state after a line thus follows from the last line that settled it and the flips since.
+    """
+    line = F.col("line")
+    from_outside, from_inside = line.rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
+    judged = materialize(lines.withColumns({"opens": from_outside, "settles": from_outside == from_inside}))
+    opens, settles = F.col("opens"), F.col("settles")
+    settlement = F.struct("place", (opens.cast("int") - F.col("flips")).alias("offset"))
+    is_open = (F.col("flips") + F.coalesce("settled.offset", F.lit(0))) % 2 == 1
+    begins = ~F.coalesce("continues", F.lit(False))
+    numbered = (
+        OrderedGroups.of(judged, ["file_name"], ["place"])
+        .with_running_total("flips", (opens & ~settles).cast("int"))
+        .with_running_max("settled", F.when(settles, settlement))
+        .with_previous("continues", is_open)
+        .where(~(begins & line.isin("", "\r")))
+        .with_running_total("records", begins.cast("int"))
+        .rows()
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
+    by_record = numbered.groupBy("file_name", (F.col("records") - 1).alias("record_no"))
+    records = materialize(by_record.agg(F.regexp_replace(text, r"\r\z", "").alias("record")))
+    header_ok = F.col("record").rlike(_HEADER_FIRST).alias("header_ok")
+    headers = records.where(F.col("record_no") == 0).select("file_name", header_ok)
+    return _with_fields(lookup(records, materialize(headers), ["file_name"]))
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.like('"%"'), inner).otherwise(field)
 
+    record = F.col("record")
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(F.split(record, ","))
+    fields = F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(F.split(record, ","))
+    # Coming from a generator, the fields are split once instead of again in each later filter.
+    return records.withColumn("fields", F.explode(F.array(fields)))

@@ -6,6 +6,7 @@ readable, and a repeated batch is recognised by its id. One job writes at a time
 """
 
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from orderloom.operators.columns import conform
 class TableStore:
     """The tables under `path` as of the latest commit, with this object's own changes."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_segments: int = 16):
         self.spark = spark
         self.path = path
+        self.max_segments = max_segments
         commits = filesystem.names_matching(spark, filesystem.join(path, "commits"), "*.json")
         self._version = int(commits[-1].removesuffix(".json")) if commits else 0
         state = filesystem.read_json(spark, self._commit_path()) if commits else {"tables": {}, "notes": {}}
@@ -36,9 +38,17 @@ class TableStore:
         paths = self.segments(table)[part]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table and return them as stored."""
-        return self.replace(table, rows, keep=len(self.segments(table)))
+    def append(self, table: str, rows: DataFrame, fold: Callable[[int], DataFrame] | None = None) -> DataFrame:
+        """Add `rows` to the table and return them as stored.
+
+        Beyond `max_segments` the newest segments are rewritten as one. It holds all their
+        rows, or what `fold` makes of the segments from a given one on.
+        """
+        stored = self.replace(table, rows, keep=len(self.segments(table)))
+        if len(self.segments(table)) > self.max_segments:
+            first = self._first_to_fold(table)
+            self.replace(table, fold(first) if fold else self.read(table, rows.schema, slice(first, None)), keep=first)
+        return stored
 
     def replace(self, table: str, rows: DataFrame, keep: int = 0) -> DataFrame:
         """Put `rows` in place of all but the first `keep` segments and return them as stored."""
@@ -62,6 +72,12 @@ class TableStore:
             if name not in live and int(name.partition("-")[0]) <= self._version
         ]
 
+    def _first_to_fold(self, table: str) -> int:
+        """A large segment is rewritten only once the later ones have outgrown it, which is rare."""
+        sizes = [filesystem.size_in_bytes(self.spark, path) for path in self.segments(table)]
+        outgrown = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+        return next(outgrown, len(sizes) - 2)
+
     def _commit_path(self) -> str:
         return filesystem.join(self.path, "commits", f"{self._version:010d}.json")
 

@@ -7,7 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom import schema
 from orderloom.functions import calendar_day
 from orderloom.sources.store import TableStore
-from orderloom.sources.workbooks import ACCEPTED, decode_workbooks, workbook_orders, workbook_verdicts
+from orderloom.sources.workbooks import (
+    ACCEPTED,
+    decode_workbooks,
+    rejected_workbooks,
+    workbook_orders,
+    workbook_verdicts,
+)
 from orderloom.streaming.sink import stream_into_store
 from orderloom.workspace import Workspace
 
@@ -19,16 +25,18 @@ _VERDICTS = schema.layout(
     data_rows=schema.LONG,
     error=schema.TEXT,
 )
+_LEDGER = schema.layout(saved_day=schema.DAY, verdict=schema.TEXT, files=schema.LONG, rows_loaded=schema.LONG)
 
 
 def take_in_workbooks(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append the rows of accepted workbooks, and every file's verdict, in one commit per batch."""
+    """Append accepted rows, set rejected files aside and update the ledger, in one commit per batch."""
 
     def load(store: TableStore, batch: DataFrame) -> None:
         with Workspace(store.spark) as workspace:
             decoded = workspace.materialize(decode_workbooks(batch))
             store.append("rows", workbook_orders(decoded))
-            store.append("verdicts", workbook_verdicts(decoded))
+            store.append("rejected", rejected_workbooks(decoded))
+            store.replace("ledger", _extended(store.read("ledger", _LEDGER), workbook_verdicts(decoded)))
 
     return stream_into_store(files, folder, load, every)
 
@@ -40,15 +48,20 @@ def loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files set aside so far, with the reason and their headers."""
-    return TableStore(spark, folder).read("verdicts", _VERDICTS).where(F.col("verdict") != ACCEPTED)
+    return TableStore(spark, folder).read("rejected", _VERDICTS)
 
 
 def intake_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Files and loaded rows per day of arrival and verdict."""
-    loaded = F.when(F.col("verdict") == ACCEPTED, F.col("data_rows")).otherwise(0)
-    return (
-        TableStore(spark, folder)
-        .read("verdicts", _VERDICTS)
-        .groupBy(calendar_day("saved_at").alias("saved_day"), "verdict")
-        .agg(F.count("*").alias("files"), F.sum(loaded).alias("rows_loaded"))
+    return TableStore(spark, folder).read("ledger", _LEDGER)
+
+
+def _extended(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
+    entries = verdicts.select(
+        calendar_day("saved_at").alias("saved_day"),
+        "verdict",
+        F.lit(1).alias("files"),
+        F.when(F.col("verdict") == ACCEPTED, F.col("data_rows")).otherwise(0).alias("rows_loaded"),
     )
+    totals = (F.sum(name).alias(name) for name in ("files", "rows_loaded"))
+    return ledger.unionByName(entries).groupBy("saved_day", "verdict").agg(*totals)

@@ -39,7 +39,7 @@ def current_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _inserts(store: TableStore) -> KeyedTable:
-    return KeyedTable(store, "inserts", _INSERTS, "change_id", [F.desc("state")])
+    return KeyedTable(store, "inserts", _INSERTS, "change_id", [-F.col("state")])
 
 
 def _update_alerts(store: TableStore, batch: DataFrame) -> None:

@@ -1,7 +1,6 @@
 """The worksheet part of the mart, kept current as worksheet rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import schema
@@ -47,4 +46,4 @@ def current_sheet_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _winners(store: TableStore) -> KeyedTable:
-    return KeyedTable(store, "orders", _WINNERS, "order_id", [F.col(name) for name in SHEET_PRIORITY])
+    return KeyedTable(store, "orders", _WINNERS, "order_id", SHEET_PRIORITY)

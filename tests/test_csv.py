@@ -68,7 +68,7 @@ def test_handed_in_files_are_read_as_they_were_written(spark, quoting):
 def test_short_overlong_and_empty_records(spark):
     records = records_of(
         spark,
-        mixed=f'\N{ZERO WIDTH NO-BREAK SPACE}\r\n{HEADER}\n1,"NA", nan\r\n\n\r\n2,,,,,,,,\n \n""\n3,12" pan,a\rb\n4',
+        mixed=f'\r\n{HEADER}\n1,"NA", nan\r\n\n\r\n2,,,,,,,,\n \n""\n3,12" pan,a\rb\n4',
         foreign=f"{HEADER},Extra\n1,2\n",
         blank="",
     )
@@ -92,6 +92,22 @@ def test_short_overlong_and_empty_records(spark):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_large_files_are_split_over_tasks_and_give_the_same_records(spark, configure, tmp_path):
+    body = io.StringIO()
+    csv.writer(body).writerows([text, "plain", text[::-1]] for text in HARD_TEXTS)
+    stray_quotes = '1,12" pan\n2,12",x\n\n3,"two\n\nlines"'
+    (tmp_path / "ours.csv").write_bytes(f"{HEADER}\r\n\r\n{body.getvalue()}{stray_quotes}".encode("utf-8-sig"))
+    (tmp_path / "foreign.csv").write_bytes(f"Commande\n{body.getvalue()}".encode())
+    (tmp_path / "small.csv").write_text(f"{HEADER}\n1\n")
+
+    whole = stage_files.read_records(spark, str(tmp_path))
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    split = stage_files.read_records(spark, str(tmp_path), whole_file_bytes=1_000)
+    assert_same_rows(split.drop("fields"), whole.drop("fields"))
+    assert stage_files.accepted_records(split).count() == len(HARD_TEXTS) + 4
+
+
 def test_the_transform_job_accounts_for_every_record(spark, tmp_path):
     raw, staging, rejects = tmp_path / "raw", str(tmp_path / "staging"), str(tmp_path / "rejects")
     with pytest.raises(SourceUnavailable, match="run the extract job"):

@@ -60,16 +60,19 @@ def test_ordered_groups_equal_plain_windows(skewed, keys):
     # Dropping a long stretch empties whole blocks, across which values must still be carried.
     kept = ~F.col("id").between(2000, 7000)
     sometimes = F.when(F.col("id") % 5 > 0, F.col("id"))
+    rarely = F.when(F.col("id") % 700 == 699, F.col("id"))
     groups = (
         OrderedGroups.of(skewed, keys, ["id"])
         .with_previous("before", sometimes)
         .where(kept)
         .with_next("after", sometimes)
         .with_running_total("total", F.col("id"))
+        .with_running_max("latest", rarely)
     )
     window = Window.partitionBy(*keys).orderBy("id")
     plain = skewed.withColumn("before", F.lag(sometimes).over(window)).where(kept)
-    assert_same_rows(groups.rows(), plain.select("*", F.lead(sometimes).over(window), F.sum("id").over(window)))
+    added = (value.over(window) for value in (F.lead(sometimes), F.sum("id"), F.max(rarely)))
+    assert_same_rows(groups.rows(), plain.select("*", *added))
     assert max(size for _, size in tuples(groups.blocks.groupBy("_block").count())) < ROWS / 8
 
 

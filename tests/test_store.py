@@ -25,13 +25,13 @@ SCORES = schema.layout(player=schema.TEXT, score=schema.LONG)
 
 
 def best_scores(spark, folder, **options):
-    return KeyedTable(TableStore(spark, str(folder)), "scores", SCORES, "player", [F.desc("score")], **options)
+    return KeyedTable(TableStore(spark, str(folder), **options), "scores", SCORES, "player", [-F.col("score")])
 
 
 def test_a_merge_stores_and_returns_only_the_rows_that_win(spark, tmp_path):
     table = best_scores(spark, tmp_path)
     table.reset(frame(spark, SCORES, [("a", 5), ("b", 5), ("c", 5), (None, 5)]))
-    merged = table.merge(frame(spark, SCORES, [("a", 4), ("b", 5), (None, 6), (None, 7), ("d", 1)]))
+    merged = table.merge(frame(spark, SCORES, [("a", 4), ("b", 5), (None, 6), (None, 7), ("d", 1)]), remember=["score"])
     assert_same_rows(
         merged.select("player", "score", F.col("replaced.score").alias("was")), [(None, 7, 5), ("d", 1, None)]
     )
@@ -72,6 +72,14 @@ def test_compaction_keeps_the_rows_and_spares_a_large_first_segment(spark, tmp_p
     assert table.store.segments("scores")[0] == first_segment
 
 
+def test_an_appended_table_keeps_every_row_in_few_segments(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), max_segments=2)
+    for _ in range(6):
+        store.append("scores", frame(spark, SCORES, [("a", 1)]))
+    assert tuples(store.read("scores", SCORES)) == [("a", 1)] * 6
+    assert len(store.segments("scores")) <= 2
+
+
 def test_late_and_repeated_changes_leave_history_and_volumes_right(spark, awkward_tables, tmp_path):
     orders, changes = read_tables(spark, awkward_tables, "db_orders", "db_order_changes")
     history = OrderHistory(TableStore(spark, str(tmp_path)))
