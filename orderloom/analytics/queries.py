@@ -152,11 +152,21 @@ def approx_frequent_customers(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.frequent_customers(dated_history(spark, folder))
 
 
+EXACT_CUSTOMER_ORDERS_SQL = f"""
+WITH {DATED_HISTORY} SELECT customer_id, count(*) AS volume FROM dated_history WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+
 def approx_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of each employee's typical and worst times from order to shipment."""
     return estimates.lead_time_quantiles(dated_history(spark, folder))
 
 
+SORTED_LEAD_TIMES_SQL = """
+SELECT employee_id, list_sort(list((epoch_us(shipped_date) - epoch_us(order_date)) // 1000000)) AS seconds
+FROM db_orders WHERE shipped_date >= order_date GROUP BY employee_id"""
+
+
 def sample_olap_points(spark: SparkSession, folder: str) -> DataFrame:
     """A weighted sample of the multidimensional view that is small enough to plot."""
     return estimates.sample_olap_points(staged_orders(spark, folder))

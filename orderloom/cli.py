@@ -24,7 +24,7 @@ from orderloom.session import build_session
 from orderloom.sources.csv_tables import export_csv
 from orderloom.sources.database import Database, Partitioning
 from orderloom.sources.mart import open_mart
-from orderloom.sources.stages import write_stage
+from orderloom.sources.store import TableStore
 from orderloom.sources.workbooks import workbook_source
 from orderloom.streaming import intake, kpis, overdue, sheet_mart, volumes
 from orderloom.streaming.feeds import parquet_feed, workbook_feed
@@ -83,8 +83,9 @@ def _report(spark: SparkSession, given: Arguments) -> None:
 
 
 def _export(spark: SparkSession, given: Arguments) -> None:
-    """Export the orders of a period and status as CSV."""
-    export_csv(_selection(given).apply(open_mart(spark, given.mart)), given.folder, given.single_file)
+    """Export the orders of a period and status as CSV, to a new folder."""
+    selected = _selection(given).apply(open_mart(spark, given.mart))
+    export_csv(selected, _new_folder(spark, given.folder), given.single_file)
     log.info("exported to %s", given.folder)
 
 
@@ -115,11 +116,25 @@ def _query(spark: SparkSession, given: Arguments) -> None:
         raise OrderloomError(f"there is no query {given.name}; choose from: {', '.join(sorted(queries))}")
     result = queries[given.name](spark, given.tables)
     if given.output:
-        log.info("wrote %d rows to %s", write_stage(result, given.output), given.output)
+        result.write.parquet(_new_folder(spark, given.output))
     else:
         result.show()
 
 
+def _folders(spark: SparkSession, given: Arguments) -> None:
+    """List the folders that hold an output's current files, for other tools to read."""
+    store = TableStore(spark, given.output)
+    current = [folder for table in store.tables() for folder in store.segments(table)]
+    for folder in store.obsolete_folders() if given.obsolete else current:
+        print(folder)
+
+
+def _new_folder(spark: SparkSession, path: str) -> str:
+    if filesystem.exists(spark, path):
+        raise OrderloomError(f"{path} exists; choose a new folder")
+    return path
+
+
 def _sources(given: Arguments) -> OrderSources:
     if given.jdbc_url:
         options = json.loads(given.jdbc_options.read_text()) if given.jdbc_options else {}
@@ -193,5 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", choices=STREAMS, required=True)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="files per batch")
-    command("query", _query, "name tables").add_argument("--output", help="write Parquet here instead of printing")
+    command("query", _query, "name tables").add_argument("--output", help="write Parquet to this new folder")
+    folders = command("folders", _folders, "output")
+    folders.add_argument("--obsolete", action="store_true", help="list those of earlier runs instead")
     return parser

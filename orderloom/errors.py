@@ -18,7 +18,3 @@ class MissingColumns(OrderloomError, ValueError):
         self.missing = list(missing)
         self.available = list(available)
         super().__init__(f"missing columns {self.missing}; available columns: {self.available}")
-
-
-class UnsafeOutput(OrderloomError):
-    """Writing the output would destroy data that is not an earlier version of it."""

@@ -1,8 +1,7 @@
 """Extract, transform and load from one entry point, with restart after a stop.
 
-A finished stage leaves a receipt in its output folder. Replacing the output removes the
-receipt first and a new one is written last, so a half-written stage never has one. Each
-receipt names the version of its input, which exposes outputs left from an older extract.
+A finished stage leaves a receipt beside the files it wrote, so a half-written one has none.
+Each receipt names the version of its input, which exposes outputs left from an older extract.
 """
 
 import uuid
@@ -19,7 +18,7 @@ from orderloom.plans.extract import OrderSources, extract, read_raw_stage
 from orderloom.plans.load import load
 from orderloom.plans.transform import transform
 from orderloom.sources.mart import open_mart
-from orderloom.sources.stages import is_complete
+from orderloom.sources.stages import current_folder
 
 # The stages in running order, with the folder that each writes.
 STAGE_OUTPUTS = {"extract": "raw", "transform": "staging", "load": "mart"}
@@ -66,7 +65,7 @@ class MartBuild:
     def receipt(self, stage: str) -> Receipt | None:
         """The stage's receipt, if its output is complete."""
         path = self._receipt_path(stage)
-        if is_complete(self.spark, self.path(stage)) and filesystem.exists(self.spark, path):
+        if path and filesystem.exists(self.spark, path):
             return Receipt(**filesystem.read_json(self.spark, path))
         return None
 
@@ -108,5 +107,6 @@ class MartBuild:
         filesystem.create_json(self.spark, self._receipt_path(stage), asdict(receipt))
         return receipt
 
-    def _receipt_path(self, stage: str) -> str:
-        return filesystem.join(self.path(stage), "_receipt.json")
+    def _receipt_path(self, stage: str) -> str | None:
+        folder = current_folder(self.spark, self.path(stage))
+        return folder and filesystem.join(folder, "_receipt.json")

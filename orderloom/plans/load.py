@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from orderloom.plans.transform import read_staging
 from orderloom.sources.mart import publish_mart
+from orderloom.sources.stages import current_folder
 
 log = logging.getLogger(__name__)
 
@@ -13,5 +14,5 @@ log = logging.getLogger(__name__)
 def load(spark: SparkSession, staging_path: str, mart_path: str) -> int:
     """Replace the mart with staging, newest first, and return its number of rows."""
     rows = publish_mart(read_staging(spark, staging_path), mart_path)
-    log.info("published %d orders; reports can now read %s", rows, mart_path)
+    log.info("published %d orders as %s; the files are in %s", rows, mart_path, current_folder(spark, mart_path))
     return rows

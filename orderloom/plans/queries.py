@@ -31,7 +31,10 @@ from orderloom.workspace import Workspace, scratch_path
 
 
 def snapshot_reference_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer and employee lists with cleaned ids and full names, ready for lookups."""
+    """The customer and employee lists with cleaned ids and full names, ready for lookups.
+
+    Given `OrderSources.from_database` instead, the same job reads them from a SQL database.
+    """
     return pull_lookup_lists(spark, OrderSources.from_tables(folder))
 
 
@@ -39,7 +42,10 @@ SNAPSHOT_REFERENCE_TABLES_SQL = f"WITH {LISTS} SELECT * FROM lists"
 
 
 def read_order_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole order history with customer and employee names."""
+    """The whole order history with customer and employee names.
+
+    Given `OrderSources.from_database` instead, the same job reads a SQL table or query.
+    """
     return pull_history(spark, OrderSources.from_tables(folder))
 
 

@@ -1,20 +1,22 @@
 """The report job: one selection applied to the stored mart, and every view written from it."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom import filesystem, schema
+from orderloom import schema
 from orderloom.functions import format_day
 from orderloom.operators.columns import conform, union_sources
 from orderloom.operators.ordering import newest_first
 from orderloom.operators.selection import Selection
 from orderloom.reports import views
 from orderloom.sources.mart import open_mart
-from orderloom.sources.stages import read_stage, write_stage
+from orderloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -56,27 +58,33 @@ class Report:
 
 
 def report(spark: SparkSession, mart_path: str, report_folder: str, selection: Selection = Selection()) -> Report:
-    """Write each table of the report to its own folder, replacing an earlier one."""
+    """Store every table of the report; together they replace an earlier report in one step."""
     mart = open_mart(spark, mart_path)
     selected = selection.apply(mart)
-
-    def deliver(name: str, rows: DataFrame) -> DataFrame:
-        path = filesystem.join(report_folder, name)
-        log.info("wrote %d rows to %s", write_stage(rows, path), path)
-        return read_stage(spark, path, rows.schema, "report")
-
+    store = TableStore(spark, report_folder)
+
+    def deliver(**tables: DataFrame) -> dict[str, DataFrame]:
+        # Side by side, the short last stages of one table do not leave the cluster idle.
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [pool.submit(inheritable_thread_target(spark)(store.replace), *table) for table in tables.items()]
+        return {name: write.result() for name, write in zip(tables, writes)}
+
+    counted = deliver(
+        period=period_labels(mart, selection),
+        monthly=views.monthly_volume(selected),
+        top_customers=views.top_customer_status(selected),
+        employees=views.employee_status(selected),
+        olap=views.olap_volume(selected),
+        orders=newest_first(selected.select(*schema.MART.names)),
+    )
     # The KPI block and the status split follow from the monthly counts, which saves two scans.
-    monthly = deliver("monthly", views.monthly_volume(selected))
-    return Report(
-        period=deliver("period", period_labels(mart, selection)),
-        kpis=deliver("kpis", views.kpis_of_volumes(monthly)),
-        status=deliver("status", views.with_share(monthly.groupBy("status").agg(F.sum("volume").alias("volume")))),
-        monthly=monthly,
-        top_customers=deliver("top_customers", views.top_customer_status(selected)),
-        employees=deliver("employees", views.employee_status(selected)),
-        olap=deliver("olap", views.olap_volume(selected)),
-        orders=deliver("orders", newest_first(selected.select(*schema.MART.names))),
+    derived = deliver(
+        kpis=views.kpis_of_volumes(counted["monthly"]),
+        status=views.with_share(counted["monthly"].groupBy("status").agg(F.sum("volume").alias("volume"))),
     )
+    store.commit()
+    log.info("stored the report for %s in %s", selection, report_folder)
+    return Report(**counted, **derived)
 
 
 def period_labels(mart: DataFrame, selection: Selection) -> DataFrame:

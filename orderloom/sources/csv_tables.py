@@ -8,7 +8,6 @@ from pyspark.sql.types import StructField, StructType
 
 from orderloom.operators.ordering import newest_first, newest_first_order
 from orderloom.schema import CSV_HEADERS, MART
-from orderloom.sources.stages import replacing_writer
 
 # Spark's defaults would escape with backslashes, trim spaces and rewrite line ends.
 _DIALECT = {
@@ -28,8 +27,8 @@ _READING = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV files at `path`. Each has the header, and there is always at least one."""
-    replacing_writer(rows.withColumnsRenamed(CSV_HEADERS), path).format("csv").options(**_DIALECT, **_WRITING).save()
+    """Write the new folder `path`. Each file has the header, and there is always at least one."""
+    rows.withColumnsRenamed(CSV_HEADERS).write.options(**_DIALECT, **_WRITING).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = "\n") -> DataFrame:
@@ -42,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str |
 
 
 def export_csv(orders: DataFrame, path: str, single_file: bool = False) -> None:
-    """Export mart rows newest first, in files whose names continue that order.
+    """Export mart rows to a new folder, newest first, in files whose names continue that order.
 
     `single_file` sends every row through one task, so keep it for small selections.
     """

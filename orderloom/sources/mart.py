@@ -4,59 +4,63 @@ A report on a period opens only the folders of its years, and because the files
 sorted, Parquet statistics skip most of what lies outside the period.
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom import filesystem, schema
+from orderloom.errors import OrderloomError
 from orderloom.functions import calendar_year
 from orderloom.operators.cleaning import drop_undated, parse_dates
-from orderloom.operators.ordering import in_date_ranges, newest_first_order
+from orderloom.operators.columns import union_sources
+from orderloom.operators.ordering import in_date_ranges, newest_first, newest_first_order
 from orderloom.operators.skew import lookup
 from orderloom.sources.csv_tables import read_csv
-from orderloom.sources.stages import is_complete, read_stage, replacing_writer, require_complete
+from orderloom.sources.stages import ROWS, FileFormat, open_stage, read_stage, write_stage
+from orderloom.sources.store import TableStore
 from orderloom.workspace import Workspace, materialize
 
 YEAR = "order_year"
 STORED_MART = schema.layout(schema.MART, order_year=schema.INT)
 
+# A rebuilt year is a table of its own in the mart's store, named by this and the year.
+_REBUILT = "rebuilt_"
 
-def publish_mart(orders: DataFrame, path: str) -> int:
-    """Replace the whole mart, years that no longer occur included; return its row count."""
-    written = Observation()
-    rows = _by_year(orders).observe(written, F.count("*").alias("rows"))
-    _year_writer(rows, path).save()
-    return written.get["rows"]
 
+def publish_mart(orders: DataFrame, path: str, file_format: FileFormat = "parquet") -> int:
+    """Replace the whole mart, years that no longer occur included; return its row count.
 
-def replace_year(orders: DataFrame, path: str, year: int) -> None:
-    """Put the `orders` dated in `year` in place of that year's folder; touch no other year.
-
-    The new files are swapped in when all are written, so a stopped run leaves the old ones.
+    As CSV it is one run of files, newest first, without year folders.
     """
-    spark = orders.sparkSession
-    require_complete(spark, path, "load")
-    with Workspace(spark) as workspace:
+    rows = orders.select(*schema.MART.names)
+    if file_format == "csv":
+        return write_stage(newest_first(rows), path, "csv")
+    return write_stage(_sorted_by_year(rows), path, folders_by=[YEAR])
+
+
+def replace_year(orders: DataFrame, path: str, year: int) -> None:
+    """Put the `orders` dated in `year` in place of that year, in one step; touch no other year."""
+    store = _yearly_store(orders.sparkSession, path)
+    with Workspace(store.spark) as workspace:
+        # Sorting reads its input twice, and `orders` may be a whole extract.
         rows = workspace.materialize(orders.where(calendar_year("order_date") == year).select(*schema.MART.names))
-        if rows.isEmpty():
-            replacing_writer(rows, filesystem.join(path, f"{YEAR}={year}")).format("parquet").save()
-        else:
-            _year_writer(_by_year(rows), path).option("partitionOverwriteMode", "dynamic").save()
+        _sorted_by_year(rows).write.partitionBy(YEAR).parquet(store.new_segment(f"{_REBUILT}{year}"))
+    store.commit()
 
 
 def open_mart(spark: SparkSession, path: str, cache: bool = False) -> DataFrame:
-    """The dated orders of a published mart, with `order_year`, or of a mart in CSV form.
+    """The dated orders of a published mart, or of a single CSV file with the mart's columns.
 
-    That is a single file or a folder written by `export_csv`. `cache` keeps the rows in
-    memory for interactive use.
+    A mart with year folders also has `order_year`. `cache` keeps the rows in memory for
+    interactive use.
     """
-    as_text = schema.layout(**dict.fromkeys(schema.MART.names, schema.TEXT))
-    if is_complete(spark, path) and filesystem.names_matching(spark, path, "*.csv"):
-        stored = read_csv(spark, path, as_text)
-    elif filesystem.is_file(spark, path):
-        stored = read_csv(spark, path, as_text, line_end=None)
+    if filesystem.is_file(spark, path):
+        as_text = schema.layout(**dict.fromkeys(schema.MART.names, schema.TEXT))
+        stored = parse_dates(read_csv(spark, path, as_text, line_end=None))
+    elif (store := open_stage(spark, path, "load")).notes["file_format"] == "csv":
+        stored = read_stage(spark, path, schema.MART, "load")
     else:
-        stored = read_stage(spark, path, STORED_MART, "load")
-    mart = drop_undated(parse_dates(stored))
+        stored = _all_years(store)
+    mart = drop_undated(stored)
     return mart.cache() if cache else mart
 
 
@@ -66,9 +70,8 @@ def numbered_mart(spark: SparkSession, path: str) -> DataFrame:
     A position is the row's index in its file plus the rows of all earlier files, so
     only one row per file is ever sorted.
     """
-    rows = read_stage(spark, path, STORED_MART, "load").select(
-        "*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place")
-    )
+    whereabouts = (F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
+    rows = _all_years(_yearly_store(spark, path), *whereabouts)
     # Spark names its files part-<task>-<id>.c<count>, and both numbers outgrow their padding.
     numbers = (F.regexp_extract("file", pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"\.c(\d+)\."))
     earlier_files = Window.orderBy(F.desc(YEAR), *numbers).rowsBetween(Window.unboundedPreceding, -1)
@@ -90,11 +93,21 @@ def year_inventory(mart: DataFrame) -> DataFrame:
     )
 
 
-def _by_year(orders: DataFrame) -> DataFrame:
-    return in_date_ranges(orders.select(*schema.MART.names)).withColumn(YEAR, calendar_year("order_date"))
+def _sorted_by_year(rows: DataFrame) -> DataFrame:
+    # With the year as first sort key, the writer needs no sort of its own and keeps this order.
+    dated = in_date_ranges(rows).withColumn(YEAR, calendar_year("order_date"))
+    return dated.sortWithinPartitions(YEAR, *newest_first_order())
 
 
-def _year_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    # With the year as first sort key, the writer needs no sort of its own and keeps this order.
-    ordered = rows.sortWithinPartitions(YEAR, *newest_first_order())
-    return replacing_writer(ordered, path).format("parquet").partitionBy(YEAR)
+def _yearly_store(spark: SparkSession, path: str) -> TableStore:
+    store = open_stage(spark, path, "load")
+    if store.notes["file_format"] == "csv":
+        raise OrderloomError(f"the mart at {path} was published as CSV and has no year folders")
+    return store
+
+
+def _all_years(store: TableStore, *extra: Column) -> DataFrame:
+    rebuilt = {int(table.removeprefix(_REBUILT)): table for table in store.tables() if table != ROWS}
+    published = store.read(ROWS, STORED_MART).where(~F.col(YEAR).isin(list(rebuilt)))
+    parts = [published, *(store.read(table, STORED_MART) for table in rebuilt.values())]
+    return union_sources(part.select("*", *extra) for part in parts)

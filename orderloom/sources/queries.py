@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from orderloom import schema
 from orderloom.operators.cleaning import clean_orders
 from orderloom.sources import mart, stage_files, stages, workbooks
-from orderloom.sources.csv_tables import read_csv, write_csv
 from orderloom.sources.tables import read_table
 from orderloom.sql_parts import CSV_RECORDS, DATED, RAW_COLUMNS, parsed
 from orderloom.workspace import Workspace, scratch_path
@@ -80,10 +79,10 @@ WRITE_STAGE_SQL = f"SELECT {RAW_COLUMNS} FROM stage_orders"
 
 
 def write_stage_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Hand the raw stage on as CSV and return it as the next job reads it."""
+    """Hand the raw stage on as CSV, in place of any earlier one, and return it as the next job reads it."""
     path = scratch_path(spark, "raw")
-    write_csv(read_table(spark, folder, "stage_orders"), path)
-    return read_csv(spark, path, schema.RAW_STAGE)
+    stages.write_stage(read_table(spark, folder, "stage_orders"), path, "csv")
+    return stages.read_stage(spark, path, schema.RAW_STAGE, "extract")
 
 
 WRITE_STAGE_CSV_SQL = """

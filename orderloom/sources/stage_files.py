@@ -16,13 +16,13 @@ from orderloom.errors import SourceUnavailable
 from orderloom.functions import null_tokens, parse_timestamp
 from orderloom.operators.ordered_groups import OrderedGroups
 from orderloom.operators.skew import lookup, spread
-from orderloom.sources.stages import set_aside
+from orderloom.sources.stages import current_folder, set_aside
 from orderloom.workspace import materialize
 
 HEADER = [schema.CSV_HEADERS[name] for name in schema.RAW_STAGE.names]
 
 # Up to this size a file is read whole by one task, which needs no shuffle.
-WHOLE_FILE_BYTES = 32 * 2**20
+WHOLE_FILE_BYTES = 64 * 2**20
 
 _CSV_GLOB = "*.[cC][sS][vV]"
 
@@ -38,9 +38,10 @@ _ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!"){_UNQUOTED},)*+{_QUOTED}"'
 
 
 def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of one UTF-8 CSV file, or of each in a folder, whatever their sizes."""
+    """The records of one UTF-8 CSV file, or of each in a folder or stage, whatever their sizes."""
     if not filesystem.exists(spark, path):
         raise SourceUnavailable(f"there is no raw stage at {path}; run the extract job first")
+    path = current_folder(spark, path) or path
     # Spark reports the name in URL form, in which a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
@@ -113,14 +114,15 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     The state after a line thus follows from the last line that settled it and the flips since.
     """
     line = F.col("line")
-    from_outside, from_inside = line.rlike(_ENDS_IN_QUOTES), F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
-    judged = materialize(lines.withColumns({"opens": from_outside, "settles": from_outside == from_inside}))
+    from_outside = line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
+    from_inside = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
+    marked = materialize(lines.withColumns({"opens": from_outside, "settles": from_outside == from_inside}))
     opens, settles = F.col("opens"), F.col("settles")
     settlement = F.struct("place", (opens.cast("int") - F.col("flips")).alias("offset"))
     is_open = (F.col("flips") + F.coalesce("settled.offset", F.lit(0))) % 2 == 1
     begins = ~F.coalesce("continues", F.lit(False))
     numbered = (
-        OrderedGroups.of(judged, ["file_name"], ["place"])
+        OrderedGroups.of(marked, ["file_name"], ["place"])
         .with_running_total("flips", (opens & ~settles).cast("int"))
         .with_running_max("settled", F.when(settles, settlement))
         .with_previous("continues", is_open)

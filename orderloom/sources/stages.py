@@ -1,59 +1,63 @@
-"""Output folders that each run replaces, and that readers accept only when complete."""
+"""Outputs that each run replaces whole. Readers see the latest run that finished."""
 
 import logging
+from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom import filesystem
-from orderloom.errors import SourceUnavailable, UnsafeOutput
+from orderloom.errors import SourceUnavailable
+from orderloom.sources.csv_tables import read_csv, write_csv
+from orderloom.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# Spark adds this file once every task of a write has committed.
-SUCCESS_MARKER = "_SUCCESS"
+FileFormat = Literal["parquet", "csv"]
 
-# A folder that Spark wrote, or began to, holds at least one such entry.
-_SIGNS_OF_OUTPUT = "{_temporary,.spark-staging-*,part-*,*=*}"
+# The table of its store in which an output keeps its rows.
+ROWS = "rows"
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a write to `path` ran to its end."""
-    return filesystem.exists(spark, filesystem.join(path, SUCCESS_MARKER))
-
-
-def require_complete(spark: SparkSession, path: str, producer: str) -> None:
-    """Raise `SourceUnavailable`, naming the job to run, unless `path` holds a whole output."""
-    if not is_complete(spark, path):
-        raise SourceUnavailable(f"{path} is missing or half written; run the {producer} job first")
+def write_stage(rows: DataFrame, path: str, file_format: FileFormat = "parquet", folders_by: Sequence[str] = ()) -> int:
+    """Replace the output at `path` in one step, and return the number of rows written."""
+    store = TableStore(rows.sparkSession, path)
+    store.start_over()
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    if file_format == "csv":
+        write_csv(counted, store.new_segment(ROWS))
+    else:
+        counted.write.partitionBy(*folders_by).parquet(store.new_segment(ROWS))
+    store.commit(file_format=file_format)
+    return written.get["rows"]
 
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the earlier output at `path`, and refuses any other folder."""
-    spark = rows.sparkSession
-    if not (is_complete(spark, path) or filesystem.names_matching(spark, path, _SIGNS_OF_OUTPUT)):
-        if foreign := filesystem.names_matching(spark, path, "[!.]*"):
-            raise UnsafeOutput(f"{path} holds {foreign[0]} and is not an earlier output; choose another folder")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option("path", path)
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The plain folder of files that holds the output at `path`, if a run has finished it."""
+    return next(iter(TableStore(spark, path).segments(ROWS)), None)
 
 
-def write_stage(rows: DataFrame, path: str) -> int:
-    """Replace the Parquet table at `path` and return the number of rows written."""
-    written = Observation()
-    replacing_writer(rows.observe(written, F.count("*").alias("rows")), path).format("parquet").save()
-    return written.get["rows"]
+def open_stage(spark: SparkSession, path: str, producer: str) -> TableStore:
+    """The store of a finished output; without one, `SourceUnavailable` names the job to run."""
+    store = TableStore(spark, path)
+    if not store.segments(ROWS):
+        raise SourceUnavailable(f"{path} is missing or half written; run the {producer} job first")
+    return store
 
 
 def read_stage(spark: SparkSession, path: str, schema: StructType, producer: str) -> DataFrame:
     """The table that the job `producer` stored at `path`, under its declared schema."""
-    require_complete(spark, path, producer)
-    return spark.read.schema(schema).parquet(path)
+    store = open_stage(spark, path, producer)
+    if store.notes["file_format"] == "csv":
+        return read_csv(spark, store.segments(ROWS)[0], schema)
+    return store.read(ROWS, schema)
 
 
 def set_aside(rejects: DataFrame, path: str, what: str) -> int:
     """Store what a job could not use, with the reasons, and report how much it was."""
     count = write_stage(rejects, path)
     if count:
-        log.warning("%d %s set aside; the reasons are in %s", count, what, path)
+        log.warning("%d %s set aside; the reasons are in %s", count, what, current_folder(rejects.sparkSession, path))
     return count

@@ -1,8 +1,9 @@
-"""Parquet tables that incremental jobs update together, all or nothing.
+"""Output tables that a job replaces or extends together, all or nothing.
 
 Data is only ever written to new folders. A small numbered commit file then lists the
-folders that make up each table, so a job that stops halfway leaves the earlier state
-readable, and a repeated batch is recognised by its id. One job writes at a time.
+folders that make up each table. So a job that stops halfway leaves the earlier state
+readable, running reports keep their files, and nothing at a caller's path is ever
+deleted. One job writes at a time.
 """
 
 import uuid
@@ -23,21 +24,36 @@ class TableStore:
         self.spark = spark
         self.path = path
         self.max_segments = max_segments
-        commits = filesystem.names_matching(spark, filesystem.join(path, "commits"), "*.json")
+        commits = filesystem.names_matching(spark, filesystem.join(path, "_commits"), "*.json")
         self._version = int(commits[-1].removesuffix(".json")) if commits else 0
         state = filesystem.read_json(spark, self._commit_path()) if commits else {"tables": {}, "notes": {}}
         self._tables: dict[str, list[str]] = state["tables"]
         self.notes: dict[str, Any] = state["notes"]
 
+    def tables(self) -> list[str]:
+        """The names of the tables that exist."""
+        return [table for table, segments in self._tables.items() if segments]
+
     def segments(self, table: str) -> list[str]:
         """Paths of the folders that hold the table, oldest first."""
         return [filesystem.join(self.path, table, name) for name in self._tables.get(table, [])]
 
     def read(self, table: str, schema: StructType, part: slice = slice(None)) -> DataFrame:
-        """The table, or the `part` of its segments; empty if nothing was written yet."""
+        """The Parquet table, or the `part` of its segments; empty if nothing was written yet."""
         paths = self.segments(table)[part]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self._empty(schema)
 
+    def new_segment(self, table: str, keep: int = 0) -> str:
+        """A folder to write to, which takes the place of all but the table's first `keep` segments."""
+        name = f"{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        self._tables[table] = [*self._tables.get(table, [])[:keep], name]
+        return self.segments(table)[-1]
+
+    def replace(self, table: str, rows: DataFrame, keep: int = 0) -> DataFrame:
+        """Write `rows` as a `new_segment` and return them as stored."""
+        rows.write.parquet(self.new_segment(table, keep))
+        return self.read(table, rows.schema, slice(-1, None))
+
     def append(self, table: str, rows: DataFrame, fold: Callable[[int], DataFrame] | None = None) -> DataFrame:
         """Add `rows` to the table and return them as stored.
 
@@ -50,12 +66,10 @@ class TableStore:
             self.replace(table, fold(first) if fold else self.read(table, rows.schema, slice(first, None)), keep=first)
         return stored
 
-    def replace(self, table: str, rows: DataFrame, keep: int = 0) -> DataFrame:
-        """Put `rows` in place of all but the first `keep` segments and return them as stored."""
-        name = f"{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(filesystem.join(self.path, table, name))
-        self._tables[table] = [*self._tables.get(table, [])[:keep], name]
-        return self.read(table, rows.schema, slice(-1, None))
+    def start_over(self) -> None:
+        """Leave every earlier table and note out of the next commit."""
+        self._tables = {table: [] for table in self._tables}
+        self.notes = {}
 
     def commit(self, **notes: Any) -> None:
         """Publish every change made since the last commit, along with the JSON values `notes`."""
@@ -68,7 +82,7 @@ class TableStore:
         return [
             filesystem.join(self.path, table, name)
             for table, live in self._tables.items()
-            for name in filesystem.names_matching(self.spark, filesystem.join(self.path, table), "[0-9]*-*")
+            for name in filesystem.names_matching(self.spark, filesystem.join(self.path, table), "[0-9]" * 10 + "-*")
             if name not in live and int(name.partition("-")[0]) <= self._version
         ]
 
@@ -79,7 +93,7 @@ class TableStore:
         return next(outgrown, len(sizes) - 2)
 
     def _commit_path(self) -> str:
-        return filesystem.join(self.path, "commits", f"{self._version:010d}.json")
+        return filesystem.join(self.path, "_commits", f"{self._version:010d}.json")
 
     def _empty(self, schema: StructType) -> DataFrame:
         # The limit lets the optimizer see that there are no rows, and drop the joins with them.

@@ -6,8 +6,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sources.stages import current_folder
 from orderloom.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -22,6 +23,11 @@ def run_sql(sql: str, folder: str, **given: pa.Table) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def stored(spark: SparkSession, output: Path | str) -> DataFrame:
+    """The current files of an output, read as another tool would."""
+    return spark.read.parquet(current_folder(spark, str(output)))
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries. Going through Arrow keeps wall-clock times out of any time zone."""
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()

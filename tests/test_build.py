@@ -109,7 +109,8 @@ def test_a_crash_during_staging_is_resumed_without_the_sources(spark, sources, t
         patch.setattr(transform, "clean_orders", crashing)
         MartBuild(spark, str(tmp_path)).run(sources)
     # A file such as a task that finished before the crash could have left.
-    (tmp_path / "staging" / "part-00000.parquet").write_bytes(next(tmp_path.glob("raw/*.parquet")).read_bytes())
+    half_written, raw_file = next(tmp_path.glob("staging/rows/*")), next(tmp_path.glob("raw/rows/*/*.parquet"))
+    (half_written / "part-00000.parquet").write_bytes(raw_file.read_bytes())
     raw = files_in(tmp_path / "raw")
 
     restarted = MartBuild(spark, str(tmp_path))
@@ -129,8 +130,10 @@ def test_resume_redoes_stages_built_from_an_older_extract(spark, sources, tmp_pa
 def test_a_backfill_touches_only_its_year_and_can_be_repeated(spark, sources, tmp_path):
     build = MartBuild(spark, str(tmp_path))
     build.run(replace(sources, sheet=None))
-    other_year = files_in(tmp_path / "mart" / "order_year=1996")
+    (other_year,) = tmp_path.glob("mart/**/order_year=1996")
+    before = files_in(other_year)
     for _ in range(2):
         backfill_year(spark, sources, build.path("load"), 2006)
         assert_same_rows(build.mart(), MART)
-    assert files_in(tmp_path / "mart" / "order_year=1996") == other_year
+    assert list(tmp_path.glob("mart/**/order_year=1996")) == [other_year]
+    assert files_in(other_year) == before

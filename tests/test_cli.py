@@ -2,8 +2,9 @@
 
 from orderloom import schema
 from orderloom.cli import main
-from orderloom.sources.csv_tables import read_csv, write_csv
+from orderloom.sources.csv_tables import read_csv
 from orderloom.sources.mart import open_mart
+from orderloom.sources.stages import write_stage
 from orderloom.streaming.sheet_mart import current_sheet_orders
 from tests.builders import frame, workbook, write_tables
 from tests.comparison import assert_same_rows
@@ -30,7 +31,7 @@ def test_from_workbooks_to_report_and_export(spark, example_tables, tmp_path, ca
 
 
 def test_from_csv_files_to_the_mart(spark, tmp_path):
-    write_csv(frame(spark, schema.RAW_STAGE, MART), str(tmp_path / "raw"))
+    write_stage(frame(spark, schema.RAW_STAGE, MART), str(tmp_path / "raw"), "csv")
     assert run(spark, "transform", tmp_path / "raw", tmp_path / "staging", tmp_path / "rejects") == 0
     assert run(spark, "load", tmp_path / "staging", tmp_path / "mart") == 0
     assert_same_rows(open_mart(spark, str(tmp_path / "mart")).drop("order_year"), MART)
@@ -43,8 +44,16 @@ def test_a_stream_takes_what_has_arrived(spark, example_tables, tmp_path):
 
 
 def test_a_query_is_run_by_name(spark, example_tables, tmp_path):
-    assert run(spark, "query", "source_counts", example_tables, "--output", tmp_path) == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path)), [("SQL_Server", 5, 5, 0), ("Excel_Orders", 8, 4, 4)])
+    assert run(spark, "query", "source_counts", example_tables, "--output", tmp_path / "out") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [("SQL_Server", 5, 5, 0), ("Excel_Orders", 8, 4, 4)])
+
+
+def test_current_and_obsolete_folders_are_listed(spark, tmp_path, capsys):
+    for rows in (1, 2):
+        write_stage(spark.range(rows), str(tmp_path))
+    for options, rows in [([], 2), (["--obsolete"], 1)]:
+        assert run(spark, "folders", tmp_path, *options) == 0
+        assert spark.read.parquet(capsys.readouterr().out.strip()).count() == rows
 
 
 def test_a_stopped_job_explains_itself_and_fails(spark, tmp_path, caplog):

@@ -3,6 +3,7 @@
 import csv
 import io
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -10,10 +11,11 @@ from orderloom import schema
 from orderloom.errors import SourceUnavailable
 from orderloom.plans.transform import read_staging, transform_files
 from orderloom.sources import stage_files
-from orderloom.sources.csv_tables import export_csv, read_csv, write_csv
+from orderloom.sources.csv_tables import export_csv
+from orderloom.sources.stages import current_folder, read_stage, write_stage
 from tests import worked_example
 from tests.builders import at, frame
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows, stored, tuples
 
 HEADER = "OrderID,CustomerID,CompanyName,EmployeeID,EmployeeName,OrderDate,ShippedDate,Source"
 
@@ -35,25 +37,26 @@ def records_of(spark, **contents):
 def test_a_written_stage_reads_back_unchanged(spark, tmp_path):
     times = (at("2024-03-10 02:30:00.000001"), at("0001-01-01"))
     rows = [(text, "007", "NA", None, text, *times, text) for text in HARD_TEXTS]
-    write_csv(frame(spark, schema.RAW_STAGE, [("stale",)]), str(tmp_path))
-    write_csv(frame(spark, schema.RAW_STAGE, [*rows, ("",) * 5]), str(tmp_path))
-    assert_same_rows(read_csv(spark, str(tmp_path), schema.RAW_STAGE), [*rows, (None,) * 8])
-    assert sorted(row[0] for file in csv_rows(tmp_path) for row in file[1:]) == sorted(["", *HARD_TEXTS])
+    write_stage(frame(spark, schema.RAW_STAGE, [("stale",)]), str(tmp_path), "csv")
+    write_stage(frame(spark, schema.RAW_STAGE, [*rows, ("",) * 5]), str(tmp_path), "csv")
+    assert_same_rows(read_stage(spark, str(tmp_path), schema.RAW_STAGE, "extract"), [*rows, (None,) * 8])
+    files = csv_rows(Path(current_folder(spark, str(tmp_path))))
+    assert sorted(row[0] for file in files for row in file[1:]) == sorted(["", *HARD_TEXTS])
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("single_file", [False, True])
 def test_an_export_runs_newest_first_across_its_files(spark, tmp_path, single_file):
-    export_csv(frame(spark, schema.MART, worked_example.MART[::-1]), str(tmp_path), single_file)
-    files = csv_rows(tmp_path)
+    export_csv(frame(spark, schema.MART, worked_example.MART[::-1]), str(tmp_path / "export"), single_file)
+    files = csv_rows(tmp_path / "export")
     assert (len(files) == 1) == single_file
     assert {",".join(file[0]) for file in files} == {f"{HEADER},Statut"}
     assert [row[0] for file in files for row in file[1:]] == ["", "7", "6", "4", "3", "1", "2"]
 
 
 def test_an_empty_export_still_has_the_header(spark, tmp_path):
-    export_csv(frame(spark, schema.MART, []), str(tmp_path))
-    assert csv_rows(tmp_path) == [[[*HEADER.split(","), "Statut"]]]
+    export_csv(frame(spark, schema.MART, []), str(tmp_path / "export"))
+    assert csv_rows(tmp_path / "export") == [[[*HEADER.split(","), "Statut"]]]
 
 
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -121,4 +124,4 @@ def test_the_transform_job_accounts_for_every_record(spark, tmp_path):
     assert (report.rows_in, report.rows_dropped, report.rows_kept) == (2, 1, 1)
     kept = ("007", "C", "Client Inconnu", "12.0", " ", at("2024-03-07"), None, None, "Non Livré")
     assert tuples(read_staging(spark, staging)) == [kept]
-    assert tuples(spark.read.parquet(rejects)) == [("a+b 5%.csv", 0, "foreign_header", "Commande,Acheteur")]
+    assert tuples(stored(spark, rejects)) == [("a+b 5%.csv", 0, "foreign_header", "Commande,Acheteur")]

@@ -38,8 +38,8 @@ def assert_frequent(reported, counts):
 
 
 def test_frequent_customers_are_all_found(spark, tables):
-    exact = "SELECT customer_id, count(order_date) FROM db_orders WHERE customer_id IS NOT NULL GROUP BY 1"
-    assert_frequent(tuples(queries.approx_frequent_customers(spark, tables)), dict(tuples(run_sql(exact, tables))))
+    counts = dict(tuples(run_sql(queries.EXACT_CUSTOMER_ORDERS_SQL, tables)))
+    assert_frequent(tuples(queries.approx_frequent_customers(spark, tables)), counts)
 
 
 def test_frequent_customers_stand_out_from_more_ids_than_a_sketch_holds(spark):
@@ -50,9 +50,7 @@ def test_frequent_customers_stand_out_from_more_ids_than_a_sketch_holds(spark):
 
 
 def test_lead_time_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
-    exact = """SELECT employee_id, list_sort(list((epoch_us(shipped_date) - epoch_us(order_date)) // 1000000))
-        FROM db_orders WHERE shipped_date >= order_date GROUP BY 1"""
-    times = dict(tuples(run_sql(exact, tables)))
+    times = dict(tuples(run_sql(queries.SORTED_LEAD_TIMES_SQL, tables)))
     for employee, measured, *estimates in tuples(queries.approx_lead_time_quantiles(spark, tables)):
         seconds = times.pop(employee)
         assert measured == len(seconds)

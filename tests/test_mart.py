@@ -1,31 +1,34 @@
 """Publishing, replacing and opening the mart."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from orderloom import schema
-from orderloom.errors import SourceUnavailable, UnsafeOutput
+from orderloom.errors import OrderloomError, SourceUnavailable
 from orderloom.operators.selection import filter_period
 from orderloom.plans.load import load
 from orderloom.plans.queries import load_mart
 from orderloom.reports.queries import STAGED_ORDERS_SQL
-from orderloom.sources.csv_tables import export_csv
 from orderloom.sources.mart import open_mart, publish_mart, replace_year
+from orderloom.sources.stages import current_folder
 from tests.builders import at, frame
 from tests.comparison import assert_matches_sql, assert_same_rows, tuples
 from tests.worked_example import MART
 
 
-def years_in(folder):
-    return sorted(path.name for path in folder.glob("order_year=*"))
+def year_folders(spark, mart):
+    return sorted(Path(current_folder(spark, str(mart))).glob("order_year=*"))
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_the_files_hold_each_year_newest_first(spark, tmp_path):
     assert publish_mart(frame(spark, schema.MART, MART[::-1]), str(tmp_path)) == 7
-    files = (file for year in years_in(tmp_path)[::-1] for file in sorted((tmp_path / year).glob("*.parquet")))
+    files = (file for year in year_folders(spark, tmp_path)[::-1] for file in sorted(year.glob("*.parquet")))
     assert [row for file in files for row in tuples(pq.ParquetFile(file).read())] == MART
 
 
@@ -41,11 +44,11 @@ def test_positions_follow_the_stored_order_without_gaps(spark, request, configur
     assert_matches_sql(mart.drop("position"), STAGED_ORDERS_SQL, folder)
 
 
-def test_publishing_again_removes_years_that_no_longer_occur(spark, configure, tmp_path):
-    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    for rows in (MART, MART[:2]):
-        publish_mart(frame(spark, schema.MART, rows), str(tmp_path))
-    assert years_in(tmp_path) == ["order_year=2006"]
+def test_publishing_again_drops_years_that_no_longer_occur_even_if_rebuilt(spark, tmp_path):
+    publish_mart(frame(spark, schema.MART, MART), str(tmp_path))
+    replace_year(frame(spark, schema.MART, MART), str(tmp_path), 1996)
+    publish_mart(frame(spark, schema.MART, MART[:2]), str(tmp_path))
+    assert [year.name for year in year_folders(spark, tmp_path)] == ["order_year=2006"]
     assert_same_rows(open_mart(spark, str(tmp_path)).drop("order_year"), MART[:2])
 
 
@@ -57,20 +60,29 @@ def test_a_year_can_be_replaced_by_nothing(spark, tmp_path):
 
 def test_a_period_never_opens_the_folders_of_other_years(spark, tmp_path):
     publish_mart(frame(spark, schema.MART, MART), str(tmp_path))
-    for file in (tmp_path / "order_year=1996").glob("*.parquet"):
+    for file in year_folders(spark, tmp_path)[0].glob("*.parquet"):
         file.write_text("damaged on purpose, for this test")
     selected = filter_period(open_mart(spark, str(tmp_path)), date(2006, 2, 1))
     assert_same_rows(selected.drop("order_year"), MART[:2])
 
 
-def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path):
+def test_publishing_disturbs_neither_running_reports_nor_other_files(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("keep me")
-    for target in (tmp_path, tmp_path / "thesis.txt"):
-        with pytest.raises(UnsafeOutput, match="thesis.txt"):
-            publish_mart(frame(spark, schema.MART, MART), str(target))
+    publish_mart(frame(spark, schema.MART, MART), str(tmp_path))
+    opened = open_mart(spark, str(tmp_path))
+    assert publish_mart(opened.where("order_year = 2006"), str(tmp_path)) == 3
+    assert opened.count() == 7
     assert (tmp_path / "thesis.txt").read_text() == "keep me"
 
 
+def test_a_failed_publication_leaves_the_earlier_mart(spark, tmp_path):
+    publish_mart(frame(spark, schema.MART, MART), str(tmp_path))
+    crashing = open_mart(spark, str(tmp_path)).where(F.assert_true(F.col("order_id") != "3", "made-up crash").isNull())
+    with pytest.raises(PySparkException, match="made-up crash"):
+        publish_mart(crashing, str(tmp_path))
+    assert_same_rows(open_mart(spark, str(tmp_path)).drop("order_year"), MART)
+
+
 def test_a_missing_input_names_the_job_to_run(spark, tmp_path):
     with pytest.raises(SourceUnavailable, match="run the transform job"):
         load(spark, str(tmp_path / "staging"), str(tmp_path / "mart"))
@@ -78,12 +90,13 @@ def test_a_missing_input_names_the_job_to_run(spark, tmp_path):
         open_mart(spark, str(tmp_path / "mart"))
 
 
-def test_an_exported_mart_can_be_opened_and_cached(spark, tmp_path):
-    export_csv(frame(spark, schema.MART, MART), str(tmp_path))
+def test_a_csv_mart_can_be_opened_and_cached_but_not_backfilled(spark, tmp_path):
+    publish_mart(frame(spark, schema.MART, MART), str(tmp_path), "csv")
     mart = open_mart(spark, str(tmp_path), cache=True)
     assert mart.is_cached
     assert_same_rows(mart, MART)
-    mart.unpersist()
+    with pytest.raises(OrderloomError, match="no year folders"):
+        replace_year(mart.unpersist(), str(tmp_path), 2006)
 
 
 def test_a_mart_from_another_tool_loses_only_its_undated_rows(spark, tmp_path):

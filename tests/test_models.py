@@ -17,8 +17,6 @@ from tests.builders import at, frame
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 CUTOFF = date(2024, 1, 1)
-SCORED = "FROM db_orders WHERE order_date >= '2024-01-01'"
-DAYS = "(shipped_date::DATE - order_date::DATE)::INT"
 
 
 def test_risk_ranks_undelivered_orders_above_delivered_ones(spark, medium_tables):
@@ -30,8 +28,7 @@ def test_risk_ranks_undelivered_orders_above_delivered_ones(spark, medium_tables
 
 
 def test_lead_times_beat_the_training_median(spark, medium_tables):
-    past = f"SELECT median({DAYS}) FROM db_orders WHERE order_date < '2024-01-01' AND {DAYS} >= 0"
-    [(median,)] = tuples(run_sql(past, medium_tables))
+    [(median,)] = tuples(run_sql(queries.PAST_MEDIAN_LEAD_TIME_SQL, medium_tables))
     scored = queries.predict_lead_time(spark, medium_tables).toArrow().to_pandas().dropna()
     assert (scored.predicted_days - scored.actual_days).abs().mean() <= 0.9 * (median - scored.actual_days).abs().mean()
 
@@ -43,14 +40,13 @@ def test_most_suggested_employees_are_right(spark, medium_tables):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_every_new_order_is_scored_whatever_its_keys(spark, awkward_tables):
-    known = "CASE WHEN employee_id IN (SELECT employee_id FROM db_employees) THEN employee_id END AS employee_id"
-    for query, outcome, lowest, highest in [
-        (queries.predict_non_delivery, "shipped_date IS NULL AS undelivered", 0, 1),
-        (queries.predict_lead_time, f"CASE WHEN {DAYS} >= 0 THEN {DAYS} END AS actual_days", 0, 1e6),
-        (queries.suggest_employee, known, -1, 10),
+    for query, facts, lowest, highest in [
+        (queries.predict_non_delivery, queries.DELIVERY_OUTCOMES_SQL, 0, 1),
+        (queries.predict_lead_time, queries.ACTUAL_LEAD_TIMES_SQL, 0, 1e6),
+        (queries.suggest_employee, queries.ACTUAL_EMPLOYEES_SQL, -1, 10),
     ]:
         scored = query(spark, awkward_tables)
-        assert_matches_sql(scored.drop(scored.columns[-1]), f"SELECT order_id, {outcome} {SCORED}", awkward_tables)
+        assert_matches_sql(scored.drop(scored.columns[-1]), facts, awkward_tables)
         assert all(lowest <= prediction <= highest for *_, prediction in tuples(scored))
 
 
@@ -74,9 +70,7 @@ def test_orders_are_scored_even_without_a_past(spark):
 
 
 def test_the_forecast_beats_a_twelfth_of_last_year(spark, large_tables):
-    flat = """SELECT coalesce(employee_name, 'Non Assigné'), count(*) / 12
-        FROM stage_orders WHERE year(order_date) = 2024 GROUP BY 1"""
-    twelfths = dict(tuples(run_sql(flat, large_tables)))
+    twelfths = dict(tuples(run_sql(queries.FLAT_FORECAST_SQL, large_tables)))
     rows = tuples(queries.forecast_monthly_volume(spark, large_tables))
     error = sum(abs(forecast - volume) for *_, volume, forecast in rows)
     assert error < 0.9 * sum(abs(twelfths.get(name, 0) - volume) for name, _, volume, _ in rows)
@@ -85,12 +79,7 @@ def test_the_forecast_beats_a_twelfth_of_last_year(spark, large_tables):
 def test_the_forecast_covers_every_month_and_ignores_the_year_itself(spark, awkward_tables):
     staged = staged_orders(spark, awkward_tables)
     forecast = forecast_monthly_volume(staged, 2025)
-    actual = """
-        WITH named AS (SELECT coalesce(employee_name, 'Non Assigné') AS name, order_date FROM stage_orders)
-        SELECT DISTINCT name AS employee_name, last_day(make_date(2025, month, 1)) AS month_end,
-            (SELECT count(*) FROM named n WHERE n.name = named.name AND last_day(n.order_date) = month_end) AS volume
-        FROM named, range(1, 13) months(month) WHERE year(order_date) < 2025"""
-    assert_matches_sql(forecast.drop("forecast"), actual, awkward_tables)
+    assert_matches_sql(forecast.drop("forecast"), queries.ACTUAL_MONTHLY_VOLUME_SQL, awkward_tables)
     assert all(0 <= value < math.inf for *_, value in tuples(forecast))
     blind = forecast_monthly_volume(staged.where(F.year("order_date") < 2025), 2025)
     assert_same_rows(blind.drop("volume"), forecast.drop("volume"))
@@ -104,11 +93,7 @@ def test_the_forecast_continues_a_steady_trend(spark):
 
 def test_segments_explain_most_of_the_variance(spark, medium_tables):
     segmented = queries.segment_customers(spark, medium_tables)
-    profiles = """
-        SELECT customer_id, count(*) AS volume, count(shipped_date) / count(*) AS delivered_share,
-            ((SELECT max(order_date)::DATE FROM db_orders) - max(order_date)::DATE)::INT AS days_idle
-        FROM db_orders WHERE order_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1"""
-    assert_matches_sql(segmented.drop("segment"), profiles, medium_tables)
+    assert_matches_sql(segmented.drop("segment"), queries.CUSTOMER_PROFILES_SQL, medium_tables)
     customers = segmented.toArrow().to_pandas()
     features = np.log1p(customers[["volume", "days_idle"]]).assign(share=customers.delivered_share)
     scaled = (features - features.mean()) / features.std(ddof=0)

@@ -1,5 +1,6 @@
 """Each stream ends with the batch job's result, though it is stopped at the worst moments."""
 
+from collections import Counter, defaultdict
 from contextlib import contextmanager
 from datetime import timedelta
 from os import utime
@@ -9,14 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom import schema
-from orderloom.plans.queries import BUILD_MART_END_TO_END_SQL
+from orderloom.operators.cleaning import clean_orders, drop_undated, with_delivery_status
+from orderloom.operators.queries import consolidate
+from orderloom.plans.order_history import changed_orders
+from orderloom.reports.queries import staged_orders
+from orderloom.reports.views import kpi_summary, monthly_volume
 from orderloom.sources.store import TableStore
-from orderloom.sources.tables import TABLE_SCHEMAS, read_table, read_tables, table_path
-from orderloom.sql_parts import CHANGED_HISTORY, DATED, KPI_BLOCK
+from orderloom.sources.tables import TABLE_SCHEMAS, read_tables, table_path
 from orderloom.streaming import intake, kpis, overdue, sheet_mart, volumes
 from orderloom.streaming.feeds import parquet_feed, workbook_feed
 from tests.builders import arrow_table, at, workbook
-from tests.comparison import assert_matches_sql, assert_same_rows, tuples
+from tests.comparison import assert_same_rows, records, tuples
 
 
 @pytest.fixture
@@ -64,30 +68,35 @@ def replay(spark, awkward_tables, inbox):
 
 def test_monthly_volumes(spark, awkward_tables, replay, folder):
     replay("stage_orders", lambda feed: volumes.track_monthly_volume(feed, folder))
-    expected = "SELECT last_day(order_date) AS month_end, source, status, count(*) AS volume FROM dated GROUP BY ALL"
-    assert_matches_sql(volumes.current_monthly_volume(spark, folder), f"WITH {DATED} {expected}", awkward_tables)
+    expected = monthly_volume(staged_orders(spark, awkward_tables), "source")
+    assert_same_rows(volumes.current_monthly_volume(spark, folder), expected)
 
 
 def test_top_customers(spark, awkward_tables, replay, folder):
     replay("stage_orders", lambda feed: volumes.track_top_customers(feed, folder))
-    expected = """SELECT year(order_date)::INT AS order_year, company_name, count(*) AS volume,
-        row_number() OVER (PARTITION BY order_year ORDER BY volume DESC, company_name)::INT AS position
-        FROM dated GROUP BY 1, 2 QUALIFY position <= 10"""
-    assert_matches_sql(volumes.current_top_customers(spark, folder), f"WITH {DATED} {expected}", awkward_tables)
+    names = defaultdict(Counter)
+    for order in records(staged_orders(spark, awkward_tables)):
+        names[order["order_date"].year][order["company_name"]] += 1
+    expected = [
+        (year, position, *entry)
+        for year, counts in names.items()
+        for position, entry in enumerate(sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:10], start=1)
+    ]
+    assert_same_rows(volumes.current_top_customers(spark, folder), expected)
 
 
 def test_live_kpis(spark, awkward_tables, replay, folder):
-    orders = read_table(spark, awkward_tables, "db_orders")
+    orders, changes = read_tables(spark, awkward_tables, "db_orders", "db_order_changes")
     replay("db_order_changes", lambda feed: kpis.track_kpis(feed, orders, folder))
-    expected = f"WITH {CHANGED_HISTORY} SELECT {KPI_BLOCK} FROM changed_history WHERE order_date IS NOT NULL"
-    assert_matches_sql(kpis.current_kpis(spark, folder), expected, awkward_tables)
+    final = orders.join(changes, "order_id", "left_anti").unionByName(changed_orders(changes))
+    assert_same_rows(kpis.current_kpis(spark, folder), kpi_summary(with_delivery_status(drop_undated(final))))
 
 
 def test_worksheet_rows_into_the_mart(spark, awkward_tables, replay, folder):
     database = read_tables(spark, awkward_tables, "db_orders", "db_customers", "db_employees")
     replay("sheet_orders", lambda feed: sheet_mart.track_sheet_orders(feed, *database, folder))
-    expected = f"{BUILD_MART_END_TO_END_SQL} WHERE source = 'Excel_Orders'"
-    assert_matches_sql(sheet_mart.current_sheet_orders(spark, folder), expected, awkward_tables)
+    expected = clean_orders(consolidate(spark, awkward_tables)).where("source = 'Excel_Orders'")
+    assert_same_rows(sheet_mart.current_sheet_orders(spark, folder), expected)
 
 
 def test_a_late_undated_row_withdraws_a_published_order(spark, example_tables, inbox, folder):

@@ -10,7 +10,7 @@ from orderloom import schema
 from orderloom.sources import queries, workbooks
 from orderloom.sources.xlsx import first_sheet
 from tests.builders import frame, raw_workbook, workbook
-from tests.comparison import assert_same_rows, run_sql, tuples
+from tests.comparison import assert_same_rows, run_sql, stored, tuples
 
 
 def only_row(cells, **options):
@@ -114,7 +114,7 @@ def test_a_folder_is_read_and_its_rejects_are_reported(spark, tmp_path):
     orders = workbooks.read_workbooks(spark, str(folder), str(tmp_path / "rejects"))
     expected = [("big 100%.XLSX", row_no, *row) for row_no, row in enumerate(rows, start=2)]
     assert_same_rows(orders.select("file_name", "row_no", "order_id", "customer_id"), expected)
-    rejects = spark.read.parquet(str(tmp_path / "rejects")).select("file_name", "verdict", "headers")
+    rejects = stored(spark, tmp_path / "rejects").select("file_name", "verdict", "headers")
     assert tuples(rejects) == [("foreign.xlsx", "no_customer_column", "Client|Commande")]
 
 
