@@ -3,6 +3,7 @@
 from orderloom.functions.dates import (
     calendar_day,
     calendar_year,
+    day_literal,
     days_between,
     format_day,
     month_end,
@@ -17,6 +18,7 @@ from orderloom.functions.text import fold_name, full_name, normalize_id, null_to
 __all__ = [
     "calendar_day",
     "calendar_year",
+    "day_literal",
     "days_between",
     "fold_name",
     "format_day",

@@ -1,6 +1,7 @@
 """Reading hand-typed dates, and calendar arithmetic on wall-clock times."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ def _parse_as(text: Column, form: Column) -> Column:
     return F.when(F.try_to_timestamp(text, form).isNotNull(), F.to_timestamp_ntz(text, form))
 
 
+def day_literal(day: date) -> Column:
+    """The day as a constant. Passed as text, it cannot be shifted by a time zone or calendar on the way."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def calendar_day(moment: ColumnOrName) -> Column:
     """The day, without the time."""
     return as_column(moment).cast("date")
@@ -60,7 +66,7 @@ def month_index(moment: ColumnOrName) -> Column:
 
 def month_end_of_index(index: ColumnOrName) -> Column:
     """The last day of the month with that `month_index`."""
-    return month_end(F.add_months(F.lit("1970-01-01").cast("date"), as_column(index)))
+    return month_end(F.add_months(day_literal(date(1970, 1, 1)), as_column(index)))
 
 
 def format_day(day: ColumnOrName) -> Column:

@@ -1,9 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import lookup
+from orderloom.operators.skew import fits_in_memory, lookup
 from orderloom.workspace import Workspace, materialize
 
 
@@ -20,14 +22,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         while not merges or not edges.isEmpty():
             merges.append(workspace.materialize(_leaders(edges)))
             edges = workspace.materialize(_contract(edges, merges[-1]))
-        labels = merges.pop()
-        while merges:
-            later = labels.toDF("component", "merged_into")
-            followed = lookup(merges.pop(), later, ["component"])
-            labels = followed.select("node", F.coalesce("merged_into", "component").alias("component"))
-            if merges:
-                labels = workspace.materialize(labels)
-        return materialize(labels)
+        # Labels are passed back from the last step to the first. Steps small enough to be
+        # broadcast are followed in one pass; a large one is joined to their outcome once.
+        later = []
+        for merge in reversed(merges[1:]):
+            later = [merge, *later] if fits_in_memory(merge) else [workspace.materialize(reduce(_follow, later, merge))]
+        return materialize(reduce(_follow, later, merges[0]))
+
+
+def _follow(labels: DataFrame, merge: DataFrame) -> DataFrame:
+    followed = lookup(labels, merge.toDF("component", "merged_into"), ["component"])
+    return followed.select("node", F.coalesce("merged_into", "component").alias("component"))
 
 
 def _leaders(edges: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schema
-from orderloom.functions import calendar_day
+from orderloom.functions import calendar_day, day_literal
 
 
 def filter_period(orders: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -17,9 +17,9 @@ def filter_period(orders: DataFrame, start: date | None = None, end: date | None
     """
     day = calendar_day("order_date")
     if start is not None:
-        orders = orders.where(day >= _day_literal(start))
+        orders = orders.where(day >= day_literal(start))
     if end is not None:
-        orders = orders.where(day <= _day_literal(end))
+        orders = orders.where(day <= day_literal(end))
     if "order_year" in orders.columns and (start or end):
         orders = orders.where(F.col("order_year").between((start or date.min).year, (end or date.max).year))
     return orders
@@ -41,7 +41,3 @@ class Selection:
     def apply(self, orders: DataFrame) -> DataFrame:
         """The selected orders."""
         return filter_status(filter_period(orders, self.start, self.end), self.status)
-
-
-def _day_literal(day: date) -> Column:
-    return F.make_date(F.lit(day.year), F.lit(day.month), F.lit(day.day))

@@ -31,6 +31,16 @@ def fits_in_memory(rows: DataFrame, tasks: int = 1) -> bool:
     return estimated_bytes(rows) <= tasks * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def as_build_side(table: DataFrame) -> DataFrame:
+    """`table`, which has few rows per key, marked for the cheapest join that its size allows.
+
+    A broadcast spares the other side its shuffle, and a hash table per task spares it a sort.
+    """
+    if fits_in_memory(table):
+        return F.broadcast(table)
+    return table.hint("shuffle_hash") if fits_in_memory(table, _shuffle_partitions(table)) else table
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for rows with a hot key, null included; None if no key is hot.
 
@@ -77,19 +87,14 @@ def lookup(
     A table of checked size is broadcast. Otherwise the rows of hot keys are salted over
     all shuffle partitions, and only those keys' table rows are copied to each salt.
     """
-    if fits_in_memory(table):
-        return join_on(rows, F.broadcast(table), keys, how, match_nulls)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Hashing each task's share of the table spares the much larger `rows` a sort.
-    hashable = fits_in_memory(table, partitions)
-    if (hot := hot_key_test(rows, keys)) is not None:
+    if not fits_in_memory(table) and (hot := hot_key_test(rows, keys)) is not None:
         if rows.select(*keys).dtypes != table.select(*keys).dtypes:
             raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
-        salts = F.when(hot, max(_MIN_SALTS, partitions)).otherwise(1).cast("long")
-        rows = rows.withColumn(_SALT, F.pmod(scatter_key(rows.columns), salts))
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        salts = F.lit(max(_MIN_SALTS, _shuffle_partitions(rows))).cast("long")
+        rows = rows.withColumn(_SALT, F.when(hot, F.pmod(scatter_key(rows.columns), salts)).otherwise(0))
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
         keys = [*keys, _SALT]
-    return join_on(rows, table.hint("shuffle_hash") if hashable else table, keys, how, match_nulls).drop(_SALT)
+    return join_on(rows, as_build_side(table), keys, how, match_nulls).drop(_SALT)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -102,3 +107,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     if estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
         return rows
     return rows.repartition(cores, key)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

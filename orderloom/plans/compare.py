@@ -7,7 +7,7 @@ from orderloom import schema
 from orderloom.functions import normalize_id, null_tokens
 from orderloom.operators.cleaning import clean_orders
 from orderloom.operators.dedup import consolidate
-from orderloom.operators.skew import lookup
+from orderloom.operators.skew import as_build_side, lookup
 from orderloom.plans.order_history import changed_orders
 from orderloom.workspace import materialize
 
@@ -37,10 +37,8 @@ def effect_of_changes(
     keyed_sheet = sheet.select(*schema.SHEET.names, normalize_id(null_tokens("order_id")).alias("key"))
     touched_keys = touched.select(F.col("order_id").cast("string").alias("key"))
     rivals = materialize(lookup(keyed_sheet, touched_keys, ["key"], "left_semi"))
-    old, new = (
-        clean_orders(consolidate(orders, rivals, customers, employees))
-        for orders in (history.join(touched, "order_id", "left_semi"), changed_orders(changes))
-    )
+    versions = (history.join(as_build_side(touched), "order_id", "left_semi"), changed_orders(changes))
+    old, new = (clean_orders(consolidate(materialize(orders), rivals, customers, employees)) for orders in versions)
     return compare_marts(old, new)
 
 

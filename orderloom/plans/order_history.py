@@ -3,11 +3,13 @@
 Per order the change with the highest `change_id` decides, however late or often it comes.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schema
-from orderloom.functions import month_end
+from orderloom.functions import calendar_day, day_literal, month_end
 from orderloom.operators.cleaning import delivery_status, drop_undated, with_delivery_status
 from orderloom.operators.columns import conform, union_sources
 from orderloom.operators.dedup import dedup_by_priority
@@ -33,6 +35,13 @@ def changed_orders(changes: DataFrame) -> DataFrame:
     return deciding.where(~is_delete()).select(*schema.HISTORY.names)
 
 
+def orders_as_of(orders: DataFrame, changes: DataFrame, day: date) -> DataFrame:
+    """The history as the database held it at the end of `day`, however late its changes were received."""
+    made = changes.where(calendar_day("changed_at") <= day_literal(day))
+    untouched = orders.join(made.select("order_id").distinct(), "order_id", "left_anti")
+    return untouched.unionByName(changed_orders(made))
+
+
 class OrderHistory:
     """A stored copy of the history, and its monthly volumes, kept current batch by batch.
 

@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom import schema
+from orderloom.functions import calendar_day, day_literal
 from orderloom.operators.cleaning import clean_sheet, drop_undated, with_delivery_status
 from orderloom.operators.dedup import SHEET_PRIORITY, sheet_winners
 from orderloom.plans.backfill import backfill_year
@@ -19,7 +19,7 @@ from orderloom.plans.build import MartBuild
 from orderloom.plans.compare import compare_volumes, effect_of_changes
 from orderloom.plans.extract import OrderSources, extract, pull_history, pull_lookup_lists, read_raw_stage
 from orderloom.plans.load import load
-from orderloom.plans.order_history import OrderHistory, status_periods
+from orderloom.plans.order_history import OrderHistory, orders_as_of, status_periods
 from orderloom.plans.sheet_merge import MergedStage
 from orderloom.plans.transform import transform
 from orderloom.reports.views import monthly_volume, volume_by
@@ -196,6 +196,18 @@ FROM mart o FULL JOIN new_mart n ON o.order_id IS NOT DISTINCT FROM n.order_id
 WHERE o IS DISTINCT FROM n"""
 
 
+def order_history_as_of(spark: SparkSession, folder: str, day: date = date(2025, 6, 30)) -> DataFrame:
+    """The order history as it stood on a past day, to reproduce a report of that time."""
+    return orders_as_of(*read_tables(spark, folder, "db_orders", "db_order_changes"), day)
+
+
+ORDER_HISTORY_AS_OF_SQL = """
+SELECT order_id, customer_id, employee_id, order_date, shipped_date
+FROM (SELECT * FROM db_orders UNION ALL BY NAME SELECT * FROM db_order_changes WHERE changed_at < '2025-07-01')
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY change_id DESC NULLS LAST) = 1
+    AND change_kind IS DISTINCT FROM 'delete'"""
+
+
 def delivery_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """The periods during which each order had each delivery status."""
     return status_periods(*read_tables(spark, folder, "db_orders", "db_order_changes"))
@@ -223,5 +235,5 @@ def _stored_history(spark: SparkSession, folder: str) -> OrderHistory:
 
 def _batches(rows: DataFrame, arrival: str, cutoffs: Sequence[date]) -> list[DataFrame]:
     """`rows` split by their `arrival` time, each cutoff day beginning a new batch."""
-    reached = [F.col(arrival) >= F.lit(day.isoformat()).cast(schema.TIME) for day in cutoffs]
+    reached = [calendar_day(arrival) >= day_literal(day) for day in cutoffs]
     return [rows.where(begun & ~ended) for begun, ended in pairwise([F.lit(True), *reached, F.lit(False)])]

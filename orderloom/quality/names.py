@@ -1,14 +1,14 @@
 """Where customer names and ids fail to line up one to one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions import fold_name, null_tokens
+from orderloom.functions import calendar_day, fold_name, null_tokens
 from orderloom.operators.components import connected_components
 from orderloom.operators.dedup import dedup_by_priority
 from orderloom.operators.similarity import nearest_candidates
 from orderloom.operators.skew import lookup
-from orderloom.reports.views import volume_by
+from orderloom.reports.views import customer_ranking, volume_by
 from orderloom.workspace import materialize
 
 
@@ -20,6 +20,25 @@ def shared_company_names(orders: DataFrame) -> DataFrame:
     return shared.select(*pairs.columns, "id_count", (F.col("volume") / F.col("name_volume")).alias("share"))
 
 
+def company_name_history(orders: DataFrame) -> DataFrame:
+    """The numbered periods in which each customer id ordered under one name; the last has no `valid_to`.
+
+    A day counts for the name on most of its orders, so a stray spelling among them starts no period.
+    """
+    named = orders.dropna(subset=["customer_id", "company_name", "order_date"])
+    uses = volume_by(named, "customer_id", calendar_day("order_date").alias("valid_from"), "company_name")
+    daily = dedup_by_priority(uses, ["customer_id", "valid_from"], customer_ranking())
+    timeline = Window.partitionBy("customer_id").orderBy("valid_from")
+    starts = daily.withColumn("before", F.lag("company_name").over(timeline))
+    return starts.where(~F.col("company_name").eqNullSafe(F.col("before"))).select(
+        "customer_id",
+        F.row_number().over(timeline).alias("version_no"),
+        "company_name",
+        "valid_from",
+        F.lead("valid_from").over(timeline).alias("valid_to"),
+    )
+
+
 def customer_identity_groups(orders: DataFrame) -> DataFrame:
     """Each customer id with the group of all ids linked to it by a chain of shared names."""
     pairs = materialize(volume_by(orders.where(F.col("customer_id").isNotNull()), "customer_id", "company_name"))

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.cleaning import drop_undated
+from orderloom.operators.cleaning import clean_orders, drop_undated
+from orderloom.operators.ordering import top_rows
 from orderloom.operators.queries import UNION_SOURCES_SQL, union_sources
-from orderloom.quality import duplicates, keys, names, unify
+from orderloom.quality import dates, duplicates, keys, names, unify
+from orderloom.reports.views import TOP_CUSTOMERS, customer_ranking, deliveries_by
 from orderloom.sources.tables import read_table, read_tables
-from orderloom.sql_parts import LISTS, RAW, SHEET, cleaned, folded, trimmed, untokened
+from orderloom.sql_parts import LISTS, RAW, SHEET, cleaned, folded, parsed, trimmed, untokened
 
 _ORDERS = ("db_orders", "sheet_orders")
 _LISTS = ("db_customers", "db_employees")
@@ -151,6 +153,55 @@ SELECT file_name, count(*) AS row_count, count(*) - count(s.order_id) AS no_orde
 FROM (SELECT DISTINCT * FROM named_sheet) s LEFT JOIN raw USING (file_name, row_no) GROUP BY file_name"""
 
 
+def order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of a week or more without any order from a source."""
+    return dates.order_gaps(read_table(spark, folder, "stage_orders"))
+
+
+ORDER_GAPS_SQL = """
+WITH busy AS (SELECT DISTINCT source, order_date::DATE AS day FROM stage_orders)
+SELECT a.source, a.day + 1 AS first_day, min(b.day) - 1 AS last_day, (min(b.day) - a.day - 1)::INT AS days
+FROM busy a JOIN busy b ON a.source = b.source AND b.day > a.day GROUP BY a.source, a.day HAVING days >= 7"""
+
+
+def date_forms_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """How each workbook writes its dates, and how many probably had day and month swapped."""
+    return dates.date_forms_by_file(read_table(spark, folder, "sheet_orders"))
+
+
+DATE_FORMS_BY_FILE_SQL = rf"""
+WITH cells AS (
+    SELECT file_name, unnest([order_date, shipped_date]) AS cell
+    FROM (SELECT DISTINCT file_name, row_no, order_date, shipped_date FROM sheet_orders)),
+readings AS (
+    SELECT file_name, {trimmed(untokened("cell"))} AS text, {parsed("cell")} AS as_read,
+        CASE WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{{4}}') AND right(text, 4) BETWEEN '1678' AND '2261'
+            THEN try_strptime(text, '%d/%m/%Y') END AS as_day_first
+    FROM cells)
+SELECT file_name, count(as_read) FILTER (text NOT LIKE '%/%') AS iso,
+    count(as_read) FILTER (text LIKE '%/%') AS month_first, count(as_day_first) FILTER (as_read IS NULL) AS day_first,
+    count(*) - iso - month_first - day_first AS unreadable,
+    CASE WHEN day_first > 0 THEN count(*) FILTER (as_read <> as_day_first) ELSE 0 END AS at_risk
+FROM readings WHERE text <> '' GROUP BY file_name"""
+
+
+def company_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The names under which each customer id ordered, and when."""
+    return names.company_name_history(read_table(spark, folder, "stage_orders"))
+
+
+COMPANY_NAME_HISTORY_SQL = """
+WITH daily AS (
+    SELECT customer_id, order_date::DATE AS valid_from, company_name FROM stage_orders
+    WHERE customer_id IS NOT NULL AND company_name IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY customer_id, valid_from ORDER BY count(*) DESC, company_name) = 1),
+starts AS (
+    SELECT * FROM daily
+    QUALIFY company_name IS DISTINCT FROM lag(company_name) OVER (PARTITION BY customer_id ORDER BY valid_from))
+SELECT *, (row_number() OVER later)::INT AS version_no, lead(valid_from) OVER later AS valid_to
+FROM starts WINDOW later AS (PARTITION BY customer_id ORDER BY valid_from)"""
+
+
 def shared_company_names(spark: SparkSession, folder: str) -> DataFrame:
     """The customer names under which reports merge the orders of several ids."""
     return names.shared_company_names(drop_undated(read_table(spark, folder, "stage_orders")))
@@ -192,3 +243,10 @@ def customer_aliases(spark: SparkSession, folder: str) -> DataFrame:
 def unify_customer_records(spark: SparkSession, folder: str) -> DataFrame:
     """One record per company, uniting its ids, former names and misspelt ship names."""
     return unify.company_records(customer_aliases(spark, folder))
+
+
+def top_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """The top ten by company instead of by name, so that a renamed customer counts once and in full."""
+    orders = unify.with_company(read_table(spark, folder, "stage_orders"), customer_aliases(spark, folder))
+    volumes = deliveries_by(clean_orders(orders.dropna(subset="customer_id")), "customer_id", "company_name")
+    return top_rows(volumes, [*customer_ranking(), "customer_id"], TOP_CUSTOMERS)

@@ -58,6 +58,16 @@ def company_records(aliases: DataFrame) -> DataFrame:
     )
 
 
+def with_company(orders: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Raw-stage `orders` under the id and name of their company, ready for any report."""
+    companies = aliases.select(
+        "customer_id", F.col("name").alias("company_name"), "company_id", F.col("company_name").alias("title")
+    )
+    placed = lookup(orders, companies, ["customer_id", "company_name"], match_nulls=True)
+    renamed = placed.withColumns({"customer_id": F.col("company_id"), "company_name": F.col("title")})
+    return renamed.select(*orders.columns)
+
+
 def _id_key(customer_id: str) -> Column:
     return F.regexp_replace(F.upper(normalize_id(customer_id)), "^0+(?=[0-9])", "")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schema
-from orderloom.functions import format_day
+from orderloom.functions import day_literal, format_day
 from orderloom.operators.columns import conform, union_sources
 from orderloom.operators.ordering import newest_first
 from orderloom.operators.selection import Selection
@@ -91,7 +91,7 @@ def period_labels(mart: DataFrame, selection: Selection) -> DataFrame:
     """The period as the report prints it; an open end shows the mart's first or last day."""
 
     def label(chosen: date | None, bound: str) -> Column:
-        return format_day(views.date_bounds(mart).select(bound).scalar() if chosen is None else F.lit(str(chosen)))
+        return format_day(views.date_bounds(mart).select(bound).scalar() if chosen is None else day_literal(chosen))
 
     return mart.sparkSession.range(1, numPartitions=1).select(
         label(selection.start, "min_date").alias("start_label"), label(selection.end, "max_date").alias("end_label")

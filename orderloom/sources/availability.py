@@ -1,25 +1,43 @@
 """Opening a job's inputs up front, so that it stops before it has written anything."""
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.errors import SourceUnavailable
+from orderloom.errors import MissingColumns, SourceUnavailable
 
 log = logging.getLogger(__name__)
 
-# Opens an input, and raises if it cannot be reached.
+# Opens an input, and raises `SourceUnavailable` if it cannot be reached.
 Source = Callable[[SparkSession], DataFrame]
 
-READ_FAILURES = (PySparkException, Py4JJavaError, SourceUnavailable)
+
+@contextmanager
+def opening() -> Iterator[None]:
+    """Turn a failure to connect to an input, or to find its columns, into `SourceUnavailable`.
+
+    Fetching the rows belongs outside this block. A failure there may be the cluster's,
+    and must stop the job instead of letting it publish without that source.
+    """
+    try:
+        yield
+    except (PySparkException, Py4JJavaError, MissingColumns) as failure:
+        message = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
+        raise SourceUnavailable(message.strip().partition("\n")[0]) from failure
 
 
 def parquet_source(path: str) -> Source:
     """Parquet files with the columns they really hold, so that absent ones can be noticed."""
-    return lambda spark: spark.read.parquet(path)
+
+    def read(spark: SparkSession) -> DataFrame:
+        with opening():
+            return spark.read.parquet(path)
+
+    return read
 
 
 def load_sources(
@@ -36,15 +54,9 @@ def load_sources(
             if source is None:
                 raise SourceUnavailable("no source was given")
             frames[name] = source(spark)
-        except READ_FAILURES as failure:
+        except SourceUnavailable as failure:
             if name not in optional:
-                raise SourceUnavailable(f"{name} is unavailable: {reason_for(failure)}") from failure
-            skipped[name] = reason_for(failure)
-            log.warning("skipping %s: %s", name, skipped[name])
+                raise SourceUnavailable(f"{name} is unavailable: {failure}") from failure
+            skipped[name] = str(failure)
+            log.warning("skipping %s: %s", name, failure)
     return frames, skipped
-
-
-def reason_for(failure: Exception) -> str:
-    """The first line of the failure's message, without the stack trace."""
-    message = failure.java_exception.toString() if isinstance(failure, Py4JJavaError) else str(failure)
-    return message.strip().partition("\n")[0]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import MissingColumns
-from orderloom.sources.availability import Source
+from orderloom.sources.availability import Source, opening
 from orderloom.workspace import materialize
 
 _READ_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000"}
@@ -81,7 +81,13 @@ def database_source(
 
     However often the job then reads it, the database is left alone and the rows stay the same.
     """
-    return lambda spark: materialize(read_sql_table(spark, database, table, columns, partitioning))
+
+    def fetch(spark: SparkSession) -> DataFrame:
+        with opening():
+            rows = read_sql_table(spark, database, table, columns, partitioning)
+        return materialize(rows)
+
+    return fetch
 
 
 def _extremes(spark: SparkSession, database: Database, table: str, column: str) -> tuple[int, int]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.dedup import dedup_by_priority
-from orderloom.operators.skew import join_on
+from orderloom.operators.skew import as_build_side, join_on
 from orderloom.sources.store import TableStore
 from orderloom.workspace import Workspace
 
@@ -65,4 +65,4 @@ class KeyedTable:
         return dedup_by_priority(rows, [self.key], self.priority)
 
     def _by_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return join_on(rows, others.select(self.key), [self.key], how, match_nulls=True)
+        return join_on(rows, as_build_side(others.select(self.key)), [self.key], how, match_nulls=True)

@@ -18,7 +18,7 @@ from orderloom import schema
 from orderloom.operators.columns import conform
 from orderloom.operators.skew import spread
 from orderloom.sources import xlsx
-from orderloom.sources.availability import Source
+from orderloom.sources.availability import Source, opening
 from orderloom.sources.stages import set_aside
 from orderloom.workspace import materialize
 
@@ -43,7 +43,8 @@ _ROWS_PER_BATCH = 10_000
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     """The undecoded workbooks in a folder, without the lock files of open ones."""
-    return as_workbook_files(spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_GLOB).load(path))
+    with opening():
+        return as_workbook_files(spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_GLOB).load(path))
 
 
 def as_workbook_files(binary_files: DataFrame) -> DataFrame:

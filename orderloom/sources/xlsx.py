@@ -47,6 +47,8 @@ def first_sheet(content: bytes) -> dict[int, list[str | None]]:
         rows, row_no = {}, 0
         for row in _elements(archive, sheet_path, "row"):
             row_no, col_no, values = int(row.get("r", row_no + 1)), 0, {}
+            if not 0 < row_no < 2**32:
+                raise ValueError(f"there is no row {row_no}")
             for cell in (child for child in row if _name(child) == "c"):
                 col_no = _column_number(cell.get("r")) if cell.get("r") else col_no + 1
                 if value := value_of(cell):

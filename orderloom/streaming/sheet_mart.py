@@ -7,6 +7,7 @@ from orderloom import schema
 from orderloom.operators.cleaning import DEFAULT_NAMES, drop_undated, with_delivery_status
 from orderloom.operators.columns import fill_defaults
 from orderloom.operators.dedup import SHEET_PRIORITY, TRACED_STAGE, consolidate_traced, join_history, order_number
+from orderloom.operators.skew import as_build_side
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.store import TableStore
 from orderloom.streaming.sink import stream_into_store
@@ -33,7 +34,8 @@ def track_sheet_orders(
         with Workspace(store.spark) as workspace:
             rows = workspace.materialize(consolidate_traced(None, batch, customers, employees))
             # Filtering the history by a small batch's ids is a scan; the direct anti-join would shuffle it.
-            taken = history.join(rows.select(order_number().alias("order_id")), "order_id", "left_semi")
+            numbers = rows.select(order_number().alias("order_id")).dropna()
+            taken = history.join(as_build_side(numbers), "order_id", "left_semi")
             fresh = join_history(rows, taken, "left_anti")
             _winners(store).merge(fill_defaults(with_delivery_status(fresh), DEFAULT_NAMES))
 

@@ -9,9 +9,13 @@ from orderloom.functions import calendar_year
 from orderloom.operators.cleaning import clean_orders
 from orderloom.operators.ordering import top_per_group
 from orderloom.reports.views import TOP_CUSTOMERS, customer_ranking, monthly_volume, volume_by
+from orderloom.session import setting
 from orderloom.sources.store import TableStore
 from orderloom.streaming.sink import stream_into_store
 
+# The calendar bounds the monthly volumes, and rows are counted before the shuffle, so few suffice.
+_VOLUME_PARTITIONS = 8
+
 _VOLUMES = schema.layout(month_end=schema.DAY, source=schema.TEXT, status=schema.TEXT, volume=schema.LONG)
 _RANKING = schema.layout(order_year=schema.INT, position=schema.INT, company_name=schema.TEXT, volume=schema.LONG)
 
@@ -20,10 +24,11 @@ def track_monthly_volume(raw: DataFrame, folder: str, every: str | None = None)
     """Store the orders per month, source and status after each batch."""
 
     def publish(store: TableStore, volumes: DataFrame) -> None:
-        # The calendar bounds this table, so it is rewritten whole, as one file.
-        store.replace("volumes", volumes.repartition(1))
+        store.replace("volumes", volumes)
 
-    return stream_into_store(monthly_volume(clean_orders(raw), "source"), folder, publish, every, "complete")
+    # A stream keeps the setting it starts with, and saves a state file per partition and batch.
+    with setting(raw.sparkSession, "spark.sql.shuffle.partitions", _VOLUME_PARTITIONS):
+        return stream_into_store(monthly_volume(clean_orders(raw), "source"), folder, publish, every, "complete")
 
 
 def current_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:

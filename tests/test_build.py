@@ -13,6 +13,7 @@ from orderloom.plans.backfill import backfill_year
 from orderloom.plans.build import MartBuild
 from orderloom.plans.extract import OrderSources, extract, read_raw_stage
 from orderloom.sources.availability import parquet_source
+from orderloom.workspace import materialize
 from tests.comparison import assert_same_rows, tuples
 from tests.worked_example import MART
 
@@ -53,6 +54,14 @@ def test_an_unusable_order_source_is_skipped_with_its_reason(spark, sources, dow
     assert tuples(read_raw_stage(spark, raw).groupBy("source").count()) == [("SQL_Server", 5)]
 
 
+def test_a_source_that_fails_while_being_fetched_is_not_skipped(spark, sources, tmp_path):
+    def failing(session):
+        return materialize(sources.history(session).where(F.raise_error(F.lit("made-up crash")).isNull()))
+
+    with pytest.raises(PySparkException, match="made-up crash"):
+        extract(spark, replace(sources, history=failing), str(tmp_path))
+
+
 def test_optional_worksheet_columns_may_be_absent(spark, sources, tmp_path):
     bare = without(sources.sheet, "employee_id", "ship_name", "shipped_date", "file_name", "row_no")
     extract(spark, replace(sources, sheet=bare), str(tmp_path))

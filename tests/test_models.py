@@ -5,12 +5,12 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from orderloom import schema
-from orderloom.models import orders, queries
+from orderloom.models import orders, queries, segments
 from orderloom.models.forecast import forecast_monthly_volume
-from orderloom.models.segments import segment_customers
 from orderloom.reports.queries import staged_orders
 from orderloom.sources.tables import read_tables
 from tests.builders import at, frame
@@ -108,5 +108,12 @@ def test_as_many_segments_are_used_as_profiles_allow(spark, profiles):
     rows = [
         (None, str(customer), None, at("2024-01-01")) for customer, count in enumerate(volumes) for _ in range(count)
     ]
-    pairs = tuples(segment_customers(frame(spark, schema.HISTORY, rows)).select("volume", "segment").distinct())
+    segmented = segments.segment_customers(frame(spark, schema.HISTORY, rows))
+    pairs = tuples(segmented.select("volume", "segment").distinct())
     assert sorted(segment for _, segment in pairs) == list(range(1, profiles + 1))
+
+
+def test_segments_that_k_means_leaves_empty_are_filled(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(segments, "KMeans", lambda k, **options: KMeans(k=k - 3, **options))
+    used = queries.segment_customers(spark, small_tables).select("segment").distinct()
+    assert_same_rows(used, [(1,), (2,), (3,), (4,), (5,)])

@@ -10,7 +10,7 @@ from orderloom.operators.similarity import close_pairs
 from orderloom.quality import queries
 from orderloom.quality.unify import company_records, customer_aliases
 from orderloom.sources.tables import read_tables
-from tests.builders import frame
+from tests.builders import at, frame, write_tables
 from tests.comparison import assert_same_rows, records, run_sql, tuples
 
 
@@ -112,3 +112,18 @@ def test_companies_are_recovered_from_ship_names_when_ids_are_hidden(spark, medi
     found = {row["name"]: row["company_id"] for row in aliases if row["customer_id"] is None}
     assert sum(found[name] == key for key, name in tuples(truth)) > 0.95 * truth.num_rows
     assert len(aliases) == len({(row["customer_id"], row["name"]) for row in aliases})
+
+
+def test_a_renamed_customer_is_ranked_with_all_its_orders(spark, tmp_path):
+    spellings = [("A", "Old Name"), ("A", "New Name"), ("a", None), (None, "Old Nme"), (None, None)]
+    spellings += [("B", "Steady")] * 3 + [("C", "Steady")]
+    tables = {
+        "db_customers": [("A", "New Name"), ("B", "Steady"), ("C", "Steady")],
+        "sheet_orders": [],
+        "stage_orders": [("1", *spelling, None, None, at("2024-01-01")) for spelling in spellings] + [("2", "C")],
+    }
+    assert tuples(queries.top_companies(spark, write_tables(tmp_path, tables))) == [
+        (1, "A", "New Name", 4, 0),
+        (2, "B", "Steady", 3, 0),
+        (3, "C", "Steady", 1, 0),
+    ]

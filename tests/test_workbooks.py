@@ -70,6 +70,7 @@ def test_every_file_gets_the_first_verdict_that_applies(spark):
         blank=workbook(),
         late_headers=workbook([], ["Order ID", "Customer"]),
         cut_off=good[:-40],
+        bad_row=raw_workbook(f'<row r="{2**70}"><c><v>1</v></c></row>'),
         bad_markup=raw_workbook('<row r="1"><c><v>1</v></c></row><row r="2"><c><v>1</v></c></row><row>'),
     )
     assert_same_rows(
@@ -82,6 +83,7 @@ def test_every_file_gets_the_first_verdict_that_applies(spark):
             ("blank", "no_customer_column", "", 0),
             ("late_headers", "no_customer_column", "", 1),
             ("cut_off", "unreadable", None, None),
+            ("bad_row", "unreadable", None, None),
             ("bad_markup", "unreadable", None, None),
         ],
     )
