@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from orderloom.operators.skew import lookup
 from orderloom.workspace import materialize
 
+# Keeping only these digits makes a model independent of the order in which rows were summed.
+_DECIMALS = 6
+
 
 @dataclass(frozen=True)
 class EffectsModel:
@@ -36,14 +39,15 @@ class EffectsModel:
         count, total = training.agg(F.count("*"), F.coalesce(F.sum(target), F.lit(0.0))).first()
         if logistic:
             rate = (total + 0.5) / (count + 1)
-            model, row_weight = cls(math.log(rate / (1 - rate)), {}, True), rate * (1 - rate)
+            intercept, row_weight = math.log(rate / (1 - rate)), rate * (1 - rate)
         else:
-            model, row_weight = cls(total / max(count, 1), {}, False), 1.0
+            intercept, row_weight = total / max(count, 1), 1.0
+        model = cls(round(intercept, _DECIMALS), {}, logistic)
 
         fitted = F.col("_fitted")
         curvature = fitted * (1 - fitted) if logistic else F.lit(1.0)
         for factor, rows in prior_rows.items():
-            step = F.sum(F.col(target) - fitted) / (F.sum(curvature) + rows * row_weight)
+            step = F.round(F.sum(F.col(target) - fitted) / (F.sum(curvature) + rows * row_weight), _DECIMALS)
             levels = model.predict(training, "_fitted").groupBy(factor).agg(step.alias(f"_{factor}_effect"))
             model = replace(model, effects={**model.effects, factor: materialize(levels)})
         return model

@@ -37,7 +37,7 @@ def forecast_monthly_volume(orders: DataFrame, year: int) -> DataFrame:
             "employee_name",
             month_end(F.make_date(F.lit(year), "month", F.lit(1))).alias("month_end"),
             F.coalesce("volume", F.lit(0)).alias("volume"),
-            F.greatest(F.col("share") * F.col("company_volume"), F.lit(0.0)).alias("forecast"),
+            F.round(F.greatest(F.col("share") * F.col("company_volume"), F.lit(0.0)), 4).alias("forecast"),
         )
     )
 

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import hot_key_test, join_on
+from orderloom.operators.skew import hot_key_test, join_on, task_count
 from orderloom.workspace import materialize
 
 _BLOCK = "_block"
@@ -34,9 +34,12 @@ class OrderedGroups:
         hot = hot_key_test(rows, keys) if keys else F.lit(True)
         if hot is None:
             return cls(keys, order, rows, None)
+        tasks = task_count(rows)
         # Stored, because every run of a range shuffle may choose other cuts.
-        blocks = rows.where(hot).repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
-        return cls(keys, order, rows.where(~hot), materialize(blocks))
+        ranges = rows.where(hot).repartitionByRange(tasks, *keys, *order)
+        blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+        # Each block gets a task of its own; hashing the block numbers would pile several on one.
+        return cls(keys, order, rows.where(~hot), blocks.repartitionById(tasks, _BLOCK))
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""

@@ -18,6 +18,7 @@ MAX_HOT_KEYS = 1_000
 
 _SIGHTINGS_OF_HOT_KEY = 50
 _MIN_SALTS = 64
+_BYTES_PER_TASK = 16 * 2**20
 _SALT = "_salt"
 
 
@@ -97,6 +98,12 @@ def lookup(
     return join_on(rows, as_build_side(table), keys, how, match_nulls).drop(_SALT)
 
 
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a step on `rows`: at least one per core, and up to the session's shuffle partitions as they grow."""
+    by_size = min(estimated_bytes(rows) // _BYTES_PER_TASK, _shuffle_partitions(rows))
+    return max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal `rows` out over all cores before costly per-row work.
 

@@ -1,19 +1,21 @@
 """Figures for a whole table of saved selections in one pass over the orders.
 
 Orders are first summed per day and status. Only those sums meet the selections, in an
-equi-join on year and status, so the work on orders does not grow with their number.
+equi-join on month and status, so the work on orders does not grow with their number.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import schema
-from orderloom.functions import calendar_day, calendar_year
+from orderloom.functions import calendar_day, month_index
 from orderloom.operators.ordering import top_per_group
+from orderloom.operators.skew import task_count
 from orderloom.reports.views import TOP_CUSTOMERS, customer_ranking, is_delivered, kpi_columns, volume_by
 
-# Years outside this span share the first or last join key, which bounds an open period's keys.
-_KEYED_YEARS = (1970, 2100)
+# Months before 1970 share the first join key and those from 2070 the last, which bounds
+# the number of keys of an open period.
+_LAST_MONTH_KEY = 100 * 12
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_PRECISION = 14
@@ -30,7 +32,7 @@ def top_customers_per_filter(orders: DataFrame, filters: DataFrame, k: int = TOP
     """The `k` customer names with most orders in every filter, with their delivered orders."""
     # A name has at most two rows per day here. With all of them in one task, its totals
     # per filter need no shuffle, and only each task's leaders go on to the ranking.
-    daily = volume_by(orders, "company_name", _order_day(), "status").repartition("company_name")
+    daily = volume_by(orders, "company_name", _order_day(), "status").repartition(task_count(orders), "company_name")
     totals = (
         _match_filters(daily, filters)
         .groupBy("filter_id", "company_name")
@@ -61,26 +63,22 @@ def active_customers_per_filter(orders: DataFrame, filters: DataFrame) -> DataFr
 
 def _match_filters(daily: DataFrame, filters: DataFrame) -> DataFrame:
     """Each row of `daily` once for every filter that selects its `day` and `status`."""
-    first_year, last_year = _KEYED_YEARS
     any_status = F.coalesce("status", F.lit(schema.ALL_STATUSES)) == schema.ALL_STATUSES
     statuses = F.when(any_status, F.lit([schema.DELIVERED, schema.UNDELIVERED])).otherwise(F.array("status"))
-    years = F.sequence(
-        _year_key(F.coalesce(calendar_year("start_date"), F.lit(first_year))),
-        _year_key(F.coalesce(calendar_year("end_date"), F.lit(last_year))),
-    )
-    spans = filters.withColumn("status", F.explode(statuses)).withColumn("year_key", F.explode(years))
+    months = F.sequence(_month_key("start_date"), _month_key("end_date", if_open=_LAST_MONTH_KEY))
+    spans = filters.withColumn("status", F.explode(statuses)).withColumn("month_key", F.explode(months))
     day = F.col("day")
     return (
-        daily.withColumn("year_key", _year_key(calendar_year(day)))
-        .join(spans, ["year_key", "status"])
+        daily.withColumn("month_key", _month_key("day"))
+        .join(spans, ["month_key", "status"])
         .where(day.between(F.coalesce("start_date", day), F.coalesce("end_date", day)))
         .select("filter_id", *daily.columns)
     )
 
 
-def _year_key(year: Column) -> Column:
-    first_year, last_year = _KEYED_YEARS
-    return F.least(F.greatest(year, F.lit(first_year)), F.lit(last_year))
+def _month_key(day: str, if_open: int = 0) -> Column:
+    month = F.coalesce(month_index(day), F.lit(if_open))
+    return F.least(F.greatest(month, F.lit(0)), F.lit(_LAST_MONTH_KEY))
 
 
 def _order_day() -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom import filesystem, schema
+from orderloom.sources.availability import opening
 
 TABLE_SCHEMAS = {
     "db_customers": schema.CUSTOMERS,
@@ -23,8 +24,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    """The table under its declared schema; raises `SourceUnavailable` if it is not there."""
+    with opening():
+        return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

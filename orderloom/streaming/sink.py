@@ -1,5 +1,6 @@
 """Exactly-once delivery of micro-batches to a table store."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from orderloom import filesystem
 from orderloom.errors import OrderloomError
 from orderloom.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def stream_into_store(
     stream: DataFrame,
@@ -34,9 +37,11 @@ def stream_into_store(
         if batch_id > store.notes.get("batch_id", -1):
             apply(store, batch)
             store.commit(stream_id=stream_id, batch_id=batch_id)
+            log.info("committed batch %d to %s", batch_id, folder)
         else:
             # Stateful operators upstream save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
+            log.info("batch %d was already committed to %s", batch_id, folder)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
