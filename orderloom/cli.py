@@ -208,7 +208,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", choices=STREAMS, required=True)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="files per batch")
-    command("query", _query, "name tables").add_argument("--output", help="write Parquet to this new folder")
+    query = command("query", _query, "name tables")
+    query.add_argument("--output", help="write Parquet to this new folder")
+    query.epilog = "\n".join(f"{name}: {run.__doc__.splitlines()[0]}" for name, run in ready_made_queries().items())
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
     folders = command("folders", _folders, "output")
     folders.add_argument("--obsolete", action="store_true", help="list those of earlier runs instead")
     return parser

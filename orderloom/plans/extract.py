@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom import schema
 from orderloom.errors import MissingColumns, SourceUnavailable
-from orderloom.operators.columns import conform, require_columns, tag_source
+from orderloom.operators.columns import conform, map_headers, require_columns, tag_source
 from orderloom.operators.dedup import consolidate
 from orderloom.operators.enrich import enrich_history, lookup_lists
 from orderloom.sources.availability import Source, load_sources, parquet_source
@@ -77,7 +77,7 @@ def open_history(spark: SparkSession, sources: OrderSources) -> DataFrame:
 
 
 def open_orders(spark: SparkSession, sources: OrderSources) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """The usable order sources by their label, and the reason for each one skipped.
+    """The usable order sources under their declared schemas, by label, and the reason for each one skipped.
 
     A source that is down or has no order ids is skipped, unless it was the last one. A
     worksheet without customers stops the job, since all its orders would lose their name.
@@ -85,7 +85,8 @@ def open_orders(spark: SparkSession, sources: OrderSources) -> tuple[dict[str, D
     declared = {schema.DATABASE_SOURCE: schema.HISTORY, schema.SHEET_SOURCE: schema.SHEET}
     opened, skipped = load_sources(spark, dict(zip(declared, (sources.history, sources.sheet))), optional=declared)
     if schema.SHEET_SOURCE in opened:
-        require_columns(opened[schema.SHEET_SOURCE], ["customer_id"])
+        sheet = map_headers(opened[schema.SHEET_SOURCE], schema.SHEET_HEADERS)
+        opened[schema.SHEET_SOURCE] = require_columns(sheet, ["customer_id"])
     usable = {}
     for label, rows in opened.items():
         try:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.dedup import dedup_by_priority
 from orderloom.operators.skew import as_build_side, join_on
+from orderloom.sources.batch import KeyedBatch
 from orderloom.sources.store import TableStore
 from orderloom.workspace import Workspace
 
@@ -48,21 +49,18 @@ class KeyedTable:
         """
         rank = F.struct(*self.priority)
         with Workspace(self.store.spark) as workspace:
-            # With the batch's size known, Spark filters the table by a small one's keys without a shuffle.
-            incoming = workspace.materialize(self._first_per_key(batch.select(*self.schema.names)))
-            stored = self._by_keys(self.store.read(self.name, self.schema), incoming, "left_semi")
+            incoming = KeyedBatch.store(self._first_per_key(batch.select(*self.schema.names)), self.key, workspace)
+            stored = incoming.matches_in(self.store.read(self.name, self.schema))
             rivals = stored.groupBy(self.key).agg(F.min(F.struct(rank.alias("rank"), *remember)).alias("replaced"))
-            contest = join_on(incoming, rivals, [self.key], "left", match_nulls=True)
+            contest = join_on(incoming.rows, rivals, [self.key], "left", match_nulls=True)
             winners = contest.where(F.col("replaced").isNull() | (rank < F.col("replaced.rank")))
             return self.store.append(self.name, winners, fold=self._read_from)
 
     def _read_from(self, first: int) -> DataFrame:
         base = self.store.read(self.name, self.schema, slice(first, first + 1))
         later = self.store.read(self.name, self.schema, slice(first + 1, None))
-        return self._by_keys(base, later, "left_anti").unionByName(self._first_per_key(later))
+        untouched = join_on(base, as_build_side(later.select(self.key)), [self.key], "left_anti", match_nulls=True)
+        return untouched.unionByName(self._first_per_key(later))
 
     def _first_per_key(self, rows: DataFrame) -> DataFrame:
         return dedup_by_priority(rows, [self.key], self.priority)
-
-    def _by_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return join_on(rows, as_build_side(others.select(self.key)), [self.key], how, match_nulls=True)

@@ -7,7 +7,7 @@ from orderloom import schema
 from orderloom.operators.cleaning import DEFAULT_NAMES, drop_undated, with_delivery_status
 from orderloom.operators.columns import fill_defaults
 from orderloom.operators.dedup import SHEET_PRIORITY, TRACED_STAGE, consolidate_traced, join_history, order_number
-from orderloom.operators.skew import as_build_side
+from orderloom.sources.batch import KeyedBatch
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.store import TableStore
 from orderloom.streaming.sink import stream_into_store
@@ -32,11 +32,11 @@ def track_sheet_orders(
 
     def upsert(store: TableStore, batch: DataFrame) -> None:
         with Workspace(store.spark) as workspace:
-            rows = workspace.materialize(consolidate_traced(None, batch, customers, employees))
-            # Filtering the history by a small batch's ids is a scan; the direct anti-join would shuffle it.
-            numbers = rows.select(order_number().alias("order_id")).dropna()
-            taken = history.join(as_build_side(numbers), "order_id", "left_semi")
-            fresh = join_history(rows, taken, "left_anti")
+            rows = consolidate_traced(None, batch, customers, employees).withColumn("number", order_number())
+            arrived = KeyedBatch.store(rows, "number", workspace)
+            # A direct anti-join would shuffle the whole history, however small the batch.
+            taken = arrived.matches_in(history.select("order_id").toDF("number")).toDF("order_id")
+            fresh = join_history(arrived.rows, taken, "left_anti")
             _winners(store).merge(fill_defaults(with_delivery_status(fresh), DEFAULT_NAMES))
 
     return stream_into_store(sheet.select(*schema.SHEET.names), folder, upsert, every)

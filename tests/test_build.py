@@ -62,6 +62,12 @@ def test_a_source_that_fails_while_being_fetched_is_not_skipped(spark, sources,
         extract(spark, replace(sources, history=failing), str(tmp_path))
 
 
+def test_a_worksheet_table_may_keep_its_typed_headers(spark, sources, tmp_path):
+    typed = sources.sheet(spark).withColumnsRenamed({"order_id": "Order ID", "customer_id": "Customer"})
+    extract(spark, replace(sources, sheet=lambda _: typed), str(tmp_path))
+    assert_same_rows(clean_orders(read_raw_stage(spark, str(tmp_path))), MART)
+
+
 def test_optional_worksheet_columns_may_be_absent(spark, sources, tmp_path):
     bare = without(sources.sheet, "employee_id", "ship_name", "shipped_date", "file_name", "row_no")
     extract(spark, replace(sources, sheet=bare), str(tmp_path))

@@ -14,6 +14,7 @@ from orderloom.plans.order_history import OrderHistory
 from orderloom.plans.queries import UPSERT_ORDER_CHANGES_SQL
 from orderloom.plans.sheet_merge import MergedStage
 from orderloom.reports.views import monthly_volume
+from orderloom.sources.batch import KeyedBatch
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_tables
@@ -38,6 +39,23 @@ def test_a_merge_stores_and_returns_only_the_rows_that_win(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 5), ("b", 5), ("c", 5), (None, 7), ("d", 1)])
 
 
+def test_a_batch_narrows_the_scan_to_the_span_of_its_keys(spark, configure, capsys):
+    configure("spark.sql.maxMetadataStringLength", 2000)
+    workspace = Workspace(spark)
+    table = workspace.materialize(frame(spark, "id bigint", [(None,), *zip(range(100))]))
+    matches = KeyedBatch.store(frame(spark, "id bigint", [(90,), (95,), (None,)]), "id", workspace).matches_in(table)
+    matches.explain()
+    assert "Or(And(GreaterThanOrEqual(id,90),LessThanOrEqual(id,95)),IsNull(id))" in capsys.readouterr().out
+    assert_same_rows(matches, [(90,), (95,), (None,)])
+
+
+def test_an_empty_batch_changes_nothing(spark, tmp_path):
+    table = best_scores(spark, tmp_path)
+    for rows in ([], [(None, 1)], []):
+        assert table.merge(frame(spark, SCORES, rows)).count() == len(rows)
+    assert tuples(table.read()) == [(None, 1)]
+
+
 def test_nothing_is_visible_before_the_commit(spark, tmp_path):
     table = best_scores(spark, tmp_path)
     table.reset(frame(spark, SCORES, [("a", 1)]))

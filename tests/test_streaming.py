@@ -16,7 +16,7 @@ from orderloom.plans.order_history import changed_orders
 from orderloom.reports.queries import staged_orders
 from orderloom.reports.views import kpi_summary, monthly_volume
 from orderloom.sources.store import TableStore
-from orderloom.sources.tables import TABLE_SCHEMAS, read_tables, table_path
+from orderloom.sources.tables import TABLE_SCHEMAS, read_table, read_tables, table_path
 from orderloom.streaming import intake, kpis, overdue, sheet_mart, volumes
 from orderloom.streaming.feeds import parquet_feed, workbook_feed
 from tests.builders import arrow_table, at, workbook
@@ -72,7 +72,9 @@ def test_monthly_volumes(spark, awkward_tables, replay, folder):
     assert_same_rows(volumes.current_monthly_volume(spark, folder), expected)
 
 
-def test_top_customers(spark, awkward_tables, replay, folder):
+def test_top_customers_with_state_on_disk(spark, awkward_tables, configure, replay, folder):
+    on_disk = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    configure("spark.sql.streaming.stateStore.providerClass", on_disk)
     replay("stage_orders", lambda feed: volumes.track_top_customers(feed, folder))
     names = defaultdict(Counter)
     for order in records(staged_orders(spark, awkward_tables)):
@@ -173,6 +175,26 @@ def test_workbooks_are_loaded_once_however_late_they_come(spark, inbox, folder):
     ]
 
 
+def test_a_running_stream_publishes_after_each_batch(spark, example_tables, inbox, folder):
+    orders = read_table(spark, example_tables, "db_orders")
+    now = at("2025-01-01")
+    steps = [
+        ((6, "AAAAA", 1, now, None, 1, now, now, "insert"), (5, 3, 2, 60.0, 2025)),
+        ((6, None, None, None, None, 3, now, now, "delete"), (4, 3, 1, 75.0, 1996)),
+        ((6, "AAAAA", 1, now, now, 2, now, now, "update"), (4, 3, 1, 75.0, 1996)),
+    ]
+    query = kpis.track_kpis(parquet_feed(spark, str(inbox), schema.CHANGES), orders, folder, every="100 milliseconds")
+    try:
+        for number, (change, block) in enumerate(steps):
+            # Spark passes over names with a leading underscore, so it never sees half a file.
+            pq.write_table(arrow_table(schema.CHANGES, [change]), inbox / "_arriving")
+            (inbox / "_arriving").rename(inbox / f"{number}.parquet")
+            query.processAllAvailable()
+            assert tuples(kpis.current_kpis(spark, folder)) == [block]
+    finally:
+        query.stop()
+
+
 def test_tables_are_not_continued_from_another_checkpoint(spark, inbox, folder):
     TableStore(spark, folder).commit(stream_id="another stream", batch_id=7)
     pq.write_table(arrow_table(schema.RAW_STAGE, [("1",)]), inbox / "rows.parquet")
