@@ -104,7 +104,7 @@ def task_count(rows: DataFrame) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal `rows` out over all cores before costly per-row work.
 
     An input large enough to be read in that many splits is left where it is.
@@ -113,7 +113,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores, *keys)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -16,7 +16,7 @@ from orderloom.errors import SourceUnavailable
 from orderloom.functions import null_tokens, parse_timestamp
 from orderloom.operators.ordered_groups import OrderedGroups
 from orderloom.operators.skew import lookup, spread
-from orderloom.sources.stages import current_folder, set_aside
+from orderloom.sources.stages import ROWS, open_stage, set_aside
 from orderloom.workspace import materialize
 
 HEADER = [schema.CSV_HEADERS[name] for name in schema.RAW_STAGE.names]
@@ -39,9 +39,7 @@ _ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!"){_UNQUOTED},)*+{_QUOTED}"'
 
 def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of one UTF-8 CSV file, or of each in a folder or stage, whatever their sizes."""
-    if not filesystem.exists(spark, path):
-        raise SourceUnavailable(f"there is no raw stage at {path}; run the extract job first")
-    path = current_folder(spark, path) or path
+    path = _folder_of_files(spark, path)
     # Spark reports the name in URL form, in which a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
@@ -58,12 +56,14 @@ def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_F
 
 def split_records(files: DataFrame) -> DataFrame:
     """The records in each file's `content`; a file without any gives a header row all the same."""
-    records = spread(files, "file_name").withColumn("header_ok", F.col("content").rlike(_HEADER_FIRST)).select(
+    records = files.withColumn("header_ok", F.col("content").rlike(_HEADER_FIRST)).select(
         "file_name",
         "header_ok",
         F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD))).alias("record_no", "record"),
     )
-    return _with_fields(records.withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long")))
+    numbered = records.withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long"))
+    # By record and not by file, since one file may be a large part of a small input.
+    return _with_fields(spread(numbered, "file_name", "record_no"))
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
@@ -99,6 +99,18 @@ def audit_files(records: DataFrame) -> DataFrame:
     return counts.withColumn("rows_dropped", F.col("rows_in") - F.col("rows_kept"))
 
 
+def _folder_of_files(spark: SparkSession, path: str) -> str:
+    """`path` itself, or the current folder if `write_stage` made it."""
+    if not filesystem.exists(spark, path):
+        raise SourceUnavailable(f"there is no raw stage at {path}; run the extract job first")
+    if filesystem.is_file(spark, path) or not filesystem.exists(spark, filesystem.join(path, ROWS)):
+        return path
+    stage = open_stage(spark, path, "extract")
+    if stage.notes["file_format"] != "csv":
+        raise SourceUnavailable(f"the raw stage at {path} is not stored as CSV")
+    return stage.segments(ROWS)[0]
+
+
 def _is_data() -> Column:
     return F.col("header_ok") & (F.col("record_no") > 0)
 

@@ -111,6 +111,15 @@ def test_large_files_are_split_over_tasks_and_give_the_same_records(spark, confi
     assert stage_files.accepted_records(split).count() == len(HARD_TEXTS) + 4
 
 
+def test_a_half_written_or_parquet_stage_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "rows").mkdir()
+    with pytest.raises(SourceUnavailable, match="half written"):
+        stage_files.read_records(spark, str(tmp_path))
+    write_stage(frame(spark, schema.RAW_STAGE, []), str(tmp_path))
+    with pytest.raises(SourceUnavailable, match="not stored as CSV"):
+        stage_files.read_records(spark, str(tmp_path))
+
+
 def test_the_transform_job_accounts_for_every_record(spark, tmp_path):
     raw, staging, rejects = tmp_path / "raw", str(tmp_path / "staging"), str(tmp_path / "rejects")
     with pytest.raises(SourceUnavailable, match="run the extract job"):

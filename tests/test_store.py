@@ -1,13 +1,12 @@
 """Stored tables under repeated, reordered and interrupted merges."""
 
-from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom import schema
+from orderloom import filesystem, schema
 from orderloom.errors import OrderloomError, SourceUnavailable
 from orderloom.operators.cleaning import drop_undated, with_delivery_status
 from orderloom.plans.order_history import OrderHistory
@@ -117,8 +116,9 @@ def test_workbooks_cannot_be_merged_before_a_stage_is_stored(spark, example_tabl
 def test_a_workspace_removes_only_its_own_folder(spark):
     neighbour = Workspace(spark).materialize(spark.range(3))
     with Workspace(spark) as workspace:
-        (file, *_) = workspace.materialize(spark.range(3)).inputFiles()
-    assert not Path.from_uri(file).parent.parent.exists()
+        spark.range(3).write.parquet(workspace.path("rows"))
+        assert filesystem.exists(spark, workspace.path("rows"))
+    assert not filesystem.exists(spark, workspace.path(""))
     assert neighbour.count() == 3
 
 
