@@ -14,6 +14,8 @@ from orderloom.operators.cleaning import clean_sheet
 from orderloom.operators.columns import conform, tag_source, union_sources
 from orderloom.operators.enrich import enrich_history, enrich_sheet
 from orderloom.operators.ordering import top_per_group
+from orderloom.operators.skew import broadcast_limit, estimated_bytes, fits_in_memory
+from orderloom.workspace import materialize
 
 # The order in which worksheet rows claim an order id.
 SHEET_PRIORITY = ("file_name", "row_no")
@@ -33,6 +35,25 @@ def order_number() -> Column:
     return F.when(order_id.rlike(r"\A(?:0|-?[1-9][0-9]*)\z"), order_id.try_cast("long"))
 
 
+def overlapping(history: DataFrame, sheet: DataFrame) -> DataFrame:
+    """`history`, less the stretches of ids in which the uncleaned `sheet` has none.
+
+    Worksheets repeat recent orders, so this spares most of the history the shuffle of
+    `join_history`. The larger the sheet, the longer the stretches, so that their list can
+    still be broadcast. Where it cannot, the history stays whole.
+    """
+    limit = broadcast_limit(history.sparkSession)
+    if limit <= 0 or fits_in_memory(history):
+        return history
+    numbers = clean_sheet(sheet).select(order_number().alias("order_id"))
+    bits = min((16 * estimated_bytes(numbers) // limit).bit_length(), 32)
+    stretch = F.shiftright("order_id", bits)
+    stretches = materialize(numbers.select(stretch.alias("stretch")).distinct())
+    if not fits_in_memory(stretches):
+        return history
+    return history.join(F.broadcast(stretches), stretch == F.col("stretch"), "left_semi")
+
+
 def join_history(orders: DataFrame, history: DataFrame, how: str) -> DataFrame:
     """Join deduplicated worksheet `orders` to their database rows, whose columns start with `stored_`.
 
@@ -62,7 +83,8 @@ def consolidate_traced(
         parts.append(tag_source(enrich_history(history, customers, employees), schema.DATABASE_SOURCE))
     if sheet is not None:
         named = enrich_sheet(clean_sheet(sheet), customers, employees).drop("ship_name", "name_from")
-        parts.append(tag_source(sheet_winners(named, history), schema.SHEET_SOURCE))
+        rivals = None if history is None else overlapping(history, sheet)
+        parts.append(tag_source(sheet_winners(named, rivals), schema.SHEET_SOURCE))
     if not parts:
         raise ValueError("at least one order source is needed")
     return union_sources(conform(part, TRACED_STAGE) for part in parts)

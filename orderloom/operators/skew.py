@@ -6,7 +6,7 @@ business, so neither a blind broadcast nor a plain shuffle join is safe.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting for the number of rows from which a key counts as hot.
@@ -27,9 +27,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_in_memory(rows: DataFrame, tasks: int = 1) -> bool:
-    """Whether `rows`, shared among `tasks`, stay within `spark.sql.autoBroadcastJoinThreshold` in each."""
-    return estimated_bytes(rows) <= tasks * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether `rows`, shared among `tasks`, stay within the broadcast limit in each."""
+    return estimated_bytes(rows) <= tasks * broadcast_limit(rows.sparkSession)
 
 
 def as_build_side(table: DataFrame) -> DataFrame:

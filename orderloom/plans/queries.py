@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import calendar_day, day_literal
 from orderloom.operators.cleaning import clean_sheet, drop_undated, with_delivery_status
-from orderloom.operators.dedup import SHEET_PRIORITY, sheet_winners
+from orderloom.operators.dedup import SHEET_PRIORITY, overlapping, sheet_winners
 from orderloom.plans.backfill import backfill_year
 from orderloom.plans.build import MartBuild
 from orderloom.plans.compare import compare_volumes, effect_of_changes
@@ -105,7 +105,7 @@ def monthly_volume_from_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly volume by status straight from the sources. Names play no role, so none is looked up."""
     history, sheet = read_tables(spark, folder, "db_orders", "sheet_orders")
     dates = ["order_date", "shipped_date"]
-    winners = sheet_winners(clean_sheet(sheet).select("order_id", *SHEET_PRIORITY, *dates), history)
+    winners = sheet_winners(clean_sheet(sheet).select("order_id", *SHEET_PRIORITY, *dates), overlapping(history, sheet))
     return monthly_volume(with_delivery_status(drop_undated(history.select(*dates).union(winners.select(*dates)))))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom import schema
 from orderloom.functions import calendar_day, normalize_id, null_tokens, seconds_between
 from orderloom.operators.cleaning import clean_sheet
-from orderloom.operators.dedup import SHEET_PRIORITY, dedup_by_priority, join_history
+from orderloom.operators.dedup import SHEET_PRIORITY, dedup_by_priority, join_history, overlapping
 from orderloom.operators.ordered_groups import OrderedGroups
 from orderloom.operators.skew import lookup
 
@@ -19,7 +19,7 @@ def ingest_counts(orders: DataFrame) -> DataFrame:
 def source_counts(history: DataFrame, sheet: DataFrame) -> DataFrame:
     """Both sources' rows before and after deduplication; an empty source gives zeros."""
     copies = clean_sheet(sheet).groupBy("order_id").count()
-    from_sheet = _with_winner_source(copies, history).agg(
+    from_sheet = _with_winner_source(copies, history, sheet).agg(
         F.lit(schema.SHEET_SOURCE).alias("source"),
         F.coalesce(F.sum("count"), F.lit(0)).alias("rows_in"),
         F.count_if(_sheet_wins()).alias("rows_kept"),
@@ -35,7 +35,7 @@ def discarded_duplicates(history: DataFrame, sheet: DataFrame) -> DataFrame:
     rows = clean_sheet(sheet).select(*SHEET_PRIORITY, "order_id")
     place = F.struct(*SHEET_PRIORITY)
     spans = rows.groupBy("order_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    contested = _with_winner_source(spans, history).where(~_sheet_wins() | (F.col("first") != F.col("last")))
+    contested = _with_winner_source(spans, history, sheet).where(~_sheet_wins() | (F.col("first") != F.col("last")))
     winners = contested.select("order_id", "winner_source", F.when(_sheet_wins(), F.col("first")).alias("winner"))
     losers = lookup(rows, winners, ["order_id"], "inner", match_nulls=True).where(~place.eqNullSafe(F.col("winner")))
     return losers.select(
@@ -56,7 +56,7 @@ def reconcile_sources(history: DataFrame, sheet: DataFrame) -> DataFrame:
         "shipped_day_differs": (calendar_day("stored_shipped_date"), calendar_day("shipped_date")),
     }
     flags = ((~stored.eqNullSafe(typed)).alias(name) for name, (stored, typed) in compared.items())
-    pairs = join_history(first, history, "inner")
+    pairs = join_history(first, overlapping(history, sheet), "inner")
     return pairs.select(F.col("stored_order_id").alias("order_id"), *SHEET_PRIORITY, *flags)
 
 
@@ -75,7 +75,7 @@ def orders_lost_to_undated_winner(history: DataFrame, sheet: DataFrame) -> DataF
         .where(F.col("dated_rows") > 0)
     )
     winning_date = F.when(_sheet_wins(), F.col("first.order_date")).otherwise(F.col("stored_order_date"))
-    lost = _with_winner_source(orders, history).where(winning_date.isNull())
+    lost = _with_winner_source(orders, history, sheet).where(winning_date.isNull())
     return lost.select("order_id", "winner_source", "dated_rows", "first_dated.*")
 
 
@@ -89,7 +89,7 @@ def id_cleaning_collisions(history: DataFrame, sheet: DataFrame) -> DataFrame:
     shared = spellings.withColumn("shared", F.count("*").over(Window.partitionBy("order_id")) > 1)
     distorted = shared.where(F.col("order_id") != F.col("careful_id"))
     collides = F.col("shared") | ~_sheet_wins()
-    return _with_winner_source(distorted, history).select(*spellings.columns, collides.alias("collides"))
+    return _with_winner_source(distorted, history, sheet).select(*spellings.columns, collides.alias("collides"))
 
 
 def suspected_double_entries(history: DataFrame, max_gap_seconds: int = 600) -> DataFrame:
@@ -107,10 +107,10 @@ def suspected_double_entries(history: DataFrame, max_gap_seconds: int = 600) ->
     )
 
 
-def _with_winner_source(orders: DataFrame, history: DataFrame) -> DataFrame:
+def _with_winner_source(orders: DataFrame, history: DataFrame, sheet: DataFrame) -> DataFrame:
     """Add the database row of each cleaned `order_id`, if any, and the source that wins it."""
     winner = F.when(_sheet_wins(), schema.SHEET_SOURCE).otherwise(schema.DATABASE_SOURCE)
-    return join_history(orders, history, "left").withColumn("winner_source", winner)
+    return join_history(orders, overlapping(history, sheet), "left").withColumn("winner_source", winner)
 
 
 def _sheet_wins() -> Column:

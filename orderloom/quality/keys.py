@@ -7,7 +7,7 @@ from orderloom import schema
 from orderloom.functions import fold_name
 from orderloom.operators.cleaning import clean_sheet, drop_undated
 from orderloom.operators.columns import tag_source
-from orderloom.operators.dedup import SHEET_PRIORITY, sheet_winners
+from orderloom.operators.dedup import SHEET_PRIORITY, overlapping, sheet_winners
 from orderloom.operators.enrich import enrich_sheet, lookup_lists
 
 
@@ -53,8 +53,8 @@ def sheet_quality_by_file(
     scores = flagged.groupBy("file_name").agg(
         F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in gaps)
     )
-    published = drop_undated(sheet_winners(rows.select("order_id", *SHEET_PRIORITY, "order_date"), history))
-    in_mart = published.groupBy("file_name").agg(F.count("*").alias("in_mart"))
+    winners = sheet_winners(rows.select("order_id", *SHEET_PRIORITY, "order_date"), overlapping(history, sheet))
+    in_mart = drop_undated(winners).groupBy("file_name").agg(F.count("*").alias("in_mart"))
     return scores.join(in_mart, "file_name", "left").fillna({"in_mart": 0})
 
 

@@ -5,6 +5,7 @@ import sys
 import pytest
 
 from orderloom.catalog import ready_made_queries
+from orderloom.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.comparison import assert_matches_sql
 
 QUERIES = ready_made_queries()
@@ -45,6 +46,13 @@ def test_on_awkward_skewed_tables(spark, awkward_tables, name):
     assert_matches_sql(QUERIES[name](spark, awkward_tables), SQL[name], awkward_tables)
 
 
+@pytest.mark.parametrize("name", ["consolidate", "reconcile_sources", "source_counts", "upsert_order_changes"])
+def test_when_only_the_smaller_tables_can_be_broadcast(spark, medium_tables, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    configure(HOT_KEY_ROWS_SETTING, 500)
+    assert_matches_sql(QUERIES[name](spark, medium_tables), SQL[name], medium_tables)
+
+
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
 def test_on_empty_tables(spark, empty_tables, name):
     assert_matches_sql(QUERIES[name](spark, empty_tables), SQL[name], empty_tables)

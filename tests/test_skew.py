@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.dedup import dedup_by_priority
+from orderloom import schema
+from orderloom.operators.dedup import dedup_by_priority, overlapping
 from orderloom.operators.ordered_groups import OrderedGroups
 from orderloom.operators.ordering import newest_first
 from orderloom.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_test, lookup
+from orderloom.workspace import materialize
+from tests.builders import frame
 from tests.comparison import assert_same_rows, tuples
 
 ROWS = 9_000
@@ -87,3 +90,14 @@ def test_dedup_is_repeatable_and_ignores_partitioning(skewed):
     first = dedup_by_priority(skewed, ["key"], [F.desc("id")])
     assert_same_rows(first, skewed.groupBy("key").agg(F.max("id").alias("id")).select("id", "key"))
     assert_same_rows(dedup_by_priority(skewed.union(first).repartition(7), ["key"], [F.desc("id")]), first)
+
+
+@pytest.mark.parametrize("limit", [3_000, 100_000])
+def test_history_far_from_any_worksheet_id_is_left_out_of_the_join(spark, configure, limit):
+    history = materialize(spark.range(-20_000, 80_000).toDF("order_id"))
+    cells = [f"{number}.0" for number in (-7, *range(79_000, 81_000))] + ["007", "PO-1", None, "9" * 30]
+    sheet = materialize(frame(spark, schema.SHEET, [("a.xlsx", 2, cell) for cell in cells]).coalesce(1))
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    kept = {number for (number,) in tuples(overlapping(history, sheet))}
+    assert kept >= {-7, *range(79_000, 80_000)}
+    assert len(kept) < 2_000
