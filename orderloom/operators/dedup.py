@@ -23,6 +23,9 @@ SHEET_PRIORITY = ("file_name", "row_no")
 # The raw stage with each worksheet row's place, which later merges need.
 TRACED_STAGE = schema.layout(schema.RAW_STAGE, file_name=schema.TEXT, row_no=schema.LONG)
 
+# Ids have gaps, so stretches of them are made this many times longer than gapless ones would need.
+_ROOM_FOR_GAPS = 16
+
 
 def dedup_by_priority(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """The first row per key in the given order; null is a key like any other."""
@@ -46,8 +49,8 @@ def overlapping(history: DataFrame, sheet: DataFrame) -> DataFrame:
     if limit <= 0 or fits_in_memory(history):
         return history
     numbers = clean_sheet(sheet).select(order_number().alias("order_id"))
-    bits = min((16 * estimated_bytes(numbers) // limit).bit_length(), 32)
-    stretch = F.shiftright("order_id", bits)
+    ids_per_stretch = _ROOM_FOR_GAPS * estimated_bytes(numbers) // limit
+    stretch = F.shiftright("order_id", min(ids_per_stretch.bit_length(), 63))
     stretches = materialize(numbers.select(stretch.alias("stretch")).distinct())
     if not fits_in_memory(stretches):
         return history

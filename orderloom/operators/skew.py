@@ -19,6 +19,7 @@ MAX_HOT_KEYS = 1_000
 _SIGHTINGS_OF_HOT_KEY = 50
 _MIN_SALTS = 64
 _BYTES_PER_TASK = 16 * 2**20
+_ALWAYS_WORTHWHILE_TASKS = 32
 _SALT = "_salt"
 
 
@@ -104,9 +105,12 @@ def lookup(
 
 
 def task_count(rows: DataFrame) -> int:
-    """Tasks for a step on `rows`: at least one per core, and up to the session's shuffle partitions as they grow."""
-    by_size = min(estimated_bytes(rows) // _BYTES_PER_TASK, _shuffle_partitions(rows))
-    return max(rows.sparkSession.sparkContext.defaultParallelism, by_size)
+    """Tasks for a step on `rows`: the session's shuffle partitions, and at least one per core.
+
+    Small inputs are spared a setting that is meant for large ones.
+    """
+    worthwhile = max(_ALWAYS_WORTHWHILE_TASKS, estimated_bytes(rows) // _BYTES_PER_TASK)
+    return max(rows.sparkSession.sparkContext.defaultParallelism, min(_shuffle_partitions(rows), worthwhile))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -125,16 +125,12 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     Read from either side of a quote, a line leaves that state alone, flips it or settles it.
     The state after a line thus follows from the last line that settled it and the flips since.
     """
-    line = F.col("line")
-    from_outside = line.contains('"') & line.rlike(_ENDS_IN_QUOTES)
-    from_inside = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
-    marked = materialize(lines.withColumns({"opens": from_outside, "settles": from_outside == from_inside}))
-    opens, settles = F.col("opens"), F.col("settles")
+    line, opens, settles = F.col("line"), F.col("opens"), F.col("settles")
     settlement = F.struct("place", (opens.cast("int") - F.col("flips")).alias("offset"))
     is_open = (F.col("flips") + F.coalesce("settled.offset", F.lit(0))) % 2 == 1
     begins = ~F.coalesce("continues", F.lit(False))
     numbered = (
-        OrderedGroups.of(marked, ["file_name"], ["place"])
+        OrderedGroups.of(_with_quote_effect(lines), ["file_name"], ["place"])
         .with_running_total("flips", (opens & ~settles).cast("int"))
         .with_running_max("settled", F.when(settles, settlement))
         .with_previous("continues", is_open)
@@ -150,6 +146,20 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     return _with_fields(lookup(records, materialize(headers), ["file_name"]))
 
 
+def _with_quote_effect(lines: DataFrame) -> DataFrame:
+    """Add whether a line `opens` a quote if read from outside one, and whether it `settles` the state."""
+    line, has_quote = F.col("line"), F.col("line").contains('"')
+    stored = materialize(lines)
+    last_quotes = materialize(stored.where(has_quote).groupBy("file_name").agg(F.max("place").alias("last_quote")))
+    # A quote that nothing closes is ordinary text, and must not make one record of the file's rest.
+    closable = F.coalesce(F.col("place") < F.col("last_quote"), F.lit(False))
+    from_outside = closable & has_quote & line.rlike(_ENDS_IN_QUOTES)
+    from_inside = closable & (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES))
+    return lookup(stored, last_quotes, ["file_name"]).select(
+        *lines.columns, from_outside.alias("opens"), (from_outside == from_inside).alias("settles")
+    )
+
+
 def _with_fields(records: DataFrame) -> DataFrame:
     def unquoted(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -14,46 +14,30 @@ from tests.builders import at, workbook
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 NAMES = [
-    *(None, "", " ", "NA", "Client Inconnu", "Alpha Foods", "alpha foods ", "Alpha Fods", 'Bêta, "Fils"'),
-    *("Be\N{COMBINING CIRCUMFLEX ACCENT}ta", "Line\nbreak", "Carriage\r\nreturn", "Back\\slash\\", "#hash", "ｚ", "🌿"),
+    None, "", " ", "NA", "Client Inconnu", "Alpha Foods", "alpha foods ", "Alpha Fods", 'Bêta, "Fils"',
+    "Be\N{COMBINING CIRCUMFLEX ACCENT}ta", "Line\nbreak", "Carriage\r\nreturn", "Back\\slash\\", "#hash", "ｚ", "🌿",
 ]
 CUSTOMER_IDS = [
-    "HOT",
-    " HOT",
-    "HOT.0",
-    "hot",
-    "007",
-    "7",
-    "NA",
-    "",
-    ".0",
-    "A.0B",
-    "AB",
-    "C",
-    "D",
-    "E",
-    "F",
-    "é",
-    "IDLE",
+    "HOT", " HOT", "HOT.0", "hot", "007", "7", "NA", "", ".0", "A.0B", "AB", "C", "D", "E", "F", "é", "IDLE",
 ]
 EMPLOYEES = [
-    *((1, "Ana", "Roy", None), (2, "Luc", None, 1), (3, "", " Paz", 2), (4, "Ana", "Roy", 99), (5, "Eve", "Kim", 5)),
-    *((6, "Max", "Ito", 7), (7, "Ida", "Fox", 8), (8, "Sam", "Lee", 6), (9, "Zoe", "Ng", 8), (10, "Tom", "Wu", 9)),
+    (1, "Ana", "Roy", None), (2, "Luc", None, 1), (3, "", " Paz", 2), (4, "Ana", "Roy", 99), (5, "Eve", "Kim", 5),
+    (6, "Max", "Ito", 7), (7, "Ida", "Fox", 8), (8, "Sam", "Lee", 6), (9, "Zoe", "Ng", 8), (10, "Tom", "Wu", 9),
     (-1, None, None, 3),
 ]
 TIMES = [
-    *(None, at("1969-12-31 23:59:59.500"), at("2021-03-14 23:59:59.997"), at("2021-03-15"), at("2022-01-01")),
-    *(at("2023-11-05 01:30"), at("2024-02-29 23:59:59.997"), at("2024-03-10 01:55"), at("2024-03-10 02:05")),
-    *(at("2024-03-10 02:15:00.000001"), at("2024-12-31 23:59:59.999999"), at("2025-06-30 23:00"), at("2025-07-01")),
+    None, at("1969-12-31 23:59:59.500"), at("2021-03-14 23:59:59.997"), at("2021-03-15"), at("2022-01-01"),
+    at("2023-11-05 01:30"), at("2024-02-29 23:59:59.997"), at("2024-03-10 01:55"), at("2024-03-10 02:05"),
+    at("2024-03-10 02:15:00.000001"), at("2024-12-31 23:59:59.999999"), at("2025-06-30 23:00"), at("2025-07-01"),
 ]
 ID_CELLS = [
-    *(None, "", " ", "N/A", " N/A", "nan", "1", "1.0", "1.00", "10", "10.05", "105", "001", "-3.0", "+4.00", "X.0.0"),
-    *(f"\t2.0{NO_BREAK_SPACE}", "5000000001.0", "..00"),
+    None, "", " ", "N/A", " N/A", "nan", "1", "1.0", "1.00", "10", "10.05", "105", "001", "-3.0", "+4.00", "X.0.0",
+    f"\t2.0{NO_BREAK_SPACE}", "5000000001.0", "..00",
 ]
 DATE_CELLS = [
-    *(None, "", "pending", "45331", "2024", "27/11/2024", "2024-02-30", "9999-12-31", "1677-12-31", "2024-3-7"),
-    *("2024-03-07 24:00:00", "2024-03-07T14:05:00Z", "2024-03-07\n", f"{NO_BREAK_SPACE}3/7/2024", "12/31/2261"),
-    *("2024-03-10 02:30:00", "2024-03-10T02:30:00.25", "1678-01-01", "2024-12-31", "2025-01-01", "02/29/2024"),
+    None, "", "pending", "45331", "2024", "27/11/2024", "2024-02-30", "9999-12-31", "1677-12-31", "2024-3-7",
+    "2024-03-07 24:00:00", "2024-03-07T14:05:00Z", "2024-03-07\n", f"{NO_BREAK_SPACE}3/7/2024", "12/31/2261",
+    "2024-03-10 02:30:00", "2024-03-10T02:30:00.25", "1678-01-01", "2024-12-31", "2025-01-01", "02/29/2024",
 ]
 ARRIVALS = [
     at("2024-12-31 23:59:59"),
@@ -63,13 +47,15 @@ ARRIVALS = [
     at("2025-11-02 01:30"),
 ]
 FILTERS = [
-    *((None, None, None), (None, None, "Non Livré"), (date(2024, 3, 10), date(2024, 3, 10), "Tous")),
-    *(
-        (date(2025, 1, 1), date(2021, 1, 1), None),
-        (None, date(1969, 12, 31), "Tous"),
-        (date(2022, 1, 1), None, "Livré"),
-    ),
-    *((date(1600, 1, 1), date(9999, 12, 31), "Tous"), (None, None, "livré"), (date(2300, 1, 1), None, None)),
+    (None, None, None),
+    (None, None, "Non Livré"),
+    (date(2024, 3, 10), date(2024, 3, 10), "Tous"),
+    (date(2025, 1, 1), date(2021, 1, 1), None),
+    (None, date(1969, 12, 31), "Tous"),
+    (date(2022, 1, 1), None, "Livré"),
+    (date(1600, 1, 1), date(9999, 12, 31), "Tous"),
+    (None, None, "livré"),
+    (date(2300, 1, 1), None, None),
 ]
 
 

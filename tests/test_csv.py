@@ -99,7 +99,7 @@ def test_short_overlong_and_empty_records(spark):
 def test_large_files_are_split_over_tasks_and_give_the_same_records(spark, configure, tmp_path):
     body = io.StringIO()
     csv.writer(body).writerows([text, "plain", text[::-1]] for text in HARD_TEXTS)
-    stray_quotes = '1,12" pan\n2,12",x\n\n3,"two\n\nlines"'
+    stray_quotes = '1,12" pan\n2,12",x\n\n3,"two\n\nlines"\n4,"never closed\n5'
     (tmp_path / "ours.csv").write_bytes(f"{HEADER}\r\n\r\n{body.getvalue()}{stray_quotes}".encode("utf-8-sig"))
     (tmp_path / "foreign.csv").write_bytes(f"Commande\n{body.getvalue()}".encode())
     (tmp_path / "small.csv").write_text(f"{HEADER}\n1\n")
@@ -108,7 +108,7 @@ def test_large_files_are_split_over_tasks_and_give_the_same_records(spark, confi
     configure("spark.sql.files.maxPartitionBytes", 20_000)
     split = stage_files.read_records(spark, str(tmp_path), whole_file_bytes=1_000)
     assert_same_rows(split.drop("fields"), whole.drop("fields"))
-    assert stage_files.accepted_records(split).count() == len(HARD_TEXTS) + 4
+    assert stage_files.accepted_records(split).count() == len(HARD_TEXTS) + 6
 
 
 def test_a_half_written_or_parquet_stage_is_not_taken_for_an_empty_one(spark, tmp_path):

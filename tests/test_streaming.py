@@ -72,9 +72,10 @@ def test_monthly_volumes(spark, awkward_tables, replay, folder):
     assert_same_rows(volumes.current_monthly_volume(spark, folder), expected)
 
 
-def test_top_customers_with_state_on_disk(spark, awkward_tables, configure, replay, folder):
-    on_disk = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    configure("spark.sql.streaming.stateStore.providerClass", on_disk)
+@pytest.mark.parametrize("state_store", ["RocksDB", "HDFSBacked"])
+def test_top_customers(spark, awkward_tables, configure, replay, folder, state_store):
+    provider = f"org.apache.spark.sql.execution.streaming.state.{state_store}StateStoreProvider"
+    configure("spark.sql.streaming.stateStore.providerClass", provider)
     replay("stage_orders", lambda feed: volumes.track_top_customers(feed, folder))
     names = defaultdict(Counter)
     for order in records(staged_orders(spark, awkward_tables)):
