@@ -17,7 +17,7 @@ from orderloom.operators.skew import lookup, spread
 from orderloom.workspace import Workspace
 
 # A bucket with more names than this is split further. It steers the work, not the result.
-BUCKET_NAMES = 128
+BUCKET_NAMES = 256
 
 
 def close_pairs(texts: DataFrame, names: DataFrame, max_distance: int, bucket_names: int = BUCKET_NAMES) -> DataFrame:

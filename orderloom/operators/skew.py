@@ -113,16 +113,14 @@ def task_count(rows: DataFrame) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, min(_shuffle_partitions(rows), worthwhile))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal `rows` out over all cores before costly per-row work.
+def spread(rows: DataFrame, *keys: str, below_bytes_per_core: int = 128 * 2**20) -> DataFrame:
+    """Deal `rows` out over all cores, by `keys` or else in turn, before per-row work.
 
-    An input large enough to be read in that many splits is left where it is.
+    An input large enough to be read in that many splits is left where it is. The cheaper
+    the work, the smaller the size up to which the shuffle pays.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
-        return rows
-    return rows.repartition(cores, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * below_bytes_per_core else rows
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -4,10 +4,8 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from orderloom import schema
 from orderloom.operators.cleaning import clean_orders
-from orderloom.operators.dedup import consolidate
-from orderloom.plans.extract import OrderSources, open_lists, open_orders
+from orderloom.plans.extract import OrderSources, consolidate_sources, open_lists, open_orders
 from orderloom.sources.mart import replace_year
 
 log = logging.getLogger(__name__)
@@ -21,6 +19,5 @@ def backfill_year(spark: SparkSession, sources: OrderSources, mart_path: str, ye
     """
     lists = open_lists(spark, sources)
     orders, _ = open_orders(spark, sources)
-    raw = consolidate(orders.get(schema.DATABASE_SOURCE), orders.get(schema.SHEET_SOURCE), *lists)
-    replace_year(clean_orders(raw), mart_path, year)
+    replace_year(clean_orders(consolidate_sources(orders, *lists)), mart_path, year)
     log.info("rebuilt %d in %s", year, mart_path)

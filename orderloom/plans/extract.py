@@ -1,6 +1,7 @@
 """The extract job: database and worksheet orders to the raw stage, one row per order."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -12,6 +13,7 @@ from orderloom.errors import MissingColumns, SourceUnavailable
 from orderloom.operators.columns import conform, map_headers, require_columns, tag_source
 from orderloom.operators.dedup import consolidate
 from orderloom.operators.enrich import enrich_history, lookup_lists
+from orderloom.operators.skew import spread
 from orderloom.sources.availability import Source, load_sources, parquet_source
 from orderloom.sources.database import Database, Partitioning, database_source
 from orderloom.sources.stages import read_stage, write_stage
@@ -19,6 +21,9 @@ from orderloom.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+# Spark cuts no file finer than this, so a smaller share per core would leave most cores idle in every stage.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class OrderSources:
@@ -99,18 +104,25 @@ def open_orders(spark: SparkSession, sources: OrderSources) -> tuple[dict[str, D
     return usable, skipped
 
 
+def consolidate_sources(orders: Mapping[str, DataFrame], customers: DataFrame, employees: DataFrame) -> DataFrame:
+    """The raw stage from whichever sources `open_orders` found usable."""
+    dealt = {label: spread(rows, below_bytes_per_core=_SMALLEST_SPLIT_BYTES) for label, rows in orders.items()}
+    return consolidate(dealt.get(schema.DATABASE_SOURCE), dealt.get(schema.SHEET_SOURCE), customers, employees)
+
+
 def extract(spark: SparkSession, sources: OrderSources, raw_path: str) -> ExtractReport:
     """Replace the raw stage at `raw_path`. All inputs are checked before it is touched."""
     customers, employees = open_lists(spark, sources)
     orders, skipped = open_orders(spark, sources)
-    history, sheet = orders.get(schema.DATABASE_SOURCE), orders.get(schema.SHEET_SOURCE)
+    raw = consolidate_sources(orders, customers, employees)
 
     kept = Observation()
     labels = (schema.DATABASE_SOURCE, schema.SHEET_SOURCE)
     counts = (F.count_if(F.col("source") == label).alias(label) for label in labels)
-    write_stage(consolidate(history, sheet, customers, employees).observe(kept, *counts), raw_path)
+    write_stage(raw.observe(kept, *counts), raw_path)
 
     # Every database row is kept, so only the worksheet needs a count of its own.
+    sheet = orders.get(schema.SHEET_SOURCE)
     rows_in = {**kept.get, schema.SHEET_SOURCE: 0 if sheet is None else sheet.count()}
     log.info("extracted to %s: rows read %s, rows kept %s", raw_path, rows_in, kept.get)
     return ExtractReport(rows_in, dict(kept.get), skipped)
