@@ -26,6 +26,7 @@ def frequent_customers(orders: DataFrame, min_share: float = 0.005, max_error: f
         .groupBy("group")
         .agg(F.expr(f"approx_top_k(customer_id, {tracked}, {tracked})").alias("leaders"), F.count("*").alias("orders"))
     )
+    # The window sees one row per group.
     return (
         sketches.withColumn("total_orders", F.sum("orders").over(Window.partitionBy()))
         .select(F.inline("leaders"), "total_orders")

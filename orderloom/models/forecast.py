@@ -59,6 +59,7 @@ def _company_forecast(past: DataFrame) -> DataFrame:
         (mean(time * volume) - mean(time) * mean(volume)).alias("covariance"),
         F.when(F.count("*") > 1, mean(time * time) - mean(time) * mean(time)).alias("variance"),
     )
+    # Twelve rows at most.
     all_months = Window.partitionBy()
     spread = F.sum(F.col("variance") * F.col("level")).over(all_months)
     trend = F.try_divide(F.sum("covariance").over(all_months), spread)

@@ -19,7 +19,8 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
 
     Customers with equal profiles are clustered as one weighted point, so they share a segment.
     """
-    totals = orders.dropna(subset="customer_id").groupBy("customer_id").agg(
+    by_customer = orders.dropna(subset="customer_id").groupBy("customer_id")
+    totals = by_customer.agg(
         F.count("*").alias("volume"), F.max("order_date").alias("latest"), F.count("shipped_date").alias("shipped")
     )
     customers = materialize(

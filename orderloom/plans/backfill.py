@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
+from orderloom.errors import SourceUnavailable
 from orderloom.operators.cleaning import clean_orders
 from orderloom.plans.extract import OrderSources, consolidate_sources, open_lists, open_orders
 from orderloom.sources.mart import replace_year
@@ -15,9 +16,12 @@ def backfill_year(spark: SparkSession, sources: OrderSources, mart_path: str, ye
     """Give `year` the rows that a full build would, and leave the files of other years alone.
 
     Winners are chosen over all years first, so a row of `year` still loses to one that is
-    undated or dated otherwise.
+    undated or dated otherwise. Unlike a build, a backfill stops if one of its sources is
+    down, since it would take that source's orders out of the mart.
     """
     lists = open_lists(spark, sources)
-    orders, _ = open_orders(spark, sources)
+    orders, skipped = open_orders(spark, sources)
+    if len(orders) < sum(source is not None for source in (sources.history, sources.sheet)):
+        raise SourceUnavailable(f"a backfill needs all its sources: {skipped}")
     replace_year(clean_orders(consolidate_sources(orders, *lists)), mart_path, year)
     log.info("rebuilt %d in %s", year, mart_path)

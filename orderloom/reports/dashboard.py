@@ -84,7 +84,8 @@ def report(spark: SparkSession, mart_path: str, report_folder: str, selection: S
     )
     store.commit()
     log.info("stored the report for %s in %s", selection, report_folder)
-    return Report(**counted, **derived)
+    # Spark reads files back in no particular order.
+    return Report(**(counted | derived | {"orders": newest_first(counted["orders"])}))
 
 
 def period_labels(mart: DataFrame, selection: Selection) -> DataFrame:

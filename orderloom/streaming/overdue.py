@@ -43,6 +43,7 @@ def _inserts(store: TableStore) -> KeyedTable:
 
 
 def _update_alerts(store: TableStore, batch: DataFrame) -> None:
+    """Check the batch's inserts, and the stored ones that it closes or carries past their deadline."""
     now = _advance_clock(store, batch)
     closes = is_delete() | F.col("shipped_date").isNotNull()
     new_closings = store.append("closings", batch.where(closes).select(*_CLOSINGS.names))
@@ -57,9 +58,9 @@ def _update_alerts(store: TableStore, batch: DataFrame) -> None:
     with Workspace(store.spark) as workspace:
         columns = [*_ALERTS.names, "changed_at"]
         candidates = workspace.materialize(affected.select(*columns).unionByName(new_inserts.select(*columns)))
-        judged = _with_met(candidates, store.read("closings", _CLOSINGS))
+        checked = _with_met(candidates, store.read("closings", _CLOSINGS))
         state = F.when(F.col("met"), _MET).when(F.col("deadline") < now, _OVERDUE).otherwise(_WAITING)
-        inserts.merge(judged.withColumn("state", state))
+        inserts.merge(checked.withColumn("state", state))
 
 
 def _advance_clock(store: TableStore, batch: DataFrame) -> Column:

@@ -152,3 +152,11 @@ def test_a_backfill_touches_only_its_year_and_can_be_repeated(spark, sources, tm
         assert_same_rows(build.mart(), MART)
     assert list(tmp_path.glob("mart/**/order_year=1996")) == [other_year]
     assert files_in(other_year) == before
+
+
+def test_a_backfill_stops_while_a_source_is_down(spark, sources, down, tmp_path):
+    build = MartBuild(spark, str(tmp_path))
+    build.run(sources)
+    with pytest.raises(SourceUnavailable, match="needs all its sources"):
+        backfill_year(spark, replace(sources, history=down), build.path("load"), 1996)
+    assert_same_rows(build.mart(), MART)

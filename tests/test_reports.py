@@ -21,6 +21,7 @@ def mart_path(spark, tmp_path_factory):
     return path
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_the_default_report_covers_everything(spark, mart_path, tmp_path):
     whole = report(spark, mart_path, str(tmp_path))
     assert tuples(whole.period) == [("31/01/1996", "01/03/2006")]
@@ -28,7 +29,7 @@ def test_the_default_report_covers_everything(spark, mart_path, tmp_path):
     assert_same_rows(whole.status, [("Livré", 4, 4 / 7), ("Non Livré", 3, 3 / 7)])
     assert (date(1996, 1, 31), "Livré", 2) in tuples(whole.monthly)
     assert (whole.monthly.count(), whole.olap.count()) == (6, 6)
-    assert_same_rows(whole.orders, MART)
+    assert tuples(whole.orders) == MART
     assert {total for _, total in tuples(whole.chart_rows().groupBy("view_name").sum("volume"))} == {7}
 
 
