@@ -72,7 +72,7 @@ def near_duplicate_groups(
             filled = tiles.join(sets, "doc_id").repartition(task_count(texts), "tile").sortWithinPartitions("tile")
             return filled.mapInArrow(partial(_confirm_links, least), "doc_id bigint, root bigint").distinct()
 
-        own_block = F.xxhash64("band", _block_among(F.col("blocks"))).alias("tile")
+        own_block = F.xxhash64("band", _block_among("band", F.col("blocks"))).alias("tile")
         groups = linked_groups(store(confirm(members.select("doc_id", own_block))), workspace)
         if not (crowded := members.where("blocks > 1")).isEmpty():
             links = confirm(_tiles_across_blocks(crowded, groups, workspace))
@@ -130,35 +130,35 @@ def _bucket_members(entries: DataFrame, block_documents: int, workspace: Workspa
     return attach(entries, workspace.materialize(different.select("band", "blocks")), ["band"])
 
 
-def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("band", "doc_id"), blocks)
+def _block_among(pool: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(pool, "doc_id"), blocks)
 
 
 def _tiles_across_blocks(members: DataFrame, groups: DataFrame, workspace: Workspace) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both are in its largest group already."""
+    """Tiles in which any two members of a bucket meet, unless both are in its largest group already.
+
+    A large group fills a bucket in every band. Those buckets are pooled, so that they are compared once.
+    """
+    store = workspace.materialize
     members = attach(members, groups, ["doc_id"], "left").withColumn("root", F.coalesce("root", "doc_id"))
-    buckets = (
-        members.groupBy("band", "root")
-        .agg(F.sum("fills").alias("fills"))
-        .groupBy("band")
-        .agg(F.max(F.struct("fills", "root")).alias("largest"), F.sum("fills").alias("total"))
-        .where(F.col("total") > F.col("largest.fills"))
-        .select(
-            "band",
-            F.col("largest.root").alias("largest"),
-            F.ceil("largest.fills").alias("inner"),
-            F.ceil(F.col("total") - F.col("largest.fills")).alias("outer"),
-        )
+    sizes = members.groupBy("band", "root").count()
+    largest = store(sizes.groupBy("band").agg(F.max(F.struct("count", "root"))["root"].alias("pool")))
+    is_inside = (F.col("root") == F.col("pool")).alias("inside")
+    pooled = store(attach(members, largest, ["band"]).select("pool", "doc_id", "fills", is_inside).distinct())
+
+    inside, inner, outer = F.col("inside"), F.col("inner"), F.col("outer")
+    blocks = pooled.groupBy("pool").agg(
+        F.ceil(F.sum(F.when(inside, F.col("fills")))).alias("inner"),
+        F.ceil(F.sum(F.when(~inside, F.col("fills")))).alias("outer"),
     )
     # The outsiders' blocks come first. They meet every block, and the largest group's meet only them.
-    inside, inner, outer = F.col("root") == F.col("largest"), F.col("inner"), F.col("outer")
-    placed = attach(members, workspace.materialize(buckets), ["band"]).select(
-        "band",
+    placed = attach(pooled, store(blocks.dropna(subset="outer")), ["pool"]).select(
+        "pool",
         "doc_id",
-        F.when(inside, outer + _block_among(inner)).otherwise(_block_among(outer)).alias("own"),
+        F.when(inside, outer + _block_among("pool", inner)).otherwise(_block_among("pool", outer)).alias("own"),
         F.explode(F.sequence(F.lit(0), outer + F.when(inside, 0).otherwise(inner) - 1)).alias("other"),
     )
-    return placed.select("doc_id", F.xxhash64("band", F.sort_array(F.array("own", "other"))).alias("tile"))
+    return placed.select("doc_id", F.xxhash64("pool", F.sort_array(F.array("own", "other"))).alias("tile"))
 
 
 def _sketch(words: int, bands: int, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
