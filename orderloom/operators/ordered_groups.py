@@ -31,7 +31,7 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Group `rows`, which are read several times; without `keys` they form one group."""
-        hot = hot_key_test(rows, keys) if keys else F.lit(True)
+        hot = hot_key_test(rows, keys, miss_none=True) if keys else F.lit(True)
         if hot is None:
             return cls(keys, order, rows, None)
         tasks = task_count(rows)
@@ -97,9 +97,10 @@ class OrderedGroups:
         if self.blocks is None:
             return replace(self, whole=whole)
         block_keys = [*self.keys, _BLOCK]
-        # At most one row per hot key plus one per shuffle partition, so safe to broadcast.
-        carry = self.blocks.groupBy(*block_keys).agg(summary.alias(_CARRIED)).withColumn(_CARRIED, carried)
-        blocks = join_on(self.blocks, F.broadcast(carry), block_keys, match_nulls=True)
+        summaries = self.blocks.groupBy(*block_keys).agg(summary.alias(_CARRIED))
+        # Only a group that crosses a cut carries anything: one row per block at most, so safe to broadcast.
+        carry = summaries.withColumn(_CARRIED, carried).where(F.col(_CARRIED).isNotNull())
+        blocks = join_on(self.blocks, F.broadcast(carry), block_keys, "left", match_nulls=True)
         return replace(self, whole=whole, blocks=blocks.withColumn(name, stitched).drop(_CARRIED))
 
     def _group_window(self) -> WindowSpec:

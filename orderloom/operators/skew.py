@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Only the hottest keys are split. Any other holds under 0.1% of the rows and takes the plain path.
+# Keys are listed as hot up to this number. Any further one holds under 0.1% of the rows.
 MAX_HOT_KEYS = 1_000
 
 _SIGHTINGS_OF_HOT_KEY = 50
@@ -48,23 +48,25 @@ def as_build_side(table: DataFrame) -> DataFrame:
     return table.hint("shuffle_hash") if fits_in_memory(table, _shuffle_partitions(table)) else table
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[Column | str], miss_none: bool = False) -> Column | None:
     """A condition that holds for rows with a hot key, null included; None if no key is hot.
 
     The keys come from a sample. It only decides how work is spread, never what is computed.
+    Where they are too many to list, `miss_none` makes the condition hold for all rows.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings = min(hot_rows, _SIGHTINGS_OF_HOT_KEY)
     digest = F.xxhash64(*keys)
     hottest = (
-        rows.select(*keys)
-        .sample(fraction=sightings / hot_rows, seed=0)
+        rows.sample(fraction=sightings / hot_rows, seed=0)
         .groupBy(digest.alias("digest"))
         .count()
         .where(F.col("count") >= sightings)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
+    if miss_none and len(hottest) == MAX_HOT_KEYS:
+        return F.lit(True)
     return digest.isin([row.digest for row in hottest]) if hottest else None
 
 
@@ -87,18 +89,25 @@ def join_on(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, which may be skewed, to a `table` that holds few rows per key.
 
     A table of checked size is broadcast. Otherwise the rows of hot keys are salted over
-    all shuffle partitions, and only those keys' table rows are copied to each salt.
+    all shuffle partitions, and only those keys' table rows are copied to each salt. Keys
+    beyond `MAX_HOT_KEYS` are left to Spark's adaptive skew join. If `rows` are costly to
+    compute, the hot keys are sought in the cheaper rows that they are `drawn_from`.
     """
-    if not fits_in_memory(table) and (hot := hot_key_test(rows, keys)) is not None:
-        if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-            raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
+    sampled = rows if drawn_from is None else drawn_from
+    if not fits_in_memory(table) and (hot := hot_key_test(sampled, _in_common_types(rows, table, keys))) is not None:
         salts = F.lit(max(_MIN_SALTS, _shuffle_partitions(rows))).cast("long")
-        rows = rows.withColumn(_SALT, F.when(hot, F.pmod(scatter_key(rows.columns), salts)).otherwise(0))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        rows = rows.withColumn(_SALT, F.when(hot, F.pmod(scatter_key(hashable), salts)).otherwise(0))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
         keys = [*keys, _SALT]
     return join_on(rows, as_build_side(table), keys, how, match_nulls).drop(_SALT)
@@ -123,5 +132,10 @@ def spread(rows: DataFrame, *keys: str, below_bytes_per_core: int = 128 * 2**20)
     return rows.repartition(cores, *keys) if estimated_bytes(rows) < cores * below_bytes_per_core else rows
 
 
+def _in_common_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys as the join compares them, so that equal ones hash alike on both sides."""
+    return [F.col(key.name).cast(key.dataType) for key in rows.select(*keys).union(table.select(*keys)).schema]
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

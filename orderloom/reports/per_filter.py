@@ -11,6 +11,7 @@ from orderloom import schema
 from orderloom.functions import calendar_day, month_index
 from orderloom.operators.ordering import top_per_group
 from orderloom.operators.skew import task_count
+from orderloom.operators.skew import lookup
 from orderloom.reports.views import TOP_CUSTOMERS, customer_ranking, is_delivered, kpi_columns, volume_by
 
 # Months before 1970 share the first join key and those from 2070 the last, which bounds
@@ -69,8 +70,7 @@ def _match_filters(daily: DataFrame, filters: DataFrame) -> DataFrame:
     spans = filters.withColumn("status", F.explode(statuses)).withColumn("month_key", F.explode(months))
     day = F.col("day")
     return (
-        daily.withColumn("month_key", _month_key("day"))
-        .join(spans, ["month_key", "status"])
+        lookup(daily.withColumn("month_key", _month_key("day")), spans, ["month_key", "status"], "inner")
         .where(day.between(F.coalesce("start_date", day), F.coalesce("end_date", day)))
         .select("filter_id", *daily.columns)
     )

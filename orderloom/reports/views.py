@@ -176,13 +176,14 @@ def order_details(orders: DataFrame, limit: int | None = None, offset: int = 0)
     tie_breakers = [name for name in rows.columns if name != "order_date"]
     if limit is not None and offset + limit <= SHALLOW_PAGE_ROWS:
         head = top_rows(rows, [F.desc("order_date"), *tie_breakers], offset + limit)
-        return head.withColumn("position", F.col("position").cast("long")).where(F.col("position") > offset)
+        page = head.where(F.col("position") > offset).orderBy("position")
+        return page.withColumn("position", F.col("position").cast("long"))
     age = F.lit("1970-01-01").cast(schema.TIME) - F.col("order_date")
     sortable = rows.withColumns({"_age": age, "_scatter": scatter_key(rows.columns)})
     listed = OrderedGroups.of(sortable, [], ["_age", *tie_breakers, "_scatter"])
     numbered = listed.with_running_total("position", F.lit(1)).rows()
     page = numbered.select("position", *rows.columns).where(F.col("position") > offset)
-    return page if limit is None else page.where(F.col("position") <= offset + limit)
+    return (page if limit is None else page.where(F.col("position") <= offset + limit)).orderBy("position")
 
 
 def _period() -> list[Column]:

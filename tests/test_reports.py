@@ -51,10 +51,10 @@ def test_ties_among_top_customers_go_to_the_smaller_name(spark):
     assert tuples(top) == [(1, "Alpha Foods", 3), (2, BETA, 2), (3, "Client Inconnu", 1)]
 
 
-def test_shallow_and_deep_pages_join_up(spark, monkeypatch):
+def test_shallow_and_deep_pages_join_up(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(views, "SHALLOW_PAGE_ROWS", 5)
     orders = frame(spark, schema.MART, MART + MART)
-    pages = [sorted(tuples(views.order_details(orders, limit=5, offset=offset))) for offset in (0, 5, 10)]
+    pages = [tuples(views.order_details(orders, limit=5, offset=offset)) for offset in (0, 5, 10)]
     doubled = (row for row in MART for _ in range(2))
     assert [row for page in pages for row in page] == [
         (position, *row) for position, row in enumerate(doubled, start=1)

@@ -53,9 +53,16 @@ def test_salted_lookup_leaves_no_task_with_a_hot_key(spark, skewed):
     assert largest_share(lookup(skewed, table, ["key"])) < 0.12
 
 
-def test_salting_refuses_keys_of_different_types(spark, skewed):
-    with pytest.raises(TypeError, match="same types"):
-        lookup(skewed, spark.range(5).select(F.col("id").cast("int").alias("key")), ["key"])
+def test_keys_of_different_types_join_whatever_the_size(spark, skewed):
+    table = spark.range(5).select(F.col("id").cast("int").alias("key"), F.lit("found").alias("value"))
+    assert_same_rows(lookup(skewed, table, ["key"]), skewed.join(table, "key", "left").select("id", "key", "value"))
+
+
+def test_hot_keys_beyond_the_list_are_split_too(skewed, monkeypatch):
+    monkeypatch.setattr("orderloom.operators.skew.MAX_HOT_KEYS", 1)
+    numbered = OrderedGroups.of(skewed, ["key"], ["id"]).with_running_total("number", F.lit(1)).rows()
+    assert_same_rows(numbered, skewed.withColumn("number", F.rank().over(Window.partitionBy("key").orderBy("id"))))
+    assert largest_share(numbered) < 0.12
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
