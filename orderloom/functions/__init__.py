@@ -13,7 +13,7 @@ from orderloom.functions.dates import (
     seconds_between,
 )
 from orderloom.functions.ratios import safe_percent
-from orderloom.functions.text import fold_name, full_name, normalize_id, null_tokens, trim_space
+from orderloom.functions.text import fold_name, full_name, normalize_id, null_tokens, plain_text, trim_space
 
 __all__ = [
     "calendar_day",
@@ -29,6 +29,7 @@ __all__ = [
     "normalize_id",
     "null_tokens",
     "parse_timestamp",
+    "plain_text",
     "safe_percent",
     "seconds_between",
     "trim_space",

@@ -48,6 +48,15 @@ def null_tokens(text: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS) -> C
     return F.when(~text.isin(*tokens), text)
 
 
+def plain_text(value: ColumnOrName) -> Column:
+    """Any value as text. A float is written out as in '10248000.0', where a cast would give '1.0248E7'."""
+    value = as_column(value)
+    text = value.cast("string")
+    written_out = F.regexp_replace(text.try_cast("decimal(38,15)").cast("string"), r"(\.[0-9]+?)0*\z", "$1")
+    has_exponent = F.typeof(value).isin("float", "double") & text.contains("E")
+    return F.when(has_exponent, F.coalesce(written_out, text)).otherwise(text)
+
+
 def normalize_id(value: ColumnOrName, anywhere: bool = True) -> Column:
     """An id as trimmed text without the '.0' that spreadsheets add to numbers; null if empty.
 
@@ -55,7 +64,7 @@ def normalize_id(value: ColumnOrName, anywhere: bool = True) -> Column:
     `anywhere=False` only the zero fraction of a whole number goes: '4.00' gives '4'
     and '31.05' stays.
     """
-    text = as_column(value).cast("string")
+    text = plain_text(value)
     if anywhere:
         cleaned = trim_space(F.replace(text, F.lit(".0")))
     else:

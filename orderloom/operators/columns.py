@@ -4,11 +4,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.errors import MissingColumns
+from orderloom.functions import plain_text
 
 
 def map_headers(rows: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -24,7 +25,7 @@ def map_headers(rows: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFr
     for name in dict.fromkeys(targets.get(header, header) for header in headers.values()):
         preferred = dict.fromkeys([name, *aliases.get(name, ())])
         found = [F.col(place) for wanted in preferred for place, header in headers.items() if header == wanted]
-        value = found[0] if len(found) == 1 else F.coalesce(*(column.cast("string") for column in found))
+        value = found[0] if len(found) == 1 else F.coalesce(*map(plain_text, found))
         selected.append(value.alias(name))
     return rows.toDF(*headers).select(*selected)
 
@@ -42,9 +43,15 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Any] | N
 
     Absent columns take their default or null, and values that fit no cast become null.
     """
-    present, defaults = set(rows.columns), defaults or {}
-    values = (F.col(name) if name in present else F.lit(defaults.get(name)) for name in schema.names)
-    return rows.select(*(value.try_cast(field.dataType).alias(field.name) for value, field in zip(values, schema)))
+    types, defaults = dict(rows.dtypes), defaults or {}
+
+    def value_for(field: StructField) -> Column:
+        if field.name not in types:
+            return F.lit(defaults.get(field.name))
+        is_float_as_text = types[field.name] in ("float", "double") and field.dataType == StringType()
+        return plain_text(field.name) if is_float_as_text else F.col(field.name)
+
+    return rows.select(*(value_for(field).try_cast(field.dataType).alias(field.name) for field in schema))
 
 
 def tag_source(rows: DataFrame, label: str, priority: int | None = None) -> DataFrame:

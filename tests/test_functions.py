@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime
+from functools import partial
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -45,6 +46,13 @@ def test_numeric_ids_become_decimal_text(spark):
     assert evaluate(spark, functions.normalize_id, [5000000001, -1], "bigint") == {5000000001: "5000000001", -1: "-1"}
 
 
+def test_large_float_ids_are_written_out(spark):
+    cases = {10248000.0: "10248000", 5000000000.0: "5000000000", -1e15: "-1000000000000000", 4.0: "4", 1.5: "1.5"}
+    for anywhere in (True, False):
+        assert evaluate(spark, partial(functions.normalize_id, anywhere=anywhere), cases, "double") == cases
+    assert evaluate(spark, functions.normalize_id, ["1E7"]) == {"1E7": "1E7"}
+
+
 def test_trimming_covers_exactly_unicode_white_space(spark):
     characters = [chr(code) for code in range(0x3100)]
     trimmed = evaluate(spark, functions.trim_space, [f"{character}é{character}" for character in characters])
