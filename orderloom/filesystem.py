@@ -1,7 +1,8 @@
-"""Listings and small JSON documents on any file system that Spark can reach."""
+"""Listings and small files on any file system that Spark can reach."""
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -45,24 +46,62 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def folder_prefix(spark: SparkSession, path: str) -> str:
+    """The folder at `path`, or the one around the file there, from the root of its file system to a last slash."""
+    system, location = locate(spark, path)
+    qualified = system.makeQualified(location)
+    return (qualified.getParent() if is_file(spark, path) else qualified).toUri().getPath().rstrip("/") + "/"
+
+
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of every file at or below `path`, hidden ones included, by its name below that folder."""
+    system, location = locate(spark, path)
+    sizes, pending = {}, [("", location)] if system.exists(location) else []
+    while pending:
+        folder, location = pending.pop()
+        entries = system.listStatus(location)
+        for entry in map(entries.__getitem__, range(len(entries))):
+            name = folder + entry.getPath().getName()
+            if entry.isDirectory():
+                pending.append((f"{name}/", entry.getPath()))
+            else:
+                sizes[name] = entry.getLen()
+    return sizes
+
+
+def read_bytes(spark: SparkSession, path: str, count: int | None = None) -> bytes:
+    """The whole of a small file, or the first `count` bytes of any."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; never replaces one."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Make the finished file `draft` the content of the file `path`, on the same file system."""
+    system, location = locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(system.makeQualified(hadoop.Path(draft)), system.makeQualified(location), options)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The document stored at `path`."""
-    system, location = locate(spark, path)
-    stream = system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return json.loads(read_bytes(spark, path))
 
 
 def create_json(spark: SparkSession, path: str, document: Any) -> None:
     """Store a new document so that readers see all of it or none; never replaces one."""
     system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(json.dumps(document, indent=1).encode())
-    finally:
-        stream.close()
+    create_file(spark, draft.toString(), json.dumps(document, indent=1).encode())
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)

@@ -14,7 +14,8 @@ from orderloom.workspace import Workspace, scratch_path
 def read_workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of every workbook, whatever its headers; unreadable files are reported."""
     outputs = Workspace(spark)
-    decoded = outputs.materialize(workbooks.decode_workbooks(read_table(spark, folder, "workbook_files")))
+    files = read_table(spark, folder, "workbook_files")
+    decoded = outputs.materialize(workbooks.decode_workbooks(files, with_cells=True))
     unreadable = workbooks.workbook_verdicts(decoded).where(F.col("error").isNotNull())
     stages.set_aside(unreadable, outputs.path("unreadable"), "unreadable workbooks")
     return workbooks.workbook_cells(decoded)

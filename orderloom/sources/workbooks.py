@@ -4,86 +4,91 @@
 projections of its result, so none of them needs a shuffle or a join.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from orderloom import schema
-from orderloom.operators.columns import conform
+from orderloom import filesystem, schema
+from orderloom.errors import SourceUnavailable
+from orderloom.operators.columns import conform, union_sources
 from orderloom.operators.skew import spread
-from orderloom.sources import xlsx
+from orderloom.sources import sheet_rows, xlsx
 from orderloom.sources.availability import Source, opening
+from orderloom.sources.folders import HOUSEKEEPING, HandedInFiles, name_below
+from orderloom.sources.sheet_rows import ACCEPTED, decoded_rows
 from orderloom.sources.stages import set_aside
 from orderloom.workspace import materialize
 
 # Sends the decoder along with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(xlsx)
+cloudpickle.register_pickle_by_value(sheet_rows)
 
-ACCEPTED = "accepted"
-WORKBOOK_GLOB = "[!~]*.[xX][lL][sS][xX]"
+WORKBOOK_GLOB = "*.[xX][lL][sS][xXmM]"
 
 DECODED = schema.layout(
-    file_name=schema.TEXT,
+    schema.SHEET,
     saved_at=schema.TIME,
-    header_row=ArrayType(schema.TEXT),
-    row_no=schema.LONG,
-    cells=ArrayType(schema.TEXT),
+    verdict=schema.TEXT,
     data_rows=schema.LONG,
     error=schema.TEXT,
+    header_row=ArrayType(schema.TEXT),
+    cells=ArrayType(schema.TEXT),
 )
 
+_FILES = schema.layout(schema.WORKBOOK_FILES, error=schema.TEXT)
 _ROWS_PER_BATCH = 10_000
 
 
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """The undecoded workbooks in a folder, without the lock files of open ones."""
+    """Every file in a folder and its subfolders but locks and markers: its `content`, or else an `error`."""
     with opening():
-        return as_workbook_files(spark.read.format("binaryFile").option("pathGlobFilter", WORKBOOK_GLOB).load(path))
+        if not filesystem.exists(spark, path):
+            raise SourceUnavailable(f"there are no workbooks at {path}")
+        found = spark.read.load(path, "binaryFile", pathGlobFilter=WORKBOOK_GLOB, recursiveFileLookup=True)
+        return union_sources([as_workbook_files(found, path), passed_over_files(spark, path)])
 
 
-def as_workbook_files(binary_files: DataFrame) -> DataFrame:
-    """Rows of Spark's `binaryFile` source as `file_name`, `saved_at` and `content`."""
-    return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+def as_workbook_files(binary_files: DataFrame, path: str) -> DataFrame:
+    """Rows of Spark's `binaryFile` source as `file_name` below `path`, `saved_at` and `content`."""
+    files = binary_files.select(
+        name_below(binary_files.sparkSession, path, F.col("path")).alias("file_name"),
         F.col("modificationTime").cast(schema.TIME).alias("saved_at"),
         "content",
     )
+    return files.where(~F.col("file_name").rlike(HOUSEKEEPING))
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
-    """One row per non-empty sheet row below the headers, and one summary row per file.
+def passed_over_files(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name` and `error` of the files below `path` that Spark does not hand to the decoder."""
+    files = HandedInFiles.at(spark, path)
+    errors = {name: "not an XLSX file" for name in files.readable if not name.lower().endswith((".xlsx", ".xlsm"))}
+    errors |= dict.fromkeys(files.empty, "the file is empty")
+    errors |= dict.fromkeys(files.hidden, "a name that starts with '_' or '.' hides the file; rename it")
+    columns = {"file_name": pa.array(errors, pa.string()), "error": pa.array(errors.values(), pa.string())}
+    return spark.createDataFrame(pa.table(columns))
 
-    A summary has no `row_no`. It holds the file's `data_rows`, or the `error` that
-    made it unreadable; no file can fail the job.
+
+def decode_workbooks(files: DataFrame, with_cells: bool = False) -> DataFrame:
+    """One summary row per file, and the non-empty rows below the headers of the accepted ones.
+
+    A summary has no `row_no`. It holds the file's `verdict` and `data_rows`, or the `error` that
+    made it unreadable. `with_cells` gives the rows of all readable files, with every cell and header.
     """
-    arrow_schema = to_arrow_schema(DECODED)
-
-    def rows_of(file: dict) -> Iterator[dict]:
-        try:
-            sheet = xlsx.first_sheet(file.pop("content"))
-        except MemoryError:
-            raise
-        except Exception as failure:
-            # Damaged archives and markup fail in many ways, and all mean the same here.
-            yield {**file, "error": f"{type(failure).__name__}: {failure}"}
-            return
-        file["header_row"] = sheet.pop(1, [])
-        yield {**file, "data_rows": len(sheet)}
-        for row_no, cells in sheet.items():
-            yield {**file, "row_no": row_no, "cells": cells}
+    arrow_schema, aliases = to_arrow_schema(DECODED), schema.SHEET_HEADERS
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
+        each_file = (file for batch in batches for file in batch.to_pylist())
+        rows = (row for file in each_file for row in decoded_rows(file, aliases, with_cells))
         for chunk in batched(rows, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return spread(conform(files, schema.WORKBOOK_FILES), "file_name").mapInArrow(decode, DECODED)
+    return spread(conform(files, _FILES), "file_name").mapInArrow(decode, DECODED)
 
 
 def workbook_verdicts(decoded: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def workbook_verdicts(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("row_no").isNull()).select(
         "file_name",
         "saved_at",
-        _verdict().alias("verdict"),
+        "verdict",
         F.array_join("header_row", "|").alias("headers"),
         "data_rows",
         "error",
@@ -104,7 +109,7 @@ def rejected_workbooks(decoded: DataFrame) -> DataFrame:
 
 
 def workbook_cells(decoded: DataFrame) -> DataFrame:
-    """Every non-empty cell below the headers, whatever the verdict on its file."""
+    """Every non-empty cell below the headers of files decoded `with_cells`, whatever the verdict on them."""
     cells = decoded.select("file_name", "row_no", "header_row", F.posexplode("cells").alias("place", "value"))
     return cells.where(F.col("value").isNotNull()).select(
         "file_name",
@@ -117,9 +122,7 @@ def workbook_cells(decoded: DataFrame) -> DataFrame:
 
 def workbook_orders(decoded: DataFrame) -> DataFrame:
     """The rows of accepted workbooks under the worksheet column names, not yet cleaned."""
-    accepted = decoded.where(F.col("row_no").isNotNull() & (_verdict() == ACCEPTED))
-    columns = (_first_cell_under(headers).alias(name) for name, headers in schema.SHEET_HEADERS.items())
-    return accepted.select("file_name", "row_no", *columns)
+    return decoded.where(F.col("row_no").isNotNull() & (F.col("verdict") == ACCEPTED)).select(*schema.SHEET.names)
 
 
 def load_workbooks(files: DataFrame, rejects_path: str) -> DataFrame:
@@ -137,24 +140,3 @@ def read_workbooks(spark: SparkSession, path: str, rejects_path: str) -> DataFra
 def workbook_source(path: str, rejects_path: str) -> Source:
     """`read_workbooks` as the worksheet input of a job."""
     return lambda spark: read_workbooks(spark, path, rejects_path)
-
-
-def _verdict() -> Column:
-    def lacks(name: str) -> Column:
-        return F.size(F.array_intersect("header_row", F.lit(list(schema.SHEET_HEADERS[name])))) == 0
-
-    return (
-        F.when(F.col("error").isNotNull(), "unreadable")
-        .when(lacks("customer_id"), "no_customer_column")
-        .when(lacks("order_id"), "no_order_id_column")
-        .otherwise(ACCEPTED)
-    )
-
-
-def _first_cell_under(headers: Sequence[str]) -> Column:
-    """The first non-empty cell, trying `headers` in order and equal ones from left to right."""
-
-    def under(header: str) -> Column:
-        return F.filter("cells", lambda cell, place: cell.isNotNull() & (F.get("header_row", place) == header))
-
-    return F.coalesce(*(F.get(under(header), 0) for header in headers))

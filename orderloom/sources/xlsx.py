@@ -1,7 +1,7 @@
 """Cell values of the first tab of one XLSX file (ECMA-376).
 
-Spark has no reader for this container, so this is the one step that runs in Python on
-executors. It only unpacks cells; what they mean is decided by Spark expressions.
+Spark has no reader for this container, so this step runs in Python on executors. It only
+unpacks cells; their values are cleaned by Spark expressions.
 """
 
 import io

@@ -15,9 +15,9 @@ def parquet_feed(spark: SparkSession, folder: str, schema: StructType, max_files
 
 
 def workbook_feed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The XLSX files that appear in `folder`, as `file_name`, `saved_at` and `content`."""
+    """The XLSX files that appear in `folder`, as `file_name` below it, `saved_at` and `content`."""
     reader = _file_reader(spark, max_files).format("binaryFile").schema(_BINARY_FILES)
-    return as_workbook_files(reader.option("pathGlobFilter", WORKBOOK_GLOB).load(folder))
+    return as_workbook_files(reader.option("pathGlobFilter", WORKBOOK_GLOB).load(folder), folder)
 
 
 def _file_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:

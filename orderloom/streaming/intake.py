@@ -6,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import schema
 from orderloom.functions import calendar_day
+from orderloom.operators.columns import conform
+from orderloom.sources.sheet_rows import ACCEPTED
 from orderloom.sources.store import TableStore
 from orderloom.sources.workbooks import (
-    ACCEPTED,
     decode_workbooks,
+    passed_over_files,
     rejected_workbooks,
     workbook_orders,
     workbook_verdicts,
 )
+from orderloom.streaming.feeds import workbook_feed
 from orderloom.streaming.sink import stream_into_store
 from orderloom.workspace import Workspace
 
@@ -30,15 +33,29 @@ _LEDGER = schema.layout(saved_day=schema.DAY, verdict=schema.TEXT, files=schema.
 
 def take_in_workbooks(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append accepted rows, set rejected files aside and update the ledger, in one commit per batch."""
+    return stream_into_store(files, folder, _load, every)
+
+
+def watch_inbox(
+    spark: SparkSession, inbox: str, folder: str, every: str | None = None, max_files: int | None = None
+) -> StreamingQuery:
+    """`take_in_workbooks` for the files that appear in `inbox` and its subfolders.
+
+    Empty, hidden and foreign files never enter the stream. They are listed at the start and with
+    every batch, and count among the `rejected_files` for as long as they stay that way.
+    """
+
+    def list_passed_over(store: TableStore) -> None:
+        store.replace("passed_over", conform(passed_over_files(spark, inbox), _VERDICTS, {"verdict": "unreadable"}))
 
     def load(store: TableStore, batch: DataFrame) -> None:
-        with Workspace(store.spark) as workspace:
-            decoded = workspace.materialize(decode_workbooks(batch))
-            store.append("rows", workbook_orders(decoded))
-            store.append("rejected", rejected_workbooks(decoded))
-            store.replace("ledger", _extended(store.read("ledger", _LEDGER), workbook_verdicts(decoded)))
+        _load(store, batch)
+        list_passed_over(store)
 
-    return stream_into_store(files, folder, load, every)
+    first = TableStore(spark, folder)
+    list_passed_over(first)
+    first.commit()
+    return stream_into_store(workbook_feed(spark, inbox, max_files), folder, load, every)
 
 
 def loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +65,8 @@ def loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files set aside so far, with the reason and their headers."""
-    return TableStore(spark, folder).read("rejected", _VERDICTS)
+    store = TableStore(spark, folder)
+    return store.read("rejected", _VERDICTS).union(store.read("passed_over", _VERDICTS))
 
 
 def intake_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +74,14 @@ def intake_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore(spark, folder).read("ledger", _LEDGER)
 
 
+def _load(store: TableStore, batch: DataFrame) -> None:
+    with Workspace(store.spark) as workspace:
+        decoded = workspace.materialize(decode_workbooks(batch))
+        store.append("rows", workbook_orders(decoded))
+        store.append("rejected", rejected_workbooks(decoded))
+        store.replace("ledger", _extended(store.read("ledger", _LEDGER), workbook_verdicts(decoded)))
+
+
 def _extended(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
     entries = verdicts.select(
         calendar_day("saved_at").alias("saved_day"),

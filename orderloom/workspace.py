@@ -24,13 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A new, uniquely named folder inside the shared folder.
+    """A new, uniquely named folder in the shared folder, or a hidden one `inside` another.
 
     It is removed when its `with` block ends, or else when the application does.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._root = filesystem.join(shared_folder(spark), f"orderloom-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, inside: str | None = None):
+        name = f"orderloom-{uuid.uuid4().hex}"
+        self._root = filesystem.join(inside, f"_{name}") if inside else filesystem.join(shared_folder(spark), name)
         self._system, self._location = filesystem.locate(spark, self._root)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)

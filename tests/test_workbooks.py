@@ -19,7 +19,7 @@ def only_row(cells, **options):
 
 def decoded(spark, **contents):
     files = frame(spark, schema.WORKBOOK_FILES, [(name, None, content) for name, content in contents.items()])
-    return workbooks.decode_workbooks(files)
+    return workbooks.decode_workbooks(files, with_cells=True)
 
 
 def test_text_is_unchanged_however_it_is_stored():
@@ -117,7 +117,23 @@ def test_a_folder_is_read_and_its_rejects_are_reported(spark, tmp_path):
     expected = [("big 100%.XLSX", row_no, *row) for row_no, row in enumerate(rows, start=2)]
     assert_same_rows(orders.select("file_name", "row_no", "order_id", "customer_id"), expected)
     rejects = stored(spark, tmp_path / "rejects").select("file_name", "verdict", "headers")
-    assert tuples(rejects) == [("foreign.xlsx", "no_customer_column", "Client|Commande")]
+    expected = [("foreign.xlsx", "no_customer_column", "Client|Commande"), ("notes.txt", "unreadable", None)]
+    assert_same_rows(rejects, expected)
+
+
+def test_every_file_is_loaded_or_reported_under_its_own_name(spark, tmp_path):
+    folder = tmp_path / "in box"
+    loaded, hidden = ["a.xlsx", "~c.xlsx", "north/a.xlsx", "south/a.xlsx"], ["_b.xlsx", ".d.xlsx", "_old/a.xlsx"]
+    for name in loaded + hidden:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(workbook(["OrderID", "Customer"], ["1", "A"]))
+    (folder / "empty.xlsx").touch()
+    (folder / "_SUCCESS").touch()
+
+    orders = workbooks.read_workbooks(spark, str(folder), str(tmp_path / "rejects"))
+    assert_same_rows(orders.select("file_name"), zip(loaded))
+    rejects = stored(spark, tmp_path / "rejects").select("file_name", "verdict")
+    assert_same_rows(rejects, [(name, "unreadable") for name in [*hidden, "empty.xlsx"]])
 
 
 def scraped_cells(content):
