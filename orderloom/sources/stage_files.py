@@ -5,17 +5,22 @@ and overlong records alike, and cannot split a file whose fields hold line break
 is therefore taken apart with Spark's regular expression functions.
 
 Records have the columns `file_name`, `header_ok`, `record_no` (0 for the header), `record`
-as written, and its `fields`.
+as written, its `fields`, and the `reason` for setting it aside, if there is one.
 """
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import filesystem, schema
 from orderloom.errors import SourceUnavailable
 from orderloom.functions import null_tokens, parse_timestamp
+from orderloom.operators.columns import union_sources
 from orderloom.operators.ordered_groups import OrderedGroups
 from orderloom.operators.skew import lookup, spread
+from orderloom.sources.folders import HOUSEKEEPING, HandedInFiles, name_below
 from orderloom.sources.stages import ROWS, open_stage, set_aside
 from orderloom.workspace import materialize
 
@@ -24,7 +29,11 @@ HEADER = [schema.CSV_HEADERS[name] for name in schema.RAW_STAGE.names]
 # Up to this size a file is read whole by one task, which needs no shuffle.
 WHOLE_FILE_BYTES = 64 * 2**20
 
-_CSV_GLOB = "*.[cC][sS][vV]"
+# A record of more lines stems from a stray quote; a spreadsheet cell holds 254 at most. Its lines are set aside.
+MAX_RECORD_LINES = 1_000
+
+# The endings by which Spark knows to unpack a file. Its size then says little about its text.
+_PACKED = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
 # A field is an optional quoted part, then anything up to a comma or a line end. Quantifiers
 # are possessive, so matching takes linear time and no stack, however long a field is.
@@ -38,71 +47,85 @@ _ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!"){_UNQUOTED},)*+{_QUOTED}"'
 
 
 def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of one UTF-8 CSV file, or of each in a folder or stage, whatever their sizes."""
-    path = _folder_of_files(spark, path)
-    # Spark reports the name in URL form, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name")
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    files = spark.read.text(path, wholetext=True, pathGlobFilter=_CSV_GLOB)
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=_CSV_GLOB)
+    """The records of one UTF-8 CSV file, or of every file in a folder, its subfolders or a stage.
 
-    content = F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", "").alias("content")
-    records = split_records(files.where(is_small).select(name, content))
-    # Within one split of a file the generated ids rise in reading order.
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    large = lines.where(~is_small).select(name, place, F.col("value").alias("line"))
-    return records if large.isEmpty() else records.unionByName(_join_lines(large))
+    Files are judged by their header, not by their name or size. Raises `SourceUnavailable` if there is none to read.
+    """
+    path = _folder_of_files(spark, path)
+    listing = HandedInFiles.at(spark, path)
+    if not listing.readable:
+        remark = ", only empty or hidden files" if listing.empty or listing.hidden else ""
+        raise SourceUnavailable(f"there is no raw stage at {path}{remark}; run the extract job first")
+    # Spark reports the path in URL form, in which a plus sign stands for itself.
+    name = name_below(spark, path, F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))))
+    size = F.when(~name.rlike(_PACKED), F.col("_metadata.file_size"))
+    is_input, is_small = ~name.rlike(HOUSEKEEPING), F.coalesce(size <= whole_file_bytes, F.lit(False))
+
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_input & is_small)
+    parts = [split_records(files.select(name.alias("file_name"), F.col("value").alias("content")))]
+    if any(length > whole_file_bytes or re.search(_PACKED, file) for file, length in listing.readable.items()):
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_input & ~is_small)
+        # Within one split of a file the generated ids rise in reading order.
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        parts.append(_join_lines(lines.select(name, size, place, "value").toDF("file_name", "size", "place", "line")))
+    if reasons := dict.fromkeys(listing.empty, "foreign_header") | dict.fromkeys(listing.hidden, "hidden_name"):
+        unread = spark.createDataFrame(pa.table({"file_name": list(reasons), "reason": list(reasons.values())}))
+        parts.append(unread.withColumns({"header_ok": F.lit(False), "record_no": F.lit(0)}))
+    return union_sources(parts)
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """The records in each file's `content`; a file without any gives a header row all the same."""
-    records = files.withColumn("header_ok", F.col("content").rlike(_HEADER_FIRST)).select(
+    """The records in each file's `content`, less a byte order mark; a file without any still gives a header row."""
+    unmarked = files.withColumn("content", F.regexp_replace("content", "\\A\N{BYTE ORDER MARK}", ""))
+    records = unmarked.withColumn("header_ok", F.col("content").rlike(_HEADER_FIRST)).select(
         "file_name",
         "header_ok",
         F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD))).alias("record_no", "record"),
     )
-    numbered = records.withColumn("record_no", F.coalesce("record_no", F.lit(0)).cast("long"))
+    record = F.col("record")
+    is_broken = F.octet_length(record) - F.octet_length(F.replace(record, F.lit("\n"))) >= MAX_RECORD_LINES
+    pieces = records.withColumn("is_broken", is_broken).select(
+        "file_name",
+        "header_ok",
+        F.coalesce("record_no", F.lit(0)).cast("long").alias("record_no"),
+        "is_broken",
+        F.explode(F.when(F.col("is_broken"), F.split(record, r"\r?\n")).otherwise(F.array(record))).alias("record"),
+    )
     # By record and not by file, since one file may be a large part of a small input.
-    return _with_fields(spread(numbered, "file_name", "record_no"))
+    return _with_fields(spread(pieces, "file_name", "record_no"))
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
     """The records that fit the raw stage, as text; tokens and missing fields are null."""
     cells = (null_tokens(F.get("fields", place)).alias(name) for place, name in enumerate(schema.RAW_STAGE.names))
-    return records.where(_is_data() & ~_is_overlong()).select("file_name", "record_no", *cells)
+    return records.where(_is_taken()).select("file_name", "record_no", *cells)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """The header of each foreign file and every overlong record, with the reason."""
-    foreign = ~F.col("header_ok") & (F.col("record_no") == 0)
-    reason = F.when(foreign, "foreign_header").otherwise("too_many_fields")
-    return records.where(foreign | (_is_data() & _is_overlong())).select(
-        "file_name", "record_no", reason.alias("reason"), "record"
-    )
+    """The header of each foreign or hidden file, overlong records and the lines of broken ones, with the reason."""
+    return records.dropna(subset="reason").select("file_name", "record_no", "reason", "record")
 
 
 def load_records(records: DataFrame, rejects_path: str) -> DataFrame:
-    """`accepted_records`, after storing the rejected ones at `rejects_path`."""
-    set_aside(rejected_records(records), rejects_path, "foreign files and overlong records")
-    return accepted_records(records)
+    """`accepted_records`, after storing the rejected ones at `rejects_path`. The files are parsed once."""
+    parsed = materialize(records.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record"))))
+    set_aside(rejected_records(parsed), rejects_path, "files and records")
+    return accepted_records(parsed)
 
 
 def audit_files(records: DataFrame) -> DataFrame:
     """Per file: records set aside, taken in, kept, and dropped for lack of an order date."""
-    taken = _is_data() & ~_is_overlong()
     dated = parse_timestamp(F.get("fields", schema.RAW_STAGE.names.index("order_date"))).isNotNull()
     counts = records.groupBy("file_name", "header_ok").agg(
-        F.count_if(_is_data() & _is_overlong()).alias("set_aside"),
-        F.count_if(taken).alias("rows_in"),
-        F.count_if(taken & dated).alias("rows_kept"),
+        F.count_if(_is_data() & ~_is_taken()).alias("set_aside"),
+        F.count_if(_is_taken()).alias("rows_in"),
+        F.count_if(_is_taken() & dated).alias("rows_kept"),
     )
     return counts.withColumn("rows_dropped", F.col("rows_in") - F.col("rows_kept"))
 
 
 def _folder_of_files(spark: SparkSession, path: str) -> str:
     """`path` itself, or the current folder if `write_stage` made it."""
-    if not filesystem.exists(spark, path):
-        raise SourceUnavailable(f"there is no raw stage at {path}; run the extract job first")
     if filesystem.is_file(spark, path) or not filesystem.exists(spark, filesystem.join(path, ROWS)):
         return path
     stage = open_stage(spark, path, "extract")
@@ -115,8 +138,8 @@ def _is_data() -> Column:
     return F.col("header_ok") & (F.col("record_no") > 0)
 
 
-def _is_overlong() -> Column:
-    return F.size("fields") > len(HEADER)
+def _is_taken() -> Column:
+    return _is_data() & F.col("reason").isNull()
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
@@ -129,7 +152,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     settlement = F.struct("place", (opens.cast("int") - F.col("flips")).alias("offset"))
     is_open = (F.col("flips") + F.coalesce("settled.offset", F.lit(0))) % 2 == 1
     begins = ~F.coalesce("continues", F.lit(False))
-    numbered = (
+    numbered = materialize(
         OrderedGroups.of(_with_quote_effect(lines), ["file_name"], ["place"])
         .with_running_total("flips", (opens & ~settles).cast("int"))
         .with_running_max("settled", F.when(settles, settlement))
@@ -137,12 +160,18 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         .where(~(begins & line.isin("", "\r")))
         .with_running_total("records", begins.cast("int"))
         .rows()
+        .select("file_name", (F.col("records") - 1).alias("record_no"), "continues", "place", "line")
     )
+    # Records are measured before their lines are gathered, so a stray quote cannot fill one task.
+    further_lines = numbered.where("continues").groupBy("file_name", "record_no").count()
+    broken = materialize(further_lines.where(F.col("count") >= MAX_RECORD_LINES))
+    marked = lookup(numbered, broken, ["file_name", "record_no"]).withColumn("is_broken", F.isnotnull("count"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
-    by_record = numbered.groupBy("file_name", (F.col("records") - 1).alias("record_no"))
-    records = materialize(by_record.agg(F.regexp_replace(text, r"\r\z", "").alias("record")))
-    header_ok = F.col("record").rlike(_HEADER_FIRST).alias("header_ok")
-    headers = records.where(F.col("record_no") == 0).select("file_name", header_ok)
+    alone = F.when(F.col("is_broken"), F.col("place")).alias("alone")
+    by_record = marked.groupBy("file_name", "record_no", "is_broken", alone)
+    records = materialize(by_record.agg(F.regexp_replace(text, r"\r\z", "").alias("record")).drop("alone"))
+    header_ok = F.bool_and(F.col("record").rlike(_HEADER_FIRST)).alias("header_ok")
+    headers = records.where(F.col("record_no") == 0).groupBy("file_name").agg(header_ok)
     return _with_fields(lookup(records, materialize(headers), ["file_name"]))
 
 
@@ -150,13 +179,24 @@ def _with_quote_effect(lines: DataFrame) -> DataFrame:
     """Add whether a line `opens` a quote if read from outside one, and whether it `settles` the state."""
     line, has_quote = F.col("line"), F.col("line").contains('"')
     stored = materialize(lines)
-    last_quotes = materialize(stored.where(has_quote).groupBy("file_name").agg(F.max("place").alias("last_quote")))
+    ends = stored.groupBy("file_name").agg(
+        F.max(F.when(has_quote, F.col("place"))).alias("last_quote"),
+        F.max("place").alias("last_line"),
+        # Spark drops each LF and the three bytes of a byte order mark, so only the size tells of a missing LF.
+        (F.max("size") - F.sum(F.octet_length(line) + 1)).isin(-1, 2).alias("lacks_last_lf"),
+    )
+    # A CR ends a line only if LF follows, so a line without one gets a CR that may be stripped in place of its own.
+    is_unended = F.col("lacks_last_lf") & (F.col("place") == F.col("last_line"))
     # A quote that nothing closes is ordinary text, and must not make one record of the file's rest.
     closable = F.coalesce(F.col("place") < F.col("last_quote"), F.lit(False))
     from_outside = closable & has_quote & line.rlike(_ENDS_IN_QUOTES)
     from_inside = closable & (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES))
-    return lookup(stored, last_quotes, ["file_name"]).select(
-        *lines.columns, from_outside.alias("opens"), (from_outside == from_inside).alias("settles")
+    return lookup(stored, materialize(ends), ["file_name"]).select(
+        "file_name",
+        "place",
+        F.when(is_unended, F.concat(line, F.lit("\r"))).otherwise(line).alias("line"),
+        from_outside.alias("opens"),
+        (from_outside == from_inside).alias("settles"),
     )
 
 
@@ -168,5 +208,11 @@ def _with_fields(records: DataFrame) -> DataFrame:
     record = F.col("record")
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
     fields = F.when(record.contains('"'), F.transform(written, unquoted)).otherwise(F.split(record, ","))
+    reason = (
+        F.when(~F.col("header_ok") & (F.col("record_no") == 0), "foreign_header")
+        .when(_is_data() & F.col("is_broken"), "unclosed_quote")
+        .when(_is_data() & (F.size("fields") > len(HEADER)), "too_many_fields")
+    )
     # Coming from a generator, the fields are split once instead of again in each later filter.
-    return records.withColumn("fields", F.explode(F.array(fields)))
+    split = records.withColumn("fields", F.explode(F.array(fields)))
+    return split.select("file_name", "header_ok", "record_no", "record", "fields", reason.alias("reason"))

@@ -1,6 +1,7 @@
 """CSV written by the library, and CSV handed in by others. The malformed files are made up for the tests."""
 
 import csv
+import gzip
 import io
 from itertools import product
 from pathlib import Path
@@ -134,3 +135,44 @@ def test_the_transform_job_accounts_for_every_record(spark, tmp_path):
     kept = ("007", "C", "Client Inconnu", "12.0", " ", at("2024-03-07"), None, None, "Non Livré")
     assert tuples(read_staging(spark, staging)) == [kept]
     assert tuples(stored(spark, rejects)) == [("a+b 5%.csv", 0, "foreign_header", "Commande,Acheteur")]
+
+
+def test_every_file_is_read_or_reported_whatever_its_name(spark, tmp_path):
+    content = f"{HEADER}\n1\n".encode()
+    (tmp_path / "north").mkdir()
+    files = dict.fromkeys(["a.csv", "north/a.csv", "_b.csv", "c.txt", "~$a.csv"], content)
+    for name, data in (files | {"d.csv.gz": gzip.compress(content), "e.csv": b"", "_SUCCESS": b""}).items():
+        (tmp_path / name).write_bytes(data)
+    records = stage_files.read_records(spark, str(tmp_path))
+    read = ["a.csv", "north/a.csv", "c.txt", "d.csv.gz"]
+    assert_same_rows(stage_files.accepted_records(records).select("file_name"), zip(read))
+    rejects = stage_files.rejected_records(records).select("file_name", "reason")
+    assert_same_rows(rejects, [("_b.csv", "hidden_name"), ("e.csv", "foreign_header")])
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, stage_files.WHOLE_FILE_BYTES])
+def test_line_ends_and_stray_quotes_are_the_same_at_any_size(spark, tmp_path, whole_file_bytes):
+    stray = ['1,"never meant to open', *map(str, range(stage_files.MAX_RECORD_LINES - 1)), '2,12" pan']
+    (tmp_path / "stray.csv").write_text("\r\n".join([HEADER, *stray, "after"]))
+    (tmp_path / "lone.csv").write_text(f"{HEADER}\nS\r")
+    (tmp_path / "marked.csv").write_text(f"{HEADER}\nM\r", encoding="utf-8-sig")
+    (tmp_path / "ended.csv").write_text(f"{HEADER}\nE\r\n")
+    records = stage_files.read_records(spark, str(tmp_path), whole_file_bytes)
+    assert_same_rows(stage_files.accepted_records(records).select("order_id"), zip(["after", "S\r", "M\r", "E"]))
+    rejects = [("stray.csv", 1, "unclosed_quote", line) for line in stray]
+    assert_same_rows(stage_files.rejected_records(records), rejects)
+
+
+def test_the_audit_overlooks_a_byte_order_mark_as_the_transform_does(spark):
+    records = records_of(spark, marked=f"\N{BYTE ORDER MARK}{HEADER}\n1,,,,,2024-01-01")
+    assert tuples(stage_files.audit_files(records)) == [("marked", True, 0, 1, 1, 0)]
+
+
+def test_an_empty_folder_stops_the_transform_and_leaves_staging_intact(spark, tmp_path):
+    staging = str(tmp_path / "staging")
+    write_stage(frame(spark, schema.MART, worked_example.MART), staging)
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "_SUCCESS").touch()
+    with pytest.raises(SourceUnavailable, match="run the extract job"):
+        transform_files(spark, str(tmp_path / "raw"), staging, str(tmp_path / "rejects"))
+    assert_same_rows(read_staging(spark, staging), worked_example.MART)
