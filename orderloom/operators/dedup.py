@@ -85,9 +85,10 @@ def consolidate_traced(
     if history is not None:
         parts.append(tag_source(enrich_history(history, customers, employees), schema.DATABASE_SOURCE))
     if sheet is not None:
-        named = enrich_sheet(clean_sheet(sheet), customers, employees).drop("ship_name", "name_from")
-        rivals = None if history is None else overlapping(history, sheet)
-        parts.append(tag_source(sheet_winners(named, rivals), schema.SHEET_SOURCE))
+        winners = sheet_winners(clean_sheet(sheet), None if history is None else overlapping(history, sheet))
+        # Only winners are given names, but hot customers are cheaper to find before the shuffles.
+        named = enrich_sheet(winners, customers, employees, drawn_from=clean_sheet(sheet))
+        parts.append(tag_source(named, schema.SHEET_SOURCE))
     if not parts:
         raise ValueError("at least one order source is needed")
     return union_sources(conform(part, TRACED_STAGE) for part in parts)

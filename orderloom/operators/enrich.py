@@ -44,9 +44,12 @@ def enrich_history(orders: DataFrame, customers: DataFrame, employees: DataFrame
     return lookup(named, customers.select("customer_id", "company_name"), ["customer_id"])
 
 
-def lookup_customer(orders: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Add `company_name` by the cleaned customer id in the column `key`."""
-    return lookup(orders, customers_by_clean_id(customers).select(F.col("clean_id").alias(key), "company_name"), [key])
+def lookup_customer(
+    orders: DataFrame, customers: DataFrame, key: str = "customer_id", drawn_from: DataFrame | None = None
+) -> DataFrame:
+    """Add `company_name` by the cleaned customer id in the column `key`; `drawn_from` is as in `lookup`."""
+    names = customers_by_clean_id(customers).select(F.col("clean_id").alias(key), "company_name")
+    return lookup(orders, names, [key], drawn_from=drawn_from)
 
 
 def lookup_employee(orders: DataFrame, employees: DataFrame, key: str = "employee_id") -> DataFrame:
@@ -54,12 +57,14 @@ def lookup_employee(orders: DataFrame, employees: DataFrame, key: str = "employe
     return lookup(orders, employees.select(F.col("employee_id").cast("string").alias(key), _employee_name()), [key])
 
 
-def enrich_sheet(sheet: DataFrame, customers: DataFrame, employees: DataFrame) -> DataFrame:
+def enrich_sheet(
+    sheet: DataFrame, customers: DataFrame, employees: DataFrame, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """Add both names to cleaned worksheet rows, falling back on the ship name.
 
     `name_from` tells where the company name came from: 'lookup', 'ship_name' or 'none'.
     """
-    named = lookup_customer(lookup_employee(sheet, employees), customers)
+    named = lookup_customer(lookup_employee(sheet, employees), customers, drawn_from=drawn_from)
     origin = (
         F.when(F.col("company_name").isNotNull(), "lookup")
         .when(F.col("ship_name").isNotNull(), "ship_name")

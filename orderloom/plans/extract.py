@@ -15,15 +15,17 @@ from orderloom.operators.dedup import consolidate
 from orderloom.operators.enrich import enrich_history, lookup_lists
 from orderloom.operators.skew import spread
 from orderloom.sources.availability import Source, load_sources, parquet_source
-from orderloom.sources.database import Database, Partitioning, database_source
+from orderloom.sources.database import Database, Partitioning, Split, database_source
 from orderloom.sources.stages import read_stage, write_stage
-from orderloom.sources.tables import table_path
+from orderloom.sources.tables import TABLE_SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
 
 # Spark cuts no file finer than this, so a smaller share per core would leave most cores idle in every stage.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+ORDER_RANGES = Partitioning("order_id", connections=16)
+
 
 @dataclass(frozen=True)
 class OrderSources:
@@ -38,7 +40,7 @@ class OrderSources:
     def from_tables(cls, folder: str) -> Self:
         """All four inputs as Parquet tables in one folder."""
         names = ("db_customers", "db_employees", "db_orders", "sheet_orders")
-        return cls(*(parquet_source(table_path(folder, name)) for name in names))
+        return cls(*(parquet_source(table_path(folder, name), TABLE_SCHEMAS[name]) for name in names))
 
     @classmethod
     def from_database(
@@ -47,11 +49,15 @@ class OrderSources:
         customers: str = "Customers",
         employees: str = "Employees",
         orders: str = "Orders",
-        partitioning: Partitioning | None = None,
+        partitioning: Split = ORDER_RANGES,
+        customer_partitioning: Split = None,
     ) -> Self:
-        """The database inputs, each a table name or an `as_table` query; `partitioning` splits the orders."""
+        """The database inputs, each a table name or an `as_table` query.
+
+        `partitioning` splits the orders over several connections, by default on their id.
+        """
         return cls(
-            database_source(database, customers, schema.CUSTOMERS.names),
+            database_source(database, customers, schema.CUSTOMERS.names, customer_partitioning),
             database_source(database, employees, schema.EMPLOYEES.names),
             database_source(database, orders, schema.HISTORY.names, partitioning),
         )

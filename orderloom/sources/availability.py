@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom.errors import MissingColumns, SourceUnavailable
 
@@ -30,12 +31,20 @@ def opening() -> Iterator[None]:
         raise SourceUnavailable(message.strip().partition("\n")[0]) from failure
 
 
-def parquet_source(path: str) -> Source:
-    """Parquet files with the columns they really hold, so that absent ones can be noticed."""
+def parquet_source(path: str, declared: StructType | None = None) -> Source:
+    """Parquet files with every column that any of them holds, so that one they all lack can be noticed.
+
+    Where files disagree on a column's type, as after widening an id, they are read as `declared`.
+    """
 
     def read(spark: SparkSession) -> DataFrame:
         with opening():
-            return spark.read.parquet(path)
+            try:
+                return spark.read.parquet(path, mergeSchema=True)
+            except (PySparkException, Py4JJavaError) as failure:
+                if declared is None or "CANNOT_MERGE" not in str(failure):
+                    raise
+                return spark.read.schema(declared).parquet(path)
 
     return read
 

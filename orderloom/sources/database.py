@@ -34,28 +34,30 @@ class Partitioning:
     bounds: tuple[int, int] | None = None
 
 
+# Ranges of a column, or SQL conditions of which every row meets exactly one, each read over its own connection.
+Split = Partitioning | Sequence[str] | None
+
+
 def read_sql_table(
     spark: SparkSession,
     database: Database,
     table: str,
     columns: Sequence[str] | None = None,
-    partitioning: Partitioning | None = None,
+    partitioning: Split = None,
 ) -> DataFrame:
     """The table, of which the database sends only `columns`.
 
     Names match whatever their case and underscores, so `order_id` finds `OrderID`.
     """
-    options = {**_READ_OPTIONS, **database.options, "url": database.url, "dbtable": table}
-    if partitioning is not None:
-        lowest, highest = partitioning.bounds or _extremes(spark, database, table, partitioning.column)
-        options |= {
-            "partitionColumn": partitioning.column,
-            "lowerBound": lowest,
-            "upperBound": highest,
-            "numPartitions": partitioning.connections,
-        }
-    rows = spark.read.format("jdbc").options(**options).load()
-    return rows if columns is None else _pick(rows, columns)
+    options = {**_READ_OPTIONS, **database.options}
+    if isinstance(partitioning, Partitioning):
+        (column,) = _stored_names(read_sql_table(spark, database, table), [partitioning.column])
+        lowest, highest = partitioning.bounds or _extremes(spark, database, table, column)
+        rows = spark.read.jdbc(database.url, table, column, lowest, highest, partitioning.connections, None, options)
+    else:
+        conditions = list(partitioning) if partitioning else None
+        rows = spark.read.jdbc(database.url, table, predicates=conditions, properties=options)
+    return rows if columns is None else rows.select(*_stored_names(rows, columns)).toDF(*columns)
 
 
 def read_sql_query(
@@ -63,7 +65,7 @@ def read_sql_query(
     database: Database,
     query: str,
     columns: Sequence[str] | None = None,
-    partitioning: Partitioning | None = None,
+    partitioning: Split = None,
 ) -> DataFrame:
     """The result of a query that the database evaluates."""
     return read_sql_table(spark, database, as_table(query), columns, partitioning)
@@ -75,7 +77,7 @@ def as_table(query: str) -> str:
 
 
 def database_source(
-    database: Database, table: str, columns: Sequence[str], partitioning: Partitioning | None = None
+    database: Database, table: str, columns: Sequence[str], partitioning: Split = None
 ) -> Source:
     """A job input that fetches each row once, into the shared folder.
 
@@ -91,12 +93,13 @@ def database_source(
 
 
 def _extremes(spark: SparkSession, database: Database, table: str, column: str) -> tuple[int, int]:
-    query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
+    quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url).quoteIdentifier(column)
+    query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
     lowest, highest = read_sql_query(spark, database, query).first()
     return int(lowest or 0), int(highest or 0)
 
 
-def _pick(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _stored_names(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     def plain(name: str) -> str:
         return name.replace("_", "").lower()
 
@@ -104,4 +107,4 @@ def _pick(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     missing = [name for name in columns if plain(name) not in stored]
     if missing:
         raise MissingColumns(missing, rows.columns)
-    return rows.select(*(F.col(stored[plain(name)]).alias(name) for name in columns))
+    return [stored[plain(name)] for name in columns]

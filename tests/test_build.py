@@ -2,10 +2,13 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderloom import schema
 from orderloom.errors import MissingColumns, SourceUnavailable
 from orderloom.operators.cleaning import clean_orders
 from orderloom.plans import transform
@@ -14,6 +17,7 @@ from orderloom.plans.build import MartBuild
 from orderloom.plans.extract import OrderSources, extract, read_raw_stage
 from orderloom.sources.availability import parquet_source
 from orderloom.workspace import materialize
+from tests.builders import at, frame
 from tests.comparison import assert_same_rows, tuples
 from tests.worked_example import MART
 
@@ -160,3 +164,27 @@ def test_a_backfill_stops_while_a_source_is_down(spark, sources, down, tmp_path)
     with pytest.raises(SourceUnavailable, match="needs all its sources"):
         backfill_year(spark, replace(sources, history=down), build.path("load"), 1996)
     assert_same_rows(build.mart(), MART)
+
+
+@pytest.mark.parametrize("narrow_file", ["a.parquet", "z.parquet"])
+def test_a_column_that_one_file_lacks_is_read_from_the_others(spark, sources, tmp_path, narrow_file):
+    (sheet := tmp_path / "sheet").mkdir()
+    pq.write_table(pa.table({"order_id": ["90"], "customer_id": ["A"]}), sheet / narrow_file)
+    pq.write_table(pa.table({"order_id": ["91"], "customer_id": ["A"], "shipped_date": ["1/2/2024"]}), sheet / "m")
+    extract(spark, replace(sources, history=None, sheet=parquet_source(str(sheet))), str(tmp_path / "raw"))
+    raw = read_raw_stage(spark, str(tmp_path / "raw")).select("order_id", "shipped_date")
+    assert_same_rows(raw, [("90", None), ("91", at("2024-01-02"))])
+
+
+def test_files_that_disagree_on_a_type_are_read_as_declared(spark, tmp_path):
+    pq.write_table(pa.table({"order_id": pa.array([1], pa.int32())}), tmp_path / "old")
+    pq.write_table(pa.table({"order_id": [2**40]}), tmp_path / "new")
+    assert_same_rows(parquet_source(str(tmp_path), schema.HISTORY)(spark).select("order_id"), [(1,), (2**40,)])
+
+
+def test_a_worksheet_with_float_ids_loses_to_its_database_orders(spark, sources, tmp_path):
+    history = frame(spark, schema.HISTORY, [(10248000,), (5000000000,)])
+    sheet = frame(spark, "order_id double, customer_id string", [(10248000.0,), (5e9,), (2e7,)])
+    extract(spark, replace(sources, history=lambda _: history, sheet=lambda _: sheet), str(tmp_path))
+    expected = [("10248000", "SQL_Server"), ("5000000000", "SQL_Server"), ("20000000", "Excel_Orders")]
+    assert_same_rows(read_raw_stage(spark, str(tmp_path)).select("order_id", "source"), expected)
