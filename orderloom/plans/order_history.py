@@ -14,7 +14,9 @@ from orderloom.operators.cleaning import delivery_status, drop_undated, with_del
 from orderloom.operators.columns import conform, union_sources
 from orderloom.operators.dedup import dedup_by_priority
 from orderloom.operators.ordered_groups import OrderedGroups
+from orderloom.operators.skew import as_build_side
 from orderloom.reports.views import monthly_volume
+from orderloom.sources.batch import KeyedBatch
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.store import TableStore
 
@@ -35,11 +37,65 @@ def changed_orders(changes: DataFrame) -> DataFrame:
     return deciding.where(~is_delete()).select(*schema.HISTORY.names)
 
 
+def with_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history after all `changes`."""
+    untouched = orders.join(as_build_side(changes.select("order_id").distinct()), "order_id", "left_anti")
+    return untouched.unionByName(changed_orders(changes))
+
+
 def orders_as_of(orders: DataFrame, changes: DataFrame, day: date) -> DataFrame:
     """The history as the database held it at the end of `day`, however late its changes were received."""
-    made = changes.where(calendar_day("changed_at") <= day_literal(day))
-    untouched = orders.join(made.select("order_id").distinct(), "order_id", "left_anti")
-    return untouched.unionByName(changed_orders(made))
+    return with_changes(orders, changes.where(calendar_day("changed_at") <= day_literal(day)))
+
+
+def order_versions(store: TableStore) -> KeyedTable:
+    """The store's table with the latest version of each order, its `last_change_id` and whether it is `deleted`."""
+    latest_first = [F.col("last_change_id").isNull(), -F.col("last_change_id")]
+    return KeyedTable(store, "orders", _VERSIONS, "order_id", latest_first)
+
+
+def first_versions(orders: DataFrame) -> DataFrame:
+    """`orders` as the versions that any change replaces."""
+    return conform(orders, _VERSIONS, {"deleted": False})
+
+
+def as_versions(changes: DataFrame) -> DataFrame:
+    """The version of its order that each change brings."""
+    return changes.withColumns({"last_change_id": F.col("change_id"), "deleted": is_delete()})
+
+
+class MonthlyVolumes:
+    """Stored counts of dated orders per month and status, kept current batch by batch.
+
+    Besides the counts, only the orders that have changed are stored. What any other order was
+    counted as is looked up in `original`, which must stay as it was at the start.
+    """
+
+    def __init__(self, store: TableStore, original: DataFrame | None):
+        self.store = store
+        self._original = original
+
+    def is_started(self) -> bool:
+        """Whether the first counts have been stored."""
+        return bool(self.store.segments("volumes"))
+
+    def start(self) -> None:
+        """Count the original orders."""
+        self.store.replace("volumes", monthly_volume(with_delivery_status(drop_undated(self._original))))
+
+    def apply(self, changes: DataFrame) -> None:
+        """Merge a batch, moving each order it changes from its old month and status to the new."""
+        merged = order_versions(self.store).merge(as_versions(changes), ["order_date", "shipped_date", "deleted"])
+        moves = [_counted_as(merged, 1), _counted_as(merged.select("replaced.*"), -1)]
+        if self._original is not None:
+            first_changes = KeyedBatch(merged.where(F.col("replaced").isNull()), "order_id")
+            moves.append(_counted_as(first_versions(first_changes.matches_in(self._original)), -1))
+        volumes = union_sources([self.read(), *moves]).groupBy("month_end", "status")
+        self.store.replace("volumes", volumes.agg(F.sum("volume").alias("volume")).where(F.col("volume") != 0))
+
+    def read(self) -> DataFrame:
+        """The current counts."""
+        return self.store.read("volumes", schema.MONTHLY_VOLUME)
 
 
 class OrderHistory:
@@ -50,33 +106,28 @@ class OrderHistory:
 
     def __init__(self, store: TableStore):
         self.store = store
-        latest_first = [F.col("last_change_id").isNull(), -F.col("last_change_id")]
-        self._versions = KeyedTable(store, "orders", _VERSIONS, "order_id", latest_first)
+        # Every order has a stored version here, so none has to be looked up elsewhere.
+        self._volumes = MonthlyVolumes(store, original=None)
 
     def is_started(self) -> bool:
         """Whether a starting table has been stored."""
-        return self._versions.is_started()
+        return self._volumes.is_started()
 
     def start(self, orders: DataFrame) -> None:
         """Store the starting table and count its volumes."""
-        stored = self._versions.reset(conform(orders, _VERSIONS, {"deleted": False}))
-        self.store.replace("volumes", monthly_volume(with_delivery_status(drop_undated(stored))))
+        MonthlyVolumes(self.store, order_versions(self.store).reset(first_versions(orders))).start()
 
     def apply(self, changes: DataFrame) -> None:
-        """Merge a batch, moving each order it changes from its old month and status to the new."""
-        versions = changes.withColumns({"last_change_id": F.col("change_id"), "deleted": is_delete()})
-        merged = self._versions.merge(versions, remember=["order_date", "shipped_date", "deleted"])
-        moves = [_counted_as(merged, 1), _counted_as(merged.select("replaced.*"), -1)]
-        volumes = union_sources([self.volumes(), *moves]).groupBy("month_end", "status")
-        self.store.replace("volumes", volumes.agg(F.sum("volume").alias("volume")).where(F.col("volume") != 0))
+        """Merge a batch into the orders and the volumes."""
+        self._volumes.apply(changes)
 
     def orders(self) -> DataFrame:
         """The remaining orders, with the `last_change_id` that decided each."""
-        return self._versions.read().where(~F.col("deleted")).drop("deleted")
+        return order_versions(self.store).read().where(~F.col("deleted")).drop("deleted")
 
     def volumes(self) -> DataFrame:
         """Dated orders per month and status."""
-        return self.store.read("volumes", schema.MONTHLY_VOLUME)
+        return self._volumes.read()
 
 
 def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -85,9 +136,12 @@ def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
     A period that began before the changes has no `valid_from`, and the last has no `valid_to`.
     """
     status = F.when(is_delete(), DELETED).otherwise(delivery_status()).alias("status")
+    initial, changed = orders.select("order_id", delivery_status().alias("status")), KeyedBatch(changes, "order_id")
+    # Most orders never change. They have one period and need no sorting.
+    steady = changed.others_in(initial).withColumn("version_no", F.lit(1))
     entries = union_sources(
         [
-            orders.select("order_id", delivery_status().alias("status")),
+            changed.matches_in(initial),
             changes.select("order_id", status, "change_id", F.col("changed_at").alias("valid_from")).distinct(),
         ]
     )
@@ -98,7 +152,8 @@ def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
         .with_running_total("version_no", F.lit(1))
         .with_next("valid_to", F.col("valid_from"))
     )
-    return periods.rows().select("order_id", F.col("version_no").cast("int"), "status", "valid_from", "valid_to")
+    columns = ["order_id", F.col("version_no").cast("int"), "status", "valid_from", "valid_to"]
+    return union_sources([periods.rows().select(*columns), steady])
 
 
 def _counted_as(versions: DataFrame, volume: int) -> DataFrame:

@@ -1,37 +1,73 @@
 """Finding the rows of a large table that a small batch concerns."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from orderloom.operators.skew import as_build_side, join_on
+from orderloom.operators.skew import as_build_side, fits_in_memory, join_on
 from orderloom.workspace import Workspace
 
+# About as many key ranges as Parquet can test cheaply. A batch with more keys gets wider ranges, not more.
+_RANGES = 100
+_LEVELS = 22
+
 
 @dataclass(frozen=True)
 class KeyedBatch:
-    """Stored rows, of which the size and the span of the `key` column are known."""
+    """Stored rows, and the ranges in which the values of their `key` column lie.
+
+    In a table whose files are sorted by that key, Parquet statistics skip everything
+    outside the ranges, so one old order in a batch costs one more range and not the years between.
+    """
 
     rows: DataFrame
     key: str
-    in_span: Column
 
     @classmethod
     def store(cls, rows: DataFrame, key: str, workspace: Workspace) -> Self:
-        """Write `rows` to the workspace, noting their extreme keys on the way."""
-        span, value = Observation(), F.col(key)
-        extremes = (F.min(value).alias("lowest"), F.max(value).alias("highest"))
-        stored = workspace.materialize(rows.observe(span, *extremes, F.count_if(value.isNull()).alias("nulls")))
-        in_span = value.between(span.get["lowest"], span.get["highest"])
-        return cls(stored, key, in_span | value.isNull() if span.get["nulls"] else in_span)
+        """Write `rows` to the workspace, since they are read several times."""
+        return cls(workspace.materialize(rows), key)
+
+    @cached_property
+    def in_ranges(self) -> Column:
+        """A condition, never null, that holds for all the batch's keys and for few others."""
+        key, keys = F.col(self.key), self.rows.select(self.key)
+        ranges = [(value, value) for (value,) in keys.distinct().take(_RANGES + 1)]
+        if len(ranges) > _RANGES:
+            levels = keys.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1))))
+            counts = levels.groupBy("level").agg(F.approx_count_distinct(self._beginning(F.col("level")), 0.1))
+            finest = max(level for level, count in counts.collect() if count <= _RANGES)
+            extremes = keys.groupBy(self._beginning(F.lit(finest))).agg(F.min(key), F.max(key))
+            ranges = [(lowest, highest) for _, lowest, highest in extremes.collect()]
+        inside = _any([key.between(*bounds) for bounds in sorted(set(ranges) - {(None, None)})])
+        return inside | key.isNull() if (None, None) in ranges else inside & key.isNotNull()
 
     def matches_in(self, table: DataFrame) -> DataFrame:
-        """The rows of `table` with one of the batch's keys, null included.
+        """The rows of `table` with one of the batch's keys, null included."""
+        return self._join(table if fits_in_memory(table) else table.where(self.in_ranges), "left_semi")
+
+    def others_in(self, table: DataFrame) -> DataFrame:
+        """The other rows of `table`. If the keys are too many to broadcast, only their ranges are shuffled."""
+        if fits_in_memory(self.rows.select(self.key)):
+            return self._join(table, "left_anti")
+        return table.where(~self.in_ranges).unionByName(self._join(table.where(self.in_ranges), "left_anti"))
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        return join_on(table, as_build_side(self.rows.select(self.key).distinct()), [self.key], how, match_nulls=True)
+
+    def _beginning(self, level: Column) -> Column:
+        """The key's leading bits or characters, more of them with each level."""
+        if isinstance(self.rows.schema[self.key].dataType, IntegralType):
+            return F.call_function("shiftright", F.col(self.key).cast("long"), 3 * (_LEVELS - 1 - level))
+        return F.left(F.col(self.key).cast("string"), level)
+
 
-        Ids rise over time and batches mostly concern recent ones, so Parquet statistics
-        skip the older part of the table. The rest is shuffled only if the batch is large.
-        """
-        keys = as_build_side(self.rows.select(self.key).distinct())
-        return join_on(table.where(self.in_span), keys, [self.key], "left_semi", match_nulls=True)
+def _any(conditions: list[Column]) -> Column:
+    """Their disjunction as a balanced tree, since Spark walks expressions recursively."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any(conditions[: len(conditions) // 2]) | _any(conditions[len(conditions) // 2 :])

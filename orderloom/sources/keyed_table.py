@@ -1,4 +1,4 @@
-"""Upserts into a stored table, at a write cost that follows the batch and not the table."""
+"""Upserts into a stored table, at a cost that follows the batch and not the table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.dedup import dedup_by_priority
-from orderloom.operators.skew import as_build_side, join_on
+from orderloom.operators.skew import join_on
 from orderloom.sources.batch import KeyedBatch
 from orderloom.sources.store import TableStore
 from orderloom.workspace import Workspace
@@ -20,7 +20,8 @@ class KeyedTable:
 
     The result therefore depends neither on how rows are batched nor on repeats. Each
     merge adds a segment with only the rows that won, and reads lay the later segments
-    over the first. Nothing is visible to others until the store commits.
+    over the first. All files are sorted by key, so a batch reads only its own key ranges.
+    Nothing is visible to others until the store commits.
     """
 
     store: TableStore
@@ -37,9 +38,13 @@ class KeyedTable:
         """The current rows."""
         return self._read_from(0)
 
+    def rows_for(self, batch: KeyedBatch) -> DataFrame:
+        """The current rows with the keys of `batch`."""
+        return self._first_per_key(batch.matches_in(self.store.read(self.name, self.schema)))
+
     def reset(self, rows: DataFrame) -> DataFrame:
         """Start over from `rows`, whose keys must be distinct, and return them as stored."""
-        return self.store.replace(self.name, rows.select(*self.schema.names))
+        return self.store.replace(self.name, rows.select(*self.schema.names).sortWithinPartitions(self.key))
 
     def merge(self, batch: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
         """Store the rows of `batch` that beat the stored ones, and return those rows.
@@ -54,13 +59,14 @@ class KeyedTable:
             rivals = stored.groupBy(self.key).agg(F.min(F.struct(rank.alias("rank"), *remember)).alias("replaced"))
             contest = join_on(incoming.rows, rivals, [self.key], "left", match_nulls=True)
             winners = contest.where(F.col("replaced").isNull() | (rank < F.col("replaced.rank")))
-            return self.store.append(self.name, winners, fold=self._read_from)
+            return self.store.append(self.name, winners, fold=self._read_from, sorted_by=self.key)
 
     def _read_from(self, first: int) -> DataFrame:
         base = self.store.read(self.name, self.schema, slice(first, first + 1))
+        if len(self.store.segments(self.name)) <= first + 1:
+            return base
         later = self.store.read(self.name, self.schema, slice(first + 1, None))
-        untouched = join_on(base, as_build_side(later.select(self.key)), [self.key], "left_anti", match_nulls=True)
-        return untouched.unionByName(self._first_per_key(later))
+        return KeyedBatch(later, self.key).others_in(base).unionByName(self._first_per_key(later))
 
     def _first_per_key(self, rows: DataFrame) -> DataFrame:
         return dedup_by_priority(rows, [self.key], self.priority)

@@ -2,8 +2,7 @@
 
 Data is only ever written to new folders. A small numbered commit file then lists the
 folders that make up each table. So a job that stops halfway leaves the earlier state
-readable, running reports keep their files, and nothing at a caller's path is ever
-deleted. One job writes at a time.
+readable, and running reports keep their files. One job writes at a time.
 """
 
 import uuid
@@ -16,6 +15,9 @@ from pyspark.sql.types import StructType
 from orderloom import filesystem
 from orderloom.operators.columns import conform
 
+# The segment folders that this run has made, which are the only ones that it may remove.
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 class TableStore:
     """The tables under `path` as of the latest commit, with this object's own changes."""
@@ -47,23 +49,30 @@ class TableStore:
         """A folder to write to, which takes the place of all but the table's first `keep` segments."""
         name = f"{self._version + 1:010d}-{uuid.uuid4().hex[:12]}"
         self._tables[table] = [*self._tables.get(table, [])[:keep], name]
-        return self.segments(table)[-1]
+        _MADE_IN_THIS_RUN.add(folder := self.segments(table)[-1])
+        return folder
 
     def replace(self, table: str, rows: DataFrame, keep: int = 0) -> DataFrame:
         """Write `rows` as a `new_segment` and return them as stored."""
         rows.write.parquet(self.new_segment(table, keep))
         return self.read(table, rows.schema, slice(-1, None))
 
-    def append(self, table: str, rows: DataFrame, fold: Callable[[int], DataFrame] | None = None) -> DataFrame:
-        """Add `rows` to the table and return them as stored.
+    def append(
+        self, table: str, rows: DataFrame, fold: Callable[[int], DataFrame] | None = None, sorted_by: str | None = None
+    ) -> DataFrame:
+        """Add `rows` to the table, each file `sorted_by` a column if one is given, and return them as stored.
 
         Beyond `max_segments` the newest segments are rewritten as one. It holds all their
         rows, or what `fold` makes of the segments from a given one on.
         """
-        stored = self.replace(table, rows, keep=len(self.segments(table)))
+
+        def write(content: DataFrame, keep: int) -> DataFrame:
+            return self.replace(table, content.sortWithinPartitions(sorted_by) if sorted_by else content, keep)
+
+        stored = write(rows, keep=len(self.segments(table)))
         if len(self.segments(table)) > self.max_segments:
             first = self._first_to_fold(table)
-            self.replace(table, fold(first) if fold else self.read(table, rows.schema, slice(first, None)), keep=first)
+            write(fold(first) if fold else self.read(table, rows.schema, slice(first, None)), keep=first)
         return stored
 
     def start_over(self) -> None:
@@ -86,6 +95,16 @@ class TableStore:
             if name not in live and int(name.partition("-")[0]) <= self._version
         ]
 
+    def remove_own_obsolete_folders(self) -> None:
+        """Free the `obsolete_folders` that this very run wrote, once no reader needs them any more.
+
+        What other runs or other tools left stays where it is.
+        """
+        for folder in _MADE_IN_THIS_RUN.intersection(self.obsolete_folders()):
+            system, location = filesystem.locate(self.spark, folder)
+            system.delete(location, True)
+            _MADE_IN_THIS_RUN.remove(folder)
+
     def _first_to_fold(self, table: str) -> int:
         """A large segment is rewritten only once the later ones have outgrown it, which is rare."""
         sizes = [filesystem.size_in_bytes(self.spark, path) for path in self.segments(table)]

@@ -10,6 +10,7 @@ from orderloom.operators.dedup import SHEET_PRIORITY, TRACED_STAGE, consolidate_
 from orderloom.sources.batch import KeyedBatch
 from orderloom.sources.keyed_table import KeyedTable
 from orderloom.sources.store import TableStore
+from orderloom.streaming.customers import CustomerIndex
 from orderloom.streaming.sink import stream_into_store
 from orderloom.workspace import Workspace
 
@@ -29,11 +30,12 @@ def track_sheet_orders(
     An undated winner is stored too. It withdraws the order from the mart and keeps later,
     dated rows from bringing it back.
     """
+    index = CustomerIndex(customers)
 
     def upsert(store: TableStore, batch: DataFrame) -> None:
         with Workspace(store.spark) as workspace:
-            rows = consolidate_traced(None, batch, customers, employees).withColumn("number", order_number())
-            arrived = KeyedBatch.store(rows, "number", workspace)
+            rows = consolidate_traced(None, batch, index.mentioned_in(batch, workspace), employees)
+            arrived = KeyedBatch.store(rows.withColumn("number", order_number()), "number", workspace)
             # A direct anti-join would shuffle the whole history, however small the batch.
             taken = arrived.matches_in(history.select("order_id").toDF("number")).toDF("order_id")
             fresh = join_history(arrived.rows, taken, "left_anti")

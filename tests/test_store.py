@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom import filesystem, schema
 from orderloom.errors import OrderloomError, SourceUnavailable
 from orderloom.operators.cleaning import drop_undated, with_delivery_status
-from orderloom.plans.order_history import OrderHistory
+from orderloom.plans.order_history import MonthlyVolumes, OrderHistory, order_versions, with_changes
 from orderloom.plans.queries import UPSERT_ORDER_CHANGES_SQL
 from orderloom.plans.sheet_merge import MergedStage
 from orderloom.reports.views import monthly_volume
@@ -38,14 +38,39 @@ def test_a_merge_stores_and_returns_only_the_rows_that_win(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 5), ("b", 5), ("c", 5), (None, 7), ("d", 1)])
 
 
-def test_a_batch_narrows_the_scan_to_the_span_of_its_keys(spark, configure, capsys):
+@pytest.mark.usefixtures("as_if_large")
+def test_one_old_and_one_new_key_are_all_that_a_batch_reads(spark, configure, capsys):
     configure("spark.sql.maxMetadataStringLength", 2000)
     workspace = Workspace(spark)
     table = workspace.materialize(frame(spark, "id bigint", [(None,), *zip(range(100))]))
-    matches = KeyedBatch.store(frame(spark, "id bigint", [(90,), (95,), (None,)]), "id", workspace).matches_in(table)
+    matches = KeyedBatch.store(frame(spark, "id bigint", [(3,), (95,), (None,)]), "id", workspace).matches_in(table)
     matches.explain()
-    assert "Or(And(GreaterThanOrEqual(id,90),LessThanOrEqual(id,95)),IsNull(id))" in capsys.readouterr().out
-    assert_same_rows(matches, [(90,), (95,), (None,)])
+    old, new = (f"And(GreaterThanOrEqual(id,{key}),LessThanOrEqual(id,{key}))" for key in (3, 95))
+    assert f"PushedFilters: [Or(Or({old},{new}),IsNull(id))]" in capsys.readouterr().out
+    assert_same_rows(matches, [(3,), (95,), (None,)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_rows_outside_the_ranges_of_a_large_batch_are_not_shuffled(spark, kind):
+    table = Workspace(spark).materialize(spark.range(100_000, 200_000).select(F.col("id").cast(kind)))
+    keys = spark.range(199_000, 200_000).union(spark.range(100_007, 100_008)).select(F.col("id").cast(kind))
+    batch = KeyedBatch.store(keys, "id", Workspace(spark))
+    assert table.where(batch.in_ranges).count() == 1_001
+    others = batch.others_in(table)
+    untouched = others._jdf.queryExecution().sparkPlan().children().head().toString()
+    assert "FileScan" in untouched and "Join" not in untouched
+    assert others.count() == 98_999
+
+
+def test_volumes_are_refreshed_without_a_copy_of_the_orders(spark, awkward_tables, tmp_path):
+    orders, changes = read_tables(spark, awkward_tables, "db_orders", "db_order_changes")
+    volumes = MonthlyVolumes(TableStore(spark, str(tmp_path)), orders)
+    volumes.start()
+    for batch in (changes.where("change_id >= 200"), changes, changes):
+        volumes.apply(batch)
+    assert_same_rows(volumes.read(), monthly_volume(with_delivery_status(drop_undated(with_changes(orders, changes)))))
+    assert_same_rows(order_versions(volumes.store).read().select("order_id"), changes.select("order_id").distinct())
 
 
 def test_an_empty_batch_changes_nothing(spark, tmp_path):
