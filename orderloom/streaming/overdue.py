@@ -3,6 +3,9 @@
 Time is the latest `changed_at` seen, not the clock on the wall. Each insert only ever
 moves forward, from waiting to overdue to met, so a shipment that is reported late
 withdraws its alert and a repeated change does nothing.
+
+A batch reads the inserts that are still waiting, which are those of the last two weeks.
+Alerts and closings only ever grow, but are sorted by order and read in its ranges alone.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,20 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom import schema
 from orderloom.functions import calendar_day
+from orderloom.operators.columns import union_sources
 from orderloom.operators.skew import lookup
 from orderloom.plans.order_history import is_delete
-from orderloom.sources.keyed_table import KeyedTable
+from orderloom.sources.batch import KeyedBatch
 from orderloom.sources.store import TableStore
 from orderloom.streaming.sink import stream_into_store
 from orderloom.workspace import Workspace
 
 DAYS_ALLOWED = 14
 
-_WAITING, _OVERDUE, _MET = range(3)
 _ALERTS = schema.layout(
     change_id=schema.LONG, order_id=schema.LONG, customer_id=schema.TEXT, employee_id=schema.LONG, deadline=schema.TIME
 )
-_INSERTS = schema.layout(_ALERTS, changed_at=schema.TIME, state=schema.INT)
+_INSERTS = schema.layout(_ALERTS, changed_at=schema.TIME)
 _CLOSINGS = schema.layout(order_id=schema.LONG, changed_at=schema.TIME)
 
 
@@ -35,32 +38,31 @@ def track_overdue_orders(changes: DataFrame, folder: str, every: str | None = No
 
 def current_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts whose deadline has passed unmet."""
-    return _inserts(TableStore(spark, folder)).read().where(F.col("state") == _OVERDUE).select(*_ALERTS.names)
-
-
-def _inserts(store: TableStore) -> KeyedTable:
-    return KeyedTable(store, "inserts", _INSERTS, "change_id", [-F.col("state")])
+    store = TableStore(spark, folder)
+    raised, withdrawn = store.read("raised", _ALERTS), store.read("withdrawn", _ALERTS)
+    return raised.join(withdrawn, "change_id", "left_anti").distinct()
 
 
 def _update_alerts(store: TableStore, batch: DataFrame) -> None:
-    """Check the batch's inserts, and the stored ones that it closes or carries past their deadline."""
+    """Check the batch's inserts, the waiting ones, and the alerts of the orders that it closes."""
     now = _advance_clock(store, batch)
     closes = is_delete() | F.col("shipped_date").isNotNull()
-    new_closings = store.append("closings", batch.where(closes).select(*_CLOSINGS.names))
+    new_closings = store.append("closings", batch.where(closes).select(*_CLOSINGS.names), sorted_by="order_id")
     deadline = F.col("changed_at") + F.make_dt_interval(F.lit(DAYS_ALLOWED))
     new_inserts = batch.where(F.col("change_kind") == "insert").withColumn("deadline", deadline)
 
-    inserts = _inserts(store)
-    touched = new_closings.select("order_id", F.lit(True).alias("touched")).distinct()
-    due = (F.col("state") == _WAITING) & (F.col("deadline") < now)
-    unmet = inserts.read().where(F.col("state") != _MET)
-    affected = lookup(unmet, touched, ["order_id"]).where(F.col("touched") | due)
+    undecided = store.read("waiting", _INSERTS).union(new_inserts.select(*_INSERTS.names))
+    raised = KeyedBatch(new_closings, "order_id").matches_in(store.read("raised", _INSERTS))
+    marked = union_sources([undecided.withColumn("raised", F.lit(False)), raised.withColumn("raised", F.lit(True))])
     with Workspace(store.spark) as workspace:
-        columns = [*_ALERTS.names, "changed_at"]
-        candidates = workspace.materialize(affected.select(*columns).unionByName(new_inserts.select(*columns)))
-        checked = _with_met(candidates, store.read("closings", _CLOSINGS))
-        state = F.when(F.col("met"), _MET).when(F.col("deadline") < now, _OVERDUE).otherwise(_WAITING)
-        inserts.merge(checked.withColumn("state", state))
+        distinct = marked.groupBy(*_INSERTS.names).agg(F.bool_or("raised").alias("raised"))
+        inserts = KeyedBatch.store(distinct, "order_id", workspace)
+        checked = workspace.materialize(_with_met(inserts.rows, inserts.matches_in(store.read("closings", _CLOSINGS))))
+        is_met, is_due, was_raised = F.col("met"), F.col("deadline") < now, F.col("raised")
+        store.replace("waiting", checked.where(~is_met & ~is_due).select(*_INSERTS.names))
+        newly_overdue = checked.where(~is_met & is_due & ~was_raised).select(*_INSERTS.names)
+        store.append("raised", newly_overdue, sorted_by="order_id")
+        store.append("withdrawn", checked.where(is_met & was_raised).select(*_ALERTS.names))
 
 
 def _advance_clock(store: TableStore, batch: DataFrame) -> Column:
@@ -77,9 +79,8 @@ def _with_met(inserts: DataFrame, closings: DataFrame) -> DataFrame:
     other settle it, which takes one row per insert however many changes an order has.
     """
     span = F.floor(F.unix_date(calendar_day("changed_at")) / DAYS_ALLOWED)
-    relevant = lookup(closings, inserts.select("order_id").distinct(), ["order_id"], "left_semi")
     edges = (
-        relevant.withColumn("ahead", F.explode(F.lit([0, 1])))
+        closings.withColumn("ahead", F.explode(F.lit([0, 1])))
         .groupBy("order_id", (span - F.col("ahead")).alias("span"))
         .agg(
             F.max(F.when(F.col("ahead") == 0, F.col("changed_at"))).alias("last_in_span"),
@@ -87,4 +88,5 @@ def _with_met(inserts: DataFrame, closings: DataFrame) -> DataFrame:
         )
     )
     met = (F.col("last_in_span") >= F.col("changed_at")) | (F.col("first_in_next") <= F.col("deadline"))
-    return lookup(inserts.withColumn("span", span), edges, ["order_id", "span"]).withColumn("met", met)
+    checked = lookup(inserts.withColumn("span", span), edges, ["order_id", "span"])
+    return checked.select(*inserts.columns, F.coalesce(met, F.lit(False)).alias("met"))
