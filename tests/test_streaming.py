@@ -10,15 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom import schema
+from orderloom.operators import dedup
 from orderloom.operators.cleaning import clean_orders, drop_undated, with_delivery_status
 from orderloom.operators.queries import consolidate
-from orderloom.plans.order_history import changed_orders
+from orderloom.plans.order_history import changed_orders, with_changes
 from orderloom.reports.queries import staged_orders
 from orderloom.reports.views import kpi_summary, monthly_volume
+from orderloom.sources.batch import KeyedBatch
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import TABLE_SCHEMAS, read_table, read_tables, table_path
-from orderloom.streaming import intake, kpis, overdue, sheet_mart, volumes
-from orderloom.streaming.feeds import parquet_feed, workbook_feed
+from orderloom.streaming import intake, kpis, live_mart, overdue, sheet_mart, volumes
+from orderloom.streaming.feeds import parquet_feed
 from tests.builders import arrow_table, at, workbook
 from tests.comparison import assert_same_rows, records, tuples
 
@@ -40,9 +42,11 @@ def crash(after_commit):
     commit = TableStore.commit
 
     def failing(store, **notes):
-        if after_commit:
+        is_batch = "batch_id" in notes
+        if after_commit or not is_batch:
             commit(store, **notes)
-        raise OSError("made-up crash")
+        if is_batch:
+            raise OSError("made-up crash")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         patch.setattr(TableStore, "commit", failing)
@@ -111,6 +115,41 @@ def test_a_late_undated_row_withdraws_a_published_order(spark, example_tables, i
         assert sheet_mart.current_sheet_orders(spark, folder).count() == published
 
 
+def test_the_whole_mart_from_two_streams(spark, awkward_tables, replay, folder, tmp_path):
+    names = ("db_order_changes", "sheet_orders", "db_orders", "db_customers", "db_employees")
+    changes, sheet, history, *lists = read_tables(spark, awkward_tables, *names)
+    (sheet_inbox := tmp_path / "sheets").mkdir()
+    rows = pq.read_table(table_path(awkward_tables, "sheet_orders"))
+    for part in range(2):
+        pq.write_table(rows[part::2], sheet_inbox / str(part))
+    sheet_feed = parquet_feed(spark, str(sheet_inbox), schema.SHEET, max_files=1)
+    replay("db_order_changes", lambda feed: live_mart.track_mart(feed, sheet_feed, history, *lists, folder))
+    expected = clean_orders(dedup.consolidate(with_changes(history, changes), sheet, *lists))
+    assert_same_rows(live_mart.current_mart(spark, folder), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_stored_rows_that_a_batch_of_changes_reads_do_not_grow(spark, inbox, folder, monkeypatch):
+    read, matches_in = [], KeyedBatch.matches_in
+
+    def counting(batch, table):
+        read.append(table.where(batch.in_ranges).count())
+        return matches_in(batch, table)
+
+    for number in range(8):
+        time = at("2025-01-01") + timedelta(days=10 * number)
+        keys = range(20 * number, 20 * number + 20)
+        inserts = [(key, None, None, time, time if key % 2 else None, key, time, time, "insert") for key in keys]
+        pq.write_table(arrow_table(schema.CHANGES, inserts), inbox / str(number))
+        utime(inbox / str(number), (time.timestamp(), time.timestamp()))
+    monkeypatch.setattr(KeyedBatch, "matches_in", counting)
+    feed = parquet_feed(spark, str(inbox), schema.CHANGES, max_files=1)
+    overdue.track_overdue_orders(feed, folder).awaitTermination()
+    assert read == [0, 10] * 8
+    assert TableStore(spark, folder).read("waiting", schema.CHANGES).count() == 20
+    assert overdue.current_overdue_orders(spark, folder).count() == 60
+
+
 def test_overdue_orders(spark, awkward_tables, replay, folder):
     replay("db_order_changes", lambda feed: overdue.track_overdue_orders(feed, folder))
     changes = pq.read_table(table_path(awkward_tables, "db_order_changes")).to_pylist()
@@ -152,12 +191,14 @@ def test_workbooks_are_loaded_once_however_late_they_come(spark, inbox, folder):
         utime(inbox / name, (noon, noon))
 
     def take_in():
-        intake.take_in_workbooks(workbook_feed(spark, str(inbox), max_files=2), folder).awaitTermination()
+        intake.watch_inbox(spark, str(inbox), folder, max_files=2).awaitTermination()
 
     book = workbook(["Order ID", "Customer"], ["1", "A"], ["2", "B"])
     arrive("first.xlsx", book, "2025-06-01")
     take_in()
-    arrive("copy.xlsx", book, "2024-01-01")
+    (inbox / "south").mkdir()
+    arrive("_hidden.xlsx", book, "2025-06-01")
+    arrive("south/first.xlsx", book, "2024-01-01")
     arrive("foreign.xlsx", workbook(["Client"], ["A"]), "2025-06-01")
     arrive("cut_off.xlsx", book[:100], "2025-06-01")
     with crash(after_commit=True):
@@ -165,9 +206,9 @@ def test_workbooks_are_loaded_once_however_late_they_come(spark, inbox, folder):
     take_in()
 
     loaded = intake.loaded_rows(spark, folder).select("file_name", "order_id")
-    assert_same_rows(loaded, [(name, order_id) for name in ("first.xlsx", "copy.xlsx") for order_id in "12"])
+    assert_same_rows(loaded, [(name, order_id) for name in ("first.xlsx", "south/first.xlsx") for order_id in "12"])
     rejected = intake.rejected_files(spark, folder).select("file_name", "headers")
-    assert_same_rows(rejected, [("foreign.xlsx", "Client"), ("cut_off.xlsx", None)])
+    assert_same_rows(rejected, [("foreign.xlsx", "Client"), ("cut_off.xlsx", None), ("_hidden.xlsx", None)])
     assert sorted((str(day), *rest) for day, *rest in tuples(intake.intake_ledger(spark, folder))) == [
         ("2024-01-01", "accepted", 1, 2),
         ("2025-06-01", "accepted", 1, 2),
