@@ -7,8 +7,12 @@ as written, goes to a company by the strongest evidence it has:
 1. `id`: its id is a customer's, give or take padding, case, '.0' and leading zeros.
 2. `name`, `similar_name`: its name, or a name typed into its id cell, equals or nearly
    equals one learnt in step 1. That covers former names and retired ids.
-3. `shared_id`: other rows with the same unknown id were placed in step 2.
-4. `new`: what remains forms further companies, linked by common ids and names.
+   `ambiguous_name` marks a name that fits several companies equally well.
+3. `new`: the remaining names form further companies.
+4. `shared_id`: it has no name, and all named spellings with its unknown id mean one company.
+
+An unknown id may be a mere placeholder such as '?', so it joins two names only if they are
+alike. A nameless spelling whose id leads to no company, or to several, stays `unplaced`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +32,8 @@ NEW_COMPANY_PREFIX = "new:"
 # A name may have one typo per this many characters, and two at most.
 _CHARACTERS_PER_TYPO = 6
 _MAX_TYPOS = 2
+# Names under one unknown id may differ more: in one character out of this many.
+_CHARACTERS_PER_DIFFERENCE = 4
 
 _SPELLING = ["customer_id", "name", "order_rows", "id_key", "name_key"]
 
@@ -37,24 +43,27 @@ def customer_aliases(customers: DataFrame, sheet: DataFrame, stage: DataFrame) -
     by_id = materialize(_place_by_id(materialize(_spellings(customers, sheet, stage)), customers))
     placed = F.col("company_id").isNotNull()
     by_name = materialize(_place_by_name(by_id.where(~placed).select(*_SPELLING), by_id.where(placed)))
-    by_shared_id = materialize(_place_by_shared_id(by_name.where(~placed).select(*_SPELLING), by_name.where(placed)))
-    new = _found_companies(by_shared_id.where(~placed).select(*_SPELLING))
-    aliases = materialize(union_sources([by_id, by_name, by_shared_id, new]).where(placed))
+    is_blank = ~placed & F.col("name_key").isNull()
+    named = materialize(_place_strangers(by_name.where(~is_blank)))
+    blank = _place_by_shared_id(by_name.where(is_blank).select(*_SPELLING), named)
+    aliases = materialize(union_sources([by_id.where(placed), named, blank]))
 
     # A company goes by its database name or, lacking one, by the name on most of its orders.
     usage = [F.desc_nulls_last("is_current"), F.desc("order_rows"), "name"]
     titles = dedup_by_priority(aliases.where(F.col("name_key").isNotNull()), ["company_id"], usage)
-    named = lookup(aliases, titles.select("company_id", F.col("name").alias("company_name")), ["company_id"])
-    return named.select("customer_id", "name", "order_rows", "company_id", "company_name", "matched_by")
+    titled = lookup(aliases, titles.select("company_id", F.col("name").alias("company_name")), ["company_id"])
+    return titled.select("customer_id", "name", "order_rows", "company_id", "company_name", "matched_by")
 
 
 def company_records(aliases: DataFrame) -> DataFrame:
     """One row per company of `customer_aliases`, with the ids, names and order rows it unites."""
-    return aliases.groupBy("company_id", "company_name").agg(
-        F.bool_or(F.col("matched_by") != "new").alias("in_database"),
+    placed = aliases.dropna(subset="company_id")
+    return placed.groupBy("company_id", "company_name").agg(
+        F.bool_or(F.col("matched_by") == "id").alias("in_database"),
         F.count_distinct("customer_id").alias("id_count"),
         F.count_distinct("name").alias("name_count"),
         F.sum("order_rows").alias("order_rows"),
+        F.sum(F.when(F.col("matched_by") == "ambiguous_name", F.col("order_rows")).otherwise(0)).alias("doubtful_rows"),
     )
 
 
@@ -101,7 +110,8 @@ def _place_by_id(spellings: DataFrame, customers: DataFrame) -> DataFrame:
     tries = {"by_both": ["id_key", "name_key"], "by_exact_id": ["customer_id"], "by_loose_id": ["id_key"]}
     matched = spellings
     for name, keys in tries.items():
-        matched = lookup(matched, keyed.groupBy(*keys).agg(F.min("customer_id").alias(name)), keys)
+        owners = keyed.groupBy(*keys).agg(F.min("customer_id").alias(name))
+        matched = lookup(matched, owners, keys, drawn_from=spellings)
     company = F.coalesce(F.when(F.col("is_current"), F.col("customer_id")), *tries)
     return matched.select(*spellings.columns, company.alias("company_id"), F.lit("id").alias("matched_by"))
 
@@ -113,34 +123,52 @@ def _place_by_name(spellings: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy(F.col("name_key").alias("name"), "company_id")
         .agg(F.bool_or("is_current").alias("is_current"), F.sum("order_rows").alias("support"))
     )
-    preference = [F.desc("is_current"), F.desc("support"), "company_id"]
-    holders = materialize(dedup_by_priority(uses, ["name"], preference))
+    holders = materialize(_best_claims(uses.withColumns({"distance": F.lit(0), "is_contested": F.lit(False)}), "name"))
 
     clued = spellings.withColumn("id_as_name", _name_key("customer_id"))
     texts = clued.select(F.explode(F.array("name_key", "id_as_name"))).dropna().distinct()
     pairs = nearest_candidates(texts, holders.select("name"), _MAX_TYPOS)
-    plausible = pairs.where(F.col("distance") * _CHARACTERS_PER_TYPO <= F.length("name")).join(holders, "name")
-    nearest = dedup_by_priority(plausible, ["text"], ["distance", *preference])
-    hits = materialize(nearest.select("text", F.struct("distance", "company_id").alias("hit")))
+    plausible = pairs.where(F.col("distance") * _CHARACTERS_PER_TYPO <= F.length("name"))
+    nearest = _best_claims(plausible.join(holders.drop("distance"), "name"), "text")
+    hits = materialize(nearest.select("text", F.struct("distance", "is_contested", "company_id").alias("hit")))
 
     for clue in ("id_as_name", "name_key"):
         clued = lookup(clued, hits.toDF(clue, f"{clue}_hit"), [clue])
     hit = F.least("id_as_name_hit", "name_key_hit")
-    evidence = F.when(hit["distance"] == 0, "name").otherwise("similar_name")
+    evidence = F.when(hit["is_contested"], "ambiguous_name").when(hit["distance"] > 0, "similar_name").otherwise("name")
     return clued.select(*_SPELLING, hit["company_id"].alias("company_id"), evidence.alias("matched_by"))
 
 
+def _best_claims(claims: DataFrame, key: str) -> DataFrame:
+    """The best claim to each `key`. It `is_contested` if another company's is as close and as current."""
+    strength = [F.col("distance"), ~F.col("is_current")]
+    best = F.min_by(F.struct(*claims.columns), F.struct(*strength, -F.col("support"), "company_id"))
+    first_company = F.min_by("company_id", F.struct(*strength, "company_id"))
+    last_company = F.max_by("company_id", F.struct(-F.col("distance"), "is_current", "company_id"))
+    contested = best["is_contested"] | (first_company != last_company)
+    return claims.groupBy(key).agg(best.withField("is_contested", contested).alias("best")).select("best.*")
+
+
+def _place_strangers(spellings: DataFrame) -> DataFrame:
+    """Give a company to the named `spellings` that have none yet.
+
+    Each unknown id is led by a spelling that has a company, or else by its most used name. Names
+    like the leader's follow it. Apart from that, equal names form one company.
+    """
+    usage = [F.col("company_id").isNull(), F.desc("order_rows"), "name_key", "company_id"]
+    leaders = dedup_by_priority(spellings.dropna(subset=["id_key", "name_key"]), ["id_key"], usage)
+    leaders = leaders.select("id_key", F.col("name_key").alias("leader"), F.col("company_id").alias("leaders_company"))
+    strangers = lookup(spellings.where(F.col("company_id").isNull()), leaders, ["id_key"])
+    is_alike = F.levenshtein("name_key", "leader") * _CHARACTERS_PER_DIFFERENCE <= F.length("leader")
+    links = strangers.select("name_key", F.when(is_alike, F.col("leader")).otherwise(F.col("name_key")))
+    grouped = lookup(strangers, connected_components(links).toDF("name_key", "component"), ["name_key"])
+    followed = F.when(is_alike, F.col("leaders_company"))
+    company = F.coalesce(followed, F.concat(F.lit(NEW_COMPANY_PREFIX), "component")).alias("company_id")
+    evidence = F.when(followed.isNull(), "new").otherwise("similar_name").alias("matched_by")
+    return spellings.dropna(subset="company_id").unionByName(grouped.select(*_SPELLING, company, evidence))
+
+
 def _place_by_shared_id(spellings: DataFrame, known: DataFrame) -> DataFrame:
-    votes = known.groupBy("id_key", "company_id").agg(F.sum("order_rows").alias("support"))
-    majority = dedup_by_priority(votes, ["id_key"], [F.desc("support"), "company_id"]).drop("support")
-    return lookup(spellings, majority, ["id_key"]).withColumn("matched_by", F.lit("shared_id"))
-
-
-def _found_companies(spellings: DataFrame) -> DataFrame:
-    """A spelling with neither id nor name says nothing, and gets no company."""
-    id_node, name_node = F.concat(F.lit("id:"), "id_key"), F.concat(F.lit("name:"), "name_key")
-    linked = spellings.withColumns({"node": F.coalesce(id_node, name_node), "other": F.coalesce(name_node, id_node)})
-    linked = linked.where(F.col("node").isNotNull())
-    grouped = lookup(linked, connected_components(linked.select("node", "other")), ["node"])
-    company = F.concat(F.lit(NEW_COMPANY_PREFIX), "component")
-    return grouped.select(*_SPELLING, company.alias("company_id"), F.lit("new").alias("matched_by"))
+    only_company = F.when(F.min("company_id") == F.max("company_id"), F.min("company_id")).alias("company_id")
+    placed = lookup(spellings, known.groupBy("id_key").agg(only_company), ["id_key"])
+    return placed.withColumn("matched_by", F.when(F.col("company_id").isNull(), "unplaced").otherwise("shared_id"))

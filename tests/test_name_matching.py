@@ -1,5 +1,6 @@
 """The edit-distance join against all pairs, and the unification of customer records. All names are made up."""
 
+from collections import defaultdict
 from random import Random
 
 import pytest
@@ -102,6 +103,25 @@ def test_each_kind_of_spelling_finds_its_company(spark):
     )
 
 
+def test_a_placeholder_id_merges_no_companies_and_doubt_is_marked(spark):
+    customers = [("ALPHA", "Alpha Foods"), ("B1", "Twin Traders"), ("B2", "Twin Traders")]
+    spellings = [("?", "Alpha Foods"), ("?", "Zeta Import"), ("?", "Bistro Nord"), ("?", None), ("ONLY", None)]
+    spellings += [("TBD", "Omega Wines"), ("TBD", "Kappa Fish"), ("TBD", "Kappa Fishh"), (None, "Twin Traders")]
+    aliases = customer_aliases(
+        frame(spark, schema.CUSTOMERS, customers),
+        frame(spark, "customer_id string, ship_name string", spellings),
+        frame(spark, "customer_id string, company_name string", []),
+    )
+    groups = defaultdict(set)
+    for row in records(aliases.where("order_rows > 0")):
+        groups[row["company_id"]].add((row["name"] or row["customer_id"], row["matched_by"]))
+    assert groups.pop("ALPHA") == {("Alpha Foods", "name")}
+    assert groups.pop("B1") == {("Twin Traders", "ambiguous_name")}
+    assert groups.pop(None) == {("?", "unplaced"), ("ONLY", "unplaced")}
+    new = sorted(sorted(name for name, _ in group) for group in groups.values())
+    assert new == [["Bistro Nord"], ["Kappa Fish", "Kappa Fishh"], ["Omega Wines"], ["Zeta Import"]]
+
+
 def test_companies_are_recovered_from_ship_names_when_ids_are_hidden(spark, medium_tables):
     labelled = """SELECT customer_id, ship_name FROM sheet_orders JOIN db_customers USING (customer_id)
         WHERE length(ship_name) > 8"""
@@ -111,6 +131,8 @@ def test_companies_are_recovered_from_ship_names_when_ids_are_hidden(spark, medi
     aliases = records(customer_aliases(customers, hidden, stage))
     found = {row["name"]: row["company_id"] for row in aliases if row["customer_id"] is None}
     assert sum(found[name] == key for key, name in tuples(truth)) > 0.95 * truth.num_rows
+    doubtful = {row["name"] for row in aliases if row["matched_by"] in ("ambiguous_name", "new", "unplaced")}
+    assert sum(found[name] != key for key, name in tuples(truth) if name not in doubtful) < 0.01 * truth.num_rows
     assert len(aliases) == len({(row["customer_id"], row["name"]) for row in aliases})
 
 
