@@ -38,16 +38,20 @@ def close_pairs(texts: DataFrame, names: DataFrame, max_distance: int, bucket_na
         # Once fewer characters than segments remain, the names differ in those alone and are all close.
         splittable = index.where(F.col("size") > max_distance).groupBy("bucket").count()
         crowded = workspace.materialize(splittable.where(F.col("count") > bucket_names).select("bucket"))
-        settled = lookup(index.select("bucket", F.col("value").alias("name")), crowded, ["bucket"], "left_anti")
-        candidates.append(lookup(probes.select("bucket", F.col("value").alias("text")), settled, ["bucket"], "inner"))
+        indexed = index.selectExpr("bucket", "value AS name", "rest AS name_rest")
+        settled = lookup(indexed, crowded, ["bucket"], "left_anti")
+        candidates.append(lookup(probes.selectExpr("bucket", "value AS text", "rest"), settled, ["bucket"], "inner"))
         if crowded.isEmpty():
             break
         index, probes = (
             workspace.materialize(lookup(side, crowded, ["bucket"], "left_semi")) for side in (index, probes)
         )
 
-    distance = F.levenshtein("text", "name", max_distance)
-    return union_sources(candidates).where(distance >= 0).select("text", "name", distance.alias("distance")).distinct()
+    # The remainders are shorter, and just as close in at least one of the buckets in which a close pair meets.
+    likely = union_sources(candidates).where(F.levenshtein("rest", "name_rest", max_distance) >= 0)
+    # Coming from a generator, the distance is not pushed below the removal of repeated pairs.
+    distance = F.explode(F.array(F.levenshtein("text", "name", max_distance)))
+    return likely.select("text", "name").distinct().withColumn("distance", distance).where(F.col("distance") >= 0)
 
 
 def nearest_candidates(texts: DataFrame, names: DataFrame, max_distance: int) -> DataFrame:
