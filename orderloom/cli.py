@@ -16,9 +16,11 @@ from orderloom.errors import OrderloomError
 from orderloom.operators.selection import Selection
 from orderloom.plans.backfill import backfill_year
 from orderloom.plans.build import STAGES, MartBuild
-from orderloom.plans.extract import OrderSources, open_history, open_lists
-from orderloom.plans.load import load
-from orderloom.plans.transform import transform_files
+from orderloom.plans.extract import ORDER_RANGES, OrderSources, open_history, open_lists
+from orderloom.plans.load import load, load_final_csv
+from orderloom.plans.release import REQUIRED_SHARE, release_mart
+from orderloom.plans.star_schema import StarSchema
+from orderloom.plans.transform import read_staging, transform_files
 from orderloom.reports.dashboard import report
 from orderloom.session import build_session
 from orderloom.sources.csv_tables import export_csv
@@ -26,14 +28,23 @@ from orderloom.sources.database import Database, Partitioning
 from orderloom.sources.mart import open_mart
 from orderloom.sources.store import TableStore
 from orderloom.sources.workbooks import workbook_source
-from orderloom.streaming import intake, kpis, overdue, sheet_mart, volumes
-from orderloom.streaming.feeds import parquet_feed, workbook_feed
+from orderloom.streaming import intake, kpis, live_mart, overdue, sheet_mart, volumes
+from orderloom.streaming.feeds import parquet_feed
 
 log = logging.getLogger("orderloom")
 
 Arguments = argparse.Namespace
 
-STREAMS = ("workbook-intake", "sheet-into-mart", "live-kpis", "monthly-volume", "top-customers", "overdue-orders")
+# The streams that read Parquet files, with the layout of those files.
+_PARQUET_STREAMS = {
+    "live-mart": (live_mart.track_mart, schema.CHANGES),
+    "sheet-into-mart": (sheet_mart.track_sheet_orders, schema.SHEET),
+    "live-kpis": (kpis.track_kpis, schema.CHANGES),
+    "monthly-volume": (volumes.track_monthly_volume, schema.RAW_STAGE),
+    "top-customers": (volumes.track_top_customers, schema.RAW_STAGE),
+    "overdue-orders": (overdue.track_overdue_orders, schema.CHANGES),
+}
+STREAMS = ("workbook-intake", *_PARQUET_STREAMS)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -72,7 +83,23 @@ def _transform(spark: SparkSession, given: Arguments) -> None:
 
 def _load(spark: SparkSession, given: Arguments) -> None:
     """Publish staging as the mart."""
-    load(spark, given.staging, given.mart)
+    load(spark, given.staging, given.mart, given.format)
+
+
+def _publish(spark: SparkSession, given: Arguments) -> None:
+    """Publish staging as plain CSV files in FOLDER, in place of those of the run before."""
+    load_final_csv(spark, given.staging, given.folder)
+
+
+def _release(spark: SparkSession, given: Arguments) -> None:
+    """Publish staging as the mart unless a month would lose too many orders; keep it in HOLDING either way."""
+    if not release_mart(read_staging(spark, given.staging), given.mart, given.holding, given.share).released:
+        raise OrderloomError(f"the mart at {given.mart} was not replaced")
+
+
+def _star(spark: SparkSession, given: Arguments) -> None:
+    """Add staging to the fact and dimension tables in FOLDER."""
+    StarSchema(spark, given.folder).load(read_staging(spark, given.staging), given.load_id)
 
 
 def _report(spark: SparkSession, given: Arguments) -> None:
@@ -92,19 +119,17 @@ def _export(spark: SparkSession, given: Arguments) -> None:
 def _stream(spark: SparkSession, given: Arguments) -> None:
     """Keep the tables in FOLDER current from the files that arrive in INBOX."""
     if given.job == "workbook-intake":
-        job, inputs = intake.take_in_workbooks, [workbook_feed(spark, given.inbox, given.max_files)]
-    else:
-        job, layout = {
-            "sheet-into-mart": (sheet_mart.track_sheet_orders, schema.SHEET),
-            "live-kpis": (kpis.track_kpis, schema.CHANGES),
-            "monthly-volume": (volumes.track_monthly_volume, schema.RAW_STAGE),
-            "top-customers": (volumes.track_top_customers, schema.RAW_STAGE),
-            "overdue-orders": (overdue.track_overdue_orders, schema.CHANGES),
-        }[given.job]
-        inputs = [parquet_feed(spark, given.inbox, layout, given.max_files)]
-    if given.job in ("sheet-into-mart", "live-kpis"):
+        intake.watch_inbox(spark, given.inbox, given.folder, given.every, given.max_files).awaitTermination()
+        return
+    job, layout = _PARQUET_STREAMS[given.job]
+    inputs = [parquet_feed(spark, given.inbox, layout, given.max_files)]
+    if given.job == "live-mart":
+        if not given.sheet_inbox:
+            raise OrderloomError("this job needs --sheet-inbox")
+        inputs.append(parquet_feed(spark, given.sheet_inbox, schema.SHEET, given.max_files))
+    if given.job in ("live-mart", "sheet-into-mart", "live-kpis"):
         inputs.append(open_history(spark, _sources(given)))
-    if given.job == "sheet-into-mart":
+    if given.job in ("live-mart", "sheet-into-mart"):
         inputs.extend(open_lists(spark, _sources(given)))
     job(*inputs, given.folder, given.every).awaitTermination()
 
@@ -138,7 +163,7 @@ def _new_folder(spark: SparkSession, path: str) -> str:
 def _sources(given: Arguments) -> OrderSources:
     if given.jdbc_url:
         options = json.loads(given.jdbc_options.read_text()) if given.jdbc_options else {}
-        partitioning = Partitioning(given.split_on, given.connections) if given.split_on else None
+        partitioning = Partitioning(given.split_on, given.connections)
         sources = OrderSources.from_database(Database(given.jdbc_url, options), *given.jdbc_tables, partitioning)
     elif given.tables:
         sources = OrderSources.from_tables(given.tables)
@@ -167,8 +192,8 @@ def _source_options() -> argparse.ArgumentParser:
         default=("Customers", "Employees", "Orders"),
         help="the three tables, or aliased subqueries in their place",
     )
-    options.add_argument("--split-on", metavar="COLUMN", help="integer column on which to read orders in parallel")
-    options.add_argument("--connections", type=int, default=16, help="parallel reads with --split-on")
+    options.add_argument("--split-on", default=ORDER_RANGES.column, help="integer column by which to split the orders")
+    options.add_argument("--connections", type=int, default=ORDER_RANGES.connections, help="parallel reads of orders")
     options.add_argument("--workbooks", help="XLSX file, or folder of them, with the recent orders")
     return options
 
@@ -200,7 +225,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--resume", action="store_true", help="run only what an earlier run left unfinished")
     command("backfill", _backfill, "folder", _source_options()).add_argument("--year", type=int, required=True)
     command("transform", _transform, "csv_files staging rejects")
-    command("load", _load, "staging mart")
+    command("load", _load, "staging mart").add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    command("publish", _publish, "staging folder")
+    release = command("release", _release, "staging mart holding")
+    release.add_argument("--share", type=float, default=REQUIRED_SHARE, help="part of its orders a month must keep")
+    command("star", _star, "staging folder").add_argument("--load-id", required=True, help="loaded only once")
     command("report", _report, "mart folder", _selection_options())
     export = command("export", _export, "mart folder", _selection_options())
     export.add_argument("--single-file", action="store_true", help="write one file; for small selections only")
@@ -208,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", choices=STREAMS, required=True)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="files per batch")
+    stream.add_argument("--sheet-inbox", help="where worksheet rows arrive for live-mart, whose INBOX gets the changes")
     query = command("query", _query, "name tables")
     query.add_argument("--output", help="write Parquet to this new folder")
     query.epilog = "\n".join(f"{name}: {run.__doc__.splitlines()[0]}" for name, run in ready_made_queries().items())

@@ -5,14 +5,21 @@ import logging
 from pyspark.sql import SparkSession
 
 from orderloom.plans.transform import read_staging
+from orderloom.sources.final_csv import publish_final_csv
 from orderloom.sources.mart import publish_mart
-from orderloom.sources.stages import current_folder
+from orderloom.sources.stages import FileFormat, current_folder
 
 log = logging.getLogger(__name__)
 
 
-def load(spark: SparkSession, staging_path: str, mart_path: str) -> int:
+def load(spark: SparkSession, staging_path: str, mart_path: str, file_format: FileFormat = "parquet") -> int:
     """Replace the mart with staging, newest first, and return its number of rows."""
-    rows = publish_mart(read_staging(spark, staging_path), mart_path)
+    rows = publish_mart(read_staging(spark, staging_path), mart_path, file_format)
     log.info("published %d orders as %s; the files are in %s", rows, mart_path, current_folder(spark, mart_path))
     return rows
+
+
+def load_final_csv(spark: SparkSession, staging_path: str, csv_path: str) -> None:
+    """Publish staging as plain CSV in the folder `csv_path`, which stays the same from run to run."""
+    publish_final_csv(read_staging(spark, staging_path), csv_path)
+    log.info("the final table lies in %s", csv_path)

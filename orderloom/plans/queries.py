@@ -12,21 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions import calendar_day, day_literal
-from orderloom.operators.cleaning import clean_sheet, drop_undated, with_delivery_status
-from orderloom.operators.dedup import SHEET_PRIORITY, overlapping, sheet_winners
+from orderloom.operators.cleaning import clean_orders, clean_sheet, drop_undated, with_delivery_status
+from orderloom.operators.columns import union_sources
+from orderloom.operators.dedup import SHEET_PRIORITY, consolidate, overlapping, sheet_winners
 from orderloom.plans.backfill import backfill_year
 from orderloom.plans.build import MartBuild
 from orderloom.plans.compare import compare_volumes, effect_of_changes
 from orderloom.plans.extract import OrderSources, extract, pull_history, pull_lookup_lists, read_raw_stage
-from orderloom.plans.load import load
-from orderloom.plans.order_history import OrderHistory, orders_as_of, status_periods
+from orderloom.plans.load import load, load_final_csv
+from orderloom.plans.order_history import MonthlyVolumes, OrderHistory, orders_as_of, status_periods, with_changes
+from orderloom.plans.release import REQUIRED_SHARE, orders_per_month, release_mart
 from orderloom.plans.sheet_merge import MergedStage
+from orderloom.plans.star_schema import StarSchema
 from orderloom.plans.transform import transform
 from orderloom.reports.views import monthly_volume, volume_by
+from orderloom.sources.final_csv import read_final_csv
 from orderloom.sources.mart import numbered_mart, open_mart
 from orderloom.sources.store import TableStore
 from orderloom.sources.tables import read_table, read_tables
-from orderloom.sql_parts import CHANGED_HISTORY, LISTS, MART, RAW, RAW_COLUMNS, STATUS, extracted, staged
+from orderloom.sql_parts import CHANGED_HISTORY, DATED, LISTS, MART, RAW, RAW_COLUMNS, STATUS, extracted, staged
 from orderloom.workspace import Workspace, scratch_path
 
 
@@ -73,6 +77,84 @@ def load_mart(spark: SparkSession, folder: str) -> DataFrame:
     return numbered_mart(spark, outputs.path("mart"))
 
 
+def publish_final_csv(spark: SparkSession, folder: str, first_from: date = date(2025, 1, 1)) -> DataFrame:
+    """Publish the final table as CSV three times to one path, and return what a reader of that path finds.
+
+    The first run has only the orders from `first_from` on, the other two have all.
+    """
+    outputs, raw = Workspace(spark), read_table(spark, folder, "stage_orders")
+    _, recent = _batches(raw, "order_date", [first_from])
+    for rows in (recent, raw, raw):
+        transform(rows, outputs.path("staging"))
+        load_final_csv(spark, outputs.path("staging"), outputs.path("final"))
+    return read_final_csv(spark, outputs.path("final"))
+
+
+def gate_mart_release(spark: SparkSession, folder: str, share: float = REQUIRED_SHARE) -> DataFrame:
+    """Offer two new marts for release, one built during a worksheet outage and one after the database changes.
+
+    For each run and month: both volumes, the verdicts, and the volume that reports see afterwards.
+    """
+    names = ("db_orders", "db_order_changes", "sheet_orders", "db_customers", "db_employees")
+    history, changes, sheet, *lists = read_tables(spark, folder, *names)
+    outputs = Workspace(spark)
+    build = MartBuild(spark, outputs.path("build"))
+    build.run(OrderSources.from_tables(folder))
+    runs = []
+    for run_no, inputs in enumerate([(history, None), (with_changes(history, changes), sheet)], start=1):
+        candidate = clean_orders(consolidate(*inputs, *lists))
+        release = release_mart(candidate, build.path("load"), outputs.path(f"candidate_{run_no}"), share)
+        months = release.months.withColumn("released", F.lit(release.released))
+        seen = months.join(orders_per_month(build.mart(), "volume_after"), "month_end", "left").fillna(0)
+        runs.append(outputs.materialize(seen.select(F.lit(run_no).alias("run_no"), "*")))
+    return union_sources(runs)
+
+
+GATE_MART_RELEASE_SQL = f"""
+WITH {MART}, {CHANGED_HISTORY}, new_raw AS ({extracted("changed_history")}), counts AS (
+    SELECT last_day(order_date) AS month_end, count(*) FILTER (run = 0) AS first_mart,
+        count(*) FILTER (run = 1) AS outage, count(*) FILTER (run = 2) AS changed
+    FROM (SELECT 0 AS run, order_date FROM mart UNION ALL SELECT 1, order_date FROM db_orders
+        UNION ALL SELECT 2, order_date FROM new_raw)
+    WHERE order_date IS NOT NULL GROUP BY ALL),
+run_1 AS (
+    SELECT *, 10 * outage >= 9 * first_mart AS passed, bool_and(passed) OVER () AS released,
+        if(released, outage, first_mart) AS second_mart
+    FROM counts),
+run_2 AS (
+    SELECT month_end, second_mart, changed, 10 * changed >= 9 * second_mart AS holds,
+        bool_and(holds) OVER () AS all_hold
+    FROM run_1)
+SELECT 1 AS run_no, month_end, first_mart AS published_volume, outage AS candidate_volume, passed, released,
+    second_mart AS volume_after
+FROM run_1 WHERE first_mart + outage > 0
+UNION ALL SELECT 2, *, if(all_hold, changed, second_mart) FROM run_2 WHERE second_mart + changed > 0"""
+
+
+def build_star_schema(spark: SparkSession, folder: str, cutoffs: Sequence[date] = (date(2025, 1, 1),)) -> DataFrame:
+    """Load `stage_orders` into a star schema period by period, and return the facts with their members.
+
+    The last load is run twice, as it would be by a retried job.
+    """
+    star = StarSchema(spark, scratch_path(spark, "star"))
+    loads = list(enumerate(_batches(clean_orders(read_table(spark, folder, "stage_orders")), "order_date", cutoffs)))
+    for number, staging in loads + loads[-1:]:
+        star.load(staging, load_id=f"period {number}")
+    return star.orders()
+
+
+BUILD_STAR_SCHEMA_SQL = f"""
+WITH {DATED}, loaded AS (
+    SELECT *, min(order_date) OVER (PARTITION BY customer_id, company_name) >= '2025-01-01' AS late_customer,
+        min(order_date) OVER (PARTITION BY employee_id, employee_name) >= '2025-01-01' AS late_employee
+    FROM dated)
+SELECT strftime(order_date, '%Y%m%d')::INT AS date_key,
+    dense_rank() OVER (ORDER BY late_customer, customer_id NULLS FIRST, company_name) AS customer_key,
+    dense_rank() OVER (ORDER BY late_employee, employee_id NULLS FIRST, employee_name) AS employee_key,
+    last_day(order_date) AS month_end, * EXCLUDE (late_customer, late_employee)
+FROM loaded"""
+
+
 def build_mart_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run extract, transform and load, and return the published mart."""
     build = MartBuild(spark, scratch_path(spark, "build"))
@@ -154,7 +236,9 @@ FROM raw"""
 
 def upsert_order_changes(spark: SparkSession, folder: str, cutoffs: Sequence[date] = (date(2025, 7, 1),)) -> DataFrame:
     """Store the order history, apply its changes batch by batch as received, and return it."""
-    history = _stored_history(spark, folder)
+    history = OrderHistory(TableStore(spark, scratch_path(spark, "history")))
+    history.start(read_table(spark, folder, "db_orders"))
+    history.store.commit()
     for batch in _batches(read_table(spark, folder, "db_order_changes"), "received_at", cutoffs):
         history.apply(batch)
         history.store.commit()
@@ -166,11 +250,13 @@ UPSERT_ORDER_CHANGES_SQL = f"WITH {CHANGED_HISTORY} SELECT * FROM changed_histor
 
 def refresh_monthly_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Update the stored monthly volumes from the order changes, and show them before and after."""
-    history = _stored_history(spark, folder)
-    before = history.volumes()
-    history.apply(read_table(spark, folder, "db_order_changes"))
-    history.store.commit()
-    return compare_volumes(before, history.volumes())
+    volumes = MonthlyVolumes(TableStore(spark, scratch_path(spark, "volumes")), read_table(spark, folder, "db_orders"))
+    volumes.start()
+    volumes.store.commit()
+    before = volumes.read()
+    volumes.apply(read_table(spark, folder, "db_order_changes"))
+    volumes.store.commit()
+    return compare_volumes(before, volumes.read())
 
 
 REFRESH_MONTHLY_VOLUME_SQL = f"""
@@ -226,13 +312,6 @@ SELECT order_id, (row_number() OVER later)::INT AS version_no, status, changed_a
 FROM openings WINDOW later AS (PARTITION BY order_id ORDER BY change_id NULLS FIRST)"""
 
 
-def _stored_history(spark: SparkSession, folder: str) -> OrderHistory:
-    history = OrderHistory(TableStore(spark, scratch_path(spark, "history")))
-    history.start(read_table(spark, folder, "db_orders"))
-    history.store.commit()
-    return history
-
-
 def _batches(rows: DataFrame, arrival: str, cutoffs: Sequence[date]) -> list[DataFrame]:
     """`rows` split by their `arrival` time, each cutoff day beginning a new batch."""
     reached = [calendar_day(arrival) >= day_literal(day) for day in cutoffs]

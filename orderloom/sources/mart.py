@@ -4,6 +4,8 @@ A report on a period opens only the folders of its years, and because the files
 sorted, Parquet statistics skip most of what lies outside the period.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,20 +67,27 @@ def open_mart(spark: SparkSession, path: str, cache: bool = False) -> DataFrame:
 
 
 def numbered_mart(spark: SparkSession, path: str) -> DataFrame:
-    """The mart with each row's `position` in the stored order, from 1.
+    """The mart with each row's `position` in the stored order, from 1."""
+    # Spark names its files part-<task>-<id>.c<count>, and both numbers outgrow their padding.
+    numbers = (
+        F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long").alias(name)
+        for name, pattern in (("task", r"^part-(\d+)"), ("file", r"\.c(\d+)\."))
+    )
+    rows = _all_years(_yearly_store(spark, path), *numbers, F.col("_metadata.row_index").alias("place"))
+    return with_stored_position(rows.withColumn("age", -F.col(YEAR)), ["age", "task", "file"])
+
+
+def with_stored_position(rows: DataFrame, file_order: Sequence[str]) -> DataFrame:
+    """Number mart `rows` from 1, given the columns that order their files and a gapless `place` in each.
 
     A position is the row's index in its file plus the rows of all earlier files, so
     only one row per file is ever sorted.
     """
-    whereabouts = (F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
-    rows = _all_years(_yearly_store(spark, path), *whereabouts)
-    # Spark names its files part-<task>-<id>.c<count>, and both numbers outgrow their padding.
-    numbers = (F.regexp_extract("file", pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"\.c(\d+)\."))
-    earlier_files = Window.orderBy(F.desc(YEAR), *numbers).rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("count").over(earlier_files), F.lit(0))
-    offsets = materialize(rows.groupBy(YEAR, "file").count().select(YEAR, "file", rows_before.alias("rows_before")))
-    position = F.col("rows_before") + F.col("place") + 1
-    return lookup(rows, offsets, [YEAR, "file"]).select(position.alias("position"), *schema.MART.names)
+    files = rows.groupBy(*file_order).agg(F.count("*").alias("count"), F.max("place").alias("last_place"))
+    rows_so_far = F.sum("count").over(Window.orderBy(*file_order).rowsBetween(Window.unboundedPreceding, 0))
+    offsets = materialize(files.select(*file_order, (rows_so_far - F.col("last_place")).alias("offset")))
+    position = (F.col("offset") + F.col("place")).alias("position")
+    return lookup(rows, offsets, file_order).select(position, *schema.MART.names)
 
 
 def year_inventory(mart: DataFrame) -> DataFrame:

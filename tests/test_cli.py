@@ -37,6 +37,18 @@ def test_from_csv_files_to_the_mart(spark, tmp_path):
     assert_same_rows(open_mart(spark, str(tmp_path / "mart")).drop("order_year"), MART)
 
 
+def test_staging_is_published_in_each_form(spark, tmp_path):
+    staging, mart = tmp_path / "staging", tmp_path / "mart"
+    write_stage(frame(spark, schema.MART, MART), str(staging))
+    assert run(spark, "load", staging, mart, "--format", "csv") == 0
+    assert run(spark, "publish", staging, tmp_path / "final") == 0
+    assert run(spark, "star", staging, tmp_path / "star", "--load-id", "first") == 0
+    assert_same_rows(read_csv(spark, str(tmp_path / "final"), schema.MART), MART)
+    write_stage(frame(spark, schema.MART, MART[:1]), str(staging))
+    assert run(spark, "release", staging, mart, tmp_path / "holding") == 1
+    assert_same_rows(open_mart(spark, str(mart)), MART)
+
+
 def test_a_stream_takes_what_has_arrived(spark, example_tables, tmp_path):
     inbox = write_tables(tmp_path / "inbox", {"sheet_orders": TABLES["sheet_orders"]})
     assert run(spark, "stream", inbox, tmp_path / "live", "--job", "sheet-into-mart", "--tables", example_tables) == 0
