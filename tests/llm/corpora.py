@@ -28,7 +28,8 @@ def prose(seed: object, words: int) -> str:
 
 
 def odd_texts() -> list[str | None]:
-    return [None, "", " \n\t ", "one", "two words", "É😀\x00 ß", "x" * 30_000, "ha " * 3_000, prose("long", 20_000)]
+    short = [None, "", " \n\t ", "one", "two words", "É😀\x00\N{NO-BREAK SPACE}ß"]
+    return [*short, "x" * 30_000, "ha " * 3_000, prose("long", 20_000)]
 
 
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:

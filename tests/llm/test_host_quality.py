@@ -19,8 +19,8 @@ def test_measures_of_odd_texts(spark, tmp_path):
     verdicts = quality_verdicts(spark, folder)
     assert_agrees_with_sql(verdicts, TEXT_MEASURES_SQL, folder)
     first = verdicts.where("doc_id < 5").select("n_words", "n_repeat_words", "n_dup_lines", "n_symbols", "kept")
-    expected = [(7, 6, 0, 0, False), (4, 4, 0, 0, False), (7, 6, 1, 3, False), (49, 0, 0, 0, False), (50, 0, 0, 0, True)]
-    assert_same_rows(first, expected)
+    too_short = [(7, 6, 0, 0, False), (4, 4, 0, 0, False), (7, 6, 1, 3, False), (49, 0, 0, 0, False)]
+    assert_same_rows(first, [*too_short, (50, 0, 0, 0, True)])
 
 
 def test_texts_are_split_once_and_without_python(spark):

@@ -20,8 +20,9 @@ def test_names_on_the_sample_documents(spark, medium_tables):
 
 
 def test_names_in_odd_texts(spark, tmp_path):
-    texts = ["ends with MIT", "license opens", "MIT_License, mit\nLICENSE; (Apache) license", "émit license mit licenses"]
-    texts += ["general general public license", "mit license " * 9_000, prose(1, 30_000) + " Apache License"]
+    texts = ["ends with MIT", "license opens", "MIT_License, mit\nLICENSE; (Apache) license", "émit license"]
+    texts += ["general general public license", "mit licenses"]
+    texts += ["mit license " * 9_000, prose(1, 30_000) + " Apache License"]
     folder = write_folder(tmp_path, documents=enumerate(texts + odd_texts()))
     assert_agrees_with_sql(license_labels(spark, folder), LICENSE_NAME_PLACES_SQL, folder)
 

@@ -22,7 +22,8 @@ def unmarked_page(number: int) -> str:
     title, *paragraphs = article(number)
     comments = "".join(f"<div><h5>{prose((number, n), 1)}</h5><p>{prose((n, -number), 30)}</p></div>" for n in (7, 8))
     return (
-        f'<div class="q"><a href="/">Home</a> <a href="/n">{prose(number, 3)}</a></div><div class="w">The Daily Loom</div>'
+        f'<div class="q"><a href="/">Home</a> <a href="/n">{prose(number, 3)}</a></div>'
+        '<div class="w">The Daily Loom</div>'
         + ('<div class="e">We store small files on your computer.</div>' if number % 2 else "")
         + f'<div class="r"><div class="t"><h1>{title}</h1><p>{"<p>".join(paragraphs)}<p>Thanks for reading!</p>'
         f'<div class="y">Tell a friend</div></div><div class="u"><p>{prose(("teaser", number), 12)}</p></div>'

@@ -53,7 +53,8 @@ def test_held_out_accuracy(spark, large_tables):
 def test_held_out_labels_change_nothing(spark, small_tables, tmp_path):
     scored = records(toxicity_scores(spark, small_tables))
     held_out = {row["doc_id"] for row in scored if row["held_out"]}
-    labels = [(row["doc_id"], 0, row["toxic"] ^ (row["doc_id"] in held_out)) for row in read_rows(small_tables, "labels")]
+    truth = read_rows(small_tables, "labels")
+    labels = [(row["doc_id"], 0, row["toxic"] ^ (row["doc_id"] in held_out)) for row in truth]
     texts = [(row["doc_id"], row["text"]) for row in read_rows(small_tables, "documents")]
     again = toxicity_scores(spark, write_folder(tmp_path, documents=texts, labels=labels)).select("doc_id", "score")
     assert dict(tuples(again)) == pytest.approx({row["doc_id"]: row["score"] for row in scored}, abs=1e-4)
