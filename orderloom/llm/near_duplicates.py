@@ -19,12 +19,14 @@ from orderloom.llm import arrays
 from orderloom.llm.frames import attach, on_all_cores, one_text_per_id, packed, text_or_empty, unpacked
 from orderloom.llm.superminhash import band_keys, band_layout, shingle_sets, signatures
 from orderloom.llm.union_find import linked_groups
+from orderloom.operators.ordering import top_per_group
 from orderloom.operators.skew import task_count
 from orderloom.workspace import Workspace, materialize
 
 _CHUNK_BYTES = 2**20
 # A longer document takes several places in a block.
 _SHINGLES_PER_PLACE = 2048
+_FIRST_BUCKETS = 3
 _MATRIX_CELLS = 2**21
 _SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
 
@@ -42,9 +44,9 @@ def near_duplicate_groups(
     lower case, is at least `threshold`. Every link is confirmed on the full sets. A pair right at the
     threshold shares no band with probability `miss_rate`; closer pairs are missed far less often.
 
-    A bucket of more than `block_documents` is cut into blocks. Links within the blocks join most of
-    a large group of copies. Only its members outside that group are then compared with the other
-    blocks, so no link is lost and the group is not compared with itself.
+    Buckets are cut into blocks of about `block_documents`. A first pass compares each document within
+    its blocks of a few buckets, which joins most of any group of copies. A second pass covers all
+    buckets and all their blocks, but does not compare a bucket's largest group with itself again.
 
     A text without words, or a null text, has no shingles and no links. Rows without an id are left
     out, rows that share one count once, with the greatest of their texts, and other columns are ignored.
@@ -72,11 +74,11 @@ def near_duplicate_groups(
             filled = tiles.join(sets, "doc_id").repartition(task_count(texts), "tile").sortWithinPartitions("tile")
             return filled.mapInArrow(partial(_confirm_links, least), "doc_id bigint, root bigint").distinct()
 
+        likeliest = top_per_group(members, ["doc_id"], [F.desc("size"), "band"], _FIRST_BUCKETS)
         own_block = F.xxhash64("band", _block_among("band", F.col("blocks"))).alias("tile")
-        groups = linked_groups(store(confirm(members.select("doc_id", own_block))), workspace)
-        if not (crowded := members.where("blocks > 1")).isEmpty():
-            links = confirm(_tiles_across_blocks(crowded, groups, workspace))
-            groups = linked_groups(store(links.unionByName(groups)), workspace)
+        groups = linked_groups(store(confirm(likeliest.select("doc_id", own_block))), workspace)
+        further_links = confirm(_remaining_tiles(members, groups, workspace))
+        groups = linked_groups(store(further_links.unionByName(groups)), workspace)
 
         leaders = attach(distinct.select("digest", "doc_id"), groups, ["doc_id"], "left")
         labels = store(leaders.select("digest", F.coalesce("root", "doc_id").alias("root")))
@@ -115,7 +117,7 @@ def _linkable(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _bucket_members(entries: DataFrame, block_documents: int, workspace: Workspace) -> DataFrame:
-    """`band`, `doc_id`, the share of a block that the document `fills`, and the bucket's number of `blocks`.
+    """`band`, `doc_id`, the share of a block that the document `fills`, and the bucket's `size` and `blocks`.
 
     Close copies agree in many bands. Of buckets with the same members, one is enough.
     """
@@ -127,14 +129,14 @@ def _bucket_members(entries: DataFrame, block_documents: int, workspace: Workspa
         F.ceil(F.sum("fills")).alias("blocks"),
     )
     different = buckets.where("size > 1").groupBy("members", "size", "blocks").agg(F.min("band").alias("band"))
-    return attach(entries, workspace.materialize(different.select("band", "blocks")), ["band"])
+    return attach(entries, workspace.materialize(different.drop("members")), ["band"])
 
 
 def _block_among(pool: str, blocks: Column) -> Column:
     return F.pmod(F.xxhash64(pool, "doc_id"), blocks)
 
 
-def _tiles_across_blocks(members: DataFrame, groups: DataFrame, workspace: Workspace) -> DataFrame:
+def _remaining_tiles(members: DataFrame, groups: DataFrame, workspace: Workspace) -> DataFrame:
     """Tiles in which any two members of a bucket meet, unless both are in its largest group already.
 
     A large group fills a bucket in every band. Those buckets are pooled, so that they are compared once.
