@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import broadcast_limit, join_on, lookup, spread
@@ -13,6 +13,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows of a few numbers each, so some tens of megabytes as a hash table.
 _BROADCAST_ROWS = 500_000
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_arrow_batches(spark: SparkSession) -> None:
+    """Send rows to Python workers 4 MB at a time from now on, unless the session has chosen a size.
+
+    Every task holds several copies of a batch outside the heap, and texts fill Spark's default of 64 MB.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 4 * 2**20)
+
 
 def text_or_empty(name: str = "text") -> Column:
     """The column, with the empty text in place of null."""

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import arrays
-from orderloom.llm.frames import attach, on_all_cores, one_text_per_id, packed, text_or_empty, unpacked
+from orderloom.llm.frames import (
+    attach,
+    on_all_cores,
+    one_text_per_id,
+    packed,
+    prefer_small_arrow_batches,
+    text_or_empty,
+    unpacked,
+)
 from orderloom.llm.superminhash import band_keys, band_layout, shingle_sets, signatures
 from orderloom.llm.union_find import linked_groups
 from orderloom.operators.ordering import top_per_group
@@ -55,6 +63,7 @@ def near_duplicate_groups(
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive")
     texts, least = one_text_per_id(documents), Fraction(threshold).limit_denominator(10**6)
     sketch = partial(_sketch, shingle_words, *band_layout(threshold, miss_rate))
+    prefer_small_arrow_batches(documents.sparkSession)
     with Workspace(documents.sparkSession) as workspace:
         store = workspace.materialize
         sketches = store(on_all_cores(texts).mapInArrow(sketch, _SKETCHES))

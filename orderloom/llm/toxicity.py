@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from orderloom.llm import arrays
-from orderloom.llm.frames import attach, on_all_cores, text_or_empty
+from orderloom.llm.frames import attach, on_all_cores, prefer_small_arrow_batches, text_or_empty
 from orderloom.workspace import Workspace
 
 _NGRAM_LENGTHS = (4, 6, 8)
@@ -71,6 +71,7 @@ def train_toxicity_model(
     documents count each time, and other columns are ignored. Without examples of both classes, or without
     a telling n-gram, every text gets the smoothed share of toxic labels: a quarter if there are none.
     """
+    prefer_small_arrow_batches(documents.sparkSession)
     with Workspace(documents.sparkSession) as workspace:
         known = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         classes = workspace.materialize(known.agg(F.max("toxic").cast("int").alias("label")))
