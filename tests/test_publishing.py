@@ -17,7 +17,7 @@ from orderloom.sources.mart import open_mart, publish_mart
 from orderloom.sources.store import TableStore
 from orderloom.sql_parts import DATED
 from tests.builders import at, frame
-from tests.comparison import assert_same_rows, run_sql, tuples
+from tests.comparison import assert_same_rows, run_sql
 from tests.worked_example import MART
 
 
