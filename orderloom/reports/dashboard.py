@@ -71,16 +71,22 @@ def report(spark: SparkSession, mart_path: str, report_folder: str, selection: S
 
     counted = deliver(
         period=period_labels(mart, selection),
-        monthly=views.monthly_volume(selected),
+        employee_months=views.monthly_volume(selected, "employee_name"),
         top_customers=views.top_customer_status(selected),
-        employees=views.employee_status(selected),
         olap=views.olap_volume(selected),
         orders=newest_first(selected.select(*schema.MART.names)),
     )
-    # The KPI block and the status split follow from the monthly counts, which saves two scans.
+    # Four views follow from the counts per month, employee and status, which saves three scans.
+    employee_months = counted.pop("employee_months")
+
+    def volume_by(*keys: str) -> DataFrame:
+        return employee_months.groupBy(*keys).agg(F.sum("volume").alias("volume"))
+
     derived = deliver(
-        kpis=views.kpis_of_volumes(counted["monthly"]),
-        status=views.with_share(counted["monthly"].groupBy("status").agg(F.sum("volume").alias("volume"))),
+        monthly=volume_by("month_end", "status"),
+        employees=volume_by("employee_name", "status"),
+        kpis=views.kpis_of_volumes(employee_months),
+        status=views.with_share(volume_by("status")),
     )
     store.commit()
     log.info("stored the report for %s in %s", selection, report_folder)
