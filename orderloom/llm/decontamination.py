@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.frames import attach, on_all_cores, packed, text_or_empty, unpacked
-from orderloom.operators.skew import as_build_side
+from orderloom.operators.skew import fits_in_memory, lookup
 from orderloom.workspace import materialize
 
 _TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+){0,6}|[%\p{Sc}]"
@@ -66,7 +66,9 @@ def benchmark_matches(
     widths = sorted(width for (width,) in items.select(F.size("wanted")).distinct().collect()) or [window]
     texts = on_all_cores(documents.select("doc_id", "text")).withColumn("text_hash", F.xxhash64("text"))
     probes = _windows(_templates(texts, _DOCUMENT).withColumn("width", F.explode(F.lit(widths))), window)
-    hits = _possibly_among(probes.select(*_DOCUMENT, "key", "start", "found"), items).join(as_build_side(items), "key")
+    candidates = _possibly_among(probes.select(*_DOCUMENT, "key", "start", "found"), items)
+    # A shuffled join first looks for much-copied windows to salt, which must not tokenise the texts again.
+    hits = lookup(candidates if fits_in_memory(items) else materialize(candidates), items, ["key"], "inner")
 
     def aligned_token(wanted: Column, index: Column) -> Column:
         place, is_slot = F.col("item_start") + index, F.col("template")[index] > 0
@@ -192,4 +194,5 @@ def _possibly_among(probes: DataFrame, items: DataFrame) -> DataFrame:
     word = F.pmod(F.shiftright("key", 6), F.lit(_FILTER_WORDS))
     bit = F.expr("shiftleft(1L, int(key & 63))")
     bitmap = items.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return probes.join(F.broadcast(bitmap), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return probes.join(F.broadcast(bitmap), is_set).select(*probes.columns)
