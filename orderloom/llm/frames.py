@@ -50,6 +50,11 @@ def one_text_per_id(documents: DataFrame) -> DataFrame:
     return texts.groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
+def is_short(table: DataFrame) -> bool:
+    """Whether the stored `table` of narrow rows, by their count, may be broadcast."""
+    return broadcast_limit(table.sparkSession) >= 0 and table.count() <= _BROADCAST_ROWS
+
+
 def attach(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
@@ -58,7 +63,7 @@ def attach(
     Shuffling texts costs far more than a broadcast, so the table is counted and sent to all
     executors if it is short. A longer one is joined with its hot keys salted.
     """
-    if broadcast_limit(rows.sparkSession) >= 0 and table.count() <= _BROADCAST_ROWS:
+    if is_short(table):
         return join_on(rows, F.broadcast(table), keys, how, match_nulls)
     return lookup(rows, table, keys, how, match_nulls)
 

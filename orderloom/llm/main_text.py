@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.llm.draws import with_distinct_draws
 from orderloom.llm.frames import text_or_empty
 from orderloom.llm.wrappers import main_texts
 from orderloom.operators.skew import task_count
@@ -28,27 +29,23 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     """`page_id`, `url` and the article `text` of every row of `pages`, which also holds `html`.
 
     Each host's pages are dealt by hash into cohorts of about `cohort_pages`, and a wrapper is
-    induced from each whole cohort, so a host of any size is spread over many tasks. Constant
-    slots are template. The article is the region with most varying text; markup only rules out
-    what varies without being content, such as rotating adverts and reader comments.
+    induced from each whole cohort, so a host of any size is spread over many tasks, even if its
+    pages share an id and a URL. Constant slots are template. The article is the region with most
+    varying text; markup only rules out what varies without being content, such as rotating adverts
+    and reader comments.
 
     Null or empty HTML gives the empty text. Pages without a URL count as one host. A host's only
     page has no constant slots. Repeated rows each give a row, and other columns are ignored.
     """
-    hosted = pages.select(
-        F.col("page_id").cast("long"),
-        "url",
-        text_or_empty("html").alias("html"),
-        F.xxhash64(host_of(F.col("url"))).alias("host"),
-    )
-    slice_pages = max(cohort_pages, hosted.count() // _MAX_SLICED_HOSTS + 1)
-    slices = hosted.groupBy("host").agg(F.ceil(F.count("*") / slice_pages).alias("slices")).where("slices > 1")
-    draw = F.xxhash64("page_id", "url")
+    pages = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html").alias("html"))
+    hosted, hosts = with_distinct_draws(pages, F.xxhash64("page_id", "url"), host=F.xxhash64(host_of(F.col("url"))))
+    slice_pages = max(cohort_pages, hosts.count() // _MAX_SLICED_HOSTS + 1)
+    slices = hosts.groupBy("host").agg(F.ceil(F.count("*") / slice_pages).alias("slices")).where("slices > 1")
     return (
         hosted.join(F.broadcast(slices), "host", "left")
-        .select("host", F.pmod(draw, F.coalesce("slices", F.lit(1))).alias("slice"), "page_id", "url", "html")
-        .repartition(task_count(hosted), "host", "slice")
-        .sortWithinPartitions("host", "slice", draw, "html")
+        .select("host", F.pmod("draw", F.coalesce("slices", F.lit(1))).alias("slice"), "draw", "record.*")
+        .repartition(task_count(pages), "host", "slice")
+        .sortWithinPartitions("host", "slice", "draw")
         .mapInArrow(partial(_extract, cohort_pages), "page_id bigint, url string, text string")
     )
 

@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.frames import WORD, attach, packed, text_or_empty, unpacked
+from orderloom.llm.draws import with_distinct_draws
+from orderloom.llm.frames import WORD, attach, text_or_empty, unpacked
 from orderloom.operators.ordered_groups import OrderedGroups
 from orderloom.workspace import materialize
 
@@ -69,16 +70,15 @@ def mix_sources(
     weight aimed at. These three are added if `annotate` is set, and replace columns of the same name.
 
     `tokens` defaults to `word_tokens`. Every row counts at least one, also with a null text. Rows
-    without a source form one source. Repeated rows and rows without an id are mixed like any others.
+    without a source form one source. Repeated rows and rows without an id are dealt to blocks like any others.
     """
-    rows = packed(
+    rows, sizes = with_distinct_draws(
         documents,
+        F.xxhash64(F.lit(seed), "doc_id", "text"),
         # Wrapped, because a struct of null equals another in a join.
         source=F.struct("source"),
-        draw=F.xxhash64(F.lit(seed), "doc_id", "text"),
         size=F.greatest((word_tokens() if tokens is None else tokens).cast("long"), F.lit(1)),
     )
-    sizes = materialize(rows.drop("record"))
     totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("tokens")))
     sources = temperature_weights(totals, target_entropy, max_epochs, budget)
 

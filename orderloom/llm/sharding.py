@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.llm.frames import packed, text_or_empty, unpacked
+from orderloom.llm.draws import with_distinct_draws
+from orderloom.llm.frames import text_or_empty, unpacked
 from orderloom.operators.ordered_groups import OrderedGroups
-from orderloom.workspace import materialize
 
 # What a record is taken to need in memory besides its text.
 _RECORD_BYTES = 128
@@ -25,18 +25,17 @@ def shuffle_into_shards(documents: DataFrame, shards: int, seed: int = 0, bucket
     permutation, which is cut into shards whose row counts are at most one apart. The result depends
     on the rows and the arguments, not on how the input is partitioned.
 
-    Null ids and texts are shuffled like any others. Rows that are equal in both get a slot each, in
-    one bucket. Other columns are kept, except that an earlier `shard` or `slot` is replaced.
+    Null ids and texts are shuffled like any others. Rows that are equal in both are scattered each on its
+    own, however many they are. Other columns are kept, except that an earlier `shard` or `slot` is replaced.
     """
     if shards < 1 or seed < 0:
         raise ValueError("shards must be positive and seed not negative")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     size = F.octet_length(text_or_empty()) + _RECORD_BYTES
-    sizes = materialize(documents.select(draw.alias("draw"), size.alias("size")))
+    drawn, sizes = with_distinct_draws(documents, F.xxhash64(F.lit(seed), "doc_id", "text"), size=size)
     rows, total_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
     bucket = F.pmod("draw", F.lit(max(shards, math.ceil((total_bytes or 0) / bucket_bytes)))).alias("bucket")
     ends = OrderedGroups.of(sizes.groupBy(bucket).count(), [], ["bucket"]).with_running_total("end", F.col("count"))
-    scattered = packed(documents, draw=draw).select("*", bucket)
+    scattered = drawn.select("record", "draw", bucket)
     layout = StructType([scattered.schema["record"]]).add("shard", "integer").add("slot", "long")
     buckets = scattered.groupBy("bucket").cogroup(ends.rows().groupBy("bucket"))
     return unpacked(buckets.applyInArrow(partial(_shuffle_bucket, seed, rows, shards), layout), "shard", "slot")

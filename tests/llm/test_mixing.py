@@ -63,6 +63,12 @@ def test_odd_rows_of_one_source_come_back_once_per_epoch(spark):
     assert tuples(mix_sources(documents(spark, []))) == []
 
 
+def test_copies_of_a_row_are_sampled_like_other_rows(spark):
+    rows = table(spark, "documents", [*((n, "one") for n in range(800)), *[(None, "again")] * 400])
+    texts = Counter(row["text"] for row in records(mix_sources(rows, budget=0.5, block_tokens=50)))
+    assert texts.total() == 600 and 160 < texts["again"] < 240
+
+
 def test_the_sample_mixture_is_as_large_as_the_corpus(spark, medium_tables):
     size = sum(row["n_chars"] for row in read_rows(medium_tables, "documents"))
     assert sum(row["n_chars"] for row in records(source_mixture(spark, medium_tables))) == pytest.approx(size, rel=0.05)

@@ -47,6 +47,13 @@ def test_the_order_follows_the_seed_and_not_the_input_layout(spark):
     assert 0.45 < np.mean(np.diff(first) > 0) < 0.55
 
 
+def test_copies_of_a_row_are_spread_over_all_shards(spark):
+    rows = table(spark, "documents", [*((n, str(n)) for n in range(800)), *[(None, None)] * 400])
+    shuffled = shuffle_into_shards(rows, 8, bucket_bytes=5_000)
+    counts = Counter(shard for (shard,) in tuples(shuffled.where("doc_id IS NULL").select("shard")))
+    assert counts.total() == 400 and all(30 < counts[shard] < 70 for shard in range(8))
+
+
 def test_files_are_in_slot_order_and_none_are_written_for_nothing(spark, tmp_path):
     write_shards(documents(spark, map(str, range(300))), str(tmp_path / "shards"), 3)
     slots = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in tmp_path.glob("shards/shard=*/*.parquet")]
