@@ -1,6 +1,7 @@
 """Checks of JSON values against JSON Schema, as column expressions."""
 
 import json
+import operator
 from collections.abc import Mapping
 from typing import Any
 
@@ -21,45 +22,96 @@ _TYPE_PATTERNS = {
     "boolean": "^(true|false)$",
     "null": "^null$",
 }
-_CHECKED_KEYWORDS = {"type", "enum", "minimum", "maximum", "required", "properties", "additionalProperties", "items"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples"}
+# For each keyword that sets a bound: its fault, what it measures, and the comparison that breaks it.
+_BOUNDS = {
+    "minimum": ("too_small", "number", operator.lt),
+    "maximum": ("too_large", "number", operator.gt),
+    "exclusiveMinimum": ("not_above", "number", operator.le),
+    "exclusiveMaximum": ("not_below", "number", operator.ge),
+    "minLength": ("too_short", "characters", operator.lt),
+    "maxLength": ("too_long", "characters", operator.gt),
+    "minItems": ("too_few", "items", operator.lt),
+    "maxItems": ("too_many", "items", operator.gt),
+}
+_VALUE_KEYWORDS = {"type", "enum", "const", "pattern", "uniqueItems", *_BOUNDS}
+_NESTING_KEYWORDS = {"required", "properties", "additionalProperties", "items", "allOf", "anyOf", "oneOf", "$ref"}
+_ANNOTATIONS = {"$schema", "$comment", "$defs", "title", "description", "default", "examples", "format", "deprecated"}
 
 
 def violations(value: Column, schema: Schema, path: str) -> Column:
     """What is wrong with the variant `value`, each fault as `<kind>:<path>`. An absent value has no faults.
 
-    The schema may nest objects and arrays. A keyword that would not be checked raises `ValueError`.
+    The schema may nest objects, arrays and alternatives, and refer to its own `$defs`. Patterns are
+    Java's. A keyword that would not be checked, or a reference that is unknown or circular, raises `ValueError`.
     """
-    if unknown := schema.keys() - _CHECKED_KEYWORDS - _ANNOTATIONS:
+    definitions = {f"#/$defs/{name}": part for name, part in schema.get("$defs", {}).items()}
+    return F.array_distinct(_violations(value, schema, path, definitions))
+
+
+def _violations(value: Column, schema: Schema, path: str, definitions: Mapping[str, Schema]) -> Column:
+    if unknown := schema.keys() - _VALUE_KEYWORDS - _NESTING_KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"unsupported schema keywords at {path}: {sorted(unknown)}")
-    text = F.to_json(value)
-    fields, items = value.try_cast("map<string,variant>"), value.try_cast("array<variant>")
-    number = F.when(text.rlike(_TYPE_PATTERNS["number"]), value.try_cast("double"))
-    properties = schema.get("properties", {})
 
+    def of_each(values: Column, part: Schema, suffix: str) -> Column:
+        found = F.transform(values, lambda each: _violations(each, part, path + suffix, definitions))
+        return F.coalesce(F.flatten(found), names_where({}))
+
+    def fitting(keyword: str) -> Column:
+        fits = (F.size(_violations(value, part, path, definitions)) == 0 for part in schema[keyword])
+        return F.when(value.isNotNull(), sum(fit.cast("int") for fit in fits))
+
+    fields, properties = value.try_cast("map<string,variant>"), schema.get("properties", {})
     faults = {f"missing:{path}.{name}": ~F.map_contains_key(fields, name) for name in schema.get("required", ())}
-    if "type" in schema:
-        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-        faults[f"wrong_type:{path}"] = ~text.rlike("|".join(_TYPE_PATTERNS[name] for name in types))
-    if "enum" in schema:
-        choices = [F.to_json(F.parse_json(F.lit(json.dumps(choice)))) for choice in schema["enum"]]
-        faults[f"not_allowed:{path}"] = ~text.isin(choices)
-    if "minimum" in schema:
-        faults[f"too_small:{path}"] = number < schema["minimum"]
-    if "maximum" in schema:
-        faults[f"too_large:{path}"] = number > schema["maximum"]
-
-    nested = [violations(fields[name], part, f"{path}.{name}") for name, part in properties.items()]
+    faults |= {f"{kind}:{path}": condition for kind, condition in _value_faults(value, schema).items()}
+    if "anyOf" in schema:
+        faults[f"no_alternative:{path}"] = fitting("anyOf") == 0
+    if "oneOf" in schema:
+        faults[f"not_one_alternative:{path}"] = fitting("oneOf") != 1
+
+    nested = [_violations(fields[name], part, f"{path}.{name}", definitions) for name, part in properties.items()]
+    nested += [_violations(value, part, path, definitions) for part in schema.get("allOf", ())]
     others = F.map_values(F.map_filter(fields, lambda name, _: ~name.isin(list(properties))))
     if (additional := schema.get("additionalProperties", True)) is False:
         faults[f"unknown_field:{path}"] = F.array_size(others) > 0
     elif additional is not True:
-        nested.append(_violations_of_each(others, additional, f"{path}.*"))
+        nested.append(of_each(others, additional, ".*"))
     if "items" in schema:
-        nested.append(_violations_of_each(items, schema["items"], f"{path}[]"))
+        nested.append(of_each(value.try_cast("array<variant>"), schema["items"], "[]"))
+    if "$ref" in schema:
+        unvisited = dict(definitions)
+        if (target := unvisited.pop(schema["$ref"], None)) is None:
+            raise ValueError(f"unknown or circular reference at {path}: {schema['$ref']}")
+        nested.append(_violations(value, target, path, unvisited))
     return F.concat(names_where(faults), *nested)
 
 
-def _violations_of_each(values: Column, schema: Schema, path: str) -> Column:
-    found = F.array_distinct(F.flatten(F.transform(values, lambda value: violations(value, schema, path))))
-    return F.coalesce(found, names_where({}))
+def _value_faults(value: Column, schema: Schema) -> dict[str, Column]:
+    """When the value itself has each kind of fault. A bound or pattern applies only to values of its type."""
+    text, items = F.to_json(value), value.try_cast("array<variant>")
+    string = F.when(text.rlike(_TYPE_PATTERNS["string"]), value.try_cast("string"))
+    measures = {
+        "number": F.when(text.rlike(_TYPE_PATTERNS["number"]), value.try_cast("double")),
+        "characters": F.length(string),
+        "items": F.array_size(items),
+    }
+    faults = {}
+    if "type" in schema:
+        types = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        faults["wrong_type"] = ~text.rlike("|".join(_TYPE_PATTERNS[name] for name in types))
+    if "enum" in schema:
+        faults["not_allowed"] = ~text.isin(list(map(_canonical, schema["enum"])))
+    if "const" in schema:
+        faults["wrong_value"] = text != _canonical(schema["const"])
+    if "pattern" in schema:
+        faults["wrong_form"] = ~string.rlike(schema["pattern"])
+    if schema.get("uniqueItems"):
+        distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+        faults["repeated_item"] = F.array_size(distinct) < measures["items"]
+    for keyword, (kind, measure, breaks) in _BOUNDS.items():
+        if keyword in schema:
+            faults[kind] = breaks(measures[measure], schema[keyword])
+    return faults
+
+
+def _canonical(constant: object) -> Column:
+    return F.to_json(F.parse_json(F.lit(json.dumps(constant))))

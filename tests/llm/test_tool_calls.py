@@ -52,8 +52,38 @@ def test_arguments_are_checked_against_their_schema(spark):
     }
     values = spark.createDataFrame([(text,) for text in cases], "text string")
     assert dict(tuples(values.select("text", violations(F.parse_json("text"), TOOLS["book"], "a")))) == cases
-    with pytest.raises(ValueError, match="pattern"):
-        violations(F.parse_json("text"), {"pattern": "x"}, "a")
+    with pytest.raises(ValueError, match="patternProperties"):
+        violations(F.parse_json("text"), {"patternProperties": {}}, "a")
+
+
+def test_bounds_patterns_alternatives_and_references(spark):
+    schema = {
+        "$defs": {"code": {"type": "string", "minLength": 2, "maxLength": 3, "pattern": "^[A-ZÅ]+$"}},
+        "properties": {
+            "via": {"items": {"$ref": "#/$defs/code"}, "minItems": 1, "maxItems": 2, "uniqueItems": True},
+            "to": {"anyOf": [{"$ref": "#/$defs/code"}, {"type": "null"}]},
+            "seats": {"oneOf": [{"type": "integer"}, {"minimum": 5}]},
+            "share": {"allOf": [{"exclusiveMinimum": 0}, {"exclusiveMaximum": 1}]},
+            "fare": {"const": {"x": 1, "y": None}},
+            "day": {"format": "date", "minLength": 10},
+        },
+    }
+    cases = {
+        "{}": [],
+        '{"via": ["ÅÅÅ", "OS"], "to": null, "seats": 5.5, "share": 0.5, "fare": {"y": null, "x": 1.0}, "day": 1}': [],
+        '{"via": []}': ["too_few:a.via"],
+        '{"via": ["A", "A", "OS"]}': ["repeated_item:a.via", "too_many:a.via", "too_short:a.via[]"],
+        '{"via": ["OSLO"]}': ["too_long:a.via[]"],
+        '{"via": ["os"], "to": "OS", "seats": 4}': ["wrong_form:a.via[]"],
+        '{"to": 3, "seats": 6}': ["no_alternative:a.to", "not_one_alternative:a.seats"],
+        '{"seats": 4.5, "share": 0}': ["not_one_alternative:a.seats", "not_above:a.share"],
+        '{"share": 1, "fare": null}': ["not_below:a.share", "wrong_value:a.fare"],
+    }
+    values = spark.createDataFrame([(text,) for text in cases], "text string")
+    assert dict(tuples(values.select("text", violations(F.parse_json("text"), schema, "a")))) == cases
+    circular = {"$ref": "#/$defs/tree", "$defs": {"tree": {"items": {"$ref": "#/$defs/tree"}}}}
+    with pytest.raises(ValueError, match="circular"):
+        violations(F.parse_json("text"), circular, "a")
 
 
 def test_a_transcript_is_ordered_and_canonical(spark):
