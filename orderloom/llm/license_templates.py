@@ -18,8 +18,25 @@ FAMILY_NAMES = (
     Template("gpl", "General Public License"),
 )
 
+# SPDX identifiers of common licenses, with the label of each.
+_SPDX_LABELS = {
+    "AGPL-3.0": "agpl",
+    "Apache-2.0": "apache-2.0",
+    "BSD-2-Clause": "bsd",
+    "BSD-3-Clause": "bsd",
+    "GPL-2.0": "gpl-2.0",
+    "GPL-3.0": "gpl-3.0",
+    "ISC": "isc",
+    "LGPL-2.1": "lgpl",
+    "LGPL-3.0": "lgpl",
+    "MIT": "mit",
+    "MPL-2.0": "mpl-2.0",
+    "Unlicense": "unlicense",
+}
+
 # Short declarations, and the opening words of the licenses' standard notices.
 NOTICES = (
+    *(Template(label, f"SPDX-License-Identifier: {identifier}") for identifier, label in _SPDX_LABELS.items()),
     Template("all-rights-reserved", "All rights reserved"),
     Template("apache-2.0", "Apache License, Version 2.0"),
     Template("gpl-2.0", "GNU General Public License, version 2"),

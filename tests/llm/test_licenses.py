@@ -59,3 +59,13 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
 def test_a_key_phrase_must_be_in_its_wording(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(documents(spark, ["text"]), [Template("own", "some wording", ("other",))])
+
+
+def test_spdx_tags_name_their_license(spark):
+    cases = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0"],
+        "# spdx-license-identifier: LGPL-2.1-only\n# SPDX-License-Identifier: BSD-3-Clause": ["lgpl", "bsd"],
+        "Add an SPDX-License-Identifier line, as they do at MIT": [],
+    }
+    found = tuples(scan_licenses(documents(spark, cases)).orderBy("doc_id").select("matches.label"))
+    assert [labels for (labels,) in found] == list(cases.values())
