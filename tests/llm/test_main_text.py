@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 
 import pytest
 
@@ -86,6 +87,13 @@ def test_a_large_host_and_odd_rows(spark):
     assert tuples(extract_main_text(table(spark, "pages", []))) == []
 
 
+def test_pages_without_id_or_address_are_spread_over_tasks(spark):
+    texts = extract_main_text(table(spark, "pages", [(None, None, unmarked_page(n)) for n in range(300)]), 16)
+    found = tuples(texts.selectExpr("text", "spark_partition_id()"))
+    assert sorted(text for text, _ in found) == sorted("\n\n".join(article(n)) for n in range(300))
+    assert max(Counter(task for _, task in found).values()) < 150
+
+
 def test_the_sample_pages_give_their_article_element(spark, medium_tables):
     expected = []
     for page in read_rows(medium_tables, "pages"):
