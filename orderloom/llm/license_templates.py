@@ -34,9 +34,8 @@ _SPDX_LABELS = {
     "Unlicense": "unlicense",
 }
 
-# Short declarations, and the opening words of the licenses' standard notices.
+# Short declarations, the opening words of the licenses' standard notices, and the tags in source files.
 NOTICES = (
-    *(Template(label, f"SPDX-License-Identifier: {identifier}") for identifier, label in _SPDX_LABELS.items()),
     Template("all-rights-reserved", "All rights reserved"),
     Template("apache-2.0", "Apache License, Version 2.0"),
     Template("gpl-2.0", "GNU General Public License, version 2"),
@@ -89,4 +88,5 @@ NOTICES = (
         )
         for version in (2, 3)
     ),
+    *(Template(label, f"SPDX-License-Identifier: {identifier}") for identifier, label in _SPDX_LABELS.items()),
 )
