@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.llm import arrays
 from orderloom.llm.frames import attach, on_all_cores, prefer_small_arrow_batches, text_or_empty
+from orderloom.operators.skew import estimated_bytes
 from orderloom.workspace import Workspace
 
 _NGRAM_LENGTHS = (4, 6, 8)
@@ -25,6 +26,7 @@ _FEATURE_BITS = 22
 # Counts travel in this many slices of the feature space, not one row per n-gram.
 _SLABS = 64
 _CHUNK_BYTES = 2**17
+_COUNTED_BYTES_PER_TASK = 2**30
 # The chi-squared value that chance exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
 # The 32-bit FNV prime, and 2**32 divided by the golden ratio.
@@ -78,7 +80,7 @@ def train_toxicity_model(
         texts = on_all_cores(documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
         examples = attach(texts, classes, ["doc_id"]).select("label", "text")
         clean, toxic = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-        features, ratios = _log_count_ratios(examples, clean, toxic, max_features)
+        features, ratios = _log_count_ratios(examples.coalesce(counting_tasks(texts)), clean, toxic, max_features)
         if not len(features):
             return ToxicityModel(features, ratios, math.log((toxic + 0.5) / (clean + 1.5)))
         layout = StructType().add("label", "integer").add("features", VectorUDT())
@@ -94,6 +96,15 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return documents.where(model.score(F.col("text")) < threshold)
 
 
+def counting_tasks(texts: DataFrame) -> int:
+    """The most tasks that count the n-grams of `texts`: one per core, or one per gigabyte if that is more.
+
+    Each reports a whole table of counts, so few are better, but a lost task has to read its share again.
+    """
+    by_size = min(math.ceil(estimated_bytes(texts) / _COUNTED_BYTES_PER_TASK), np.iinfo(np.int32).max)
+    return max(texts.sparkSession.sparkContext.defaultParallelism, by_size)
+
+
 def _ngram_sets(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct, sorted pairs of a text's number and a hashed n-gram of it, in lower case between two spaces."""
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -122,9 +133,7 @@ def _log_count_ratios(examples: DataFrame, clean: int, toxic: int, limit: int) -
     """The telling features, sorted, and their ratios."""
     if not clean or not toxic:
         return np.empty(0, np.int64), np.empty(0)
-    # Each task reports a whole table of counts, so there is only one per core.
-    tasks = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
-    counts = tasks.mapInArrow(_count_ngrams, "slab bigint, cells array<int>, counts array<int>")
+    counts = examples.mapInArrow(_count_ngrams, "slab bigint, cells array<int>, counts array<int>")
     slabs = counts.repartition("slab").sortWithinPartitions("slab")
     rated = slabs.mapInArrow(partial(_rate_ngrams, clean, toxic), "feature bigint, ratio double, evidence double")
     chosen = rated.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow().sort_by("feature")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm.queries import toxicity_scores
-from orderloom.llm.toxicity import drop_toxic, train_toxicity_model
+from orderloom.llm.toxicity import counting_tasks, drop_toxic, train_toxicity_model
 from tests.comparison import assert_same_rows, records, tuples
 from tests.llm.corpora import documents, odd_texts, prose, read_rows, table, write_folder
 
@@ -38,6 +38,12 @@ def test_without_both_classes_every_text_gets_the_base_rate(spark, labels, score
     assert_same_rows(rows.select(constant.score(F.col("text"))), [(score,), (score,)])
 
 
+def test_a_counting_task_does_not_grow_with_the_corpus(spark):
+    rows_per_gigabyte = 2**30 // 8
+    assert counting_tasks(spark.range(10)) == spark.sparkContext.defaultParallelism
+    assert counting_tasks(spark.range(100_000 * rows_per_gigabyte)) == 100_000
+
+
 def test_no_rows(spark, tmp_path):
     assert tuples(toxicity_scores(spark, write_folder(tmp_path))) == []
 
