@@ -5,20 +5,16 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from orderloom.llm import arrays
+from orderloom.llm import arrays, lbfgs
 from orderloom.llm.frames import attach, on_all_cores, prefer_small_arrow_batches, text_or_empty
-from orderloom.operators.skew import estimated_bytes
+from orderloom.operators.skew import estimated_bytes, fits_in_memory
 from orderloom.workspace import Workspace
 
 _NGRAM_LENGTHS = (4, 6, 8)
@@ -27,6 +23,7 @@ _FEATURE_BITS = 22
 _SLABS = 64
 _CHUNK_BYTES = 2**17
 _COUNTED_BYTES_PER_TASK = 2**30
+_GRADIENTS_PER_SUM = 8
 # The chi-squared value that chance exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
 # The 32-bit FNV prime, and 2**32 divided by the golden ratio.
@@ -61,16 +58,16 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_features: int = 50_000, penalty: float = 1.0, iterations: int = 40
+    documents: DataFrame, labels: DataFrame, penalty: float = 1.0, iterations: int = 40
 ) -> ToxicityModel:
     """Learn from all `documents` whose `doc_id` has a `toxic` label of 0 or 1 in `labels`. Only texts are features.
 
-    Every n-gram is counted once per document and class. Those that differ between the classes beyond
-    chance, the clearest `max_features` at most, are scaled by the log of the ratio of their two rates.
-    Spark then fits a logistic regression to them, with an L2 `penalty`.
+    Every n-gram is counted once per distinct text and class. All that differ between the classes beyond
+    chance are scaled by the log of the ratio of their two rates; the hash space alone bounds their number.
+    A logistic regression with an L2 `penalty` is then fitted to them, each step a pass over all examples.
 
-    Null ids and labels are skipped, a null text is empty, and an id with both labels is toxic. Repeated
-    documents count each time, and other columns are ignored. Without examples of both classes, or without
+    Null ids and labels are skipped, a null text is empty, and an id with both labels is toxic. Copies of
+    a text count once per class, and other columns are ignored. Without examples of both classes, or without
     a telling n-gram, every text gets the smoothed share of toxic labels: a quarter if there are none.
     """
     prefer_small_arrow_batches(documents.sparkSession)
@@ -78,17 +75,14 @@ def train_toxicity_model(
         known = labels.where(F.col("toxic").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         classes = workspace.materialize(known.agg(F.max("toxic").cast("int").alias("label")))
         texts = on_all_cores(documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
-        examples = attach(texts, classes, ["doc_id"]).select("label", "text")
+        examples = _distinct_examples(attach(texts, classes, ["doc_id"]).select("label", "text"), workspace)
         clean, toxic = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-        features, ratios = _log_count_ratios(examples.coalesce(counting_tasks(texts)), clean, toxic, max_features)
+        features, ratios = _log_count_ratios(examples.coalesce(counting_tasks(texts)), clean, toxic)
         if not len(features):
             return ToxicityModel(features, ratios, math.log((toxic + 0.5) / (clean + 1.5)))
-        layout = StructType().add("label", "integer").add("features", VectorUDT())
-        vectors = workspace.materialize(examples.mapInArrow(partial(_scaled_vectors, features, ratios), layout))
-        # Standardising the features would undo their scaling.
-        regression = LogisticRegression(maxIter=iterations, regParam=penalty / (clean + toxic), standardization=False)
-        fitted = regression.fit(vectors)
-        return ToxicityModel(features, fitted.coefficients.toArray() * ratios, fitted.intercept)
+        layout = "labels binary, lengths binary, gaps binary, far_gaps binary"
+        chunks = workspace.materialize(examples.mapInArrow(partial(_packed_chunks, features), layout))
+        return ToxicityModel(features, *_fit(chunks, ratios, math.log(toxic / clean), penalty, iterations))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -105,6 +99,17 @@ def counting_tasks(texts: DataFrame) -> int:
     return max(texts.sparkSession.sparkContext.defaultParallelism, by_size)
 
 
+def _distinct_examples(examples: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each pair of `label` and `text` once. Only texts whose hash recurs are shuffled to be compared."""
+    hashed = examples.withColumn("digest", F.xxhash64("label", "text"))
+    recurring = workspace.materialize(hashed.groupBy("digest").count().where(F.col("count") > 1))
+    if recurring.isEmpty():
+        return examples
+    marked = attach(hashed, recurring, ["digest"], "left")
+    copied = workspace.materialize(marked.where(F.isnotnull("count")).select("label", "text").distinct())
+    return marked.where(F.isnull("count")).select("label", "text").unionByName(copied)
+
+
 def _ngram_sets(texts: pa.Array, is_wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct, sorted pairs of a text's number and a hashed n-gram of it, in lower case between two spaces."""
     padded = [f" {text.decode(errors='replace').lower()} " for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -129,15 +134,15 @@ def _membership(features: np.ndarray) -> np.ndarray:
     return is_member
 
 
-def _log_count_ratios(examples: DataFrame, clean: int, toxic: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(examples: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
     """The telling features, sorted, and their ratios."""
     if not clean or not toxic:
         return np.empty(0, np.int64), np.empty(0)
     counts = examples.mapInArrow(_count_ngrams, "slab bigint, cells array<int>, counts array<int>")
     slabs = counts.repartition("slab").sortWithinPartitions("slab")
-    rated = slabs.mapInArrow(partial(_rate_ngrams, clean, toxic), "feature bigint, ratio double, evidence double")
-    chosen = rated.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow().sort_by("feature")
-    return chosen["feature"].to_numpy(), chosen["ratio"].to_numpy()
+    rated = slabs.mapInArrow(partial(_rate_ngrams, clean, toxic), "feature bigint, ratio double")
+    telling = rated.toArrow().sort_by("feature")
+    return telling["feature"].to_numpy(), telling["ratio"].to_numpy()
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +168,7 @@ def _rate_ngrams(clean: int, toxic: int, batches: Iterable[pa.RecordBatch]) -> I
         present = totals[seen]
         evidence = _g_statistic(present, shares) + _g_statistic(sizes - present, shares)
         rates = np.log((present + shares) / sizes)
-        rated = {"feature": slab * slab_features + seen, "ratio": rates[:, 1] - rates[:, 0], "evidence": evidence}
+        rated = {"feature": slab * slab_features + seen, "ratio": rates[:, 1] - rates[:, 0]}
         yield pa.record_batch(rated).filter(evidence >= _MIN_EVIDENCE)
 
 
@@ -173,15 +178,65 @@ def _g_statistic(observed: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=1)
 
 
-def _scaled_vectors(
-    features: np.ndarray, ratios: np.ndarray, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    is_known, sparse_vector = _membership(features), to_arrow_type(VectorUDT.sqlType())
+def _packed_chunks(features: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each chunk of examples, with the places of their n-grams in `features`.
+
+    A place is stored as its gap to the one before, in a byte where a sparse vector takes twelve.
+    A gap that does not fit is stored as 0 and listed in `far_gaps`.
+    """
+    is_known = _membership(features)
     for chunk in arrays.in_chunks(batches, "text", _CHUNK_BYTES):
         rows, found = _ngram_sets(chunk["text"], is_known)
-        indices = np.searchsorted(features, found).astype(np.int32)
-        offsets = arrays.offsets_of(np.bincount(rows, minlength=len(chunk)))
-        kind, size = np.zeros(len(chunk), np.int8), np.full(len(chunk), len(features), np.int32)
-        fields = [kind, size, arrays.as_lists(indices, offsets), arrays.as_lists(ratios[indices], offsets)]
-        vectors = pa.StructArray.from_arrays(fields, sparse_vector.names).cast(sparse_vector)
-        yield pa.record_batch({"label": chunk["label"], "features": vectors})
+        gaps = np.diff(np.searchsorted(features, found), prepend=0)
+        is_far = (gaps < 1) | (gaps > 255)
+        parts = {
+            "labels": chunk["label"].to_numpy().astype(np.uint8),
+            "lengths": np.bincount(rows, minlength=len(chunk)).astype("<i4"),
+            "gaps": np.where(is_far, 0, gaps).astype(np.uint8),
+            "far_gaps": gaps[is_far].astype("<i4"),
+        }
+        yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
+
+
+def _fit(
+    chunks: DataFrame, ratios: np.ndarray, log_odds: float, penalty: float, iterations: int
+) -> tuple[np.ndarray, float]:
+    """Weights and intercept. The penalty is on the weights as multiples of their `ratios`, and spares the intercept."""
+    rows = chunks.coalesce(counting_tasks(chunks)).rdd
+    depth = max(1, math.ceil(math.log(rows.getNumPartitions(), _GRADIENTS_PER_SUM)))
+    scales, penalties = np.append(ratios, 1), np.append(np.full(len(ratios), penalty), 0)
+    # Few examples are summed sooner than a job is started.
+    collected = chunks.collect() if fits_in_memory(chunks) else None
+
+    def summed(weights: np.ndarray) -> np.ndarray:
+        if collected is not None:
+            return _log_loss(weights, collected)
+        shared = rows.context.broadcast(weights)
+        sums = rows.mapPartitions(lambda part: [_log_loss(shared.value, part)]).treeReduce(add, depth)
+        shared.destroy()
+        return sums
+
+    def penalised_loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = summed(point * scales)
+        return sums[0] + penalties @ point**2 / 2, sums[1:] * scales + penalties * point
+
+    fitted = lbfgs.minimize(penalised_loss, np.append(np.zeros(len(ratios)), log_odds), iterations) * scales
+    return fitted[:-1], float(fitted[-1])
+
+
+def _log_loss(weights: np.ndarray, chunks: Iterable[Row]) -> np.ndarray:
+    """The loss of the examples in these chunks, followed by its gradient. The last weight is the intercept."""
+    loss, gradient = 0.0, np.zeros(len(weights))
+    for chunk in chunks:
+        labels, lengths = np.frombuffer(chunk.labels, np.uint8), np.frombuffer(chunk.lengths, "<i4")
+        near_gaps = np.frombuffer(chunk.gaps, np.uint8)
+        gaps = near_gaps.astype(np.int64)
+        gaps[near_gaps == 0] = np.frombuffer(chunk.far_gaps, "<i4")
+        places, filled = np.cumsum(gaps, out=gaps), np.flatnonzero(lengths)
+        log_odds = np.full(len(labels), weights[-1])
+        log_odds[filled] += np.add.reduceat(weights.take(places), arrays.offsets_of(lengths)[filled])
+        errors = (1 + np.tanh(log_odds / 2)) / 2 - labels
+        loss += (np.logaddexp(0, log_odds) - labels * log_odds).sum()
+        np.add.at(gradient, places, np.repeat(errors, lengths))
+        gradient[-1] += errors.sum()
+    return np.append(loss, gradient)

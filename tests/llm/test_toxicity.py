@@ -1,8 +1,10 @@
 """The toxicity classifier by its held-out accuracy. The insults are nonsense words made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.llm.lbfgs import minimize
 from orderloom.llm.queries import toxicity_scores
 from orderloom.llm.toxicity import counting_tasks, drop_toxic, train_toxicity_model
 from tests.comparison import assert_same_rows, records, tuples
@@ -38,6 +40,48 @@ def test_without_both_classes_every_text_gets_the_base_rate(spark, labels, score
     assert_same_rows(rows.select(constant.score(F.col("text"))), [(score,), (score,)])
 
 
+def model_beside(spark, group):
+    """A model of 400 short texts, 10 of them with the insult, and a `group` of texts labelled toxic."""
+    texts = [f"{prose(n, 30)} {INSULT * (n < 10)}" for n in range(400)]
+    labels = [(n, None, int(not 10 <= n < 400)) for n in range(400 + len(group))]
+    return train_toxicity_model(documents(spark, texts + group), table(spark, "labels", labels))
+
+
+def test_near_copies_of_a_long_text_do_not_crowd_out_a_rare_insult(spark):
+    long = prose("copied", 8_000)
+    trained = model_beside(spark, [f"{long} {n}" for n in range(30)])
+    unseen = [prose("polite", 30), f"{prose('rude', 30)} {INSULT}"]
+    assert tuples(drop_toxic(documents(spark, unseen), trained).select("text")) == [(unseen[0],)]
+    assert len(trained.features) > 50_000
+
+
+def test_copies_of_a_text_count_once(spark):
+    once, often = (model_beside(spark, [prose("copied", 8_000)] * copies) for copies in (1, 30))
+    assert len(often.features) == len(once.features) and (often.features == once.features).all()
+    assert [often.intercept, *often.weights] == pytest.approx([once.intercept, *once.weights], abs=1e-3)
+
+
+def test_a_text_with_both_labels_counts_once_in_each_class(spark):
+    rows = documents(spark, ["some text"] * 7)
+    constant = train_toxicity_model(rows, table(spark, "labels", [(n, None, int(n < 5)) for n in range(7)]))
+    assert rows.select(constant.score(F.col("text"))).first()[0] == pytest.approx(1.5 / 4)
+
+
+def test_tasks_fit_the_same_model_as_one_process(spark, configure):
+    rows = documents(spark, [f"{prose(n, 30)} {INSULT * (n % 4 == 0)}" for n in range(100)])
+    labels = table(spark, "labels", [(n, None, int(n % 4 == 0)) for n in range(100)])
+    alone = train_toxicity_model(rows, labels, iterations=4)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    shared = train_toxicity_model(rows.union(rows.where("doc_id < 9")), labels, iterations=4)
+    assert [shared.intercept, *shared.weights] == pytest.approx([alone.intercept, *alone.weights])
+
+
+def test_the_descent_finds_the_bottom_of_a_narrow_valley():
+    steepness, bottom = np.array([1, 30, 1_000]), np.array([5, -2, 0.5])
+    found = minimize(lambda at: (steepness @ (at - bottom) ** 2, 2 * steepness * (at - bottom)), np.zeros(3), 40)
+    assert found == pytest.approx(bottom, abs=1e-4)
+
+
 def test_a_counting_task_does_not_grow_with_the_corpus(spark):
     rows_per_gigabyte = 2**30 // 8
     assert counting_tasks(spark.range(10)) == spark.sparkContext.defaultParallelism
