@@ -3,9 +3,7 @@
 Only built-in Spark functions are used.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +50,8 @@ def benchmark_matches(
     """One row for each document and benchmark item that it reproduces.
 
     Both sides become templates: case and punctuation go, and numbers, names and units turn into
-    typed slots. Runs of `window` tokens are joined on their hash. Matches at the same distance form
+    typed slots. Runs of `window` tokens are joined on their hash; one that is mostly slots is stretched
+    until it holds half a window of plain words, or the whole item. Matches at the same distance form
     an alignment, which counts if its slots are filled consistently: the item's distinct values,
     divided by the distinct pairs of value and stand-in, must reach `min_consistency`. An item is
     reproduced if such alignments cover `min_coverage` or `min_tokens` of it.
@@ -60,12 +59,16 @@ def benchmark_matches(
     The columns are `doc_id`, `text_hash`, `item_id`, `matched_tokens`, `coverage` and `reparameterised`,
     which tells whether any slot has a new value. Items shorter than the window are matched whole;
     null texts and items of fewer than `shortest_item` tokens match nothing. Repeated rows count once,
-    null ids are reported as they are, and other columns are ignored.
+    null ids are reported as they are, and other columns are ignored. An item that is little more than
+    a list of figures or names has the template of any such list, so it is found by its values alone.
     """
     items = materialize(_item_windows(benchmark, window, shortest_item))
-    widths = sorted(width for (width,) in items.select(F.size("wanted")).distinct().collect()) or [window]
+    shapes = items.select(F.size("wanted"), "is_whole").distinct().collect() or [(window, False)]
+    widths = F.lit(sorted({width for width, is_whole in shapes if is_whole or width <= window}))
+    whole_widths = F.lit(sorted(width for width, is_whole in shapes if is_whole)).cast("array<int>")
+    longest = F.lit(max(width for width, _ in shapes))
     texts = on_all_cores(documents.select("doc_id", "text")).withColumn("text_hash", F.xxhash64("text"))
-    probes = _windows(_templates(texts, _DOCUMENT).withColumn("width", F.explode(F.lit(widths))), window)
+    probes = _windows(_templates(texts, _DOCUMENT), window, widths, whole_widths, longest)
     candidates = _possibly_among(probes.select(*_DOCUMENT, "key", "start", "found"), items)
     # A shuffled join first looks for much-copied windows to salt, which must not tokenise the texts again.
     hits = lookup(candidates if fits_in_memory(items) else materialize(candidates), items, ["key"], "inner")
@@ -143,29 +146,51 @@ def _code(token: Column, value: Column) -> Column:
     )
 
 
-def _windows(templates: DataFrame, widest: int) -> DataFrame:
-    """A row for each run of `width` tokens, with its `start`, the tokens `found` there and its hash `key`.
+def _starts(templates: DataFrame) -> DataFrame:
+    """A row for each `start` in a template, with the `word_places` of its plain words and the `words_before`."""
+    places = F.filter(F.transform("codes", lambda code, place: F.when(code < 0, place)), lambda place: place >= 0)
+    after_last_word = F.coalesce(F.get("word_places", F.col("words_before") - 1) + 1, F.lit(0))
+    words_and_end = F.concat("word_places", F.array(F.size("codes")))
+    # The outer form keeps Spark from adding a filter that would tokenise each text again.
+    return (
+        templates.withColumn("word_places", places)
+        .select("*", F.posexplode_outer(words_and_end).alias("words_before", "next_word"))
+        .withColumn("start", F.explode_outer(F.sequence(after_last_word, "next_word")))
+    )
 
-    A run that is mostly slots would match any table of figures or list of names, so its key is the
-    `verbatim_key` of its values.
-    """
-    start, width = F.col("start"), F.col("width")
 
-    def run_of(name: str) -> list[Column]:
-        return [F.when(width > step, F.get(name, start + step)) for step in range(widest)]
+def _windows(templates: DataFrame, window: int, widths: Column, whole_widths: Column, longest: Column) -> DataFrame:
+    """A row for each run of one of the `widths`: its `start`, `width`, the tokens `found` there and its hash `key`.
 
-    words = reduce(operator.add, (F.coalesce(F.shiftrightunsigned(code, 63), F.lit(0)) for code in run_of("codes")))
-    verbatim_key = F.xxhash64(*run_of("values"))
-    # The outer form keeps Spark from adding a filter that would tokenise each text again.
+    A run that is mostly slots would match any table of figures or list of names, so its key is that of its
+    values. It is also stretched, in each direction and up to the `longest` run sought, until it holds half a
+    `window` of plain words, and then keyed by its template. An item with fewer words is sought by its whole
+    template, of one of the `whole_widths`, if its words and types of slot together make up that number.
+    """
+    start, width, size, needed = F.col("start"), F.col("width"), F.size("codes"), (window + 1) // 2
+
+    def width_with(words: Column | int) -> Column:
+        """The least width that holds so many plain words, or one more than there is room for."""
+        return F.coalesce(F.get("word_places", F.col("words_before") + words - 1), size) + 1 - start
+
+    # A run that was stretched forwards ends with a word, and one that was stretched backwards begins with one.
+    narrowest = F.greatest(width_with(needed), F.lit(window + 1))
+    widest = F.least(F.when(width_with(1) == 1, width_with(needed + 1) - 1).otherwise(width_with(needed)), longest)
+    all_widths = F.when(narrowest <= widest, F.array_union(widths, F.sequence(narrowest, widest))).otherwise(widths)
+
+    codes, values = (F.slice(name, start + 1, width) for name in ("codes", "values"))
+    has_words = width >= width_with(F.least(F.shiftright(width + 1, 1), F.lit(needed)))
+    may_be_whole = ~has_words & F.array_contains(whole_widths, width) & (width >= width_with(1))
+    template_key = F.when(has_words | F.col("is_whole"), F.xxhash64(codes))
+    verbatim_key = F.when(~has_words & (width <= window), F.xxhash64(values))
     return (
-        templates.select("*", F.posexplode_outer("codes").alias("start", "code"))
-        .where(start + width <= F.size("codes"))
-        .select(
-            "*",
-            F.slice("values", start + 1, width).alias("found"),
-            verbatim_key.alias("verbatim_key"),
-            F.when(2 * words >= width, F.xxhash64(*run_of("codes"))).otherwise(verbatim_key).alias("key"),
-        )
+        _starts(templates)
+        .withColumn("width", F.explode_outer(all_widths))
+        .where((start + width <= size) & ((width <= window) | (width < width_with(needed + 1))))
+        .withColumn("is_whole", may_be_whole & (F.size(F.array_distinct(codes)) >= needed))
+        .withColumn("key", F.explode_outer(F.array(template_key, verbatim_key)))
+        .where(F.isnotnull("key"))
+        .withColumn("found", values)
     )
 
 
@@ -176,14 +201,17 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spellings)
     templates = _templates(items, ["item_id", "item_hash"]).withColumn("item_tokens", F.size("codes"))
     sized = templates.where(F.col("item_tokens") >= shortest_item)
+    tokens = F.col("item_tokens")
+    verbatim_key = F.when(F.col("width") <= window, F.xxhash64("found")).otherwise(F.col("key"))
     return (
-        _windows(sized.withColumn("width", F.least("item_tokens", F.lit(window))), window)
+        _windows(sized, window, F.array(F.least(tokens, F.lit(window)), tokens), F.array(tokens), tokens)
         .select(
             *_ITEM,
+            "is_whole",
             F.col("start").alias("item_start"),
             F.col("found").alias("wanted"),
             F.slice("codes", F.col("start") + 1, F.col("width")).alias("template"),
-            F.explode(F.array("key", "verbatim_key")).alias("key"),
+            F.explode(F.array("key", verbatim_key)).alias("key"),
         )
         .distinct()
     )

@@ -44,6 +44,35 @@ def test_leaks_and_lookalikes(spark):
     assert "Python" not in plan and "Arrow" not in plan and plan.count("regexp_extract_all") == 1
 
 
+def matches_of(spark, texts, items):
+    matches = benchmark_matches(documents(spark, texts), table(spark, "benchmark", enumerate(items)))
+    return matches.select("doc_id", "item_id", "matched_tokens", "reparameterised")
+
+
+def test_questions_dense_in_slots_are_found_with_new_parameters(spark):
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who won?"
+    figures, others = (" ".join(map(str, range(first, first + 40))) for first in (0, 100))
+    lists = ["What is the mean of {}?", "{} are sorted in which order?", "Find all {} odd numbers"]
+    items = [race.format("Tom", 12, 50, "Ann", 9, 40), *(each.format(figures) for each in lists)]
+    items += ["Tom: 3 kg at $4, Ann: 5 kg at $6, total?", "Tom swam 12 km in 50 minutes"]
+    copies = [race.format("Sam", 15, 70, "Eve", 8, 30), *(each.format(others) for each in lists)]
+    copies += ["Sam: 7 lb at €2, Eve: 9 lb at €8, total?", "Eve swam 3 miles in 2 hours"]
+    texts = [*copies, *(f"{prose(1, 20)} 77 78 {copy} 79 80 {prose(2, 20)}" for copy in copies), others]
+    expected = [(n, n % 6, tokens, True) for n, tokens in enumerate([17, 45, 45, 44, 13, 7] * 2)]
+    assert_same_rows(matches_of(spark, texts, items), expected)
+
+
+def test_questions_dense_in_slots_need_the_same_words_and_consistent_slots(spark):
+    laps = "{} {verb} {} km in {} minutes and {} {verb} {} km in {} minutes. Who won?"
+    texts = [
+        laps.format("Sam", 15, 70, "Sam", 15, 70, verb="ran"),
+        laps.format("Sam", 15, 70, "Eve", 8, 30, verb="ran"),
+        laps.format("Sam", 15, 70, "Sam", 15, 70, verb="drove"),
+    ]
+    item = laps.format("Tom", 12, 50, "Tom", 12, 50, verb="ran")
+    assert_same_rows(matches_of(spark, texts, [item]), [(0, 0, 17, True)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_rows_are_dropped_by_their_text_whatever_their_id(spark):
     clean = [(1, "clean"), (None, "clean too"), (None, None), (2, ""), (2, "")]
