@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.draws import with_distinct_draws
 from orderloom.llm.frames import text_or_empty
-from orderloom.llm.wrappers import main_texts
+from orderloom.llm.wrappers import Page, articles
 from orderloom.operators.skew import task_count
 
 # Hosts are cut into slices of no less than this part of all pages, so at most this many hosts are cut.
 _MAX_SLICED_HOSTS = 100_000
-_COHORT_CHARS = 8 * 2**20
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
@@ -32,7 +31,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     induced from each whole cohort, so a host of any size is spread over many tasks, even if its
     pages share an id and a URL. Constant slots are template. The article is the region with most
     varying text; markup only rules out what varies without being content, such as rotating adverts
-    and reader comments.
+    and reader comments. Cohorts do not depend on the size of their pages, which wait for each other
+    as text blocks, without their markup.
 
     Null or empty HTML gives the empty text. Pages without a URL count as one host. A host's only
     page has no constant slots. Repeated rows each give a row, and other columns are ignored.
@@ -53,9 +53,10 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
 def _extract(cohort_pages: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in batches for page in batch.to_pylist())
     for _, of_slice in groupby(pages, itemgetter("host", "slice")):
-        for cohort in _cohorts(of_slice, cohort_pages):
-            texts = main_texts([page["html"] for page in cohort])
-            yield pa.RecordBatch.from_pylist([page | {"text": text} for page, text in zip(cohort, texts)], _TEXTS)
+        parsed = ({"page": Page.of(row.pop("html"), number), **row} for number, row in enumerate(of_slice))
+        for cohort in _cohorts(parsed, cohort_pages):
+            texts = articles([row.pop("page") for row in cohort])
+            yield pa.RecordBatch.from_pylist([row | {"text": text} for row, text in zip(cohort, texts)], _TEXTS)
 
 
 def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
@@ -63,8 +64,7 @@ def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
     waiting = []
     for page in pages:
         waiting.append(page)
-        is_full = len(waiting) >= 2 * size or sum(len(each["html"]) for each in waiting) > _COHORT_CHARS
-        if is_full and (half := len(waiting) // 2) > 1:
+        if len(waiting) >= 2 * size and (half := len(waiting) // 2) > 1:
             yield waiting[:half]
             waiting = waiting[half:]
     yield waiting

@@ -49,12 +49,32 @@ def match_children(first: Node, second: Node) -> Matching:
     return above[-1]
 
 
+class Page(NamedTuple):
+    """A page without its markup. Its `number` sets it apart in a cohort, and copies of it have the same `texts`."""
+
+    number: int
+    tree: Node
+    texts: frozenset[str]
+
+    @classmethod
+    def of(cls, html: str, number: int) -> "Page":
+        tree = parse(html, number)
+        texts = frozenset(block.text for block in tree.all_blocks(asides=False))
+        _fold_lists(tree)
+        return cls(number, tree, texts)
+
+
 def main_texts(pages: Sequence[str]) -> list[str]:
     """The article of each of these pages of one site, its blocks joined by empty lines."""
-    found: list[list[str]] = [[] for _ in pages]
+    return articles([Page.of(html, number) for number, html in enumerate(pages)])
+
+
+def articles(pages: Sequence[Page]) -> list[str]:
+    """`main_texts` of parsed pages, whose trees are used up."""
+    found: dict[int, list[str]] = {page.number: [] for page in pages}
     for block in sorted(_Wrapper(pages).content()):
         found[block.page].append(block.text)
-    return ["\n\n".join(texts) for texts in found]
+    return ["\n\n".join(texts) for texts in found.values()]
 
 
 def _absorb(node: Node, other: Node, matching: Matching) -> None:
@@ -92,16 +112,13 @@ def _fold_lists(node: Node) -> tuple:
 
 
 class _Wrapper:
-    def __init__(self, pages: Sequence[str]):
+    def __init__(self, pages: Sequence[Page]):
         self._root = parse("")
         # Copies of a page vote once, or their article would look constant.
         originals: dict[frozenset[str], int] = {}
-        self._voter: list[int] = []
-        for number, html in enumerate(pages):
-            tree = parse(html, number)
-            texts = frozenset(block.text for block in tree.all_blocks(asides=False))
-            self._voter.append(originals.setdefault(texts, number))
-            _fold_lists(tree)
+        self._voter: dict[int, int] = {}
+        for number, tree, texts in pages:
+            self._voter[number] = originals.setdefault(texts, number)
             _absorb(self._root, tree, match_children(self._root, tree))
         self._weight: dict[Node, float] = defaultdict(float)
         self._weigh(self._root)

@@ -87,6 +87,13 @@ def test_a_large_host_and_odd_rows(spark):
     assert tuples(extract_main_text(table(spark, "pages", []))) == []
 
 
+@pytest.mark.parametrize("paddings", [[2_200_000] * 6, [9_000_000, *[0] * 6]])
+def test_the_text_does_not_depend_on_the_size_of_the_pages(spark, paddings):
+    pages = [(n, "loom.example", f"{unmarked_page(n)}<!--{'x' * size}-->") for n, size in enumerate(paddings)]
+    texts = extract_main_text(table(spark, "pages", pages)).select("page_id", "text")
+    assert_same_rows(texts, [(n, "\n\n".join(article(n))) for n in range(len(pages))])
+
+
 def test_pages_without_id_or_address_are_spread_over_tasks(spark):
     texts = extract_main_text(table(spark, "pages", [(None, None, unmarked_page(n)) for n in range(300)]), 16)
     found = tuples(texts.selectExpr("text", "spark_partition_id()"))
