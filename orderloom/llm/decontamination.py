@@ -12,7 +12,12 @@ from orderloom.llm.frames import attach, on_all_cores, packed, text_or_empty, un
 from orderloom.operators.skew import fits_in_memory, lookup
 from orderloom.workspace import materialize
 
-_TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+){0,6}|[%\p{Sc}]"
+# Scripts without spaces between words are cut into characters. Those of the first group only spell sounds.
+_PHONETIC = r"\p{IsHiragana}\p{IsKatakana}ーｰ\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsJavanese}\p{IsBalinese}"
+_UNSPACED = _PHONETIC + r"\p{IsHan}\p{IsYi}"
+_WORD = r"[\p{L}\p{M}&&[^" + _UNSPACED + "]]"
+# Naming the Latin letters first spares them the search for their script.
+_TOKEN = rf"[a-zA-Z{_WORD}]+" + r"|\p{L}\p{M}*|\p{N}+(?:[.,]\p{N}+){0,6}|[%\p{Sc}]"
 
 # English words for numbers and for units of measure, and the pronouns that change with a name.
 _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -61,6 +66,9 @@ def benchmark_matches(
     null texts and items of fewer than `shortest_item` tokens match nothing. Repeated rows count once,
     null ids are reported as they are, and other columns are ignored. An item that is little more than
     a list of figures or names has the template of any such list, so it is found by its values alone.
+
+    In scripts without spaces each character is a token. One that only spells a sound, as in kana or Thai,
+    counts half towards `shortest_item` and `min_tokens`, or a stock phrase would pass for an item.
     """
     items = materialize(_item_windows(benchmark, window, shortest_item))
     shapes = items.select(F.size("wanted"), "is_whole").distinct().collect() or [(window, False)]
@@ -76,25 +84,27 @@ def benchmark_matches(
     def aligned_token(wanted: Column, index: Column) -> Column:
         place, is_slot = F.col("item_start") + index, F.col("template")[index] > 0
         filling = F.struct(wanted.alias("wanted"), F.col("found")[index].alias("found"))
-        return F.struct(place.alias("place"), F.when(is_slot, filling).alias("filling"))
+        token = F.struct(place.alias("place"), _weight(wanted).alias("weight"))
+        return F.struct(token.alias("token"), F.when(is_slot, filling).alias("filling"))
 
     distance = (F.col("start") - F.col("item_start")).alias("distance")
     # No set holds more entries than its item has tokens.
     alignments = (
         hits.select(*_DOCUMENT, *_ITEM, distance, F.inline(F.transform("wanted", aligned_token)))
         .groupBy(*_DOCUMENT, *_ITEM, "distance")
-        .agg(F.collect_set("place").alias("places"), F.collect_set("filling").alias("fillings"))
+        .agg(F.collect_set("token").alias("tokens"), F.collect_set("filling").alias("fillings"))
     )
     is_consistent = F.size(F.array_distinct("fillings.wanted")) >= min_consistency * F.size("fillings")
     is_changed = F.exists("fillings", lambda filling: filling["wanted"] != filling["found"])
     return (
         alignments.where(is_consistent)
         .withColumn("changed", is_changed)
-        .select(*_DOCUMENT, *_ITEM, "changed", F.explode("places").alias("place"))
+        .select(*_DOCUMENT, *_ITEM, "changed", F.explode("tokens").alias("token"))
         .groupBy(*_DOCUMENT, *_ITEM)
-        .agg(F.size(F.collect_set("place")).alias("matched_tokens"), F.bool_or("changed").alias("reparameterised"))
+        .agg(F.collect_set("token").alias("tokens"), F.bool_or("changed").alias("reparameterised"))
+        .withColumn("matched_tokens", F.size("tokens"))
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
-        .where((F.col("coverage") >= min_coverage) | (F.col("matched_tokens") >= min_tokens))
+        .where((F.col("coverage") >= min_coverage) | (_total(F.col("tokens.weight")) >= min_tokens))
         .select(*_DOCUMENT, "item_id", "matched_tokens", "coverage", "reparameterised")
     )
 
@@ -146,6 +156,14 @@ def _code(token: Column, value: Column) -> Column:
     )
 
 
+def _weight(value: Column) -> Column:
+    return F.when(value.rlike(f"^[{_PHONETIC}]"), 0.5).otherwise(1.0)
+
+
+def _total(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)
+
+
 def _starts(templates: DataFrame) -> DataFrame:
     """A row for each `start` in a template, with the `word_places` of its plain words and the `words_before`."""
     places = F.filter(F.transform("codes", lambda code, place: F.when(code < 0, place)), lambda place: place >= 0)
@@ -200,7 +218,7 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
     spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spellings)
     templates = _templates(items, ["item_id", "item_hash"]).withColumn("item_tokens", F.size("codes"))
-    sized = templates.where(F.col("item_tokens") >= shortest_item)
+    sized = templates.where(_total(F.transform("values", _weight)) >= shortest_item)
     tokens = F.col("item_tokens")
     verbatim_key = F.when(F.col("width") <= window, F.xxhash64("found")).otherwise(F.col("key"))
     return (

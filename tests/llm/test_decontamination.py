@@ -73,6 +73,16 @@ def test_questions_dense_in_slots_need_the_same_words_and_consistent_slots(spark
     assert_same_rows(matches_of(spark, texts, [item]), [(0, 0, 17, True)])
 
 
+def test_questions_in_scripts_without_spaces(spark):
+    chinese, japanese = "太阳系中体积最大的行星是哪一颗？", "次のうち正しいものはどれですか。太陽系で最も大きい惑星の名前を答えなさい。"
+    thai, apples = "ดาวเคราะห์ดวงใดใหญ่ที่สุด", "小明有{}个苹果，吃了{}个，还剩几个？"
+    items = [chinese, japanese, thai, apples.format(12, 5), "是或否", "ใช่หรือไม่"]
+    leaks = [f"请问{chinese}答案是木星", f"問題{japanese}", f"คำถาม{thai}ครับ", f"Quiz{apples.format(30, 7)}"]
+    clean = ["太阳系中有八颗行星。", "次のうち正しいものはどれですか。", "请回答是或否", "ใช่หรือไม่"]
+    found = matches_of(spark, leaks + clean, items).drop("matched_tokens")
+    assert_same_rows(found, [(0, 0, False), (1, 1, False), (2, 2, False), (3, 3, True)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_rows_are_dropped_by_their_text_whatever_their_id(spark):
     clean = [(1, "clean"), (None, "clean too"), (None, None), (2, ""), (2, "")]
