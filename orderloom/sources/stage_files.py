@@ -29,7 +29,7 @@ HEADER = [schema.CSV_HEADERS[name] for name in schema.RAW_STAGE.names]
 # Up to this size a file is read whole by one task, which needs no shuffle.
 WHOLE_FILE_BYTES = 64 * 2**20
 
-# A record of more lines stems from a stray quote; a spreadsheet cell holds 254 at most. Its lines are set aside.
+# A record of more lines stems from a stray quote, and its lines are set aside, unless all its quotes close properly.
 MAX_RECORD_LINES = 1_000
 
 # The endings by which Spark knows to unpack a file. Its size then says little about its text.
@@ -44,6 +44,9 @@ _EMPTY_LINES = r"(?:\r?\n)*+"
 _RECORD = rf"\G{_EMPTY_LINES}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _HEADER_FIRST = rf"\A{_EMPTY_LINES}" + ",".join(f'(?:{name}|"{name}")' for name in HEADER) + r"(?:\r?\n|\z)"
 _ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}(?!"){_UNQUOTED},)*+{_QUOTED}"'
+# A quote closes properly if its field ends there.
+_PROPER_FIELD = rf'(?:(?:"[^"]*+")++|(?!"){_UNQUOTED})'
+_PROPERLY_QUOTED = rf"\A(?:{_PROPER_FIELD},)*+{_PROPER_FIELD}\z"
 
 
 def read_records(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -83,8 +86,8 @@ def split_records(files: DataFrame) -> DataFrame:
         F.posexplode_outer(F.regexp_extract_all("content", F.lit(_RECORD))).alias("record_no", "record"),
     )
     record = F.col("record")
-    is_broken = F.octet_length(record) - F.octet_length(F.replace(record, F.lit("\n"))) >= MAX_RECORD_LINES
-    pieces = records.withColumn("is_broken", is_broken).select(
+    is_long = F.octet_length(record) - F.octet_length(F.replace(record, F.lit("\n"))) >= MAX_RECORD_LINES
+    pieces = records.withColumn("is_broken", is_long & ~record.rlike(_PROPERLY_QUOTED)).select(
         "file_name",
         "header_ok",
         F.coalesce("record_no", F.lit(0)).cast("long").alias("record_no"),
@@ -152,6 +155,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     settlement = F.struct("place", (opens.cast("int") - F.col("flips")).alias("offset"))
     is_open = (F.col("flips") + F.coalesce("settled.offset", F.lit(0))) % 2 == 1
     begins = ~F.coalesce("continues", F.lit(False))
+    # With the quotes that it finds and leaves open, a line can be judged on its own.
+    enclosed = F.concat_ws("", F.when(~begins, '"'), F.regexp_replace(line, r"\r\z", ""), F.when(is_open, '"'))
+    is_stray = (~begins | is_open) & ~enclosed.rlike(_PROPERLY_QUOTED)
     numbered = materialize(
         OrderedGroups.of(_with_quote_effect(lines), ["file_name"], ["place"])
         .with_running_total("flips", (opens & ~settles).cast("int"))
@@ -160,11 +166,13 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         .where(~(begins & line.isin("", "\r")))
         .with_running_total("records", begins.cast("int"))
         .rows()
-        .select("file_name", (F.col("records") - 1).alias("record_no"), "continues", "place", "line")
+        .withColumn("is_stray", is_stray)
+        .select("file_name", (F.col("records") - 1).alias("record_no"), "continues", "is_stray", "place", "line")
     )
-    # Records are measured before their lines are gathered, so a stray quote cannot fill one task.
-    further_lines = numbered.where("continues").groupBy("file_name", "record_no").count()
-    broken = materialize(further_lines.where(F.col("count") >= MAX_RECORD_LINES))
+    # Records are judged before their lines are gathered, so a stray quote cannot fill one task.
+    spanning = numbered.where(F.col("continues") | F.col("is_stray")).groupBy("file_name", "record_no")
+    judged = spanning.agg(F.count_if("continues").alias("count"), F.bool_or("is_stray").alias("has_stray"))
+    broken = materialize(judged.where((F.col("count") >= MAX_RECORD_LINES) & F.col("has_stray")).drop("has_stray"))
     marked = lookup(numbered, broken, ["file_name", "record_no"]).withColumn("is_broken", F.isnotnull("count"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
     alone = F.when(F.col("is_broken"), F.col("place")).alias("alone")

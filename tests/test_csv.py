@@ -163,6 +163,19 @@ def test_line_ends_and_stray_quotes_are_the_same_at_any_size(spark, tmp_path, wh
     assert_same_rows(stage_files.rejected_records(records), rejects)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, stage_files.WHOLE_FILE_BYTES])
+def test_a_properly_quoted_record_may_have_any_number_of_lines(spark, tmp_path, whole_file_bytes):
+    name = '"Loom", Ltd\r\n\n' * stage_files.MAX_RECORD_LINES
+    quoted = '"' + name.replace('"', '""') + '"'
+    whole, overlong = f'1,12" pan,{quoted},7,"A\nB",2024-01-01,,"S"', f"2,,{quoted},,,,,,ninth"
+    (tmp_path / "long.csv").write_text("\r\n".join([HEADER, whole, overlong, f"3,,{quoted}"]))
+    records = stage_files.read_records(spark, str(tmp_path), whole_file_bytes)
+    accepted = stage_files.accepted_records(records).select("record_no", "company_name", "source")
+    assert_same_rows(accepted, [(1, name, "S"), (3, name, None)])
+    assert_same_rows(stage_files.rejected_records(records), [("long.csv", 2, "too_many_fields", overlong)])
+    assert tuples(stage_files.audit_files(records)) == [("long.csv", True, 1, 2, 1, 1)]
+
+
 def test_the_audit_overlooks_a_byte_order_mark_as_the_transform_does(spark):
     records = records_of(spark, marked=f"\N{BYTE ORDER MARK}{HEADER}\n1,,,,,2024-01-01")
     assert tuples(stage_files.audit_files(records)) == [("marked", True, 0, 1, 1, 0)]
