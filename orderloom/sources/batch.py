@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
+from itertools import pairwise
+from os.path import commonprefix
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,10 @@ from orderloom.workspace import Workspace
 _RANGES = 100
 _LEVELS = 22
 
+# Spark tests every row that Parquet lets through once more, range by range. Beyond a few
+# ranges that costs more than the join it spares, and the JVM no longer compiles the test.
+_RANGES_PER_ROW = 8
+
 
 @dataclass(frozen=True)
 class KeyedBatch:
@@ -43,7 +49,7 @@ class KeyedBatch:
             finest = max(level for level, count in counts.collect() if count <= _RANGES)
             extremes = keys.groupBy(self._beginning(F.lit(finest))).agg(F.min(key), F.max(key))
             ranges = [(lowest, highest) for _, lowest, highest in extremes.collect()]
-        inside = _any([key.between(*bounds) for bounds in sorted(set(ranges) - {(None, None)})])
+        inside = _covering(key, sorted(set(ranges) - {(None, None)}))
         return inside | key.isNull() if (None, None) in ranges else inside & key.isNotNull()
 
     def matches_in(self, table: DataFrame) -> DataFrame:
@@ -66,6 +72,26 @@ class KeyedBatch:
         return F.left(F.col(self.key).cast("string"), level)
 
 
+def _covering(key: Column, ranges: list[tuple[Any, Any]]) -> Column:
+    """A short condition that holds throughout the sorted `ranges`.
+
+    Of many ranges, those of a single key become one set, and the others grow together but for the widest gaps.
+    """
+    if len(ranges) <= _RANGES_PER_ROW:
+        return _any([key.between(*bounds) for bounds in ranges])
+    singles = [lowest for lowest, highest in ranges if lowest == highest]
+    spans = [(lowest, highest) for lowest, highest in ranges if lowest != highest]
+    widest_first = sorted(range(1, len(spans)), key=lambda place: -_gap(spans[place - 1][1], spans[place][0]))
+    cuts = sorted({0, *widest_first[: _RANGES_PER_ROW - 1], len(spans)})
+    joined = [key.between(spans[start][0], max(last for _, last in spans[start:end])) for start, end in pairwise(cuts)]
+    return _any([*joined, key.isin(singles)] if singles else joined)
+
+
+def _gap(below: Any, above: Any) -> int:
+    """A number that is larger for keys further apart; texts are the closer, the longer they begin alike."""
+    return above - below if isinstance(below, int) else -len(commonprefix([str(below), str(above)]))
+
+
 def _any(conditions: list[Column]) -> Column:
     """Their disjunction as a balanced tree, since Spark walks expressions recursively."""
     if len(conditions) < 2:

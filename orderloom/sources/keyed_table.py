@@ -61,6 +61,11 @@ class KeyedTable:
             winners = contest.where(F.col("replaced").isNull() | (rank < F.col("replaced.rank")))
             return self.store.append(self.name, winners, fold=self._read_from, sorted_by=self.key)
 
+    def supersede(self, batch: DataFrame) -> None:
+        """`merge` for a batch known to beat every stored row, such as a newer revision; the table is not searched."""
+        winners = self._first_per_key(batch.select(*self.schema.names))
+        self.store.append(self.name, winners, fold=self._read_from, sorted_by=self.key)
+
     def _read_from(self, first: int) -> DataFrame:
         base = self.store.read(self.name, self.schema, slice(first, first + 1))
         if len(self.store.segments(self.name)) <= first + 1:

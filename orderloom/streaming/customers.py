@@ -17,5 +17,6 @@ class CustomerIndex:
 
     def mentioned_in(self, orders: DataFrame, workspace: Workspace) -> DataFrame:
         """The customers whose cleaned id is that of one of the `orders`, stored so that their size is known."""
-        mentions = KeyedBatch(orders.select(normalize_id("customer_id").alias("clean_id")), "clean_id")
+        clean_ids = orders.select(normalize_id("customer_id").alias("clean_id")).distinct()
+        mentions = KeyedBatch.store(clean_ids, "clean_id", workspace)
         return workspace.materialize(mentions.matches_in(self._stored).drop("clean_id"))

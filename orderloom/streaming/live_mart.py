@@ -12,7 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom import schema
 from orderloom.operators.cleaning import DEFAULT_NAMES, drop_undated, with_delivery_status
 from orderloom.operators.columns import conform, fill_defaults, union_sources
-from orderloom.operators.dedup import SHEET_PRIORITY, TRACED_STAGE, consolidate, consolidate_traced, order_number
+from orderloom.operators.dedup import (
+    SHEET_PRIORITY,
+    TRACED_STAGE,
+    consolidate,
+    consolidate_traced,
+    join_history,
+    order_number,
+)
 from orderloom.plans.order_history import as_versions, first_versions, order_versions
 from orderloom.sources.batch import KeyedBatch
 from orderloom.sources.keyed_table import KeyedTable
@@ -52,15 +59,15 @@ def track_mart(
             arrived = workspace.materialize(batch)
             new_changes, new_rows = (arrived.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in batch.columns)
             named_rows = consolidate_traced(None, new_rows, index.mentioned_in(new_rows, workspace), employees)
-            winners = versions.merge(as_versions(new_changes)), sheet_rows.merge(named_rows)
-            ids = union_sources(rows.select(F.col("order_id").cast("string")) for rows in winners)
-
-            numbers = KeyedBatch(ids.select(order_number().alias("order_id")), "order_id")
-            live = workspace.materialize(versions.rows_for(numbers).where(~F.col("deleted")))
+            changed = versions.merge(as_versions(new_changes))
+            live = changed.where(~F.col("deleted"))
+            deleted = changed.where(F.col("deleted")).select(F.col("order_id").cast("string"))
+            unopposed = _not_in_database(sheet_rows.merge(named_rows), versions, workspace)
             from_database = consolidate(live, None, index.mentioned_in(live, workspace), employees)
-            claims = [from_database, sheet_rows.rows_for(KeyedBatch(ids, "order_id")), ids]
+            uncovered = sheet_rows.rows_for(KeyedBatch.store(deleted, "order_id", workspace))
+            claims = [from_database, unopposed, uncovered, deleted]
             store.notes["revision"] += 1
-            _mart(store).merge(_as_revision(union_sources(claims), store.notes["revision"]))
+            _mart(store).supersede(_as_revision(union_sources(claims), store.notes["revision"]))
 
     # As one stream, the two have one writer and one commit for each batch.
     kinds = {"change": changes.select(*schema.CHANGES.names), "sheet_row": sheet.select(*schema.SHEET.names)}
@@ -80,5 +87,12 @@ def _mart(store: TableStore) -> KeyedTable:
     return KeyedTable(store, "mart", _REVISIONS, "order_id", priority)
 
 
+def _not_in_database(sheet_rows: DataFrame, versions: KeyedTable, workspace: Workspace) -> DataFrame:
+    """The worksheet rows whose order the database does not hold now. The others change nothing in the mart."""
+    numbers = KeyedBatch.store(sheet_rows.select(order_number().alias("order_id")).dropna(), "order_id", workspace)
+    held = versions.rows_for(numbers).where(~F.col("deleted")).select("order_id")
+    return join_history(sheet_rows, workspace.materialize(held), "left_anti")
+
+
 def _as_revision(raw: DataFrame, revision: int) -> DataFrame:
     return conform(fill_defaults(with_delivery_status(raw), DEFAULT_NAMES), _REVISIONS, {"revision": revision})

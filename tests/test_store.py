@@ -63,6 +63,20 @@ def test_rows_outside_the_ranges_of_a_large_batch_are_not_shuffled(spark, kind):
     assert others.count() == 98_999
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_scattered_batch_costs_each_stored_row_only_a_few_comparisons(spark, kind):
+    table = Workspace(spark).materialize(spark.range(100_000, 130_000).select(F.col("id").cast(kind)))
+    strays = range(100_007, 110_000, 1_000)
+    clusters = [start + step for start in range(115_000, 130_000, 1_000) for step in range(10)]
+    keys = frame(spark, "id bigint", zip([*strays, *clusters])).select(F.col("id").cast(kind))
+    batch = KeyedBatch.store(keys, "id", Workspace(spark))
+    assert 0 < str(batch.in_ranges).count(">=") <= 8
+    assert table.where(batch.in_ranges & (F.col("id").cast("long") < 115_000)).count() == len(strays)
+    assert_same_rows(batch.matches_in(table), keys)
+    assert_same_rows(batch.others_in(table), table.subtract(keys))
+
+
 def test_volumes_are_refreshed_without_a_copy_of_the_orders(spark, awkward_tables, tmp_path):
     orders, changes = read_tables(spark, awkward_tables, "db_orders", "db_order_changes")
     volumes = MonthlyVolumes(TableStore(spark, str(tmp_path)), orders)

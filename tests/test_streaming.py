@@ -21,7 +21,7 @@ from orderloom.sources.store import TableStore
 from orderloom.sources.tables import TABLE_SCHEMAS, read_table, read_tables, table_path
 from orderloom.streaming import intake, kpis, live_mart, overdue, sheet_mart, volumes
 from orderloom.streaming.feeds import parquet_feed
-from tests.builders import arrow_table, at, workbook
+from tests.builders import arrow_table, at, frame, workbook
 from tests.comparison import assert_same_rows, records, tuples
 
 
@@ -128,6 +128,32 @@ def test_the_whole_mart_from_two_streams(spark, awkward_tables, replay, folder,
     assert_same_rows(live_mart.current_mart(spark, folder), expected)
 
 
+def test_a_batch_stores_only_the_orders_it_changes_and_never_searches_the_mart(spark, inbox, folder, monkeypatch):
+    day, tables_read, read = at("2025-01-01"), set(), TableStore.read
+    history = frame(spark, schema.HISTORY, [(number, None, None, day) for number in (1, 2, 3)])
+    deletes = [(number, None, None, None, None, number, day, day, "delete") for number in (2, 3)]
+    cells = [("a.xlsx", number, str(number), None, None, "2025-01-02") for number in (1, 2, 4)]
+    feeds = []
+    for name, layout, rows in [("changes", schema.CHANGES, deletes), ("sheets", schema.SHEET, cells)]:
+        (inbox / name).mkdir()
+        pq.write_table(arrow_table(layout, rows), inbox / name / "first")
+        feeds.append(parquet_feed(spark, str(inbox / name), layout))
+
+    def noting(store, table, layout, part=slice(None)):
+        if part == slice(None):
+            tables_read.add(table)
+        return read(store, table, layout, part)
+
+    monkeypatch.setattr(TableStore, "read", noting)
+    lists = frame(spark, schema.CUSTOMERS, []), frame(spark, schema.EMPLOYEES, [])
+    live_mart.track_mart(*feeds, history, *lists, folder).awaitTermination()
+    assert tables_read == {"orders", "sheet_rows"}
+    revised = TableStore(spark, folder).read("mart", schema.MART, slice(1, None))
+    assert_same_rows(revised.select("order_id"), [("2",), ("3",), ("4",)])
+    published = [("1", schema.DATABASE_SOURCE), ("2", schema.SHEET_SOURCE), ("4", schema.SHEET_SOURCE)]
+    assert_same_rows(live_mart.current_mart(spark, folder).select("order_id", "source"), published)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_stored_rows_that_a_batch_of_changes_reads_do_not_grow(spark, inbox, folder, monkeypatch):
     read, matches_in = [], KeyedBatch.matches_in
