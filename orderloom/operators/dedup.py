@@ -73,8 +73,14 @@ def sheet_winners(sheet: DataFrame, history: DataFrame | None = None) -> DataFra
     """The first cleaned worksheet row of each order that `history` does not hold."""
     # Sheets that come without row numbers still give one answer: their cells break the tie.
     cells = [name for name in sheet.columns if name not in ("order_id", *SHEET_PRIORITY)]
-    first = dedup_by_priority(sheet, ["order_id"], [*SHEET_PRIORITY, *cells])
-    return first if history is None else join_history(first, history, "left_anti")
+    priority = [*SHEET_PRIORITY, *cells]
+    if history is None:
+        return dedup_by_priority(sheet, ["order_id"], priority)
+    # With the same keys both steps share one shuffle. The number sorts fast, and the text spreads the other ids.
+    first = dedup_by_priority(sheet.withColumn("_number", order_number()), ["_number", "order_id"], priority)
+    stored = F.col("_stored")
+    same_order = (F.col("_number") == stored) & (F.col("order_id") == stored.try_cast("long").cast("string"))
+    return first.join(history.select("order_id").toDF("_stored"), same_order, "left_anti").drop("_number")
 
 
 def consolidate_traced(

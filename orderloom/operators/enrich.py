@@ -1,8 +1,8 @@
 """Customer and employee names for orders. No lookup adds or drops an order.
 
 Database orders match on ids as stored. Ids that passed through a spreadsheet or a CSV
-file match once both sides are cleaned. Employees are looked up first: that list is
-small, so the search for hot customers still runs on a plain scan.
+file match once both sides are cleaned. Employees are looked up last: that list is
+small, so their names need not travel through the shuffle by customer.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -40,8 +40,9 @@ def customers_by_clean_id(customers: DataFrame) -> DataFrame:
 
 def enrich_history(orders: DataFrame, customers: DataFrame, employees: DataFrame) -> DataFrame:
     """Add both names to database orders by stored id; unknown ids give null names."""
-    named = lookup(orders, employees.select("employee_id", _employee_name()), ["employee_id"])
-    return lookup(named, customers.select("customer_id", "company_name"), ["customer_id"])
+    named = lookup(orders, customers.select("customer_id", "company_name"), ["customer_id"])
+    named = lookup(named, employees.select("employee_id", _employee_name()), ["employee_id"], drawn_from=orders)
+    return _company_last(named)
 
 
 def lookup_customer(
@@ -52,9 +53,12 @@ def lookup_customer(
     return lookup(orders, names, [key], drawn_from=drawn_from)
 
 
-def lookup_employee(orders: DataFrame, employees: DataFrame, key: str = "employee_id") -> DataFrame:
-    """Add `employee_name` by the cleaned employee id in the column `key`."""
-    return lookup(orders, employees.select(F.col("employee_id").cast("string").alias(key), _employee_name()), [key])
+def lookup_employee(
+    orders: DataFrame, employees: DataFrame, key: str = "employee_id", drawn_from: DataFrame | None = None
+) -> DataFrame:
+    """Add `employee_name` by the cleaned employee id in the column `key`; `drawn_from` is as in `lookup`."""
+    names = employees.select(F.col("employee_id").cast("string").alias(key), _employee_name())
+    return lookup(orders, names, [key], drawn_from=drawn_from)
 
 
 def enrich_sheet(
@@ -64,7 +68,9 @@ def enrich_sheet(
 
     `name_from` tells where the company name came from: 'lookup', 'ship_name' or 'none'.
     """
-    named = lookup_customer(lookup_employee(sheet, employees), customers, drawn_from=drawn_from)
+    sampled = sheet if drawn_from is None else drawn_from
+    named = lookup_customer(sheet, customers, drawn_from=sampled)
+    named = _company_last(lookup_employee(named, employees, drawn_from=sampled))
     origin = (
         F.when(F.col("company_name").isNotNull(), "lookup")
         .when(F.col("ship_name").isNotNull(), "ship_name")
@@ -89,5 +95,10 @@ def refresh_names(orders: DataFrame, customers: DataFrame, employees: DataFrame)
     return named.select(*orders.columns, (~(same_company & same_employee)).alias("renamed"))
 
 
+def _company_last(named: DataFrame) -> DataFrame:
+    moved = named.withColumn("_last", F.col("company_name")).drop("company_name")
+    return moved.withColumnRenamed("_last", "company_name")
+
+
 def _employee_name() -> Column:
     return full_name("first_name", "last_name").alias("employee_name")

@@ -21,9 +21,9 @@ def newest_first_order() -> list[Column]:
 def in_date_ranges(orders: DataFrame) -> DataFrame:
     """Partitions of even size that run from newest to oldest, not yet sorted inside.
 
-    The last key lets a partition end amid many copies of one order.
+    The last key lets a partition end amid many copies of one order. It is short, as a hash does not compress.
     """
-    scattered = orders.withColumn("_scatter", scatter_key(orders.columns))
+    scattered = orders.withColumn("_scatter", F.pmod(scatter_key(orders.columns), F.lit(2**16)))
     return scattered.repartitionByRange(*newest_first_order(), "_scatter").drop("_scatter")
 
 

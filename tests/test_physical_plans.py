@@ -5,6 +5,10 @@ import re
 import pytest
 
 from orderloom.catalog import ready_made_queries
+from orderloom.operators.cleaning import clean_sheet
+from orderloom.operators.dedup import sheet_winners
+from orderloom.operators.enrich import enrich_history, enrich_sheet
+from orderloom.sources.tables import read_tables
 
 QUERIES = ready_made_queries()
 
@@ -70,6 +74,26 @@ def test_groups_are_cut_down_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit .*, Partial", plan_of(name))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_worksheet_rows_and_database_ids_are_each_shuffled_once_to_find_winners(spark, example_tables, capsys):
+    sheet, history = read_tables(spark, example_tables, "sheet_orders", "db_orders")
+    sheet_winners(clean_sheet(sheet), history).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2
+    assert re.search("WindowGroupLimit .*, Partial", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_employee_names_are_added_after_the_shuffle_by_customer(spark, example_tables, capsys):
+    names = ("sheet_orders", "db_orders", "db_customers", "db_employees")
+    sheet, history, *lists = read_tables(spark, example_tables, *names)
+    for enrich, orders in [(enrich_history, history), (enrich_sheet, clean_sheet(sheet))]:
+        named = enrich(orders, *lists)
+        named.explain()
+        assert re.findall(r"Join \[(\w+)", capsys.readouterr().out) == ["employee_id", "customer_id"]
+        assert named.columns[: len(orders.columns) + 2] == [*orders.columns, "employee_name", "company_name"]
+
+
 def test_a_page_is_a_top_k_and_not_a_sort(plan_of):
     plan = plan_of("order_details_page")
     assert "TakeOrderedAndProject" in plan
