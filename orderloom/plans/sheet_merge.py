@@ -34,7 +34,7 @@ class MergedStage:
         table = self._table()
         if not table.is_started():
             raise SourceUnavailable(f"there is no stage at {self.path} to merge into; start it first")
-        table.merge(_numbered(consolidate_traced(None, sheet, customers, employees), batch_no))
+        table.merge(_numbered(consolidate_traced(None, sheet, customers, employees), batch_no), distinct_keys=True)
         table.store.commit()
 
     def read(self) -> DataFrame:

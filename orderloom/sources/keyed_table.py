@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.dedup import dedup_by_priority
-from orderloom.operators.skew import join_on
+from orderloom.operators.skew import as_build_side, join_on
 from orderloom.sources.batch import KeyedBatch
 from orderloom.sources.store import TableStore
 from orderloom.workspace import Workspace
@@ -46,17 +46,20 @@ class KeyedTable:
         """Start over from `rows`, whose keys must be distinct, and return them as stored."""
         return self.store.replace(self.name, rows.select(*self.schema.names).sortWithinPartitions(self.key))
 
-    def merge(self, batch: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
+    def merge(self, batch: DataFrame, remember: Sequence[str] = (), distinct_keys: bool = False) -> DataFrame:
         """Store the rows of `batch` that beat the stored ones, and return those rows.
 
         Each has a struct `replaced` with the columns to `remember` of the row it displaced,
         null if its key is new. Only those, the key and the priority are read from the table.
+        A batch known to have `distinct_keys` is spared the shuffle that would make them so.
         """
-        rank = F.struct(*self.priority)
+        rank, rows = F.struct(*self.priority), batch.select(*self.schema.names)
         with Workspace(self.store.spark) as workspace:
-            incoming = KeyedBatch.store(self._first_per_key(batch.select(*self.schema.names)), self.key, workspace)
+            incoming = KeyedBatch.store(rows if distinct_keys else self._first_per_key(rows), self.key, workspace)
             stored = incoming.matches_in(self.store.read(self.name, self.schema))
             rivals = stored.groupBy(self.key).agg(F.min(F.struct(rank.alias("rank"), *remember)).alias("replaced"))
+            # Stored, the rivals have a known size, and where they are few the batch is not shuffled again.
+            rivals = as_build_side(workspace.materialize(rivals))
             contest = join_on(incoming.rows, rivals, [self.key], "left", match_nulls=True)
             winners = contest.where(F.col("replaced").isNull() | (rank < F.col("replaced.rank")))
             return self.store.append(self.name, winners, fold=self._read_from, sorted_by=self.key)

@@ -62,7 +62,7 @@ def track_mart(
             changed = versions.merge(as_versions(new_changes))
             live = changed.where(~F.col("deleted"))
             deleted = changed.where(F.col("deleted")).select(F.col("order_id").cast("string"))
-            unopposed = _not_in_database(sheet_rows.merge(named_rows), versions, workspace)
+            unopposed = _not_in_database(sheet_rows.merge(named_rows, distinct_keys=True), versions, workspace)
             from_database = consolidate(live, None, index.mentioned_in(live, workspace), employees)
             uncovered = sheet_rows.rows_for(KeyedBatch.store(deleted, "order_id", workspace))
             claims = [from_database, unopposed, uncovered, deleted]

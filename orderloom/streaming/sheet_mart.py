@@ -39,7 +39,7 @@ def track_sheet_orders(
             # A direct anti-join would shuffle the whole history, however small the batch.
             taken = arrived.matches_in(history.select("order_id").toDF("number")).toDF("order_id")
             fresh = join_history(arrived.rows, taken, "left_anti")
-            _winners(store).merge(fill_defaults(with_delivery_status(fresh), DEFAULT_NAMES))
+            _winners(store).merge(fill_defaults(with_delivery_status(fresh), DEFAULT_NAMES), distinct_keys=True)
 
     return stream_into_store(sheet.select(*schema.SHEET.names), folder, upsert, every)
 

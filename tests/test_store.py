@@ -4,6 +4,7 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom import filesystem, schema
@@ -146,6 +147,28 @@ def test_late_and_repeated_changes_leave_history_and_volumes_right(spark, awkwar
     assert_same_rows(history.volumes(), monthly_volume(with_delivery_status(drop_undated(history.orders()))))
 
 
+def test_a_merged_workbook_is_ranked_once_and_not_sorted_to_meet_its_rivals(spark, tmp_path, monkeypatch, capsys):
+    def sheet(file_name, *order_ids):
+        return frame(spark, schema.SHEET, [(file_name, row_no, key) for row_no, key in enumerate(order_ids)])
+
+    def explaining(write):
+        def explained(writer, *arguments):
+            next(rows for rows in arguments if isinstance(rows, DataFrame)).explain()
+            return write(writer, *arguments)
+
+        return explained
+
+    lists = frame(spark, schema.CUSTOMERS, []), frame(spark, schema.EMPLOYEES, [])
+    stage = MergedStage(spark, str(tmp_path))
+    stage.start(frame(spark, schema.HISTORY, [(1,)]), sheet("b.xlsx", "2", None), *lists)
+    monkeypatch.setattr(Workspace, "materialize", explaining(Workspace.materialize))
+    monkeypatch.setattr(TableStore, "replace", explaining(TableStore.replace))
+    stage.merge(sheet("a.xlsx", "1", "2", "3", "3.0", None, None), *lists, batch_no=2)
+    plans = capsys.readouterr().out
+    assert plans.count("Window [") == 1 and "SortMergeJoin" not in plans
+    assert_same_rows(stage.read().select("order_id", "batch_no"), [("1", 0), ("2", 2), ("3", 2), (None, 2)])
+
+
 def test_workbooks_cannot_be_merged_before_a_stage_is_stored(spark, example_tables, tmp_path):
     inputs = read_tables(spark, example_tables, "sheet_orders", "db_customers", "db_employees")
     with pytest.raises(SourceUnavailable, match="start it first"):
